@@ -7,10 +7,12 @@ from __future__ import annotations
 
 import json
 import math
+import operator
 from collections.abc import Sequence
+from functools import reduce
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foreglass.runtime import core_count, materialise
@@ -18,71 +20,65 @@ from foreglass.runtime import core_count, materialise
 BLOCK = "_block"
 WHOLE_KEY = 0
 
+# A block is half a core's share of the table, within these numbers of values (rows times columns).
+MIN_BLOCK_VALUES = 1_000_000
+MAX_BLOCK_VALUES = 16_000_000
 BLOCK_ROWS_SETTING = "spark.foreglass.blockRows"
-MIN_BLOCK_ROWS = 25_000
-MAX_BLOCK_ROWS = 1_000_000
 
 # Blocks grow rather than exceed this number, which bounds the sample, the cuts and the per-block summaries.
 MAX_BLOCKS = 50_000
 SAMPLES_PER_BLOCK = 20
 
 
-def block_rows(spark: SparkSession, n_rows: int) -> int:
-    """The rows per block: half a core's share of the table, within limits, unless the session sets a number."""
-    share = min(max(n_rows // (2 * core_count(spark)), MIN_BLOCK_ROWS), MAX_BLOCK_ROWS)
-    return max(int(spark.conf.get(BLOCK_ROWS_SETTING, str(share))), math.ceil(n_rows / MAX_BLOCKS))
-
-
 def assign_blocks(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> tuple[DataFrame, bool]:
     """Add the block column, and tell whether any key was cut.
 
     Keys that fit one block get ``WHOLE_KEY``. The blocks of the other keys have numbers of their own, which rise
     with the row order.
     """
-    cuts = _sample_cuts(df, keys, order_by)
-    if any(left == right for left, right in pairwise(json.loads(cuts))):
+    n_rows = df.count()
+    size = _block_rows(df, n_rows)
+    cuts = _sample_cuts(df, keys, order_by, size) if n_rows > size else []
+    if any(left == right for left, right in pairwise(cuts)):
         # Rows that tie on the whole order fill more than a block. Stored serial numbers let cuts fall among them.
         df = materialise(df.withColumn("_serial", F.monotonically_increasing_id()))
         order_by = [*order_by, "_serial"]
-        cuts = _sample_cuts(df, keys, order_by)
-    is_cut = cuts != "[]"
-    block = _block_number(df, _position(keys, order_by), cuts) if is_cut else F.lit(WHOLE_KEY)
-    return df.withColumn(BLOCK, block).drop("_serial"), is_cut
+        cuts = _sample_cuts(df, keys, order_by, size)
+    block = _block_number(df, keys, order_by, cuts) if cuts else F.lit(WHOLE_KEY)
+    return df.withColumn(BLOCK, block).drop("_serial"), bool(cuts)
 
 
-def _position(keys: Sequence[str], order_by: Sequence[str]) -> Column:
-    key = F.struct(*keys) if keys else F.lit(0)
-    return F.struct(key.alias("key"), F.struct(*order_by).alias("order"))
+def _block_rows(df: DataFrame, n_rows: int) -> int:
+    spark, width = df.sparkSession, len(df.columns)
+    values = min(max(n_rows * width // (2 * core_count(spark)), MIN_BLOCK_VALUES), MAX_BLOCK_VALUES)
+    return max(int(spark.conf.get(BLOCK_ROWS_SETTING, str(values // width))), math.ceil(n_rows / MAX_BLOCKS))
 
 
-def _sample_cuts(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> str:
-    """The positions at which blocks start, as a JSON array."""
-    n_rows = df.count()
-    size = block_rows(df.sparkSession, n_rows)
-    if n_rows <= size:
-        return "[]"
+def _sample_cuts(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], size: int) -> list[dict]:
+    """The positions at which blocks start. They travel as JSON, which carries any type back into a constant."""
     stride = min(SAMPLES_PER_BLOCK, size)
     sample = df.select(*keys, *order_by).sample(stride / size, seed=0)
     numbered = sample.withColumn("_nth", F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by)))
-    cuts = numbered.where(F.col("_nth") % stride == 0).agg(F.collect_list(_position(keys, order_by)).alias("cuts"))
     microseconds = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-    return cuts.select(F.to_json("cuts", microseconds)).first()[0]
+    cuts = F.to_json(F.sort_array(F.collect_list(F.struct(*keys, *order_by))), microseconds)
+    return json.loads(numbered.where(F.col("_nth") % stride == 0).agg(cuts).first()[0])
 
 
-def _block_number(df: DataFrame, position: Column, cuts_json: str) -> Column:
+def _block_number(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], positions: list[dict]) -> Column:
     """Bisect the cuts. A block that starts at the n-th cut is number 2n; a key's rows before that cut get 2n - 1."""
-    array_type = df.select(F.array(position)).schema[0].dataType
-    cuts = F.sort_array(F.from_json(F.lit(cuts_json), array_type))
-    steps = [F.lit(1 << power) for power in reversed(range(len(json.loads(cuts_json)).bit_length()))]
+    position = F.struct(*keys, *order_by)
+    cuts = F.from_json(F.lit(json.dumps(positions)), df.select(F.array(position)).schema[0].dataType)
+    cuts = F.sort_array(cuts)
+    steps = [F.lit(1 << power) for power in reversed(range(len(positions).bit_length()))]
 
     def advance(passed: Column, step: Column) -> Column:
         return F.when(F.get(cuts, passed + step - 1) <= position, passed + step).otherwise(passed)
 
+    def cuts_own_key(index: Column) -> Column:
+        cut = F.get(cuts, index)
+        return reduce(operator.and_, [cut[key].eqNullSafe(F.col(key)) for key in keys], cut.isNotNull())
+
     def number(passed: Column) -> Column:
-        return (
-            F.when(F.get(cuts, passed - 1)["key"] == position["key"], 2 * passed)
-            .when(F.get(cuts, passed)["key"] == position["key"], 2 * passed + 1)
-            .otherwise(WHOLE_KEY)
-        )
+        return F.when(cuts_own_key(passed - 1), 2 * passed).when(cuts_own_key(passed), 2 * passed + 1)
 
-    return F.aggregate(F.array(*steps), F.lit(0), advance, number)
+    return F.coalesce(F.aggregate(F.array(*steps), F.lit(0), advance, number), F.lit(WHOLE_KEY))

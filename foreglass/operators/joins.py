@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foreglass.functions.columns import quoted
 from foreglass.runtime import materialise
 
 BROADCAST_BYTES_SETTING = "spark.foreglass.broadcastBytes"
@@ -43,6 +42,7 @@ def lookup_join(
         n_rows = table.count()
     if fits_broadcast(table, n_rows, array_values):
         return rows.join(F.broadcast(table), list(on), how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*map(quoted, rows.columns)), F.lit(SALTS)))
+    # A recomputed partition holds the same rows, so unlike a random salt this one is safe when a task is retried.
+    salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")

@@ -2,13 +2,13 @@
 
 Each column is a window inside a block, completed by a value carried in from the key's other blocks. The carried
 values come from one summary row per block, and only keys that had to be cut are summarised. Any number of columns
-share one shuffle and one sort of the rows.
+share one shuffle and one sort of the rows, and one summary.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,12 +27,12 @@ class _Scan:
 
     local: str
     """The column within one block."""
-    summary: Mapping[str, str]
-    """Named aggregates that describe a block."""
     carry: str
-    """What a block needs to know, as a window over its key's summaries."""
+    """What a block needs to know: a window over aggregates of its key's blocks."""
     merge: str
     """The result, from ``{local}`` and ``{carry}``. The carry is null for a key that is not cut."""
+    helpers: Mapping[str, str] = field(default_factory=dict)
+    """Columns within a block that those aggregates read, beside ``_place``, the row's position."""
 
 
 @dataclass(frozen=True)
@@ -42,108 +42,113 @@ class OrderedRows:
     Every call reads columns of the table as it was given, not columns added by other calls.
     """
 
+    blocked: DataFrame
     keys: Sequence[str]
     order_by: Sequence[str]
     is_cut: bool
-    _given: DataFrame
-    _result: DataFrame
+    scans: Mapping[str, _Scan] = field(default_factory=dict)
 
     @classmethod
     def of(cls, df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> OrderedRows:
         """Size up ``df`` and cut its large keys. It is read more than once, so materialise it if it is costly."""
         blocked, is_cut = assign_blocks(df, keys, order_by)
-        return cls(keys, order_by, is_cut, blocked, blocked)
-
-    @property
-    def rows(self) -> DataFrame:
-        """The table with the columns added so far."""
-        return self._result.drop(BLOCK)
+        return cls(blocked, keys, order_by, is_cut)
 
     def with_index(self, name: str, start: int = 0) -> OrderedRows:
         """Number each key's rows without gaps."""
         scan = _Scan(
-            local=f"bigint(row_number() {self._in_block()}) + {start - 1}",
-            summary={"_rows": "count(*)"},
-            carry=f"sum(_rows) {self._across_blocks(EARLIER)}",
-            merge="{local} + coalesce({carry}, 0)",
+            local=f"row_number() {self._in_block()}",
+            carry=f"sum(count(*)) {self._across_blocks(EARLIER)}",
+            merge=f"{{local}} + coalesce({{carry}}, 0L) + {start - 1}",
         )
-        return self._add({name: scan})
+        return self._with({name: scan})
 
     def with_running_sums(self, **columns: str) -> OrderedRows:
         """For each ``name=column``, the sum up to and including the row."""
-        return self._add({name: self._sum(column, SO_FAR, EARLIER) for name, column in columns.items()})
+        merge = "{local} + coalesce({carry}, 0)"
+        return self._with({name: self._sum(column, SO_FAR, EARLIER, merge) for name, column in columns.items()})
 
     def with_totals(self, **columns: str) -> OrderedRows:
         """For each ``name=column``, the sum over the row's whole key."""
-        scans = {name: self._sum(column, EVERY_ROW, EVERY_ROW) for name, column in columns.items()}
-        return self._add({name: replace(scan, merge="coalesce({carry}, {local})") for name, scan in scans.items()})
+        merge = "coalesce({carry}, {local})"
+        return self._with({name: self._sum(column, EVERY_ROW, EVERY_ROW, merge) for name, column in columns.items()})
 
     def with_earlier_max(self, name: str, column: str) -> OrderedRows:
         """The largest value in the rows before this one."""
         scan = _Scan(
             local=f"max({quoted(column)}) {self._in_block(EARLIER)}",
-            summary={"_largest": f"max({quoted(column)})"},
-            carry=f"max(_largest) {self._across_blocks(EARLIER)}",
+            carry=f"max(max({quoted(column)})) {self._across_blocks(EARLIER)}",
             merge="greatest({local}, {carry})",
         )
-        return self._add({name: scan})
+        return self._with({name: scan})
 
     def with_next_value(self, name: str, column: str) -> OrderedRows:
-        """The first non-null value in the rows after this one."""
+        """The first non-null value in the rows after this one, of a column that never falls along the order."""
         scan = _Scan(
             local=f"lead({quoted(column)}) IGNORE NULLS {self._in_block()}",
-            summary={"_first": _edge("min_by", column, f"struct({_listed(self.order_by)})")},
-            carry=f"lead(_first) IGNORE NULLS {self._across_blocks()}",
+            carry=f"lead(min({quoted(column)})) IGNORE NULLS {self._across_blocks()}",
             merge="coalesce({local}, {carry})",
         )
-        return self._add({name: scan})
+        return self._with({name: scan})
 
     def with_run_numbers(self, name: str, flag: str) -> OrderedRows:
         """Number the stretches of equal values in the never-null column ``flag``, from 0."""
-        changed = f"int({quoted(flag)} != lag({quoted(flag)}) {self._in_block()})"
-        changed_at_cut = f"int(_first != lag(_last) {self._across_blocks()})"
+        changed = f"coalesce(int({quoted(flag)} != lag({quoted(flag)}) {self._in_block()}), 0)"
+        inside = f"sum({quoted(f'_changed_{name}')})"
+        at_cut = f"coalesce(int({_first_in_block(flag)} != lag({_last_in_block(flag)}) {self._across_blocks()}), 0)"
         scan = _Scan(
-            local=f"sum(coalesce({changed}, 0)) {self._in_block(SO_FAR)}",
-            summary={
-                "_first": _edge("min_by", flag),
-                "_last": _edge("max_by", flag),
-                "_changes": "coalesce(sum(_changed), 0)",
-            },
-            carry=f"sum(_changes + coalesce({changed_at_cut}, 0)) {self._across_blocks(SO_FAR)} - _changes",
+            local=f"sum({changed}) {self._in_block(SO_FAR)}",
+            carry=f"sum({inside} + {at_cut}) {self._across_blocks(SO_FAR)} - {inside}",
             merge="{local} + coalesce({carry}, 0)",
+            helpers={f"_changed_{name}": changed},
         )
-        return self._add({name: scan}, {"_changed": changed, **self._place()})
+        return self._with({name: scan})
 
     def with_gaps_filled(self, columns: Sequence[str], backward: bool = True) -> OrderedRows:
         """Replace nulls with the nearest earlier value, and if there is none and ``backward``, with the first."""
         scans = {}
-        for number, column in enumerate(columns):
-            scan = _Scan(
-                local=f"last({quoted(column)}, true) {self._in_block(SO_FAR)}",
-                summary={f"_last{number}": _edge("max_by", column)},
-                carry=f"last(_last{number}, true) {self._across_blocks(EARLIER)}",
-                merge="coalesce({local}, {carry})",
-            )
+        for column in columns:
+            local = f"last({quoted(column)}, true) {self._in_block(SO_FAR)}"
+            carry = f"last({_last_in_block(column)}, true) {self._across_blocks(EARLIER)}"
             if backward:
-                first_of_key = f"if({BLOCK} = {WHOLE_KEY}, first({quoted(column)}, true) {self._in_block(EVERY_ROW)}, NULL)"
-                scan = replace(
-                    scan,
-                    local=f"coalesce({scan.local}, {first_of_key})",
-                    summary={**scan.summary, f"_first{number}": _edge("min_by", column)},
-                    carry=f"coalesce({scan.carry}, first(_first{number}, true) {self._across_blocks(EVERY_ROW)})",
-                )
-            scans[column] = scan
-        return self._add(scans, self._place())
-
-    def _sum(self, column: str, rows: str, blocks: str) -> _Scan:
-        total = f"_sum_{column}"
-        return _Scan(
-            local=f"sum(coalesce({quoted(column)}, 0)) {self._in_block(rows)}",
-            summary={total: f"sum({quoted(column)})"},
-            carry=f"sum({quoted(total)}) {self._across_blocks(blocks)}",
-            merge="{local} + coalesce({carry}, 0)",
+                first = f"first({quoted(column)}, true) {self._in_block(EVERY_ROW)}"
+                local = f"coalesce({local}, if({BLOCK} = {WHOLE_KEY}, {first}, NULL))"
+                carry = f"coalesce({carry}, first({_first_in_block(column)}, true) {self._across_blocks(EVERY_ROW)})"
+            scans[column] = _Scan(local, carry, merge="coalesce({local}, {carry})")
+        return self._with(scans)
+
+    @property
+    def rows(self) -> DataFrame:
+        """The table with the columns asked for."""
+        local = {f"_local{number}": scan.local for number, scan in enumerate(self.scans.values())}
+        carry = {f"_carry{number}": scan.carry for number, scan in enumerate(self.scans.values())}
+        rows = self.blocked.withColumns(_parsed(local))
+        if self.is_cut:
+            # At most two rows per cut, and the cuts are bounded.
+            rows = rows.join(F.broadcast(self._carried(carry)), BLOCK, "left")
+        merged = {
+            name: scan.merge.format(local=inside, carry=carried if self.is_cut else "NULL")
+            for (name, scan), inside, carried in zip(self.scans.items(), local, carry)
+        }
+        return rows.withColumns(_parsed(merged)).drop(BLOCK, *local, *carry)
+
+    def _carried(self, carry: Mapping[str, str]) -> DataFrame:
+        helpers = {name: sql for scan in self.scans.values() for name, sql in scan.helpers.items()}
+        return (
+            self.blocked.where(F.col(BLOCK) != WHOLE_KEY)
+            .withColumns(_parsed({"_place": f"row_number() {self._in_block()}", **helpers}))
+            .groupBy(*self.keys, BLOCK)
+            .agg(*[F.expr(f"{sql} AS {name}") for name, sql in carry.items()])
+            .drop(*self.keys)
         )
 
+    def _with(self, scans: Mapping[str, _Scan]) -> OrderedRows:
+        return replace(self, scans={**self.scans, **scans})
+
+    def _sum(self, column: str, rows: str, blocks: str, merge: str) -> _Scan:
+        local = f"sum(coalesce({quoted(column)}, 0)) {self._in_block(rows)}"
+        return _Scan(local, f"sum(sum({quoted(column)})) {self._across_blocks(blocks)}", merge)
+
     def _in_block(self, frame: str = "") -> str:
         return f"OVER (PARTITION BY {_listed([*self.keys, BLOCK])} ORDER BY {_listed(self.order_by)} {frame})"
 
@@ -151,33 +156,13 @@ class OrderedRows:
         partition = f"PARTITION BY {_listed(self.keys)}" if self.keys else ""
         return f"OVER ({partition} ORDER BY {BLOCK} {frame})"
 
-    def _place(self) -> dict[str, str]:
-        return {"_place": f"row_number() {self._in_block()}"}
-
-    def _add(self, scans: Mapping[str, _Scan], summary_inputs: Mapping[str, str] | None = None) -> OrderedRows:
-        local = {name: f"_local{number}" for number, name in enumerate(scans)}
-        carry = {name: f"_carry{number}" for number, name in enumerate(scans)} if self.is_cut else {}
-        result = self._result.withColumns(_parsed({local[name]: scan.local for name, scan in scans.items()}))
-        if carry:
-            aggregates = _parsed({name: sql for scan in scans.values() for name, sql in scan.summary.items()})
-            summaries = (
-                self._given.where(F.col(BLOCK) != WHOLE_KEY)
-                .withColumns(_parsed(summary_inputs or {}))
-                .groupBy(*self.keys, BLOCK)
-                .agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()])
-            )
-            carried = summaries.selectExpr(BLOCK, *[f"{scan.carry} AS {carry[name]}" for name, scan in scans.items()])
-            # At most two rows per cut, and the cuts are bounded.
-            result = result.join(F.broadcast(carried), BLOCK, "left")
-        merged = {
-            name: scan.merge.format(local=local[name], carry=carry.get(name, "NULL")) for name, scan in scans.items()
-        }
-        return replace(self, _result=result.withColumns(_parsed(merged)).drop(*local.values(), *carry.values()))
+
+def _first_in_block(column: str) -> str:
+    return f"min_by({quoted(column)}, if({quoted(column)} IS NULL, NULL, _place))"
 
 
-def _edge(pick: str, column: str, place: str = "_place") -> str:
-    """A block's first (``min_by``) or last (``max_by``) non-null value."""
-    return f"{pick}({quoted(column)}, if({quoted(column)} IS NULL, NULL, {place}))"
+def _last_in_block(column: str) -> str:
+    return f"max_by({quoted(column)}, if({quoted(column)} IS NULL, NULL, _place))"
 
 
 def _listed(names: Sequence[str]) -> str:
