@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from foreglass.functions.columns import constant_array
 from foreglass.functions.risk import likelier_class
 from foreglass.models.tfidf import Vocabulary
 from foreglass.operators.scaling import balanced_weights, class_sizes
-from foreglass.runtime import cached
+from foreglass.runtime import materialise
 from foreglass.sources.files import small_table
 from foreglass.sources.outputs import Outputs
 
@@ -22,7 +23,13 @@ MAX_ITERATIONS = 1000
 TOLERANCE = 1e-12
 
 # Every iteration is a job, so tasks are kept large enough to be worth scheduling.
-ROWS_PER_TASK = 50_000
+ROWS_PER_TASK = 25_000
+
+# MLlib searches in coordinates scaled by each term's deviation. Rare terms have almost none, which makes the penalty
+# ill-conditioned and costs ten times the passes. One extra row, far too light to move the optimum, adds this sum of
+# squares to every term and so lets the scaling account for the penalty.
+BALLAST_SQUARES = 8.0
+BALLAST_WEIGHT = 1e-16
 
 
 @dataclass(frozen=True)
@@ -30,7 +37,7 @@ class TextClassifier:
     """A vocabulary and one coefficient per term."""
 
     vocabulary: Vocabulary
-    coefficients: Sequence[float]
+    coefficients: Mapping[str, float]
     intercept: float
 
     @classmethod
@@ -41,9 +48,14 @@ class TextClassifier:
         """
         vocabulary, sizes = Vocabulary.fit(training, text), class_sizes(training, label)
         if len(sizes) < 2:
-            return cls(vocabulary, [0.0] * len(vocabulary.entries), math.inf if 1 in sizes else -math.inf)
+            return cls(vocabulary, {}, math.inf if 1 in sizes else -math.inf)
         n_rows = sum(sizes.values())
         examples = vocabulary.vectorise(training, text).select("tfidf", label, balanced_weights(label, sizes).alias("weight"))
+        ballast = training.sparkSession.range(1, numPartitions=1).select(
+            array_to_vector(F.array_repeat(F.lit(math.sqrt(BALLAST_SQUARES / BALLAST_WEIGHT)), len(vocabulary.terms))),
+            F.lit(0),
+            F.lit(BALLAST_WEIGHT),
+        )
         learner = LogisticRegression(
             featuresCol="tfidf",
             labelCol=label,
@@ -53,13 +65,13 @@ class TextClassifier:
             maxIter=MAX_ITERATIONS,
             tol=TOLERANCE,
         )
-        with cached(examples.repartition(math.ceil(n_rows / ROWS_PER_TASK))) as rows:
-            model = learner.fit(rows)
-        return cls(vocabulary, model.coefficients.toArray().tolist(), model.intercept)
+        model = learner.fit(materialise(examples.repartition(math.ceil(n_rows / ROWS_PER_TASK))).union(ballast))
+        return cls(vocabulary, dict(zip(vocabulary.terms, model.coefficients.toArray().tolist())), model.intercept)
 
     def score(self, df: DataFrame, text: str) -> DataFrame:
         """Add the ``probability`` of class 1 and the ``predicted`` class, to a table or a stream."""
-        coefficients, vector = constant_array(self.coefficients, "double"), F.unwrap_udt("tfidf")
+        coefficients = constant_array([self.coefficients.get(term, 0.0) for term in self.vocabulary.terms], "double")
+        vector = F.unwrap_udt("tfidf")
         terms = F.zip_with(vector["indices"], vector["values"], lambda position, weight: coefficients[position] * weight)
         margin = F.aggregate(terms, F.lit(self.intercept), lambda total, term: total + term)
         scored = self.vocabulary.vectorise(df, text).withColumn("probability", 1 / (1 + F.exp(-margin)))
@@ -67,8 +79,9 @@ class TextClassifier:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the vocabulary and the coefficients together, replacing earlier ones."""
-        weights = small_table(spark, [(self.coefficients, self.intercept)], "coefficients array<double>, intercept double")
-        Outputs(spark, folder).tables(vocabulary=self.vocabulary.to_table(spark), classifier=weights)
+        schema = "coefficients map<string, double>, intercept double"
+        weights = small_table(spark, [(list(self.coefficients.items()), self.intercept)], schema)
+        Outputs(spark, folder).tables(vocabulary=self.vocabulary.to_table(), classifier=weights)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TextClassifier:

@@ -6,8 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, ElementwiseProduct, Normalizer
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +27,8 @@ SCHEMA = "term string, total_count bigint, post_count bigint, idf double"
 class Vocabulary:
     """The most frequent terms of some training texts, with their inverse document frequencies."""
 
+    spark: SparkSession
     entries: Sequence[Row]
-    """In the order of the terms, which is that of a vector's positions."""
 
     @classmethod
     def fit(
@@ -55,31 +54,30 @@ class Vocabulary:
     @classmethod
     def from_table(cls, table: DataFrame) -> Vocabulary:
         """Read back what :meth:`to_table` gave."""
-        return cls(sorted(table.select("term", "total_count", "post_count", "idf").collect()))
+        return cls(table.sparkSession, sorted(table.select("term", "total_count", "post_count", "idf").collect()))
 
-    def to_table(self, spark: SparkSession) -> DataFrame:
+    def to_table(self) -> DataFrame:
         """One row per term."""
-        return small_table(spark, self.entries, SCHEMA)
+        return small_table(self.spark, self.entries, SCHEMA)
 
-    @property
-    def terms(self) -> list[str]:
-        """The term at each position of a vector."""
-        return [entry.term for entry in self.entries]
+    @cached_property
+    def _counter(self) -> CountVectorizerModel:
+        # MLlib refuses vectors of no length. No token is empty, so the stand-in term never occurs.
+        terms = [entry.term for entry in self.entries] or [""]
+        counter = CountVectorizer(inputCol="_tokens", outputCol="_counts", vocabSize=len(terms))
+        return counter.fit(small_table(self.spark, [(terms,)], "_tokens array<string>"))
 
     @cached_property
-    def _stages(self) -> PipelineModel:
-        # MLlib refuses an empty vocabulary. No token is empty, so the stand-in term never occurs.
-        idf = Vectors.dense([entry.idf for entry in self.entries] or [0.0])
-        return PipelineModel(
-            [
-                CountVectorizerModel.from_vocabulary(self.terms or [""], inputCol="_tokens", outputCol="_counts"),
-                ElementwiseProduct(scalingVec=idf, inputCol="_counts", outputCol="_weighted"),
-                Normalizer(inputCol="_weighted", outputCol="tfidf"),
-            ]
-        )
+    def terms(self) -> list[str]:
+        """The term at each position of this object's vectors."""
+        return self._counter.vocabulary
 
     def _transform(self, df: DataFrame, text: str) -> DataFrame:
-        return self._stages.transform(df.withColumn("_tokens", tokens(text))).drop("_tokens", "_weighted")
+        idf = {entry.term: entry.idf for entry in self.entries}
+        scaling = Vectors.dense([idf.get(term, 0.0) for term in self.terms])
+        counted = self._counter.transform(df.withColumn("_tokens", tokens(text)))
+        weighted = ElementwiseProduct(scalingVec=scaling, inputCol="_counts", outputCol="_weighted").transform(counted)
+        return Normalizer(inputCol="_weighted", outputCol="tfidf").transform(weighted).drop("_tokens", "_weighted")
 
     def vectorise(self, df: DataFrame, text: str) -> DataFrame:
         """Add ``tfidf``, a sparse vector of unit length, or of zeros for a text without terms. Nothing is shuffled."""

@@ -17,9 +17,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from foreglass.operators.arrays import to_matrix
+from foreglass.operators.arrays import to_matrix, unit_rows
 from foreglass.operators.joins import lookup_join
-from foreglass.operators.search import CELL, TILE_ROWS, cell_sizes, match_within_cells, nearest, top_matches, unit_rows
+from foreglass.operators.search import CELL, TILE_ROWS, cell_sizes, match_within_cells, nearest, top_matches
 from foreglass.operators.splits import SEED
 from foreglass.runtime import materialise
 

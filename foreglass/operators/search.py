@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foreglass.functions.columns import constant_array
-from foreglass.operators.arrays import to_matrix
+from foreglass.operators.arrays import to_matrix, unit_rows
 
 CELL = "cell"
 
@@ -89,12 +89,6 @@ def match_within_cells(queries: DataFrame, corpus: DataFrame, k: int, tile_rows:
     return query_side.cogroup(corpus_side).applyInArrow(match_tile, _match_schema(queries))
 
 
-def unit_rows(matrix: np.ndarray) -> np.ndarray:
-    """Scale each row to length 1, leaving zero rows as they are."""
-    lengths = np.linalg.norm(matrix.astype(np.float64, copy=False), axis=1, keepdims=True)
-    return matrix / np.where(lengths == 0, 1.0, lengths)
-
-
 def _match_schema(queries: DataFrame) -> str:
     return f"query_id {dict(queries.dtypes)['id']}, id bigint, similarity double"
 

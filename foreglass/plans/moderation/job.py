@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foreglass.functions.text import preview
 from foreglass.models.text_classifier import TextClassifier
 from foreglass.models.tfidf import STOP_WORDS, Vocabulary
+from foreglass.models.transformer import TransformerEncoder
 from foreglass.models.word_vectors import WordEncoder
 from foreglass.operators.evaluation import classification_report
 from foreglass.operators.joins import lookup_join
@@ -34,10 +37,10 @@ def read_encoder(spark: SparkSession, weights: str, model: str = ENCODER_NAME) -
     return WordEncoder.from_table(read_parquet(spark, weights, schemas.MODEL_WEIGHTS), model)
 
 
-def learn_vocabulary(spark: SparkSession, posts: str, output: str, stop_words: tuple[str, ...] = STOP_WORDS) -> DataFrame:
+def learn_vocabulary(spark: SparkSession, posts: str, output: str, stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
     """Learn the TF-IDF vocabulary of the training posts and save it for use on new texts."""
     training = spread(split_posts(_read(spark, posts)).where(is_train()))
-    return Outputs(spark, output).table("vocabulary", Vocabulary.fit(training, TEXT, stop_words=stop_words).to_table(spark))
+    return Outputs(spark, output).table("vocabulary", Vocabulary.fit(training, TEXT, stop_words=stop_words).to_table())
 
 
 def embed_posts(spark: SparkSession, posts: str, weights: str, output: str, model: str = ENCODER_NAME) -> DataFrame:
@@ -46,6 +49,12 @@ def embed_posts(spark: SparkSession, posts: str, weights: str, output: str, mode
     return Outputs(spark, output).table("vectors", vectors)
 
 
+def embed_posts_pretrained(spark: SparkSession, posts: str, onnx_model: str, tokenizer: str, output: str) -> DataFrame:
+    """Write every post's vector from a pretrained transformer, given as an ONNX file and its ``tokenizer.json``."""
+    vectors = TransformerEncoder.from_onnx(spark, onnx_model, tokenizer).embed(spread(_read(spark, posts)), POST, TEXT)
+    return Outputs(spark, output).table("vectors", vectors)
+
+
 def train_post_classifier(spark: SparkSession, posts: str, output: str) -> DataFrame:
     """Train and save the hate-speech classifier, score the held-out posts and report each class."""
     return _classify(split_posts(_read(spark, posts)), Outputs(spark, output))

@@ -97,7 +97,7 @@ def report_size(df: DataFrame, name: str) -> tuple[int, int]:
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A DataFrame of values already in hand, such as model parameters. Reading it needs no Python worker."""
+    """A one-partition DataFrame of values already in hand, such as model parameters."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct).coalesce(1)
