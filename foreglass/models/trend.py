@@ -1,8 +1,8 @@
 """A bending trend times weekly and yearly seasonality, fitted per daily series.
 
 The model is that of Taylor and Letham (2018): ``trend * (1 + weekly + yearly)``, with a piecewise linear trend whose
-slope changes have a Laplace prior. It is fitted at the posterior mode by reweighted least squares, taking the trend
-and the seasonality in turn.
+slope changes have a Laplace prior. It is fitted at the posterior mode by Gauss-Newton steps, in which that prior
+becomes a ridge penalty that is reweighted at every step.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ YEAR = 365.25
 WEEKLY_HARMONICS, YEARLY_HARMONICS = 3, 10
 CHANGEPOINTS = 25
 CHANGEPOINT_RANGE = 0.8
-PASSES = 60
+STEPS = 25
+STEP_LENGTHS = (1, 0.5, 0.25, 0.05, 0)
 
 # Prior scales, for a series scaled to at most 1 over a history of length 1.
 CHANGEPOINT_PRIOR = 0.05
@@ -57,15 +58,7 @@ def _components(history: np.ndarray, steps: int) -> np.ndarray:
     # A yearly shape cannot be told from the trend until it has come round again, so short histories trust it less.
     yearly_prior = YEARLY_PRIOR * min(n / (2 * YEAR), 1.0)
     wave_precision = np.repeat([WEEKLY_PRIOR**-2, yearly_prior**-2], [2 * WEEKLY_HARMONICS, 2 * YEARLY_HARMONICS])
-    bend_sizes, season, variance = np.full(len(bends), CHANGEPOINT_PRIOR), np.ones(n), y.var()
-    for _ in range(PASSES):
-        variance = max(variance, 1e-10)
-        hinge_precision = np.concatenate([[LINE_PRIOR**-2] * 2, 1 / (CHANGEPOINT_PRIOR * bend_sizes)])
-        slopes = _ridge(hinges[:n] * season[:, None], y, variance * hinge_precision)
-        level = hinges[:n] @ slopes
-        amplitudes = _ridge(waves[:n] * level[:, None], y - level, variance * wave_precision)
-        season = 1 + waves[:n] @ amplitudes
-        bend_sizes, variance = np.abs(slopes[2:]) + 1e-9, np.mean((y - level * season) ** 2)
+    slopes, amplitudes = _posterior_mode(y, hinges[:n], waves[:n], wave_precision)
 
     weekly, yearly = np.split(waves[n:] * amplitudes, [2 * WEEKLY_HARMONICS], axis=1)
     components = np.array([scale * hinges[n:] @ slopes, weekly.sum(axis=1), yearly.sum(axis=1)])
@@ -74,10 +67,30 @@ def _components(history: np.ndarray, steps: int) -> np.ndarray:
     return components
 
 
+def _posterior_mode(y: np.ndarray, hinges: np.ndarray, waves: np.ndarray, wave_precision: np.ndarray) -> list[np.ndarray]:
+    """The weights of the trend's columns (level, slope, slope changes) and of the seasonal ones."""
+    n_hinges = hinges.shape[1]
+
+    def factors(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return hinges @ point[:n_hinges], 1 + waves @ point[n_hinges:]
+
+    def squared_error(point: np.ndarray) -> float:
+        return np.sum((y - np.multiply(*factors(point))) ** 2)
+
+    point = np.append(y.mean(), np.zeros(n_hinges - 1 + waves.shape[1]))
+    bend_sizes = np.full(n_hinges - 2, CHANGEPOINT_PRIOR)
+    for _ in range(STEPS):
+        precision = np.concatenate([[LINE_PRIOR**-2] * 2, 1 / (CHANGEPOINT_PRIOR * bend_sizes), wave_precision])
+        penalties = precision * max(squared_error(point) / len(y), 1e-10)
+        level, season = factors(point)
+        design = np.hstack([hinges * season[:, None], waves * level[:, None]])
+        step = np.linalg.solve(design.T @ design + np.diag(penalties), design.T @ (y - level * season) - penalties * point)
+        trials = [point + length * step for length in STEP_LENGTHS]
+        point = trials[np.argmin([squared_error(trial) + penalties @ trial**2 for trial in trials])]
+        bend_sizes = np.abs(point[2:n_hinges]) + 1e-9
+    return np.split(point, [n_hinges])
+
+
 def _harmonics(days: np.ndarray, period: float, count: int) -> np.ndarray:
     angles = 2 * np.pi * np.outer(days, np.arange(1, count + 1)) / period
     return np.hstack([np.sin(angles), np.cos(angles)])
-
-
-def _ridge(design: np.ndarray, target: np.ndarray, penalties: np.ndarray) -> np.ndarray:
-    return np.linalg.solve(design.T @ design + np.diag(penalties), design.T @ target)

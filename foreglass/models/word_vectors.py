@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foreglass.functions.text import tokens
+from foreglass.functions.vectors import dot
 from foreglass.operators.joins import lookup_join
 
 
@@ -40,5 +41,5 @@ class WordEncoder:
         known = lookup_join(occurrences, self.words, ["token"], "left", self.n_words, self.width)
         sums = ", ".join(f"sum(coalesce(vector[{place}], 0F))" for place in range(self.width))
         summed = known.groupBy(identifier).agg(F.count("vector").alias("n_known"), F.expr(f"array({sums})").alias("total"))
-        measured = summed.withColumn("length", F.expr("sqrt(aggregate(total, 0D, (squares, x) -> squares + x * x))"))
+        measured = summed.withColumn("length", F.sqrt(dot("total", "total")))
         return measured.selectExpr(identifier, "n_known", "transform(total, x -> if(length = 0, 0D, x / length)) AS embedding")

@@ -101,7 +101,8 @@ def _closest_cells(scores: np.ndarray, filling: np.ndarray, probes: int, min_row
 def _probes_needed(queries: DataFrame, placed: DataFrame, centres: np.ndarray, k: int, recall: float) -> int:
     """How many of a query's closest cells hold the share ``recall`` of its true neighbours, judging by a sample."""
     directed = queries.where(F.exists("vector", lambda value: value != 0))
-    sample = directed.orderBy(F.xxhash64("id")).limit(CALIBRATION_QUERIES).select("id", "vector").toArrow()
+    share = CALIBRATION_QUERIES / max(directed.count(), CALIBRATION_QUERIES)
+    sample = directed.sample(share, seed=SEED).select("id", "vector").toArrow()
     truth = nearest(queries.sparkSession.createDataFrame(sample), placed.drop(CELL), k)
     # At most k rows for each sampled query.
     found_in = placed.join(F.broadcast(truth), "id").select("query_id", CELL).collect()

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foreglass.functions.numeric import snap_to_zero
+from foreglass.functions.vectors import dot
 from foreglass.operators.series import DAY, exact_units
 
 MAX_LAG = 40
@@ -22,7 +23,7 @@ def _correlations(series: DataFrame, keys: Sequence[str], value: str, max_lag: i
     """
     units, _ = exact_units(series, value)
     whole = Window.partitionBy(*keys)
-    centred = series.select(*keys, DAY, (units - F.avg(units).over(whole)).alias("z"))
+    centred = series.where(units.isNotNull()).select(*keys, DAY, (units - F.avg(units).over(whole)).alias("z"))
     recent_first = F.reverse(F.collect_list("z").over(whole.orderBy(DAY).rowsBetween(-max_lag, -1)))
     products = F.expr(f"array({', '.join(f'sum(z * get(before, {place}))' for place in range(max_lag))})")
     sums = centred.withColumn("before", recent_first).groupBy(*keys).agg(
@@ -35,10 +36,6 @@ def _correlations(series: DataFrame, keys: Sequence[str], value: str, max_lag: i
     return sums.where("varies").select(*keys, "n", correlations.alias("r"))
 
 
-def _dot(left: Column, right: Column) -> Column:
-    return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term)
-
-
 def acf(series: DataFrame, keys: Sequence[str], value: str, max_lag: int = MAX_LAG) -> DataFrame:
     """The ``correlation`` at each of ``lag_days``, with Bartlett's 95% ``band``. Constant series give no rows."""
     lags = _correlations(series, keys, value, max_lag).select("*", F.posexplode("r").alias("shorter", "correlation"))
@@ -47,7 +44,7 @@ def acf(series: DataFrame, keys: Sequence[str], value: str, max_lag: int = MAX_L
         *keys,
         (F.col("shorter") + 1).alias("lag_days"),
         snap_to_zero(F.col("correlation"), ZERO_TOLERANCE).alias("correlation"),
-        (Z_95 * F.sqrt((1 + 2 * _dot(shorter_lags, shorter_lags)) / F.col("n"))).alias("band"),
+        (Z_95 * F.sqrt((1 + 2 * dot(shorter_lags, shorter_lags)) / F.col("n"))).alias("band"),
     )
 
 
@@ -58,7 +55,7 @@ def pacf(series: DataFrame, keys: Sequence[str], value: str, max_lag: int = MAX_
         """One step of the Durbin-Levinson recursion."""
         weights = state["weights"]
         known = F.slice("r", 1, F.size(weights))
-        newest = F.try_divide(correlation - _dot(weights, F.reverse(known)), 1 - _dot(weights, known))
+        newest = F.try_divide(correlation - dot(weights, F.reverse(known)), 1 - dot(weights, known))
 
         def extended(last: Column) -> Column:
             adjusted = F.zip_with(weights, F.reverse(weights), lambda own, mirrored: own - last * mirrored)

@@ -1,4 +1,4 @@
-"""Joining a lookup table to rows whose keys may be badly skewed."""
+"""Joins with tables that have one row per key, safe under skew and usable without any key."""
 
 from __future__ import annotations
 
@@ -46,3 +46,10 @@ def lookup_join(
     salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+
+
+def side_by_side(keys: Sequence[str], first: DataFrame, *others: DataFrame) -> DataFrame:
+    """The columns of several tables that each have one row per key, for the keys of the first."""
+    for other in others:
+        first = first.join(other, list(keys), "left") if keys else lookup_join(first, other, keys)
+    return first

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from foreglass.functions.numeric import nan_to_null
 from foreglass.functions.risk import EQUIPMENT_COSTS, CostMatrix, precision_rate, recall_rate, threshold_flag
 from foreglass.operators.evaluation import confusion_counts, judged_cases
-from foreglass.operators.joins import lookup_join
+from foreglass.operators.joins import side_by_side
 from foreglass.operators.quantiles import percentiles_of_counts, value_counts
 
 BELOW, ABOVE = "below", "above"
@@ -66,8 +66,7 @@ def rule_vs_model(
     rule = rule.select(*keys, "pct_no", "direction", "threshold", "tp", "fp")
     model = cases.groupBy(*keys).agg(*confusion_counts(label, threshold_flag(score)))
     model = model.select(*keys, costs.total().alias("model_cost"), (F.col("tp") + F.col("fn")).alias("positives"))
-    both = model.join(rule, list(keys), "left") if keys else lookup_join(model, rule, keys)
-    priced = both.fillna(0, ["tp", "fp"]).withColumn("fn", F.col("positives") - F.col("tp"))
+    priced = side_by_side(keys, model, rule).fillna(0, ["tp", "fp"]).withColumn("fn", F.col("positives") - F.col("tp"))
     saving = costs.total() - F.col("model_cost")
     return priced.select(
         *keys,

@@ -52,10 +52,10 @@ def first_difference(keys: Sequence[str], value: str) -> Column:
 
 
 def raw_and_differenced(series: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Each series twice, told apart by ``series_kind``: 'raw' as it is and 'diff' as its day-to-day changes."""
+    """Each series twice, by ``series_kind``: 'raw' as it is, and 'diff' as its changes, which start with a null."""
     both = series.select(*keys, DAY, F.col(value).alias("raw"), first_difference(keys, value).alias("diff"))
     kinds = F.expr(f"stack(2, 'raw', cast(raw AS {dict(both.dtypes)['diff']}), 'diff', diff)")
-    return both.select(*keys, DAY, kinds.alias(SERIES_KIND, value)).where(F.col(value).isNotNull())
+    return both.select(*keys, DAY, kinds.alias(SERIES_KIND, value))
 
 
 def shape_moments(value: Column) -> tuple[Column, Column]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from foreglass.functions.columns import seeded_hash
 from foreglass.operators.joins import lookup_join
 from foreglass.operators.ordered import chronological_index
+from foreglass.runtime import materialise
 
 SPLIT, TRAIN, TEST = "split_name", "train", "test"
 SEED = 42
@@ -23,9 +25,6 @@ LISTED_HASHES = 16**DIGITS_PER_PASS
 HASH_DIGITS = 32
 MAX_STRATA = 256
 
-# Up to this size a sample is a top-k, which one task can merge.
-MAX_TOP_K_SAMPLE = 10_000
-
 
 def is_train() -> Column:
     """True for the training side of a split."""
@@ -110,14 +109,18 @@ def _among_lowest(
 
 
 def sample_exact(df: DataFrame, identifiers: Sequence[str], size: int, seed: int = SEED) -> DataFrame:
-    """The ``size`` rows with the lowest seeded hash of their unique id, numbered from 0 in ``sample_no``."""
+    """The ``size`` rows with the lowest seeded hash of their unique id, numbered from 0 in ``sample_no``.
+
+    A top-k would send ``size`` rows from every partition to one task. Instead, one pass counts the hashes by their
+    first two significant digits, which shows where to cut so that barely more than ``size`` rows need ranking.
+    """
     hashed = df.withColumn("_hash", seeded_hash(seed, *identifiers))
-    if size <= MAX_TOP_K_SAMPLE:
-        number = F.row_number().over(Window.orderBy("_hash")).cast("long") - 1
-        return hashed.orderBy("_hash").limit(size).withColumn("sample_no", number).drop("_hash")
-    n_rows = df.count()
-    chosen = hashed.where(_among_lowest(hashed, F.col("_hash"), F.lit("all"), {"all": n_rows}, {"all": min(size, n_rows)}))
-    return chronological_index(chosen, [], ["_hash"], "sample_no").drop("_hash")
+    magnitude = F.regexp_extract("_hash", "^0*.?.?", 0)
+    buckets = sorted(hashed.groupBy(magnitude).count().collect())
+    reached = zip(buckets, accumulate(count for _, count in buckets))
+    cut = next((digits for (digits, _), total in reached if total >= size), "ff")
+    ranked = chronological_index(materialise(hashed.where(magnitude <= cut)), [], ["_hash"], "sample_no")
+    return ranked.where(F.col("sample_no") < size).drop("_hash")
 
 
 def holdout_by_days(series: DataFrame, keys: Sequence[str], day: str, days: int) -> DataFrame:

@@ -11,7 +11,7 @@ from foreglass.functions.text import keyword_flag
 from foreglass.models.forest import Forest
 from foreglass.operators.cleaning import normalise_timestamps
 from foreglass.operators.evaluation import confusion_counts, judged_cases, roc_auc
-from foreglass.operators.joins import lookup_join
+from foreglass.operators.joins import side_by_side
 from foreglass.operators.splits import is_test, is_train, split_random
 
 CUSTOMER, CHURN = "customer_id", "churn"
@@ -57,4 +57,4 @@ def fit_churn_forest(customers: DataFrame) -> tuple[Forest, DataFrame]:
 def churn_quality(scores: DataFrame) -> DataFrame:
     """One row with the ``f1`` and ``roc_area`` of held-out scores."""
     f1 = scores.agg(*confusion_counts(CHURN, "predicted")).select(f1_score().alias("f1"))
-    return lookup_join(f1, roc_auc(scores, [], CHURN, "risk").select("roc_area"), [])
+    return side_by_side([], f1, roc_auc(scores, [], CHURN, "risk").select("roc_area"))

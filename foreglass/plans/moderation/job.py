@@ -20,7 +20,7 @@ from foreglass.plans.moderation.posts import HATEFUL, POST, TEXT, post_audit, re
 from foreglass.plans.moderation.retrieval import ENCODER_NAME, SEMANTIC_NEIGHBOURS, recover_missed_posts
 from foreglass.runtime import spread
 from foreglass.sources import schemas
-from foreglass.sources.files import read_input, read_parquet
+from foreglass.sources.files import ingest, read_parquet
 from foreglass.sources.outputs import Outputs
 
 MODEL_FOLDER = "model"
@@ -29,7 +29,7 @@ USER_REPORTS = "int(report_count > 0)"
 
 
 def _read(spark: SparkSession, posts: str) -> DataFrame:
-    return read_input(spark, posts, schemas.SOCIAL_POSTS, multiline=True)
+    return ingest(spark, posts, schemas.SOCIAL_POSTS, multiline=True)
 
 
 def read_encoder(spark: SparkSession, weights: str, model: str = ENCODER_NAME) -> WordEncoder:

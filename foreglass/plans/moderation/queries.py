@@ -83,6 +83,11 @@ def embed_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.embed_posts(spark, *_paths(data_dir, TABLE, WEIGHTS), scratch_folder(spark, "post-vectors"))
 
 
+def cosine_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How close in meaning every post is to the first hateful one, for choosing a similarity cut-off."""
+    return retrieval.cosine_scores(spread(posts.with_text(_posts(spark, data_dir))), _encoder(spark, data_dir))
+
+
 def semantic_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 19 posts closest in meaning to each audience's first hateful post."""
     texts = posts.with_text(_posts(spark, data_dir))
@@ -116,6 +121,12 @@ def two_stage_moderation(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.search_for_misses(spark, *_paths(data_dir, TABLE, WEIGHTS), scratch_folder(spark, "missed-posts"))
 
 
+def review_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The moderators' load per 100,000 posts if they read everything that users report."""
+    reported = posts.with_text(_posts(spark, data_dir)).withColumn("reported", F.expr(job.USER_REPORTS))
+    return posts.review_load(reported, "reported")
+
+
 def content_moderation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole moderation job: both stages' verdicts on every held-out post."""
     return job.moderate_posts(spark, *_paths(data_dir, TABLE, WEIGHTS), scratch_folder(spark, "moderation"))

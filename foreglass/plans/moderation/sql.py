@@ -19,7 +19,7 @@ QUALIFY sample_no < 3000
 """
 
 CSV_ROUND_TRIP = """
-SELECT * REPLACE (nullif(post_text, '') AS post_text, nullif(sentiment, 'nan'::DOUBLE) AS sentiment,
+SELECT * REPLACE (nullif(post_text, '') AS post_text, if(isnan(sentiment), NULL, sentiment) AS sentiment,
                   nullif(platform, '') AS platform, nullif(lang, '') AS lang, nullif(topic, '') AS topic)
 FROM social_posts
 """
@@ -148,6 +148,22 @@ corpus AS ({POSTS_WITH_TEXT})
 SELECT * FROM ({RANKED_BY_MEANING})
 """
 
+COSINE_SCORES = f"""
+WITH vectors AS (SELECT * FROM ({EMBED_TEXTS}) JOIN social_posts USING (post_id) WHERE post_text <> ''),
+seed AS (SELECT * FROM vectors WHERE hate_speech_flag = 1 ORDER BY post_id LIMIT 1)
+SELECT (SELECT post_id FROM seed) AS query_id, post_id,
+       list_dot_product(embedding, (SELECT embedding FROM seed)) AS similarity
+FROM vectors
+WHERE EXISTS (FROM seed)
+"""
+
+REVIEW_VOLUME = """
+SELECT count(*) AS n_posts, count(*) FILTER (report_count > 0) AS n_flagged,
+       100000 * (n_flagged + 50) // nullif(n_posts, 0) AS reviews_per_100k
+FROM social_posts
+WHERE post_text <> ''
+"""
+
 TWO_STAGE_MODERATION = f"""
 WITH seeds AS ({FIRST_HATEFUL.format(condition="report_count > 0")}), corpus AS ({POSTS_WITH_TEXT})
 SELECT query_id AS seed_id, post_id, rank_no, similarity

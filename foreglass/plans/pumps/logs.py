@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from foreglass.functions.columns import quoted
 from foreglass.operators import profiling
 from foreglass.operators.episodes import FAILING, failure_episodes, horizon_label, mark_failures
-from foreglass.operators.joins import lookup_join
+from foreglass.operators.joins import lookup_join, side_by_side
 from foreglass.operators.ordered import OrderedRows
 from foreglass.operators.selection import nans_to_nulls, select_by_prefix
 from foreglass.runtime import materialise
@@ -74,9 +74,8 @@ class PumpLog:
         sparse = profiling.missing_counts(self.readings, PUMP, self.sensors).select(
             *PUMP, *[sensors_in(tier).alias(f"n_{tier}") for tier in ("drop", "high", "low")]
         )
-        audit = profiling.duplicate_count(self.readings, PUMP, identity=["reading_id"])
-        for part in (profiling.continuity_gap(self.readings, PUMP, "ts"), statuses, sparse):
-            audit = audit.join(part, list(PUMP))
+        repeats = profiling.duplicate_count(self.readings, PUMP, identity=["reading_id"])
+        audit = side_by_side(PUMP, repeats, profiling.continuity_gap(self.readings, PUMP, "ts"), statuses, sparse)
         return audit.withColumn("has_stray_index", F.lit(bool(profiling.stray_index_columns(self.readings))))
 
     @cached_property

@@ -32,6 +32,11 @@ def sensor_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.audit_log(spark, *_locations(spark, data_dir, "sensor-audit")).drop("has_stray_index")
 
 
+def status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each machine status's share of the fleet's readings, and whether it is too rare to learn without weights."""
+    return profiling.class_distribution(_log(spark, data_dir).readings, STATUS, of_all_rows=True)
+
+
 def sensor_treatments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether cleaning drops each pump's sensors, and how many values it fills in those it keeps."""
     return _log(spark, data_dir).treatments()

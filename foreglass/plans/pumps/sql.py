@@ -5,7 +5,9 @@ from foreglass.sources.schemas import SENSOR_COUNT, SENSOR_PREFIX
 SENSORS = [f"{SENSOR_PREFIX}{number:02d}" for number in range(SENSOR_COUNT)]
 
 # Turns each row into one row per sensor, with the columns sensor and x.
-EACH_SENSOR = f"unnest({SENSORS}) AS sensor, nullif(unnest([{', '.join(SENSORS)}]), 'nan'::DOUBLE) AS x"
+EACH_SENSOR = f"""
+unnest({SENSORS}) AS sensor, unnest(list_transform([{", ".join(SENSORS)}], lambda v: if(isnan(v), NULL, v))) AS x
+"""
 
 LABELLED_READINGS = """
 WITH numbered AS (
@@ -40,6 +42,13 @@ FROM cells
 GROUP BY pump_id, column_name
 """
 
+STATUS_DISTRIBUTION = """
+SELECT machine_status, count(*) AS n_rows, n_rows / sum(n_rows) OVER () AS row_share, row_share < 0.01 AS is_rare
+FROM pump_readings
+GROUP BY machine_status
+QUALIFY machine_status IS NOT NULL
+"""
+
 SENSOR_TREATMENTS = f"""
 SELECT pump_id, column_name AS sensor, tier = 'drop' AS is_dropped, if(is_dropped, 0, n_missing) AS n_filled
 FROM ({NULL_PROFILE})

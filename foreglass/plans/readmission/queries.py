@@ -28,7 +28,7 @@ def record_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The repaired records, as read back from the CSV that they were written to."""
+    """Every record with its age, body mass, gender and blood pressure repaired."""
     return job.clean_patients(spark, table_path(data_dir, TABLE), scratch_folder(spark, "cleaned-records"))
 
 

@@ -5,7 +5,7 @@ NUMBER = r"'[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'"
 PARSED_RECORDS = f"""
 SELECT *, CASE WHEN regexp_full_match(age_text, {NUMBER}) THEN try_cast(age_text AS DOUBLE) END AS years,
        CASE WHEN regexp_full_match(bmi_text, {NUMBER}) THEN try_cast(bmi_text AS DOUBLE) END AS mass,
-       nullif(blood_pressure, 'nan'::DOUBLE) AS pressure
+       if(isnan(blood_pressure), NULL, blood_pressure) AS pressure
 FROM (SELECT *, trim(age, ' ') AS age_text, trim(replace(bmi, ' kg/m2', ''), ' ') AS bmi_text FROM hospital_records)
 """
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from foreglass.models.arima import arima_forecast, sarima_forecast
 from foreglass.models.trend import trend_seasonal_forecast
 from foreglass.operators.backtest import HOLDOUT_DAYS, MIN_TRAINING_DAYS, forecast_metrics, hold_out, select_forecaster
+from foreglass.operators.joins import side_by_side
 from foreglass.operators.selection import union_sources
 from foreglass.plans.revenue.loads import RevenueTable
 from foreglass.plans.revenue.series import REVENUE, SHOP, daily_revenue, load_counts, series_findings
@@ -41,19 +42,21 @@ def update_daily_revenue(spark: SparkSession, orders: str, payments: str, output
     return table.series()
 
 
-def forecast_revenue(spark: SparkSession, orders: str, payments: str, output: str) -> DataFrame:
+def forecast_revenue(
+    spark: SparkSession, orders: str, payments: str, output: str, keys: Sequence[str] = SHOP
+) -> DataFrame:
     """Diagnose each shop's revenue, try three forecasters on its last 30 days and recommend one."""
     out = Outputs(spark, output)
-    series = build_daily_revenue(spark, orders, payments, output)
-    split = hold_out(series, SHOP)
-    candidates = [forecast(split, SHOP, REVENUE).withColumn("model", F.lit(name)) for name, forecast in FORECASTERS.items()]
-    findings, forecasts = out.tables(findings=series_findings(series), forecasts=union_sources(candidates))
-    errors = out.table("forecast_errors", forecast_metrics(forecasts, [*SHOP, "model"]))
+    series = build_daily_revenue(spark, orders, payments, output, keys)
+    split = hold_out(series, keys)
+    candidates = [fit(split, keys, REVENUE).withColumn("model", F.lit(name)) for name, fit in FORECASTERS.items()]
+    findings, forecasts = out.tables(findings=series_findings(series, keys), forecasts=union_sources(candidates))
+    errors = out.table("forecast_errors", forecast_metrics(forecasts, [*keys, "model"]))
 
-    choices = select_forecaster(errors, SHOP, "model", list(FORECASTERS))
+    choices = select_forecaster(errors, keys, "model", list(FORECASTERS))
     n_train = F.greatest(F.col("n_days") - HOLDOUT_DAYS, F.lit(0))
-    recommendations = findings.join(choices, list(SHOP), "left").select(
-        *SHOP,
+    recommendations = side_by_side(keys, findings, choices).select(
+        *keys,
         n_train.alias("n_train"),
         "zero_days",
         F.when(n_train >= MIN_TRAINING_DAYS, "ok").otherwise("too_short").alias("status"),

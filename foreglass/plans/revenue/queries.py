@@ -98,6 +98,11 @@ def series_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.series_findings(materialise(_series(spark, data_dir)))
 
 
+def holdout_by_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days that each shop's forecasters learn from, and the last 30 on which they are judged."""
+    return _split(spark, data_dir).drop("n_payments", "n_train")
+
+
 def arima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shop's last 30 days as its own ARIMA model forecasts them, with a planning band."""
     banded = backtest.forecast_band(arima.arima_forecast(_split(spark, data_dir), SHOP, REVENUE))
@@ -138,3 +143,8 @@ def select_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole forecasting job: the recommended model of every shop, with the errors behind the choice."""
     return job.forecast_revenue(spark, *_paths(data_dir), scratch_folder(spark, "revenue-forecast"))
+
+
+def total_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecasting job for all shops together: one recommended model for the whole business."""
+    return job.forecast_revenue(spark, *_paths(data_dir), scratch_folder(spark, "total-forecast"), keys=())

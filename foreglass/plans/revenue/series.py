@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from foreglass.functions.numeric import MONEY, to_money
 from foreglass.functions.temporal import parse_day
+from foreglass.operators.joins import side_by_side
 from foreglass.operators.selection import filter_status, time_slice
 from foreglass.operators.series import DAY, SERIES_KIND, calendar_fill, describe_series, iqr_outliers, raw_and_differenced
 from foreglass.operators.stationarity import adf_test
@@ -87,4 +88,4 @@ def series_findings(series: DataFrame, keys: Sequence[str] = SHOP) -> DataFrame:
     )
     sizes = describe_series(series, keys, REVENUE).select(*keys, "n_days", "zero_days")
     outliers = iqr_outliers(series, keys, REVENUE).select(*keys, "n_outliers")
-    return sizes.join(outliers, list(keys)).join(verdicts, list(keys))
+    return side_by_side(keys, sizes, outliers, verdicts)

@@ -2,7 +2,7 @@
 
 DELIVERED_PAYMENTS = """
 SELECT shop_id, order_purchase_timestamp::DATE AS ds, received_at,
-       CASE WHEN NOT isnan(payment_value) THEN payment_value::VARCHAR::DECIMAL(18, 2) ELSE 0 END AS amount
+       coalesce(try_cast(payment_value::VARCHAR AS DECIMAL(18, 2)), 0) AS amount
 FROM shop_orders JOIN order_payments USING (order_id)
 WHERE order_status = 'delivered' AND order_purchase_timestamp IS NOT NULL
 """
@@ -111,6 +111,13 @@ SELECT shop_id, series_kind, lag_days, if(abs(r) <= 1e-9, 0, r) AS correlation,
 FROM correlations
 """
 
+HOLDOUT_BY_DAYS = f"""
+SELECT shop_id, ds, revenue, if(ds > max(ds) OVER shop - 30, 'test', 'train') AS split_name
+FROM ({DAILY_REVENUE})
+WINDOW shop AS (PARTITION BY shop_id)
+QUALIFY count(*) OVER shop >= 58
+"""
+
 FORECAST_METRICS = f"""
 WITH days AS (
     SELECT *, ds - (max(ds) OVER shop - 30) AS step

@@ -12,6 +12,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from foreglass.functions.columns import quoted
 from foreglass.functions.numeric import nan_to_null
+from foreglass.runtime import scratch_folder
 from foreglass.sources.filesystem import require
 
 log = logging.getLogger(__name__)
@@ -51,6 +52,16 @@ def read_input(spark: SparkSession, path: str, schema: str, multiline: bool = Fa
     return read_parquet(spark, path, schema)
 
 
+def ingest(spark: SparkSession, path: str, schema: str, multiline: bool = False) -> DataFrame:
+    """:func:`read_input` for a job that makes many passes. CSV is parsed once, into Parquet in the shared folder."""
+    table = read_input(spark, path, schema, multiline)
+    if is_parquet(path):
+        return table
+    staged = scratch_folder(spark, "ingested")
+    table.write.parquet(staged)
+    return spark.read.schema(table.schema).parquet(staged)
+
+
 def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Parquet files that must exist and hold the declared columns."""
     require(spark, path)
