@@ -1,8 +1,8 @@
 """One epoch of data-parallel training for the convolutional classifier.
 
-The shuffled batches are dealt to workers. In each cycle every worker starts from the shared state and takes a bounded
-number of Adam steps on its own batches; Spark then averages the workers' weights and moments (local SGD; Stich,
-2019). A lost task repeats only its own steps of the current cycle.
+The images are shuffled by a hash and dealt into hands, one per worker and cycle. In each cycle every worker starts from
+the shared state and takes one Adam step per batch of its hand; Spark then averages the workers' weights and moments
+(local SGD; Stich, 2019). A lost task repeats only its own hand.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from foreglass.models.convnet import cross_entropy_gradient
 from foreglass.models.optimisers import Adam, flatten, shapes_of, unflatten
 from foreglass.operators.arrays import from_matrix, to_matrix
-from foreglass.operators.ordered import chronological_index
 from foreglass.operators.splits import SEED
 from foreglass.runtime import core_count, scratch_folder
 from foreglass.sources.tensors import Tensors
@@ -30,6 +29,8 @@ log = logging.getLogger(__name__)
 SLICES = 64
 SLICE_SCHEMA = "slice_no bigint, amounts array<float>"
 
+HANDS_PER_WRITE = 64
+
 
 @dataclass(frozen=True)
 class AveragedAdam:
@@ -54,31 +55,29 @@ class AveragedAdam:
         workers = min(max(n_batches // self.min_steps_per_worker, 1), core_count(spark))
         cycles = max(round(n_batches / (workers * self.steps_per_cycle)), 1)
 
-        shuffled = images.select(
-            identifier, F.xxhash64(F.lit(self.seed), identifier).alias("lot"), F.col(label).alias("label"), F.col(pixels).alias("pixels")
-        )
-        dealt = chronological_index(shuffled, [], ["lot", identifier], "place").selectExpr(
-            "place",
-            "label",
-            "pixels",
-            f"int(pmod(place div {self.batch_size}, {workers})) AS worker",
-            f"pmod(place div {self.batch_size * workers}, {cycles}) AS cycle",
+        lot = F.xxhash64(F.lit(self.seed), identifier)
+        dealt = images.select(
+            lot.alias("place"),
+            F.col(label).alias("label"),
+            F.col(pixels).alias("pixels"),
+            F.pmod(lot, F.lit(workers * cycles)).cast("int").alias("hand"),
         )
         folder = scratch_folder(spark, "dealt-images")
-        dealt.write.partitionBy("cycle").parquet(folder)
+        by_hand = dealt.repartitionById(workers * math.ceil(cycles / HANDS_PER_WRITE), "hand")
+        by_hand.withColumn("cycle", F.expr(f"hand div {workers}")).write.partitionBy("cycle").parquet(folder)
 
         weights = flatten(start).astype(np.float32)
         state, steps, seen, history = np.stack([weights, 0 * weights, 0 * weights]), 0, 0, []
         for cycle in range(cycles):
-            hand = spark.read.schema(dealt.drop("cycle").schema).parquet(f"{folder}/cycle={cycle}")
-            count, *totals = np.split(self._cycle(hand, workers, shapes, state, steps), [1, 2, 3])
+            hands = spark.read.schema(dealt.schema).parquet(f"{folder}/cycle={cycle}")
+            count, *totals = np.split(self._cycle(hands, workers, shapes, state, steps), [1, 2, 3])
             loss, taken, averaged = (total / count for total in totals)
             state, steps, seen = averaged.reshape(state.shape), round(taken.item()), seen + round(count.item())
             history.append((seen, loss.item()))
             log.info("Trained on %d of %d images: loss %.4f", seen, n_images, loss.item())
         return unflatten(state[0].astype(np.float64), shapes), history
 
-    def _cycle(self, hand: DataFrame, workers: int, shapes: dict, state: np.ndarray, steps: int) -> np.ndarray:
+    def _cycle(self, hands: DataFrame, workers: int, shapes: dict, state: np.ndarray, steps: int) -> np.ndarray:
         """The sum over workers, each weighted by its images, of: 1, its loss, its step count and its new state."""
 
         def train(images: pa.Table) -> pa.Table:
@@ -88,7 +87,7 @@ class AveragedAdam:
             for first in range(0, images.num_rows, self.batch_size):
                 batch = images.slice(first, self.batch_size)
                 loss, gradient = cross_entropy_gradient(network, to_matrix(batch["pixels"]), batch["label"].to_numpy())
-                # Every image weighs the same, also in the epoch's last and shorter batch.
+                # Every image weighs the same, also in the hand's last and shorter batch.
                 optimiser.step(weights, flatten(gradient) * (batch.num_rows / self.batch_size))
                 loss_sum += loss * batch.num_rows
             figures = [1, loss_sum / images.num_rows, optimiser.steps]
@@ -100,6 +99,6 @@ class AveragedAdam:
             total = to_matrix(slices["amounts"]).sum(axis=0, dtype=np.float64, keepdims=True)
             return pa.table({"slice_no": slices["slice_no"][:1], "amounts": from_matrix(total.astype(np.float32))})
 
-        trained = hand.repartitionById(workers, "worker").groupBy("worker").applyInArrow(train, SLICE_SCHEMA)
+        trained = hands.repartitionById(workers, "hand").groupBy("hand").applyInArrow(train, SLICE_SCHEMA)
         totals = trained.groupBy("slice_no").applyInArrow(add_up, SLICE_SCHEMA).toArrow().sort_by("slice_no")
         return totals["amounts"].combine_chunks().flatten().to_numpy()

@@ -20,7 +20,7 @@ from foreglass.sources.files import small_table
 from foreglass.sources.outputs import Outputs
 
 MAX_ITERATIONS = 1000
-TOLERANCE = 1e-12
+TOLERANCE = 1e-10
 
 # Every iteration is a job, so tasks are kept large enough to be worth scheduling.
 ROWS_PER_TASK = 25_000

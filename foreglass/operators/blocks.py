@@ -44,8 +44,8 @@ def assign_blocks(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -
         df = materialise(df.withColumn("_serial", F.monotonically_increasing_id()))
         order_by = [*order_by, "_serial"]
         cuts = _sample_cuts(df, keys, order_by, size)
-    block = _block_number(df, keys, order_by, cuts) if cuts else F.lit(WHOLE_KEY)
-    return df.withColumn(BLOCK, block).drop("_serial"), bool(cuts)
+    blocked = _number_blocks(df, keys, order_by, cuts) if cuts else df.withColumn(BLOCK, F.lit(WHOLE_KEY))
+    return blocked.drop("_serial"), bool(cuts)
 
 
 def _block_rows(df: DataFrame, n_rows: int) -> int:
@@ -64,21 +64,26 @@ def _sample_cuts(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], si
     return json.loads(numbered.where(F.col("_nth") % stride == 0).agg(cuts).first()[0])
 
 
-def _block_number(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], positions: list[dict]) -> Column:
-    """Bisect the cuts. A block that starts at the n-th cut is number 2n; a key's rows before that cut get 2n - 1."""
-    position = F.struct(*keys, *order_by)
-    cuts = F.from_json(F.lit(json.dumps(positions)), df.select(F.array(position)).schema[0].dataType)
-    cuts = F.sort_array(cuts)
-    steps = [F.lit(1 << power) for power in reversed(range(len(positions).bit_length()))]
+def _number_blocks(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], cuts: list[dict]) -> DataFrame:
+    """A block that starts at the n-th cut is number 2n, and a key's rows before its first cut get the odd number below."""
+    position, passed = F.struct(*keys, *order_by), F.col(BLOCK)
+    array_type = df.select(F.array(position)).schema[0].dataType
 
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) <= position, passed + step).otherwise(passed)
+    def pick(positions: list[dict], index: Column) -> Column:
+        return F.get(F.from_json(F.lit(json.dumps(positions)), array_type), index)
 
-    def cuts_own_key(index: Column) -> Column:
-        cut = F.get(cuts, index)
+    def cuts_own_key(cut: Column) -> Column:
         return reduce(operator.and_, [cut[key].eqNullSafe(F.col(key)) for key in keys], cut.isNotNull())
 
-    def number(passed: Column) -> Column:
-        return F.when(cuts_own_key(passed - 1), 2 * passed).when(cuts_own_key(passed), 2 * passed + 1)
-
-    return F.coalesce(F.aggregate(F.array(*steps), F.lit(0), advance, number), F.lit(WHOLE_KEY))
+    # A bisection in generated code: each step adds one binary digit to the number of cuts that the row has passed.
+    rows = df.withColumn(BLOCK, F.lit(0))
+    for power in reversed(range(len(cuts).bit_length())):
+        midpoints = cuts[2**power - 1 :: 2 ** (power + 1)]
+        rows = rows.withColumn(BLOCK, 2 * passed + F.when(pick(midpoints, passed) <= position, 1).otherwise(0))
+    number = (
+        F.when(cuts_own_key(pick(cuts, passed - 1)), 2 * passed)
+        .when(cuts_own_key(pick(cuts, passed)), 2 * passed + 1)
+        .otherwise(WHOLE_KEY)
+    )
+    # Filters do not pass a generator. One on the block would otherwise be inlined into every step, doubling each time.
+    return rows.withColumn(BLOCK, F.explode(F.array(number)))

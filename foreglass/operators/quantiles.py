@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foreglass.functions.columns import constant_array
 from foreglass.operators.joins import lookup_join
 from foreglass.operators.ordered import OrderedRows
 from foreglass.operators.selection import melt_numbers, name_columns
@@ -20,6 +19,10 @@ from foreglass.runtime import materialise
 PERCENTS = range(1, 100)
 FENCE_REACH = 1.5
 
+# At this size a rank error of a thousandth lies some nine standard deviations out.
+SKETCH_SIZE = 10_000
+SKETCHES_PER_MERGE = 1000
+
 
 def value_counts(df: DataFrame, keys: Sequence[str], value: str = "value", **tallies: Column) -> DataFrame:
     """One stored row per key and distinct ``value``, with its count ``n`` and any further aggregates."""
@@ -74,15 +77,24 @@ def medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     return {column: found.get(column) for column in columns}
 
 
-def approx_percentile_grid(df: DataFrame, columns: Sequence[str], rank_error: float = 0.001) -> DataFrame:
-    """The columns of :func:`percentile_grid` from one pass of sketches, off by at most ``rank_error`` of the rows."""
-    shares = constant_array([percent / 100 for percent in PERCENTS], "double")
-    sketched = (
-        melt_numbers(df, [], columns)
+def approx_percentile_grid(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The columns of :func:`percentile_grid` from one pass of KLL sketches, off by under a thousandth of the rows.
+
+    The partitions' sketches are merged in two steps, so that no task has to merge all of a column's.
+    """
+    bundle = (F.spark_partition_id() / SKETCHES_PER_MERGE).cast("int")
+    sketches = (
+        melt_numbers(df.withColumn("_bundle", bundle), ["_bundle"], columns)
+        .groupBy("column_no", "_bundle")
+        .agg(F.kll_sketch_agg_double(F.col("value").cast("double"), SKETCH_SIZE).alias("sketch"))
         .groupBy("column_no")
-        .agg(F.percentile_approx("value", shares, round(2 / rank_error)).alias("grid"), F.count("*").alias("n_values"))
+        .agg(F.kll_merge_agg_double("sketch", SKETCH_SIZE).alias("sketch"))
+    )
+    values = F.kll_sketch_get_quantile_double("sketch", F.lit([percent / 100 for percent in PERCENTS]))
+    read_off = name_columns(sketches, columns, "column_name").select(
+        "column_name", values.alias("values"), F.kll_sketch_get_n_double("sketch").alias("n_values")
     )
-    grid = name_columns(sketched, columns, "column_name").select("*", F.posexplode("grid").alias("place", "pct_value"))
+    grid = read_off.select("*", F.posexplode("values").alias("place", "pct_value"))
     return grid.select("column_name", (F.col("place") + 1).alias("pct_no"), "pct_value", "n_values")
 
 

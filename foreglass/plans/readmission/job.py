@@ -14,7 +14,7 @@ from foreglass.operators.splits import SPLIT, is_test, is_train
 from foreglass.plans.readmission.network import SCALED_FEATURES, START_NAME, ReadmissionNetwork
 from foreglass.plans.readmission.records import FEATURES, PATIENT, READMITTED, clean_records, record_audit, split_patients
 from foreglass.sources import schemas
-from foreglass.sources.files import ingest, read_input, read_parquet, small_table, table_path, write_csv
+from foreglass.sources.files import read_input, read_parquet, small_table, table_path, write_csv
 from foreglass.sources.outputs import Outputs
 from foreglass.sources.tensors import Tensors, layer_tensors, load_tensors
 
@@ -49,7 +49,7 @@ def prepare_patients(spark: SparkSession, records: str, output: str) -> DataFram
 def train_readmission_network(spark: SparkSession, cleaned_records: str, output: str) -> DataFrame:
     """Train a new network on cleaned records, save it, and score and report the held-out patients."""
     out = Outputs(spark, output)
-    split = split_patients(ingest(spark, cleaned_records, schemas.CLEAN_HOSPITAL_RECORDS))
+    split = split_patients(read_input(spark, cleaned_records, schemas.CLEAN_HOSPITAL_RECORDS))
     network, _ = _train(split, he_initialised(len(FEATURES)), out)
     scores = out.table(TEST_SCORES, network.score(split.where(is_test())).select(PATIENT, READMITTED, "risk", "predicted"))
     out.report("class_report", classification_report(scores, [], READMITTED, "predicted"))

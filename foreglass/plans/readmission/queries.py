@@ -9,7 +9,7 @@ from foreglass.operators.splits import SPLIT
 from foreglass.plans.readmission import job, records
 from foreglass.plans.readmission.network import ReadmissionNetwork
 from foreglass.plans.readmission.records import PATIENT, READMITTED
-from foreglass.runtime import materialise, scratch_folder
+from foreglass.runtime import scratch_folder, spread
 from foreglass.sources.files import read_table, table_path
 
 TABLE, WEIGHTS = "hospital_records", "model_weights"
@@ -52,7 +52,7 @@ def mlp_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much accuracy the follow-up charge seems to add to a model that otherwise knows only age."""
     split = records.split_patients(_cleaned(spark, data_dir)).select(PATIENT, SPLIT, READMITTED, "age", SUSPECT)
-    return leakage.leakage_audit(materialise(split.fillna(0.0, [SUSPECT])), PATIENT, READMITTED, ["age"], SUSPECT)
+    return leakage.leakage_audit(spread(split.fillna(0.0, [SUSPECT])), PATIENT, READMITTED, ["age"], SUSPECT)
 
 
 def readmission_risk_job(spark: SparkSession, data_dir: str) -> DataFrame:

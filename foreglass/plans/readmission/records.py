@@ -12,6 +12,7 @@ from foreglass.operators.evaluation import judged_cases
 from foreglass.operators.profiling import class_distribution, distinct_values
 from foreglass.operators.selection import union_sources
 from foreglass.operators.splits import split_random
+from foreglass.runtime import materialise
 
 PATIENT, READMITTED = "patient_id", "readmitted"
 FEATURES = ("age", "bmi", "gender", "blood_pressure", "cholesterol")
@@ -76,4 +77,4 @@ def encoded(cleaned: DataFrame) -> DataFrame:
 
 def split_patients(cleaned: DataFrame) -> DataFrame:
     """The encoded patients who have a label and all features, a fifth of them marked for testing."""
-    return split_random(judged_cases(encoded(cleaned), READMITTED, *FEATURES), PATIENT)
+    return split_random(judged_cases(materialise(encoded(cleaned)), READMITTED, *FEATURES), PATIENT)
