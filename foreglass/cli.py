@@ -78,7 +78,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for job in JOBS:
         description = inspect.getdoc(job)
-        _add_options(commands.add_parser(_dashed(job.__name__), help=description.splitlines()[0], description=description), job)
+        command = commands.add_parser(_dashed(job.__name__), help=description.splitlines()[0], description=description)
+        _add_options(command, job)
     return parser
 
 

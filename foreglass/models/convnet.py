@@ -67,9 +67,10 @@ def cnn_score(images: DataFrame, network: Tensors, pixels: str = "pixels", side:
 
     # Marked non-deterministic so that a later filter on the result does not run the network a second time.
     probabilities = classify.asNondeterministic()(F.when(is_valid_image(pixels, side), F.col(pixels)))
+    scored = images.withColumn("probabilities", probabilities)
     confidence = F.array_max("probabilities")
     predicted = (F.array_position("probabilities", confidence) - 1).cast("int")
-    return images.withColumn("probabilities", probabilities).withColumns({"predicted": predicted, "confidence": confidence})
+    return scored.withColumns({"predicted": predicted, "confidence": confidence})
 
 
 def forward(network: Tensors, pixels: np.ndarray) -> tuple[np.ndarray, list]:

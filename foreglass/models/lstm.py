@@ -23,7 +23,7 @@ class Lstm:
 
     @property
     def shapes(self) -> dict[str, tuple[int, ...]]:
-        """``gates`` maps (state, input, 1) to the three gates and the candidate; ``head`` maps (state, 1) to one value."""
+        """``gates`` maps (state, input, 1) to three gates and a candidate; ``head`` maps (state, 1) to a value."""
         return {"gates": (4 * self.units, self.units + 2), "head": (self.units + 1,)}
 
     def __call__(self, histories: np.ndarray, targets: np.ndarray, test_histories: np.ndarray) -> np.ndarray:

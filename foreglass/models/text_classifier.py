@@ -50,7 +50,8 @@ class TextClassifier:
         if len(sizes) < 2:
             return cls(vocabulary, {}, math.inf if 1 in sizes else -math.inf)
         n_rows = sum(sizes.values())
-        examples = vocabulary.vectorise(training, text).select("tfidf", label, balanced_weights(label, sizes).alias("weight"))
+        weight = balanced_weights(label, sizes).alias("weight")
+        examples = vocabulary.vectorise(training, text).select("tfidf", label, weight)
         ballast = training.sparkSession.range(1, numPartitions=1).select(
             array_to_vector(F.array_repeat(F.lit(math.sqrt(BALLAST_SQUARES / BALLAST_WEIGHT)), len(vocabulary.terms))),
             F.lit(0),
@@ -72,14 +73,14 @@ class TextClassifier:
         """Add the ``probability`` of class 1 and the ``predicted`` class, to a table or a stream."""
         coefficients = constant_array([self.coefficients.get(term, 0.0) for term in self.vocabulary.terms], "double")
         vector = F.unwrap_udt("tfidf")
-        terms = F.zip_with(vector["indices"], vector["values"], lambda position, weight: coefficients[position] * weight)
+        terms = F.zip_with(vector["indices"], vector["values"], lambda place, weight: coefficients[place] * weight)
         margin = F.aggregate(terms, F.lit(self.intercept), lambda total, term: total + term)
         scored = self.vocabulary.vectorise(df, text).withColumn("probability", 1 / (1 + F.exp(-margin)))
         return scored.withColumn("predicted", likelier_class("probability")).drop("tfidf")
 
-    def save(self, spark: SparkSession, folder: str) -> None:
+    def save(self, folder: str) -> None:
         """Store the vocabulary and the coefficients together, replacing earlier ones."""
-        schema = "coefficients map<string, double>, intercept double"
+        spark, schema = self.vocabulary.spark, "coefficients map<string, double>, intercept double"
         weights = small_table(spark, [(list(self.coefficients.items()), self.intercept)], schema)
         Outputs(spark, folder).tables(vocabulary=self.vocabulary.to_table(), classifier=weights)
 

@@ -39,7 +39,7 @@ class Vocabulary:
         Sorting each text's tokens shows where a term first occurs in it, so both counts come from one aggregate.
         """
         ordered = training.select(F.sort_array(tokens(text)).alias("terms"))
-        marked = F.expr("transform(terms, (term, place) -> struct(term, NOT term <=> get(terms, place - 1) AS is_first))")
+        marked = F.expr("transform(terms, (term, place) -> struct(term, NOT term <=> get(terms, place - 1)))")
         commonest = (
             ordered.select(F.inline_outer(marked).alias("term", "is_first"))
             .where(F.col("term").isNotNull() & ~F.col("term").isin(list(stop_words)))

@@ -94,7 +94,8 @@ class TransformerEncoder:
 
 def _read_bytes(spark: SparkSession, path: str) -> bytes:
     require(spark, path)
-    found = spark.read.format("binaryFile").load(path).where(F.col("length") <= MAX_MODEL_BYTES).select("content").first()
+    files = spark.read.format("binaryFile").load(path)
+    found = files.where(F.col("length") <= MAX_MODEL_BYTES).select("content").first()
     if found is None:
         raise ValueError(f"{path} must be one file of at most {MAX_MODEL_BYTES} bytes")
     return bytes(found.content)

@@ -28,13 +28,15 @@ LINE_PRIOR = 5.0
 WEEKLY_PRIOR = 0.5
 YEARLY_PRIOR = 0.05
 
+SCHEMA = "forecast double, trend double, weekly double, yearly double"
+
 
 def trend_seasonal_forecast(split: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Forecast each series' held-out days, with the ``trend``, ``weekly`` and ``yearly`` parts.
 
     A series that cannot be fitted gets a flat trend at its last value.
     """
-    return forecast_held_out(split, keys, value, _forecast, "forecast double, trend double, weekly double, yearly double")
+    return forecast_held_out(split, keys, value, _forecast, SCHEMA)
 
 
 def _forecast(history: np.ndarray, steps: int) -> dict[str, np.ndarray]:
@@ -84,7 +86,8 @@ def _posterior_mode(y: np.ndarray, hinges: np.ndarray, waves: np.ndarray, wave_p
         penalties = precision * max(squared_error(point) / len(y), 1e-10)
         level, season = factors(point)
         design = np.hstack([hinges * season[:, None], waves * level[:, None]])
-        step = np.linalg.solve(design.T @ design + np.diag(penalties), design.T @ (y - level * season) - penalties * point)
+        downhill = design.T @ (y - level * season) - penalties * point
+        step = np.linalg.solve(design.T @ design + np.diag(penalties), downhill)
         trials = [point + length * step for length in STEP_LENGTHS]
         point = trials[np.argmin([squared_error(trial) + penalties @ trial**2 for trial in trials])]
         bend_sizes = np.abs(point[2:n_hinges]) + 1e-9

@@ -39,8 +39,8 @@ def approx_nearest(
     Copies cost nothing: equal queries are searched once, and of equal corpus vectors only the lowest ``k + 1`` ids
     take part, since no others can be on any list.
     """
-    copy_no = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-    candidates = materialise(corpus.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1).select("id", "vector"))
+    copies = corpus.withColumn("copy_no", F.row_number().over(Window.partitionBy("vector").orderBy("id")))
+    candidates = materialise(copies.where(F.col("copy_no") <= k + 1).select("id", "vector"))
     centres = _cluster(candidates)
     placed = materialise(_assign(candidates, centres, lambda scores: (np.arange(len(scores)), scores.argmax(axis=1))))
     sizes = cell_sizes(placed)

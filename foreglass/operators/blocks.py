@@ -65,7 +65,7 @@ def _sample_cuts(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], si
 
 
 def _number_blocks(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], cuts: list[dict]) -> DataFrame:
-    """A block that starts at the n-th cut is number 2n, and a key's rows before its first cut get the odd number below."""
+    """The block that starts at the n-th cut is number 2n. If that is its key's first cut, 2n - 1 precedes it."""
     position, passed = F.struct(*keys, *order_by), F.col(BLOCK)
     array_type = df.select(F.array(position)).schema[0].dataType
 

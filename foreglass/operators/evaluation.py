@@ -45,7 +45,7 @@ def confusion_matrix(cases: DataFrame, keys: Sequence[str], label: str, flag: Co
 
 
 def classification_report(cases: DataFrame, keys: Sequence[str], label: str, flag: ColumnOrName) -> DataFrame:
-    """Per key, precision, recall, F1 and support of ``class_name`` '0' and '1', and their 'macro' and 'weighted' means."""
+    """Per key, precision, recall, F1 and support of the classes '0' and '1' and their 'macro' and 'weighted' means."""
     tp, fp, fn, tn = map(F.col, ("tp", "fp", "fn", "tn"))
 
     def measures(right: Column, false_alarms: Column, misses: Column) -> dict[str, Column]:

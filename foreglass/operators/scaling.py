@@ -45,6 +45,11 @@ class StandardScaler:
         """One row per column, for scaling new rows later."""
         return small_table(spark, zip(range(len(self.columns)), self.columns, self.means, self.scales), SCALING_SCHEMA)
 
+    def rounded(self) -> StandardScaler:
+        """The same without the last digits, which depend on the order in which partial sums were merged."""
+        means = [None if mean is None else float(f"{mean:.8g}") for mean in self.means]
+        return StandardScaler(self.columns, means, [float(f"{scale:.8g}") for scale in self.scales])
+
     def _formulas(self) -> list[str]:
         return [
             "double(NULL)" if mean is None else f"({quoted(name)} - double('{mean}')) / double('{scale}')"

@@ -17,7 +17,7 @@ from pyspark.sql.types import DecimalType, StructType
 
 from foreglass.functions.numeric import snap_to_zero
 from foreglass.operators.quantiles import fences
-from foreglass.runtime import group_for_fitting
+from foreglass.runtime import partition_for_fitting
 
 DAY = "ds"
 SERIES_KIND = "series_kind"
@@ -37,7 +37,8 @@ def exact_units(series: DataFrame, value: str) -> tuple[Column, int]:
 def calendar_fill(series: DataFrame, keys: Sequence[str], zero_columns: Sequence[str]) -> DataFrame:
     """Add the absent days between each key's first and last day, with 0 in ``zero_columns`` and null elsewhere."""
     until = F.coalesce(F.date_sub(F.lead(DAY).over(Window.partitionBy(*keys).orderBy(DAY)), 1), F.col(DAY))
-    expanded = series.withColumn("_gap", F.datediff(until, DAY)).withColumn("_after", F.expr("explode(sequence(0, _gap))"))
+    gaps = series.withColumn("_gap", F.datediff(until, DAY))
+    expanded = gaps.withColumn("_after", F.expr("explode(sequence(0, _gap))"))
     filled = {
         name: F.when(F.col("_after") == 0, F.col(name)).otherwise(F.lit(0 if name in zero_columns else None).cast(kind))
         for name, kind in series.dtypes
@@ -156,4 +157,4 @@ def fit_each_series(
         fitted = [pa.array(columns[field.name], field.type) for field in fitted_fields]
         return pa.table([pa.repeat(group[key][0], len(fitted[0])) for key in keys] + fitted, names=result.names)
 
-    return group_for_fitting(series, keys).applyInArrow(fit_group, result)
+    return partition_for_fitting(series, keys).groupBy(*keys).applyInArrow(fit_group, result)

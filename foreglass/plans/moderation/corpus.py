@@ -18,12 +18,10 @@ def _combined(spark: SparkSession, forum: str, microblog: str) -> DataFrame:
         "forum": (forum, schemas.FORUM_COMMENTS, "clean_comment"),
         "microblog": (microblog, schemas.MICROBLOG_POSTS, "clean_text"),
     }
-    sources = [
-        harmonise_source(
-            read_input(spark, path, schema, multiline=True), {text: "post_text", "category": "sentiment"}, platform=platform
-        )
-        for platform, (path, schema, text) in exports.items()
-    ]
+    sources = []
+    for platform, (path, schema, text) in exports.items():
+        export = read_input(spark, path, schema, multiline=True)
+        sources.append(harmonise_source(export, {text: "post_text", "category": "sentiment"}, platform=platform))
     return drop_null_rows(union_sources(sources).select("platform", "row_no", "post_text", "sentiment"))
 
 

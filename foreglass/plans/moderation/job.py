@@ -64,9 +64,9 @@ def search_for_misses(
     spark: SparkSession, posts: str, weights: str, output: str, first_stage: str = USER_REPORTS
 ) -> DataFrame:
     """Find the hateful posts that a first stage, any 0/1 column or SQL expression, missed near those that it caught."""
-    out = Outputs(spark, output)
+    out, encoder = Outputs(spark, output), read_encoder(spark, weights)
     judged = with_text(_read(spark, posts)).withColumn("first_stage", F.expr(first_stage))
-    recovered = out.table("recovered", recover_missed_posts(spread(judged), "first_stage", read_encoder(spark, weights)))
+    recovered = out.table("recovered", recover_missed_posts(spread(judged), "first_stage", encoder))
     n_recovered = recovered.agg(F.count_distinct(POST).alias("n_recovered"))
     out.report("summary", lookup_join(review_load(judged, "first_stage"), n_recovered, []))
     return recovered
@@ -82,9 +82,9 @@ def moderate_posts(spark: SparkSession, posts: str, weights: str, output: str) -
 
     is_hateful, is_flagged = F.col(HATEFUL) == 1, F.col("predicted") == 1
     is_seed = F.col(POST).eqNullSafe(scores.where(is_hateful & is_flagged).agg(F.min(POST)).first()[0])
-    seed, corpus = (rows.selectExpr(f"{POST} AS id", "embedding AS vector") for rows in (embedded.where(is_seed), embedded))
-    neighbours = nearest(seed, corpus, SEMANTIC_NEIGHBOURS).withColumnRenamed("id", POST)
-    # One short list for one seed.
+    corpus = embedded.withColumns({"id": F.col(POST), "vector": F.col("embedding")}).drop("embedding")
+    neighbours = nearest(corpus.where(is_seed), corpus, SEMANTIC_NEIGHBOURS).withColumnRenamed("id", POST)
+    # Both broadcasts are bounded by the one seed's list of neighbours.
     ranked = scores.join(F.broadcast(neighbours), POST, "left")
     verdicts = lookup_join(ranked, review_load(scores, "predicted"), []).select(
         *scores.columns,
@@ -96,13 +96,14 @@ def moderate_posts(spark: SparkSession, posts: str, weights: str, output: str) -
     )
     verdicts = out.table("verdicts", verdicts)
     previews = all_posts.select(POST, preview(TEXT, RECOVERED_PREVIEW_LENGTH).alias("preview"))
-    out.report("recovered", previews.join(F.broadcast(verdicts.where("recovered").select(POST, "rank_no", "similarity")), POST))
+    recovered = verdicts.where("recovered").select(POST, "rank_no", "similarity")
+    out.report("recovered", previews.join(F.broadcast(recovered), POST))
     return verdicts
 
 
 def _classify(split: DataFrame, out: Outputs) -> DataFrame:
     classifier = TextClassifier.fit(spread(split.where(is_train())), TEXT, HATEFUL)
-    classifier.save(out.spark, out.path(MODEL_FOLDER))
+    classifier.save(out.path(MODEL_FOLDER))
     scored = classifier.score(spread(split.where(is_test())), TEXT)
     scores = out.table("test_scores", scored.select(POST, HATEFUL, "probability", "predicted"))
     out.report("class_report", classification_report(scores, [], HATEFUL, "predicted"))

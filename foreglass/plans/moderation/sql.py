@@ -26,11 +26,12 @@ FROM social_posts
 
 POST_AUDIT = f"""
 WITH missing AS (
-    UNPIVOT (SELECT count(*) - count(COLUMNS(*)) FROM ({CSV_ROUND_TRIP})) ON COLUMNS(*) INTO NAME column_name VALUE n_rows
+    UNPIVOT (SELECT count(*) - count(COLUMNS(*)) FROM ({CSV_ROUND_TRIP}))
+    ON COLUMNS(*) INTO NAME column_name VALUE n_rows
 ),
 classes AS (
     SELECT column_name, label, count(*) AS n_rows, n_rows / sum(n_rows) OVER (PARTITION BY column_name) AS row_share
-    FROM (UNPIVOT (SELECT hate_speech_flag, spam_flag FROM social_posts) ON COLUMNS(*) INTO NAME column_name VALUE label)
+    FROM (UNPIVOT social_posts ON hate_speech_flag, spam_flag INTO NAME column_name VALUE label)
     GROUP BY column_name, label
 )
 SELECT 'missing' AS check_name, column_name, '' AS item, n_rows,
@@ -41,14 +42,15 @@ SELECT 'class', column_name, label::VARCHAR, n_rows, row_share, row_share < 0.01
 """
 
 SPLIT_STRATIFIED = """
-WITH labelled AS (SELECT post_id, hate_speech_flag FROM social_posts WHERE post_text <> '' AND hate_speech_flag IN (0, 1)),
+WITH labelled AS (SELECT * FROM social_posts WHERE post_text <> '' AND hate_speech_flag IN (0, 1)),
 classes AS (
     SELECT hate_speech_flag, count(*) AS size, sum(size) OVER () AS n, (n + 4) // 5 AS places
     FROM labelled GROUP BY hate_speech_flag
 ),
 quotas AS (
     SELECT hate_speech_flag, places * size // n + (
-        row_number() OVER (ORDER BY places * size % n DESC, hate_speech_flag) <= places - sum(places * size // n) OVER ()
+        row_number() OVER (ORDER BY places * size % n DESC, hate_speech_flag)
+        <= places - sum(places * size // n) OVER ()
     )::INT AS quota
     FROM classes
 ),

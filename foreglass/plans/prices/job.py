@@ -11,23 +11,25 @@ from foreglass.operators.backtest import mape
 from foreglass.operators.selection import drop_null_rows
 from foreglass.operators.sequences import next_step_forecasts, sequence_dataset
 from foreglass.operators.splits import is_test
-from foreglass.runtime import materialise
+from foreglass.runtime import materialise, partition_for_fitting
 from foreglass.sources import schemas
 from foreglass.sources.files import read_input, small_table
 from foreglass.sources.outputs import Outputs
 
 TICKER = ("ticker",)
 DATE, PRICE = "trade_date", "close_price"
+FORECAST_SCHEMA = "ticker string, trade_date date, actual double, forecast double"
 
 
 def price_windows(prices: DataFrame) -> DataFrame:
     """The sequence dataset of closing prices, with each target's unscaled ``previous`` price.
 
-    Repeated rows collapse first, which leaves a ticker at most one row per day.
+    Repeated rows collapse first, which leaves a ticker at most one row per day. The prices then move to where they
+    will be fitted, so that the much wider windows are never shuffled.
     """
     daily = drop_null_rows(prices, [PRICE]).groupBy(*TICKER, DATE).agg(F.max(PRICE).alias(PRICE))
     previous = F.lag(PRICE).over(Window.partitionBy(*TICKER).orderBy(DATE))
-    return sequence_dataset(daily.withColumn("previous", previous), TICKER, DATE, PRICE)
+    return sequence_dataset(partition_for_fitting(daily, TICKER).withColumn("previous", previous), TICKER, DATE, PRICE)
 
 
 def forecast_prices(spark: SparkSession, prices: str, output: str) -> DataFrame:
@@ -54,6 +56,6 @@ def forecast_prices_pooled(spark: SparkSession, prices: str, output: str) -> Dat
     windows = price_windows(read_input(spark, prices, schemas.STOCK_PRICES))
     model = PooledAutoregression.fit(windows)
     if model is None:
-        return out.table("forecasts", small_table(spark, [], "ticker string, trade_date date, actual double, forecast double"))
+        return out.table("forecasts", small_table(spark, [], FORECAST_SCHEMA))
     out.report("coefficients", model.coefficients(spark))
     return out.table("forecasts", model.forecast(windows, TICKER, DATE))

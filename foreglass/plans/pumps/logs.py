@@ -24,6 +24,7 @@ LABEL = "failure_in_24h"
 
 # A row's position, from 0, among its pump's rows that have a status. Only those are learned from.
 EXAMPLE_NO = "example_no"
+LABEL_COLUMNS = (LABEL, EXAMPLE_NO)
 
 
 def has_status(status: str) -> Column:
@@ -54,7 +55,7 @@ class PumpLog:
         return failure_episodes(statuses, PUMP, TIME_ORDER, is_failing(), **episode_kinds())
 
     def audit(self) -> DataFrame:
-        """One row per pump: repeats, missing minutes, the status mix, sparse sensors and whether an index strayed in."""
+        """One row per pump: repeats, missing minutes, the status mix, sparse sensors and any stray index."""
         known = {"n_normal": NORMAL, "n_broken": BROKEN, "n_recovering": RECOVERING}
         counts = {name: F.sum(F.when(has_status(status), F.col("n_rows")).otherwise(0)) for name, status in known.items()}
         rarest = F.min(F.when(F.col(STATUS).isNotNull(), F.col("n_rows")))
@@ -104,7 +105,8 @@ class PumpLog:
         The job fails if a kept sensor is left with a gap.
         """
         filled = self._in_time_order(self.kept_sensors).with_gaps_filled(self.kept_sensors)
-        rows = self._label(filled) if with_label else filled.rows.select(*PUMP, "row_no", "ts", *self.kept_sensors, STATUS)
+        rows = self._label(filled) if with_label else filled.rows
+        rows = rows.select(*PUMP, "row_no", "ts", *self.kept_sensors, STATUS, *(LABEL_COLUMNS if with_label else ()))
         is_dead = F.transform("missing", lambda count: profiling.exceeds_percent(count, F.col("n_rows"), profiling.DROP_ABOVE))
         dead = self._missing.select(*PUMP, is_dead.alias("_dead"))
         checked = {
@@ -118,8 +120,8 @@ class PumpLog:
 
     def _in_time_order(self, sensors: list[str]) -> OrderedRows:
         rows = nans_to_nulls(self.readings.select(*PUMP, *TIME_ORDER, *sensors, STATUS), sensors)
-        marked = mark_failures(rows, "ts", is_failing()).withColumn("_is_example", F.col(STATUS).isNotNull().cast("int"))
-        return OrderedRows.of(marked, PUMP, TIME_ORDER).with_index("row_no")
+        marked = rows.withColumn("_is_example", F.col(STATUS).isNotNull().cast("int"))
+        return OrderedRows.of(mark_failures(marked, "ts", is_failing()), PUMP, TIME_ORDER).with_index("row_no")
 
     @staticmethod
     def _label(ordered: OrderedRows) -> DataFrame:

@@ -86,7 +86,8 @@ def percentile_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_percentile_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The percentiles of every sensor to within a thousandth of its values, in one pass."""
     log = _log(spark, data_dir)
-    return quantiles.approx_percentile_grid(spread(log.readings), log.sensors).withColumnRenamed("column_name", "sensor")
+    grid = quantiles.approx_percentile_grid(spread(log.readings), log.sensors)
+    return grid.withColumnRenamed("column_name", "sensor")
 
 
 def sensor_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +113,8 @@ def failure_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failure forest's features by importance, with the best plain sensor marked."""
-    return failures.feature_ranking(spark, job.train_failure_model(spark, *_locations(spark, data_dir, "feature-ranking")))
+    forest = job.train_failure_model(spark, *_locations(spark, data_dir, "feature-ranking"))
+    return failures.feature_ranking(spark, forest)
 
 
 def failure_prediction_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,8 @@ WITH numbered AS (
     FROM pump_readings
 ),
 changes AS (
-    SELECT *, coalesce(failing <> lag(failing) OVER (PARTITION BY pump_id ORDER BY row_no), false) AS changed FROM numbered
+    SELECT *, coalesce(failing <> lag(failing) OVER (PARTITION BY pump_id ORDER BY row_no), false) AS changed
+    FROM numbered
 )
 SELECT *, count(*) FILTER (changed) OVER (PARTITION BY pump_id ORDER BY row_no) AS run_no,
        max(failing::INT) OVER (
@@ -87,7 +88,8 @@ JOIN ({SENSOR_TREATMENTS}) USING (pump_id, sensor)
 """
 
 CLEAN_SENSORS = f"""
-SELECT pump_id, row_no, ts, {", ".join(f"max(x) FILTER (sensor = '{name}') AS {name}" for name in SENSORS)}, machine_status
+SELECT pump_id, row_no, ts, {", ".join(f"max(x) FILTER (sensor = '{name}') AS {name}" for name in SENSORS)},
+       machine_status
 FROM ({CLEANED_VALUES})
 GROUP BY pump_id, row_no, ts, machine_status
 """
@@ -142,7 +144,8 @@ sides AS (
            place <= tenths * n // 10 AS trains
     FROM placed
 )
-SELECT pump_id, tenths / 10 AS train_fraction, count(*) FILTER (trains) AS n_train, count(*) FILTER (NOT trains) AS n_test,
+SELECT pump_id, tenths / 10 AS train_fraction,
+       count(*) FILTER (trains) AS n_train, count(*) FILTER (NOT trains) AS n_test,
        max(ts) FILTER (trains) AS last_train_ts, min(ts) FILTER (NOT trains) AS first_test_ts,
        avg(y) FILTER (trains) AS train_positive_rate, avg(y) FILTER (NOT trains) AS test_positive_rate
 FROM sides
@@ -162,7 +165,9 @@ FROM wanted w JOIN sorted s ON w.sensor = s.sensor AND place = pct_no * (n_value
 
 SENSOR_OUTLIERS = f"""
 WITH present AS (SELECT * FROM (SELECT pump_id, {EACH_SENSOR} FROM pump_readings) WHERE x IS NOT NULL),
-quartiles AS (SELECT pump_id, sensor, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.75) AS q3 FROM present GROUP BY ALL)
+quartiles AS (
+    SELECT pump_id, sensor, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.75) AS q3 FROM present GROUP BY ALL
+)
 SELECT pump_id, sensor, count(*) AS n_values, q1, q3, count(*) FILTER (x < q1 - 1.5 * (q3 - q1) - 1e-9) AS n_low,
        count(*) FILTER (x > q3 + 1.5 * (q3 - q1) + 1e-9) AS n_high, 100 * (n_low + n_high) / n_values AS outlier_pct
 FROM present JOIN quartiles USING (pump_id, sensor)
@@ -175,12 +180,16 @@ WITH tallies AS (
     FROM (SELECT failure_in_24h, {EACH_SENSOR} FROM ({LABELLED_READINGS})) WHERE x IS NOT NULL
     GROUP BY sensor, x
 ),
-rules AS (SELECT sensor, pct_no, unnest(['below', 'above']) AS direction, pct_value AS threshold FROM ({PERCENTILE_GRID})),
+rules AS (
+    SELECT sensor, pct_no, unnest(['below', 'above']) AS direction, pct_value AS threshold FROM ({PERCENTILE_GRID})
+),
 counted AS (
     SELECT sensor, pct_no, direction, threshold,
            sum(if(fires, positives, 0))::BIGINT AS tp, sum(if(fires, negatives, 0))::BIGINT AS fp,
            sum(if(fires, 0, positives))::BIGINT AS fn, sum(if(fires, 0, negatives))::BIGINT AS tn
-    FROM (SELECT *, if(direction = 'below', x < threshold, x > threshold) AS fires FROM rules JOIN tallies USING (sensor))
+    FROM (
+        SELECT *, if(direction = 'below', x < threshold, x > threshold) AS fires FROM rules JOIN tallies USING (sensor)
+    )
     GROUP BY ALL
 )
 SELECT *, 50000 * fn + 500 * fp + 1000 * tp AS total_cost, tp / greatest(tp + fn, 1) AS recall_rate,
@@ -191,11 +200,13 @@ FROM counted
 
 WARNING_LEAD_TIME = f"""
 WITH alarm AS (
-    SELECT * FROM ({RULE_SEARCH}) ORDER BY 2 * tp / greatest(2 * tp + fp + fn, 1) DESC, sensor, pct_no, direction DESC LIMIT 1
+    SELECT * FROM ({RULE_SEARCH})
+    ORDER BY 2 * tp / greatest(2 * tp + fp + fn, 1) DESC, sensor, pct_no, direction DESC LIMIT 1
 ),
 normal AS (
     SELECT pump_id, ts, if(direction = 'below', x < threshold, x > threshold) AS fires
-    FROM (SELECT pump_id, ts, {EACH_SENSOR} FROM pump_readings WHERE machine_status = 'NORMAL') JOIN alarm USING (sensor)
+    FROM (SELECT pump_id, ts, {EACH_SENSOR} FROM pump_readings WHERE machine_status = 'NORMAL')
+    JOIN alarm USING (sensor)
 )
 SELECT e.pump_id, episode_no, start_ts, (SELECT sensor FROM alarm) AS sensor, (SELECT pct_no FROM alarm) AS pct_no,
        (SELECT direction FROM alarm) AS direction, count(ts) AS n_before, count(*) FILTER (fires) AS n_alarms,

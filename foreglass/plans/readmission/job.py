@@ -12,7 +12,14 @@ from foreglass.operators.joins import lookup_join
 from foreglass.operators.scaling import StandardScaler
 from foreglass.operators.splits import SPLIT, is_test, is_train
 from foreglass.plans.readmission.network import SCALED_FEATURES, START_NAME, ReadmissionNetwork
-from foreglass.plans.readmission.records import FEATURES, PATIENT, READMITTED, clean_records, record_audit, split_patients
+from foreglass.plans.readmission.records import (
+    FEATURES,
+    PATIENT,
+    READMITTED,
+    clean_records,
+    record_audit,
+    split_patients,
+)
 from foreglass.sources import schemas
 from foreglass.sources.files import read_input, read_parquet, small_table, table_path, write_csv
 from foreglass.sources.outputs import Outputs

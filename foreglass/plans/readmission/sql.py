@@ -60,7 +60,9 @@ FROM (
 """
 
 # Applies the layer whose weights and biases are {0} and {1} to the list x.
-DENSE_LAYER = "list_transform({1}, lambda bias, unit: bias + list_dot_product({0}[(unit - 1) * len(x) + 1:unit * len(x)], x))"
+DENSE_LAYER = """
+list_transform({1}, lambda bias, unit: bias + list_dot_product({0}[(unit - 1) * len(x) + 1:unit * len(x)], x))
+"""
 
 MLP_SCORE = f"""
 WITH net AS (

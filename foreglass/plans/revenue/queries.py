@@ -90,7 +90,8 @@ def pacf(spark: SparkSession, data_dir: str) -> DataFrame:
 def adf_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each shop's revenue, and its changes, are stationary. The report also has the 1% and 10% levels."""
     out = Outputs(spark, scratch_folder(spark, "stationarity"))
-    return out.report("stationarity", series.stationarity(_series(spark, data_dir))).drop("critical_1pct", "critical_10pct")
+    report = out.report("stationarity", series.stationarity(_series(spark, data_dir)))
+    return report.drop("critical_1pct", "critical_10pct")
 
 
 def series_findings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,14 @@ from foreglass.functions.numeric import MONEY, to_money
 from foreglass.functions.temporal import parse_day
 from foreglass.operators.joins import side_by_side
 from foreglass.operators.selection import filter_status, time_slice
-from foreglass.operators.series import DAY, SERIES_KIND, calendar_fill, describe_series, iqr_outliers, raw_and_differenced
+from foreglass.operators.series import (
+    DAY,
+    SERIES_KIND,
+    calendar_fill,
+    describe_series,
+    iqr_outliers,
+    raw_and_differenced,
+)
 from foreglass.operators.stationarity import adf_test
 
 SHOP = ("shop_id",)

@@ -107,8 +107,9 @@ correlations AS (
     GROUP BY a.shop_id, a.series_kind, a.n, a.spread, lag_days
 )
 SELECT shop_id, series_kind, lag_days, if(abs(r) <= 1e-9, 0, r) AS correlation,
-       1.96 * sqrt((1 + 2 * (sum(r * r) OVER (PARTITION BY shop_id, series_kind ORDER BY lag_days) - r * r)) / n) AS band
+       1.96 * sqrt((1 + 2 * (sum(r * r) OVER rising - r * r)) / n) AS band
 FROM correlations
+WINDOW rising AS (PARTITION BY shop_id, series_kind ORDER BY lag_days)
 """
 
 HOLDOUT_BY_DAYS = f"""

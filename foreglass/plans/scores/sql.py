@@ -10,7 +10,8 @@ count(*) FILTER (NOT flagged AND outcome = 1) AS fn, count(*) FILTER (NOT flagge
 EQUIPMENT_COST = "(50000 * fn + 500 * fp + 1000 * tp)"
 
 RISK_BANDS = """
-SELECT case_id, model_name, CASE WHEN p < 0.3 THEN 'GREEN' WHEN p <= 0.7 THEN 'YELLOW' WHEN p > 0.7 THEN 'RED' END AS band,
+SELECT case_id, model_name,
+       CASE WHEN p < 0.3 THEN 'GREEN' WHEN p <= 0.7 THEN 'YELLOW' WHEN p > 0.7 THEN 'RED' END AS band,
        (p >= 0.5)::INT AS flagged
 FROM (SELECT *, if(isnan(score), NULL, score) AS p FROM scored_cases)
 """
@@ -18,7 +19,8 @@ FROM (SELECT *, if(isnan(score), NULL, score) AS p FROM scored_cases)
 DECISION_COST = f"""
 SELECT model_name, {CONFUSION_COUNTS},
        tp / greatest(tp + fp, 1) AS precision_rate, tp / greatest(tp + fn, 1) AS recall_rate,
-       (tp + tn) / count(*) AS accuracy, {EQUIPMENT_COST} AS equipment_cost, 10000 * fn + 500 * (fp + tp) AS clinical_cost
+       (tp + tn) / count(*) AS accuracy, {EQUIPMENT_COST} AS equipment_cost,
+       10000 * fn + 500 * (fp + tp) AS clinical_cost
 FROM (SELECT *, score >= 0.5 AS flagged FROM {JUDGED_CASES})
 GROUP BY model_name
 """
@@ -146,7 +148,8 @@ QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY rule_cost, pct_no, d
 """
 
 OUTREACH_LIST = """
-SELECT case_id, model_name, score, row_number() OVER (PARTITION BY model_name ORDER BY score DESC, case_id) AS contact_rank
+SELECT case_id, model_name, score,
+       row_number() OVER (PARTITION BY model_name ORDER BY score DESC, case_id) AS contact_rank
 FROM scored_cases
 WHERE score >= 0.1 AND NOT isnan(score)
 """

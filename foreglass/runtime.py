@@ -12,7 +12,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -75,17 +75,15 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
 
 
-def group_for_fitting(df: DataFrame, keys: Sequence[str]) -> GroupedData:
-    """Group bounded series for model fits.
+def partition_for_fitting(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition bounded series for model fits. Doing so a second time in one plan adds no shuffle.
 
     Fits are heavy in time and light in bytes. An explicit partition count stops adaptive execution,
     which goes by bytes, from merging them into a few tasks.
     """
-    if not keys:
-        return df.groupBy()
     spark = df.sparkSession
     tasks = 2 * max(core_count(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return df.repartition(tasks, *keys).groupBy(*keys)
+    return df.repartition(tasks, *keys) if keys else df
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from foreglass.plans.churn.customers import CUSTOMER, customer_rollup
+from foreglass.runtime import cached
 from foreglass.sources import schemas
 from foreglass.sources.stored import KeyedTable
 from foreglass.streaming.feed import Feed
@@ -24,5 +25,11 @@ def customer_table(spark: SparkSession, output: str) -> KeyedTable:
 def track_customers(spark: SparkSession, messages: Feed, output: str) -> StreamingQuery:
     """Keep each customer's rollup current. Spark's state store holds the totals and emits the changed customers."""
     table = customer_table(spark, output)
-    rollup = customer_rollup(messages.read(spark, schemas.CHAT_LOGS))
-    return messages.start(rollup, output, lambda changed, name: table.upsert(name, changed), mode="update")
+
+    def store(changed: DataFrame, name: str) -> None:
+        with cached(changed):
+            # The state only advances if the batch is computed, also in a replay that the table already holds.
+            changed.count()
+            table.upsert(name, changed)
+
+    return messages.start(customer_rollup(messages.read(spark, schemas.CHAT_LOGS)), output, store, mode="update")

@@ -21,7 +21,8 @@ from foreglass.streaming.journal import Journal
 JOURNAL_SCHEMA = "pump_id bigint, ts timestamp_ntz, reading_id bigint, machine_status string"
 SCHEMA = (
     "pump_id bigint, first_reading_id bigint, start_ts timestamp_ntz, end_ts timestamp_ntz, n_rows bigint, "
-    "has_broken boolean, has_recovering boolean, is_open boolean, closed_by struct<ts: timestamp_ntz, reading_id: bigint>"
+    "has_broken boolean, has_recovering boolean, is_open boolean, "
+    "closed_by struct<ts: timestamp_ntz, reading_id: bigint>"
 )
 
 

@@ -54,7 +54,7 @@ def flag_posts(spark: SparkSession, posts: Feed, model: str, output: str) -> Str
 
 
 def triage_posts(spark: SparkSession, posts: Feed, labelled_posts: str, weights: str, output: str) -> StreamingQuery:
-    """Match each arriving post to the closest of a bank of known hateful posts, one per audience of ``labelled_posts``."""
+    """Match each arriving post to the closest in a bank: the first hateful ``labelled_posts`` of each audience."""
     vectors, matches = by_meaning(read_encoder(spark, weights)), match_table(spark, output)
     labelled = read_input(spark, labelled_posts, schemas.SOCIAL_POSTS, multiline=True)
     bank = materialise(vectors(first_hateful(with_text(labelled))))

@@ -55,7 +55,8 @@ def stream_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk and band of each arriving reading, under a failure forest that is trained and saved first."""
-    readings, training, output = _feed(data_dir, "pump_readings"), scratch_folder(spark, "forest"), scratch_folder(spark, "alerts")
+    readings = _feed(data_dir, "pump_readings")
+    training, output = scratch_folder(spark, "forest"), scratch_folder(spark, "alerts")
     pumps.train_failure_model(spark, readings.path, training)
     alerts.raise_alerts(spark, readings, f"{training}/{pumps.MODEL_FOLDER}", output).awaitTermination()
     return alerts.risk_table(spark, output).read()
@@ -63,7 +64,8 @@ def stream_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_review_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moderators' daily load, under a hate-speech classifier that is trained and saved first."""
-    feed, training, output = _feed(data_dir, "social_posts"), scratch_folder(spark, "classifier"), scratch_folder(spark, "queue")
+    feed = _feed(data_dir, "social_posts")
+    training, output = scratch_folder(spark, "classifier"), scratch_folder(spark, "queue")
     moderation.train_post_classifier(spark, feed.path, training)
     posts.flag_posts(spark, feed, f"{training}/{moderation.MODEL_FOLDER}", output).awaitTermination()
     return posts.daily_load_table(spark, output).read()

@@ -23,7 +23,8 @@ GROUP BY shop_id, ds
 STREAM_CUSTOMER_ROLLUP = ENTITY_ROLLUP
 
 STREAM_SENSOR_HEALTH = f"""
-SELECT pump_id, date_trunc('hour', ts) AS hour_start, count(*) AS n_rows, count(*) - count(DISTINCT reading_id) AS n_repeats,
+SELECT pump_id, date_trunc('hour', ts) AS hour_start, count(*) AS n_rows,
+       count(*) - count(DISTINCT reading_id) AS n_repeats,
        (60 - count(DISTINCT minute(ts)))::INT AS silent_minutes,
        sum(len(list_filter([{", ".join(SENSORS)}], lambda x: x IS NULL OR isnan(x))))::BIGINT AS n_missing,
        count(*) FILTER (machine_status IS DISTINCT FROM 'NORMAL') AS n_failing,

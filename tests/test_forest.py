@@ -1,5 +1,7 @@
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
 
 from foreglass.models.forest import Forest
 from foreglass.plans.churn import job, queries, sql
@@ -29,23 +31,38 @@ def test_forest_is_the_same_for_any_layout_and_after_saving(spark, examples, tmp
     training, held_out = examples.where("id < 300"), examples.where("id >= 300")
     forest = fit(training)
     scores = frame(forest.score(held_out), "id")
-    assert len(forest.groves) > 1 and sum(grove.getNumTrees for grove in forest.groves) == 7
+    assert set(frame(forest.nodes)["tree_no"]) == set(range(7))
     assert roc_area(scores["label"], scores["risk"]) > 0.85
 
-    importances = forest.importances()
+    importances = forest.importances
     assert sum(importances.values()) == pytest.approx(1)
     assert importances["signal"] > importances["noise"] > importances["constant"] == importances["absent"] == 0
 
-    forest.save(spark, str(tmp_path))
+    forest.save(str(tmp_path))
     for other in (Forest.load(spark, str(tmp_path)), fit(training.repartition(5))):
         np.testing.assert_array_equal(frame(other.score(held_out), "id")["risk"], scores["risk"])
 
 
+def test_scores_are_those_of_the_trees_that_mllib_grew(examples, monkeypatch):
+    grow, grown = RandomForestClassifier.fit, []
+
+    def grow_and_keep(learner, rows):
+        grown.append(grow(learner, rows))
+        return grown[-1]
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", grow_and_keep)
+    forest = Forest.fit(examples.where("id < 300"), FEATURES, "label", ["id"], trees=20, depth=6, balanced=True)
+    (model,) = grown
+    both = model.transform(forest.score(examples).withColumn("features", array_to_vector(forest.scaler.as_array())))
+    scores = frame(both.select("risk", vector_to_array("probability")[1].alias("expected")))
+    np.testing.assert_allclose(scores["risk"], scores["expected"], atol=1e-12)
+
+
 @pytest.mark.parametrize("label", [0, 1])
 def test_one_class_gives_that_class(examples, label):
     forest = fit(examples.where(f"label = {label}"))
     assert set(frame(forest.score(examples))["risk"]) == {label}
-    assert set(forest.importances().values()) == {0}
+    assert set(forest.importances.values()) == {0}
 
 
 def test_churn_model_reports_the_quality_of_its_own_scores(spark, tables):

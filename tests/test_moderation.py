@@ -45,7 +45,7 @@ def test_classifier_reaches_the_optimum_found_by_newtons_method(spark, awkward_t
     ids=["only_hateful", "only_harmless", "no_terms"],
 )
 def test_classifier_with_nothing_to_learn_can_be_saved_and_used(spark, tmp_path, rows, probability):
-    TextClassifier.fit(posts(spark, *rows), "text", "label").save(spark, str(tmp_path))
+    TextClassifier.fit(posts(spark, *rows), "text", "label").save(str(tmp_path))
     scored = TextClassifier.load(spark, str(tmp_path)).score(posts(spark, ("other words", 0), (None, 0)), "text")
     np.testing.assert_allclose(frame(scored)["probability"], probability, atol=1e-6)
 

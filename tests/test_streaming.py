@@ -1,4 +1,4 @@
-"""Each job gets its table in three files, is stopped in the middle of the second batch, and is started again."""
+"""Each job gets its table in three files and is stopped and started again twice on the way."""
 
 import os
 from pathlib import Path
@@ -40,20 +40,25 @@ def output(tmp_path) -> str:
 
 
 @pytest.fixture
-def run_with_a_stop(monkeypatch):
-    """Run a job so that it first dies just before its second batch is committed to the named table."""
+def run_with_stops(monkeypatch):
+    """Run a job that dies twice: just before its second commit to the named table, and just after its third."""
+    touch = stored.touch
 
     def run(start, table: str) -> None:
-        touch = stored.touch
-
-        def die_before_commit(spark, path):
+        def die_before(spark, path):
             if f"/{table}/" in path and "batch-1" in path:
                 raise InterruptedError
             touch(spark, path)
 
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
-            patch.setattr(stored, "touch", die_before_commit)
-            start().awaitTermination()
+        def die_after(spark, path):
+            touch(spark, path)
+            if f"/{table}/" in path and "batch-2" in path:
+                raise InterruptedError
+
+        for commit in (die_before, die_after):
+            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
+                patch.setattr(stored, "touch", commit)
+                start().awaitTermination()
         start().awaitTermination()
 
     return run
@@ -65,28 +70,28 @@ def arriving_readings(awkward_tables, tmp_path) -> Feed:
     return deliver(tmp_path / "in.parquet", *thirds(in_order, shuffled=False))
 
 
-def test_revenue(spark, awkward_tables, tmp_path, output, run_with_a_stop):
+def test_revenue(spark, awkward_tables, tmp_path, output, run_with_stops):
     feed = deliver(tmp_path / "in.csv", *thirds(read(awkward_tables, "order_payments")))
     orders = f"{awkward_tables}/shop_orders.parquet"
-    run_with_a_stop(lambda: revenue.track_revenue(spark, feed, orders, output), "daily_revenue")
+    run_with_stops(lambda: revenue.track_revenue(spark, feed, orders, output), "daily_revenue")
     assert_same_rows(revenue.revenue_table(spark, output).read(), run_sql(awkward_tables, sql.STREAM_DAILY_REVENUE))
 
 
-def test_customers(spark, awkward_tables, tmp_path, output, run_with_a_stop):
+def test_customers(spark, awkward_tables, tmp_path, output, run_with_stops):
     feed = deliver(tmp_path / "in.parquet", *thirds(read(awkward_tables, "chat_logs")))
-    run_with_a_stop(lambda: customers.track_customers(spark, feed, output), "customers")
+    run_with_stops(lambda: customers.track_customers(spark, feed, output), "customers")
     assert_same_rows(customers.customer_table(spark, output).read(), run_sql(awkward_tables, sql.STREAM_CUSTOMER_ROLLUP))
 
 
-def test_sensor_health(spark, awkward_tables, tmp_path, output, run_with_a_stop):
+def test_sensor_health(spark, awkward_tables, tmp_path, output, run_with_stops):
     feed = deliver(tmp_path / "in.csv", *thirds(read(awkward_tables, "pump_readings")))
-    run_with_a_stop(lambda: sensor_health.track_sensor_health(spark, feed, output), "hourly_health")
+    run_with_stops(lambda: sensor_health.track_sensor_health(spark, feed, output), "hourly_health")
     assert_same_rows(sensor_health.health_table(spark, output).read(), run_sql(awkward_tables, sql.STREAM_SENSOR_HEALTH))
 
 
-def test_episodes(spark, awkward_tables, at_scale, tmp_path, output, run_with_a_stop):
+def test_episodes(spark, awkward_tables, at_scale, tmp_path, output, run_with_stops):
     feed = deliver(tmp_path / "in.parquet", *thirds(read(awkward_tables, "pump_readings")))
-    run_with_a_stop(lambda: episodes.track_episodes(spark, feed, output), "episodes")
+    run_with_stops(lambda: episodes.track_episodes(spark, feed, output), "episodes")
     found = episodes.episode_table(spark, output).read().drop("closed_by")
     assert_same_rows(found, run_sql(awkward_tables, sql.STREAM_FAILURE_EPISODES))
 
@@ -109,15 +114,15 @@ def test_late_readings_split_extend_and_close_episodes(spark, awkward_tables, tm
     assert after({1: "BROKEN", 3: "BROKEN"}) == [(1, 3, False), (6, 2, False)]
 
 
-def test_rolling_features(spark, awkward_tables, arriving_readings, output, run_with_a_stop):
+def test_rolling_features(spark, awkward_tables, arriving_readings, output, run_with_stops):
     sensors = run_sql(awkward_tables, sql.TOP_VARIANCE_COLUMNS).sort_by("rank_no")["sensor"].to_pylist()
-    run_with_a_stop(lambda: rolling.track_features(spark, arriving_readings, output, sensors), "windows")
+    run_with_stops(lambda: rolling.track_features(spark, arriving_readings, output, sensors), "windows")
     features = rolling.feature_table(spark, output).read()
     assert_same_rows(features, run_sql(awkward_tables, sql.STREAM_ROLLING_FEATURES))
     assert features.count() + rolling.refused_table(spark, output).read().count() == read(awkward_tables, "pump_readings").num_rows
 
 
-def test_alerts_match_scoring_the_whole_log_at_once(spark, awkward_tables, arriving_readings, at_scale, tmp_path, output, run_with_a_stop):
+def test_alerts_match_scoring_the_whole_log_at_once(spark, awkward_tables, arriving_readings, at_scale, tmp_path, output, run_with_stops):
     log = run_sql(awkward_tables, f"SELECT reading_id, pump_id, sensor_01, sensor_04 FROM ({sql.ACCEPTED_READINGS}) ORDER BY ts").to_pandas()
     log[["sensor_01", "sensor_04"]] = log.groupby("pump_id")[["sensor_01", "sensor_04"]].ffill()
     values, (mean, deviation, change) = log.groupby("pump_id")["sensor_04"], rolling_names("sensor_04")
@@ -126,9 +131,9 @@ def test_alerts_match_scoring_the_whole_log_at_once(spark, awkward_tables, arriv
     log[change] = values.transform(lambda x: x.diff().fillna(0 * x))
     table = spark.createDataFrame(log.assign(label=(log["sensor_04"] > log[mean]).astype(int)))
     forest = Forest.fit(table, list(log.columns[2:]), "label", ["reading_id"], trees=5, depth=3)
-    forest.save(spark, str(tmp_path / "model"))
+    forest.save(str(tmp_path / "model"))
 
-    run_with_a_stop(lambda: alerts.raise_alerts(spark, arriving_readings, str(tmp_path / "model"), output), "windows")
+    run_with_stops(lambda: alerts.raise_alerts(spark, arriving_readings, str(tmp_path / "model"), output), "windows")
     risks = frame(alerts.risk_table(spark, output).read(), "reading_id")
     np.testing.assert_allclose(risks["risk"], frame(forest.score(table), "reading_id")["risk"])
     bands = risks.sort_values("ts").groupby("pump_id")["band"]
@@ -137,12 +142,12 @@ def test_alerts_match_scoring_the_whole_log_at_once(spark, awkward_tables, arriv
     assert dict(tuples(alerts.band_table(spark, output).read(), "pump_id", "band")) == bands.last().to_dict()
 
 
-def test_review_load_matches_batch_scoring(spark, awkward_tables, tmp_path, output, run_with_a_stop):
+def test_review_load_matches_batch_scoring(spark, awkward_tables, tmp_path, output, run_with_stops):
     everything = read_table(spark, awkward_tables, "social_posts")
     classifier = TextClassifier.fit(split_posts(everything), "post_text", "hate_speech_flag")
-    classifier.save(spark, str(tmp_path / "model"))
+    classifier.save(str(tmp_path / "model"))
     feed = deliver(tmp_path / "in.csv", *thirds(read(awkward_tables, "social_posts")))
-    run_with_a_stop(lambda: posts.flag_posts(spark, feed, str(tmp_path / "model"), output), "daily_load")
+    run_with_stops(lambda: posts.flag_posts(spark, feed, str(tmp_path / "model"), output), "daily_load")
 
     scored = frame(classifier.score(with_text(everything), "post_text"), "post_id")
     days = scored.groupby(scored["posted_at"].dt.date)["predicted"].agg(["size", "sum"])
@@ -151,8 +156,8 @@ def test_review_load_matches_batch_scoring(spark, awkward_tables, tmp_path, outp
     assert list(frame(posts.review_queue(spark, output).read(), "post_id")["post_id"]) == list(scored[scored["predicted"] == 1]["post_id"])
 
 
-def test_triage(spark, awkward_tables, tmp_path, output, run_with_a_stop):
+def test_triage(spark, awkward_tables, tmp_path, output, run_with_stops):
     feed = deliver(tmp_path / "in.parquet", *thirds(read(awkward_tables, "social_posts")))
     known = f"{awkward_tables}/social_posts.parquet", f"{awkward_tables}/model_weights.parquet"
-    run_with_a_stop(lambda: posts.triage_posts(spark, feed, *known, output), "matches")
+    run_with_stops(lambda: posts.triage_posts(spark, feed, *known, output), "matches")
     assert_same_rows(posts.match_table(spark, output).read(), run_sql(awkward_tables, sql.STREAM_POST_TRIAGE))
