@@ -55,7 +55,9 @@ ARIMA_ORDERS = (Order((2, 1, 2)), Order((1, 1, 1)))
 SARIMA_ORDERS = (Order((2, 1, 2), (1, 1, 1)), Order((1, 1, 1), (1, 1, 0)))
 
 
-def arima_forecast(split: DataFrame, keys: Sequence[str], value: str, orders: Sequence[Order] = ARIMA_ORDERS) -> DataFrame:
+def arima_forecast(
+    split: DataFrame, keys: Sequence[str], value: str, orders: Sequence[Order] = ARIMA_ORDERS
+) -> DataFrame:
     """Forecast each series' held-out days, with the ``model_used`` and its ``aic`` and ``bic``.
 
     A series tries the first of ``orders`` ('full'), then the second ('fallback'), and if neither can be fitted

@@ -28,7 +28,12 @@ IMAGES_PER_PASS = 32
 
 def _weight_shapes(widths: Sequence[int], side: int) -> list[tuple[int, ...]]:
     first, second, hidden, classes = widths
-    return [(first, 1, KERNEL, KERNEL), (second, first, KERNEL, KERNEL), (hidden, second * (side // 4) ** 2), (classes, hidden)]
+    return [
+        (first, 1, KERNEL, KERNEL),
+        (second, first, KERNEL, KERNEL),
+        (hidden, second * (side // 4) ** 2),
+        (classes, hidden),
+    ]
 
 
 def random_network(widths: Sequence[int] = WIDTHS, side: int = IMAGE_SIDE, seed: int = SEED) -> Tensors:

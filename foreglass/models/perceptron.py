@@ -152,9 +152,13 @@ class FullBatchDescent:
     def _sums(self, shapes: dict, weights: np.ndarray, packed: Sequence[bytes]) -> np.ndarray:
         network = unflatten(weights, shapes)
         height = shapes[f"{LAYERS[0]}_weight"][1] + 1
-        return sum(gradient_sums(network, np.frombuffer(slab).reshape(height, -1), self.positive_weight) for slab in packed)
+        return sum(
+            gradient_sums(network, np.frombuffer(slab).reshape(height, -1), self.positive_weight) for slab in packed
+        )
 
-    def _steps_across_tasks(self, slabs: DataFrame, shapes: dict, weights: np.ndarray, n_rows: int, steps: int) -> tuple:
+    def _steps_across_tasks(
+        self, slabs: DataFrame, shapes: dict, weights: np.ndarray, n_rows: int, steps: int
+    ) -> tuple:
         def sums_at(point: np.ndarray) -> np.ndarray:
             return sum_over_batches(slabs, lambda batch: self._sums(shapes, point, batch["slab"].to_pylist()))
 

@@ -36,7 +36,9 @@ class TransformerEncoder:
     windows_per_pass: int = 32
 
     @classmethod
-    def from_onnx(cls, spark: SparkSession, model: str, tokenizer: str, context_tokens: int = 256) -> TransformerEncoder:
+    def from_onnx(
+        cls, spark: SparkSession, model: str, tokenizer: str, context_tokens: int = 256
+    ) -> TransformerEncoder:
         """Use a one-file ONNX export whose first output is the token states, and its ``tokenizer.json``."""
         shipped = spark.sparkContext.broadcast(_read_bytes(spark, model))
 
@@ -72,15 +74,21 @@ class TransformerEncoder:
                     whole = tokenizer.encode(content, add_special_tokens=False)
                     n_tokens.append(len(whole))
                     whole.truncate(room)
-                    windows += [(row, tokenizer.post_process(part).ids) for part in (whole, *whole.overflowing) if len(part)]
+                    windows += [
+                        (row, tokenizer.post_process(part).ids) for part in (whole, *whole.overflowing) if len(part)
+                    ]
                 vectors = from_matrix(unit_rows(self._state_sums(network, windows, (batch.num_rows, width))))
-                yield pa.record_batch({"id": batch[identifier], "n_tokens": pa.array(n_tokens, pa.int64()), "embedding": vectors})
+                yield pa.record_batch(
+                    {"id": batch[identifier], "n_tokens": pa.array(n_tokens, pa.int64()), "embedding": vectors}
+                )
 
         texts = df.select(identifier, F.coalesce(text, F.lit("")).alias(text))
         schema = f"id {dict(df.dtypes)[identifier]}, n_tokens bigint, embedding array<double>"
         return texts.mapInArrow(encode, schema).withColumnRenamed("id", identifier)
 
-    def _state_sums(self, network: Network, windows: Sequence[tuple[int, list[int]]], shape: tuple[int, int]) -> np.ndarray:
+    def _state_sums(
+        self, network: Network, windows: Sequence[tuple[int, list[int]]], shape: tuple[int, int]
+    ) -> np.ndarray:
         """Windows of like length go through the network together, which keeps padding low."""
         sums, by_length = np.zeros(shape), sorted(windows, key=lambda window: len(window[1]))
         for start in range(0, len(by_length), self.windows_per_pass):

@@ -69,7 +69,9 @@ def _components(history: np.ndarray, steps: int) -> np.ndarray:
     return components
 
 
-def _posterior_mode(y: np.ndarray, hinges: np.ndarray, waves: np.ndarray, wave_precision: np.ndarray) -> list[np.ndarray]:
+def _posterior_mode(
+    y: np.ndarray, hinges: np.ndarray, waves: np.ndarray, wave_precision: np.ndarray
+) -> list[np.ndarray]:
     """The weights of the trend's columns (level, slope, slope changes) and of the seasonal ones."""
     n_hinges = hinges.shape[1]
 

@@ -26,7 +26,9 @@ class WordEncoder:
         length = F.array_size("vector")
         n_words, shortest, longest = words.agg(F.count("*"), F.min(length), F.max(length)).first()
         if not shortest or shortest != longest:
-            raise ValueError(f"An encoder needs vectors of one length; got {n_words} of lengths {shortest} to {longest}")
+            raise ValueError(
+                f"An encoder needs vectors of one length; got {n_words} of lengths {shortest} to {longest}"
+            )
         return cls(words.select("token", "vector"), n_words, longest)
 
     @classmethod
@@ -40,6 +42,10 @@ class WordEncoder:
         occurrences = df.select(identifier, F.explode_outer(tokens(text)).alias("token"))
         known = lookup_join(occurrences, self.words, ["token"], "left", self.n_words, self.width)
         sums = ", ".join(f"sum(coalesce(vector[{place}], 0F))" for place in range(self.width))
-        summed = known.groupBy(identifier).agg(F.count("vector").alias("n_known"), F.expr(f"array({sums})").alias("total"))
+        summed = known.groupBy(identifier).agg(
+            F.count("vector").alias("n_known"), F.expr(f"array({sums})").alias("total")
+        )
         measured = summed.withColumn("length", F.sqrt(dot("total", "total")))
-        return measured.selectExpr(identifier, "n_known", "transform(total, x -> if(length = 0, 0D, x / length)) AS embedding")
+        return measured.selectExpr(
+            identifier, "n_known", "transform(total, x -> if(length = 0, 0D, x / length)) AS embedding"
+        )

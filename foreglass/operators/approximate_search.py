@@ -56,7 +56,9 @@ def approx_nearest(
         .groupBy(F.col("query_id").alias("signature"))
         .agg(F.sort_array(F.collect_list(F.struct("rank_no", "id", "similarity"))).alias("found"))
     )
-    answered = lookup_join(signed.selectExpr("id AS query_id", "signature"), lists, ["signature"], array_values=3 * (k + 1))
+    answered = lookup_join(
+        signed.selectExpr("id AS query_id", "signature"), lists, ["signature"], array_values=3 * (k + 1)
+    )
     others = F.slice(F.filter("found", lambda match: match["id"] != F.col("query_id")), 1, k)
     return answered.select("query_id", F.posexplode(others).alias("place", "match")).selectExpr(
         "query_id", "place + 1 AS rank_no", "match.id", "match.similarity"
@@ -74,7 +76,9 @@ def _cluster(corpus: DataFrame) -> np.ndarray:
     return unit_rows(np.array(learner.fit(sample.select(array_to_vector("vector").alias("features"))).clusterCenters()))
 
 
-def _assign(df: DataFrame, centres: np.ndarray, pick: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+def _assign(
+    df: DataFrame, centres: np.ndarray, pick: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
+) -> DataFrame:
     """Repeat each row for the cells that ``pick`` chooses, as (rows, cells), from its closeness to every centre."""
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,7 +91,9 @@ def _assign(df: DataFrame, centres: np.ndarray, pick: Callable[[np.ndarray], tup
     return df.mapInArrow(assign, df.withColumn(CELL, F.lit(0)).schema)
 
 
-def _closest_cells(scores: np.ndarray, filling: np.ndarray, probes: int, min_rows: int) -> tuple[np.ndarray, np.ndarray]:
+def _closest_cells(
+    scores: np.ndarray, filling: np.ndarray, probes: int, min_rows: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Each query's ``probes`` closest occupied cells, and further ones until they hold ``min_rows`` rows."""
     distance = np.where(filling > 0, -scores, np.inf)
     reach = min(max(probes, min_rows), len(filling))

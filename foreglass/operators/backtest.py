@@ -125,7 +125,10 @@ def select_forecaster(
     standing = F.when(F.col(model) != incumbent, F.struct(compared("smape"), -position))
     is_worth_it = F.array_max(F.array(*map(gain, challengers))) > REQUIRED_GAIN
     return metrics.groupBy(*keys).agg(
-        *[F.min_by(model, F.struct(compared(name), position)).alias(f"best_{name}") for name in ("mae", "rmse", "smape")],
+        *[
+            F.min_by(model, F.struct(compared(name), position)).alias(f"best_{name}")
+            for name in ("mae", "rmse", "smape")
+        ],
         *[smape(name).alias(f"{name}_smape") for name in models],
         *[gain(name).alias(f"{name}_gain") for name in challengers],
         F.when(is_worth_it, F.min_by(model, standing)).otherwise(incumbent).alias("recommended"),

@@ -41,7 +41,9 @@ def confusion_counts(label: str, flag: ColumnOrName) -> list[Column]:
 def confusion_matrix(cases: DataFrame, keys: Sequence[str], label: str, flag: ColumnOrName) -> DataFrame:
     """Per key, the four counts with ``precision_rate``, ``recall_rate`` and ``accuracy``."""
     counts = cases.groupBy(*keys).agg(*confusion_counts(label, flag))
-    return counts.withColumns({"precision_rate": precision_rate(), "recall_rate": recall_rate(), "accuracy": accuracy()})
+    return counts.withColumns(
+        {"precision_rate": precision_rate(), "recall_rate": recall_rate(), "accuracy": accuracy()}
+    )
 
 
 def classification_report(cases: DataFrame, keys: Sequence[str], label: str, flag: ColumnOrName) -> DataFrame:

@@ -31,7 +31,9 @@ FEW_ROWS = 1024
 TILE_ROWS = 32_768
 
 
-def nearest(queries: DataFrame, corpus: DataFrame, k: int, few_rows: int = FEW_ROWS, tile_rows: int = TILE_ROWS) -> DataFrame:
+def nearest(
+    queries: DataFrame, corpus: DataFrame, k: int, few_rows: int = FEW_ROWS, tile_rows: int = TILE_ROWS
+) -> DataFrame:
     """The ``k`` most similar corpus rows of each query, apart from the row with the query's own id.
 
     Returns ``query_id``, ``rank_no`` from 1, ``id`` and ``similarity``. If either side has few rows the other is

@@ -22,7 +22,9 @@ Learner = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 """Takes training histories, their targets and test histories; returns the predicted test targets."""
 
 
-def sliding_sequences(series: DataFrame, keys: Sequence[str], order: str, value: str, window: int = WINDOW) -> DataFrame:
+def sliding_sequences(
+    series: DataFrame, keys: Sequence[str], order: str, value: str, window: int = WINDOW
+) -> DataFrame:
     """Keep the rows with ``window`` predecessors and add those values, which are never null, as ``history``."""
     before = Window.partitionBy(*keys).orderBy(order).rowsBetween(-window, -1)
     return series.withColumn("history", F.collect_list(value).over(before)).where(F.size("history") == window)

@@ -33,7 +33,9 @@ def merge_exports(spark: SparkSession, forum: str, microblog: str, output: str)
 def sample_posts(spark: SparkSession, forum: str, microblog: str, output: str, size: int = SAMPLE_SIZE) -> DataFrame:
     """Write a reproducible sample of both exports as CSV, for people to label."""
     sample = sample_exact(_combined(spark, forum, microblog), ["platform", "row_no"], size)
-    return Outputs(spark, output).csv("sample", sample.select("platform", "row_no", "sample_no", "post_text", "sentiment"))
+    return Outputs(spark, output).csv(
+        "sample", sample.select("platform", "row_no", "sample_no", "post_text", "sentiment")
+    )
 
 
 def export_posts(spark: SparkSession, posts: str, output: str) -> DataFrame:

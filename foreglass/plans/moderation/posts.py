@@ -40,7 +40,9 @@ def post_audit(posts: DataFrame) -> DataFrame:
         "boolean(NULL) AS is_rare",
     )
     classes = class_distribution(posts.unpivot([], list(LABELS), "column_name", "item"), "item", ["column_name"])
-    return missing.unionByName(classes.withColumns({"check_name": F.lit("class"), "item": F.col("item").cast("string")}))
+    return missing.unionByName(
+        classes.withColumns({"check_name": F.lit("class"), "item": F.col("item").cast("string")})
+    )
 
 
 def review_volume(n_flagged: ColumnOrName, n_posts: ColumnOrName) -> Column:

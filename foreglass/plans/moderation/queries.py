@@ -92,7 +92,9 @@ def semantic_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 19 posts closest in meaning to each audience's first hateful post."""
     texts = posts.with_text(_posts(spark, data_dir))
     meaning = retrieval.by_meaning(_encoder(spark, data_dir))
-    return retrieval.similar_posts(retrieval.first_hateful(texts), spread(texts), meaning, retrieval.SEMANTIC_NEIGHBOURS)
+    return retrieval.similar_posts(
+        retrieval.first_hateful(texts), spread(texts), meaning, retrieval.SEMANTIC_NEIGHBOURS
+    )
 
 
 def lexical_top_k(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,9 @@ def forecast_prices(spark: SparkSession, prices: str, output: str) -> DataFrame:
         F.count_if(F.col("actual") == 0).alias("zero_actuals"),
         mape("actual", "previous").alias("walk_mape"),
     )
-    models = forecasts.groupBy(*TICKER).agg(mape("actual", "ar").alias("ar_mape"), mape("actual", "lstm").alias("lstm_mape"))
+    models = forecasts.groupBy(*TICKER).agg(
+        mape("actual", "ar").alias("ar_mape"), mape("actual", "lstm").alias("lstm_mape")
+    )
     winner = F.when(F.col("lstm_mape") < F.col("ar_mape"), "lstm").otherwise("ar")
     return out.report("comparison", walk.join(models, list(TICKER)).withColumn("winner", winner))
 

@@ -57,7 +57,9 @@ class PumpLog:
     def audit(self) -> DataFrame:
         """One row per pump: repeats, missing minutes, the status mix, sparse sensors and any stray index."""
         known = {"n_normal": NORMAL, "n_broken": BROKEN, "n_recovering": RECOVERING}
-        counts = {name: F.sum(F.when(has_status(status), F.col("n_rows")).otherwise(0)) for name, status in known.items()}
+        counts = {
+            name: F.sum(F.when(has_status(status), F.col("n_rows")).otherwise(0)) for name, status in known.items()
+        }
         rarest = F.min(F.when(F.col(STATUS).isNotNull(), F.col("n_rows")))
         statuses = (
             profiling.distinct_values(self.readings, STATUS, PUMP)
@@ -107,7 +109,9 @@ class PumpLog:
         filled = self._in_time_order(self.kept_sensors).with_gaps_filled(self.kept_sensors)
         rows = self._label(filled) if with_label else filled.rows
         rows = rows.select(*PUMP, "row_no", "ts", *self.kept_sensors, STATUS, *(LABEL_COLUMNS if with_label else ()))
-        is_dead = F.transform("missing", lambda count: profiling.exceeds_percent(count, F.col("n_rows"), profiling.DROP_ABOVE))
+        is_dead = F.transform(
+            "missing", lambda count: profiling.exceeds_percent(count, F.col("n_rows"), profiling.DROP_ABOVE)
+        )
         dead = self._missing.select(*PUMP, is_dead.alias("_dead"))
         checked = {
             sensor: F.expr(

@@ -113,7 +113,9 @@ WINDOW in_time AS (PARTITION BY pump_id, rank_no ORDER BY row_no),
        recent AS (PARTITION BY pump_id, rank_no ORDER BY row_no ROWS 59 PRECEDING)
 """
 ROLLING_COLUMNS = ", ".join(
-    f"max({kind}) FILTER (rank_no = {rank}) AS {kind}_{rank:02d}" for kind in ("rmean", "rstd", "diff") for rank in range(1, 16)
+    f"max({kind}) FILTER (rank_no = {rank}) AS {kind}_{rank:02d}"
+    for kind in ("rmean", "rstd", "diff")
+    for rank in range(1, 16)
 )
 
 SENSOR_FEATURES = f"""

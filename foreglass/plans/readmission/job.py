@@ -58,12 +58,16 @@ def train_readmission_network(spark: SparkSession, cleaned_records: str, output:
     out = Outputs(spark, output)
     split = split_patients(read_input(spark, cleaned_records, schemas.CLEAN_HOSPITAL_RECORDS))
     network, _ = _train(split, he_initialised(len(FEATURES)), out)
-    scores = out.table(TEST_SCORES, network.score(split.where(is_test())).select(PATIENT, READMITTED, "risk", "predicted"))
+    scores = out.table(
+        TEST_SCORES, network.score(split.where(is_test())).select(PATIENT, READMITTED, "risk", "predicted")
+    )
     out.report("class_report", classification_report(scores, [], READMITTED, "predicted"))
     return scores
 
 
-def train_from_weights(spark: SparkSession, records: str, weights: str, output: str, model: str = START_NAME) -> DataFrame:
+def train_from_weights(
+    spark: SparkSession, records: str, weights: str, output: str, model: str = START_NAME
+) -> DataFrame:
     """Train onwards from a supplied network on raw records, save the result and return the loss of every epoch."""
     start = load_tensors(read_parquet(spark, weights, schemas.MODEL_WEIGHTS), model, layer_tensors(LAYERS))
     _, losses = _train(split_patients(clean_records(_read(spark, records))), start, Outputs(spark, output))

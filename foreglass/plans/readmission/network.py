@@ -32,7 +32,9 @@ class ReadmissionNetwork:
         """Scale and train on the training side; also return the loss of every epoch."""
         training = split.where(is_train())
         scaler = StandardScaler.fit(training, FEATURES)
-        layers, losses = FullBatchDescent().fit(scaler.transform(training), SCALED_FEATURES, READMITTED, start, progress_folder)
+        layers, losses = FullBatchDescent().fit(
+            scaler.transform(training), SCALED_FEATURES, READMITTED, start, progress_folder
+        )
         return cls(scaler, layers), losses
 
     @classmethod

@@ -129,7 +129,9 @@ def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shop's best naive forecast, and whether it gains enough to replace repeating the last value."""
-    choices = backtest.select_forecaster(forecast_metrics(spark, data_dir), SHOP, "baseline", backtest.BASELINES, places=6)
+    choices = backtest.select_forecaster(
+        forecast_metrics(spark, data_dir), SHOP, "baseline", backtest.BASELINES, places=6
+    )
     return choices.selectExpr(
         *SHOP,
         "best_mae",

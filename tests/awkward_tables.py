@@ -49,7 +49,12 @@ def _orders_and_payments() -> tuple[list[dict], list[dict]]:
         for number, (shop, status, time, _) in enumerate(sales)
     ]
     payments = [
-        {"order_id": f"odd{number}", "payment_sequential": part, "payment_value": amount, "received_at": dt.datetime(2017, 4 * part, 1)}
+        {
+            "order_id": f"odd{number}",
+            "payment_sequential": part,
+            "payment_value": amount,
+            "received_at": dt.datetime(2017, 4 * part, 1),
+        }
         for number, (*_, amounts) in enumerate(sales)
         for part, amount in enumerate(amounts, start=1)
     ]
@@ -58,7 +63,21 @@ def _orders_and_payments() -> tuple[list[dict], list[dict]]:
 
 def _patients() -> list[dict]:
     ages = ["nan", "3d", " 61 ", "61\n", "-5", "2.5e2", ".5", "7.", "+8", "", None, "٦١", "inf"]
-    masses = ["27.3 kg/m2", "27.3kg/m2", "27,3", "273", "2 kg/m27", " kg/m2", "27.3 KG/M2", "", None, "1e-3", "n/a", "20", "30"]
+    masses = [
+        "27.3 kg/m2",
+        "27.3kg/m2",
+        "27,3",
+        "273",
+        "2 kg/m27",
+        " kg/m2",
+        "27.3 KG/M2",
+        "",
+        None,
+        "1e-3",
+        "n/a",
+        "20",
+        "30",
+    ]
     genders = ["m", "FEMALE", " M", "", None, "féminin", "f", "Male", "male ", "X", "F", "M", "mAlE"]
     return [
         {
@@ -143,13 +162,23 @@ def _posts(given: pa.Table) -> list[dict]:
 def _images() -> list[dict]:
     arrays = [None, [], [0] * 783, [0] * 785, [None] + [0] * 783, [256] * 784, [-1] * 784, [0] * 784, [255] * 784]
     return [
-        {"image_id": -number, "split_name": ["train", "test", "Test"][number % 3], "digit": [None, 3, 12, 0][number % 4], "pixels": pixels}
+        {
+            "image_id": -number,
+            "split_name": ["train", "test", "Test"][number % 3],
+            "digit": [None, 3, 12, 0][number % 4],
+            "pixels": pixels,
+        }
         for number, pixels in enumerate(arrays)
     ]
 
 
 def _prices() -> list[dict]:
-    series = {"flat": [3.0] * 30, "short": [1.0] * 21, "one_target": list(map(float, range(22))), "holes": [NAN, None, 0.0, 2.0, 5.0] * 9}
+    series = {
+        "flat": [3.0] * 30,
+        "short": [1.0] * 21,
+        "one_target": list(map(float, range(22))),
+        "holes": [NAN, None, 0.0, 2.0, 5.0] * 9,
+    }
     rows = [
         {"ticker": ticker, "trade_date": day(number), "close_price": price}
         for ticker, prices in series.items()
@@ -171,8 +200,12 @@ def write_awkward_tables(source: Path, target: Path) -> None:
         "chat_logs": _messages(),
         "scored_cases": _cases(),
         "social_posts": _posts(read(source, "social_posts")),
-        "forum_comments": [{"row_no": number, "clean_comment": text, "category": kind} for number, (text, kind) in exports],
-        "microblog_posts": [{"row_no": number, "clean_text": text, "category": kind} for number, (text, kind) in exports],
+        "forum_comments": [
+            {"row_no": number, "clean_comment": text, "category": kind} for number, (text, kind) in exports
+        ],
+        "microblog_posts": [
+            {"row_no": number, "clean_text": text, "category": kind} for number, (text, kind) in exports
+        ],
         "digit_images": _images(),
         "stock_prices": _prices(),
         "model_weights": [],

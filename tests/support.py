@@ -55,7 +55,9 @@ def export_csv(table: pa.Table, path: Path) -> str:
     with path.open("w", newline="", encoding="utf-8") as file:
         writer = csv.DictWriter(file, table.column_names, lineterminator="\n")
         writer.writeheader()
-        writer.writerows({name: None if value != value else value for name, value in row.items()} for row in table.to_pylist())
+        writer.writerows(
+            {name: None if value != value else value for name, value in row.items()} for row in table.to_pylist()
+        )
     return str(path)
 
 
@@ -88,4 +90,6 @@ def roc_area(labels, scores) -> float:
 
 
 def numeric_gradient(loss, weights: np.ndarray, step: float = 1e-6) -> np.ndarray:
-    return np.array([(loss(weights + nudge) - loss(weights - nudge)) / (2 * step) for nudge in step * np.eye(len(weights))])
+    return np.array(
+        [(loss(weights + nudge) - loss(weights - nudge)) / (2 * step) for nudge in step * np.eye(len(weights))]
+    )

@@ -63,7 +63,9 @@ def test_missing_tiers_round_half_to_even(spark):
 
 
 def test_sparse_columns_and_a_stray_index_are_dropped(spark):
-    table = spark.range(200).selectExpr("id AS `Unnamed: 0`", "id AS full", "if(id < 2, 1, NULL) AS thin", "if(id < 1, 1, NULL) AS dead")
+    table = spark.range(200).selectExpr(
+        "id AS `Unnamed: 0`", "id AS full", "if(id < 2, 1, NULL) AS thin", "if(id < 1, 1, NULL) AS dead"
+    )
     assert profiling.drop_sparse_columns(table).columns == ["full", "thin"]
 
 
@@ -112,7 +114,9 @@ def test_rows_are_sliced_dropped_and_appended_by_name(spark):
 
 
 def test_scaler_uses_the_population_deviation_and_survives_saving(spark):
-    table = small_table(spark, [(1.0, 0.1, None), (3.0, 0.1, None), (None, 0.1, None)], "x double, flat double, empty double")
+    table = small_table(
+        spark, [(1.0, 0.1, None), (3.0, 0.1, None), (None, 0.1, None)], "x double, flat double, empty double"
+    )
     scaler = StandardScaler.fit(table, table.columns)
     assert StandardScaler.from_table(scaler.to_table(spark)) == scaler
     assert tuples(scaler.transform(table), "z_x", "z_flat", "z_empty") == [(None, 0, None), (-1, 0, None), (1, 0, None)]

@@ -17,7 +17,9 @@ def plain_probabilities(network, pixels):
         side, padded = maps.shape[1], np.pad(maps, ((0, 0), (1, 1), (1, 1)))
         total = network[f"{block}_bias"][:, None, None]
         for row, column in np.ndindex(3, 3):
-            total = total + np.tensordot(network[f"{block}_weight"][:, :, row, column], padded[:, row : row + side, column : column + side], 1)
+            total = total + np.tensordot(
+                network[f"{block}_weight"][:, :, row, column], padded[:, row : row + side, column : column + side], 1
+            )
         maps = np.maximum(total, 0).reshape(-1, side // 2, 2, side // 2, 2).max(axis=(2, 4))
     hidden = np.maximum(network["dense1_weight"] @ maps.ravel() + network["dense1_bias"], 0)
     odds = np.exp(network["dense2_weight"] @ hidden + network["dense2_bias"])
@@ -25,14 +27,19 @@ def plain_probabilities(network, pixels):
 
 
 def is_valid(pixels):
-    return pixels is not None and len(pixels) == 784 and all(pixel is not None and 0 <= pixel <= 255 for pixel in pixels)
+    return pixels is not None and len(pixels) == 784 and all(
+        pixel is not None and 0 <= pixel <= 255 for pixel in pixels
+    )
 
 
 @pytest.fixture(scope="module")
 def expected(spark, awkward_tables) -> list[dict]:
     network = job.read_network(spark, f"{awkward_tables}/model_weights.parquet")
     images = read(awkward_tables, "digit_images").sort_by("image_id").to_pylist()
-    return [{**image, "p": plain_probabilities(network, image["pixels"]) if is_valid(image["pixels"]) else None} for image in images]
+    return [
+        {**image, "p": plain_probabilities(network, image["pixels"]) if is_valid(image["pixels"]) else None}
+        for image in images
+    ]
 
 
 def test_scores_match_a_plain_forward_pass(spark, awkward_tables, expected):
@@ -52,7 +59,9 @@ def test_confusion_table_counts_those_scores(spark, awkward_tables, expected):
     table = frame(queries.digit_confusion(spark, awkward_tables), *keys)
     np.testing.assert_array_equal(table["n_images"], counts)
     for name in ("digit", "predicted"):
-        np.testing.assert_allclose(table[f"share_of_{name}"], counts / counts.groupby(["split_name", name]).transform("sum"))
+        np.testing.assert_allclose(
+            table[f"share_of_{name}"], counts / counts.groupby(["split_name", name]).transform("sum")
+        )
 
 
 def test_layers_that_do_not_fit_are_refused():
@@ -93,5 +102,7 @@ def test_training_job_reaches_held_out_accuracy_and_saves_a_usable_network(spark
     assert read(tmp_path, "filters").num_rows == 16
     assert read(tmp_path, "invalid_count")["n_invalid"].to_pylist() == [read(tmp_path, "invalid_images").num_rows]
 
-    again = frame(job.score_images(spark, images, str(tmp_path / "model_weights.parquet"), str(tmp_path))).set_index("image_id")
+    again = frame(
+        job.score_images(spark, images, str(tmp_path / "model_weights.parquet"), str(tmp_path))
+    ).set_index("image_id")
     np.testing.assert_allclose(again.loc[predictions.index, "confidence"], predictions["confidence"], atol=1e-9)

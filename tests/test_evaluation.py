@@ -19,12 +19,16 @@ def test_areas_and_costs_of_known_cases(cases):
     assert evaluation.roc_auc(cases, [], "label", "score").first() == pytest.approx((3, 3, 0.611111), abs=1e-6)
     assert evaluation.pr_auc(cases, [], "label", "score").first() == pytest.approx((6, 3, 0.627778), abs=1e-6)
     matrix = evaluation.confusion_matrix(cases, [], "label", threshold_flag("score"))
-    assert tuples(matrix.select("tp", "fp", "fn", EQUIPMENT_COSTS.total(), CLINICAL_COSTS.total())) == [(2, 1, 1, 52_500, 11_500)]
+    assert tuples(
+        matrix.select("tp", "fp", "fn", EQUIPMENT_COSTS.total(), CLINICAL_COSTS.total())
+    ) == [(2, 1, 1, 52_500, 11_500)]
 
 
 @pytest.mark.parametrize("grid", [decisions.FLEET_GRID, decisions.CLINICAL_GRID])
 def test_sweep_is_exact_on_and_next_to_every_threshold(spark, grid):
-    scores = np.concatenate([grid, np.nextafter(grid, 0), np.nextafter(grid, 1), np.arange(101) / 100, [-np.inf, np.inf]])
+    scores = np.concatenate(
+        [grid, np.nextafter(grid, 0), np.nextafter(grid, 1), np.arange(101) / 100, [-np.inf, np.inf]]
+    )
     table = spark.createDataFrame(pd.DataFrame({"score": scores, "label": 1}))
     swept = frame(decisions.threshold_sweep(table, [], "label", "score", grid), "grid_no")
     assert list(swept["tp"]) == [(scores >= threshold).sum() for threshold in grid]
@@ -41,7 +45,9 @@ def test_approximate_area_keeps_its_bound_when_scores_crowd_into_one_bin(spark,
     spread = (random.random(600) + 0.5 * label) / 1.5
     groups = {"spread": spread, "crowded": 0.5 + spread * 1e-6, "constant": np.full(600, 0.5)}
     table = pd.concat(pd.DataFrame({"key": key, "label": label, "score": scores}) for key, scores in groups.items())
-    areas = dict(tuples(evaluation.approx_roc_auc(spark.createDataFrame(table), ["key"], "label", "score"), "key", "roc_area"))
+    areas = dict(
+        tuples(evaluation.approx_roc_auc(spark.createDataFrame(table), ["key"], "label", "score"), "key", "roc_area")
+    )
     assert areas == pytest.approx({key: roc_area(label, scores) for key, scores in groups.items()}, abs=0.01)
 
 
@@ -55,4 +61,9 @@ def test_a_rule_pays_for_failures_on_which_its_sensor_was_silent(spark):
     rows = [(1, 0.9, 9.0), (1, 0.9, None), (0, 0.1, 1.0), (0, 0.1, 1.0)]
     table = small_table(spark, rows, "label int, score double, reading double")
     outcome = rules.rule_vs_model(table, [], "label", "score", "reading").first()
-    assert (outcome.direction, outcome.rule_cost, outcome.model_cost, outcome.winner) == ("above", 51_000, 2_000, "model")
+    assert (
+        outcome.direction,
+        outcome.rule_cost,
+        outcome.model_cost,
+        outcome.winner,
+    ) == ("above", 51_000, 2_000, "model")

@@ -80,7 +80,9 @@ def test_outreach_job_from_csv(spark, tables, at_scale, tmp_path):
 
     listed = customers[customers["risk"] >= 0.1].sort_values(["risk", "customer_id"], ascending=[False, True])
     assert list(listed["contact_rank"]) == list(range(1, customers["contact_rank"].count() + 1))
-    assert read(tmp_path, "contact_list").num_rows == len(listed) and read(tmp_path, "customers").num_rows == len(customers)
+    assert read(
+        tmp_path, "contact_list"
+    ).num_rows == len(listed) and read(tmp_path, "customers").num_rows == len(customers)
     assert customers.groupby(["n_messages", "cancel_count"])["risk"].nunique().max() == 1
     assert customers["risk"].mean() == pytest.approx(customers["churn"].mean(), abs=0.05)
     assert customers.groupby(customers["cancel_count"] > 0)["risk"].mean().diff()[True] >= 0.2

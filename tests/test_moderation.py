@@ -64,9 +64,13 @@ def test_transformer_reads_long_texts_to_their_end(spark):
         return lambda ids, mask: np.eye(4)[ids] if ids.shape[1] <= 4 else None
 
     encoder = TransformerEncoder(tokenizer.to_str(), load_network, context_tokens=4, windows_per_pass=2)
-    result = frame(encoder.embed(posts(spark, ("up " * 6 + "down", 0), ("up what", 0), ("", 0), (None, 0)), "id", "text"), "id")
+    result = frame(
+        encoder.embed(posts(spark, ("up " * 6 + "down", 0), ("up what", 0), ("", 0), (None, 0)), "id", "text"), "id"
+    )
     assert list(result["n_tokens"]) == [7, 2, 0, 0]
-    np.testing.assert_allclose(np.stack(result["embedding"]), unit_rows(np.array([[0, 3, 6, 1], [1, 1, 1, 0], [0] * 4, [0] * 4])))
+    np.testing.assert_allclose(
+        np.stack(result["embedding"]), unit_rows(np.array([[0, 3, 6, 1], [1, 1, 1, 0], [0] * 4, [0] * 4]))
+    )
 
 
 def test_sample_job_from_csv(spark, awkward_tables, tmp_path):
@@ -86,7 +90,9 @@ def test_any_flag_can_be_the_first_stage(spark, awkward_tables, tmp_path):
 
 def test_moderation_job_from_csv(spark, tables, tmp_path):
     export = export_csv(read(tables, "social_posts"), tmp_path / "posts.csv")
-    result = frame(job.moderate_posts(spark, export, f"{tables}/model_weights.parquet", str(tmp_path)), "post_id").set_index("post_id")
+    result = frame(
+        job.moderate_posts(spark, export, f"{tables}/model_weights.parquet", str(tmp_path)), "post_id"
+    ).set_index("post_id")
     hateful, flagged = result["hate_speech_flag"] == 1, result["predicted"] == 1
     seed = result.index[hateful & flagged].min()
     assert list(result.index[result["is_seed"]]) == [seed]
@@ -96,4 +102,7 @@ def test_moderation_job_from_csv(spark, tables, tmp_path):
     assert list(result["rank_no"].dropna().sort_values().index) == closest
     assert list(result["recovered"]) == list(result.index.isin(closest) & hateful & ~flagged)
     assert set(result["daily_reviews"]) == {100_000 * (flagged.sum() + 50) // len(result)}
-    assert [read(tmp_path, name).num_rows for name in ("recovered", "test_vectors")] == [result["recovered"].sum(), len(result)]
+    assert [read(tmp_path, name).num_rows for name in ("recovered", "test_vectors")] == [
+        result["recovered"].sum(),
+        len(result),
+    ]

@@ -108,7 +108,9 @@ def test_rolling_deviation_is_exactly_zero_once_a_spike_has_passed(spark):
 
 def test_episodes_and_their_horizon(spark):
     statuses = ["NORMAL", "NORMAL", "NORMAL", "BROKEN", "RECOVERING", "NORMAL", "NORMAL", "NORMAL", None]
-    rows = small_table(spark, [(minute(at), status) for at, status in enumerate(statuses)], "ts timestamp_ntz, status string")
+    rows = small_table(
+        spark, [(minute(at), status) for at, status in enumerate(statuses)], "ts timestamp_ntz, status string"
+    )
     failing = ~F.col("status").eqNullSafe("NORMAL")
 
     episodes = failure_episodes(rows, [], ["ts"], failing, broken=F.col("status").eqNullSafe("BROKEN"))

@@ -18,7 +18,9 @@ def least_squares_forecast(rows: pd.DataFrame) -> np.ndarray:
     if train.empty:
         return np.array([])
     histories = np.stack(train["history"])
-    slopes = np.linalg.pinv(histories - histories.mean(axis=0), rcond=1e-10) @ (train["target"] - train["target"].mean())
+    slopes = np.linalg.pinv(histories - histories.mean(axis=0), rcond=1e-10) @ (
+        train["target"] - train["target"].mean()
+    )
     scaled = train["target"].mean() + (np.stack(test["history"]) - histories.mean(axis=0)) @ slopes
     return (test["min_price"] + scaled * (test["max_price"] - test["min_price"]).replace(0, 1)).to_numpy()
 
@@ -31,7 +33,11 @@ def test_each_ticker_gets_its_own_least_squares_fit(spark, awkward_tables, windo
 
 
 def test_pooled_fit_also_serves_tickers_without_training_rows(spark, awkward_tables, windows, tmp_path):
-    result = frame(job.forecast_prices_pooled(spark, f"{awkward_tables}/stock_prices.parquet", str(tmp_path)), "ticker", "trade_date")
+    result = frame(
+        job.forecast_prices_pooled(spark, f"{awkward_tables}/stock_prices.parquet", str(tmp_path)),
+        "ticker",
+        "trade_date",
+    )
     np.testing.assert_allclose(result["forecast"], least_squares_forecast(windows), rtol=1e-8)
     assert "one_target" in set(result["ticker"])
     assert read(tmp_path, "coefficients").num_rows == 22
@@ -60,4 +66,6 @@ def test_price_job_from_csv(spark, tables, tmp_path):
     assert list(comparison["winner"] == "lstm") == list(comparison["lstm_mape"] < comparison["ar_mape"])
     assert comparison[comparison["n_train"] >= 300]["lstm_mape"].median() < 6
     assert set(comparison.index) <= set(read(tmp_path, "scaling_bounds")["ticker"].to_pylist())
-    np.testing.assert_array_equal(frame(queries.lstm_forecast(spark, tables), "ticker", "trade_date")["forecast"], written["lstm"])
+    np.testing.assert_array_equal(
+        frame(queries.lstm_forecast(spark, tables), "ticker", "trade_date")["forecast"], written["lstm"]
+    )

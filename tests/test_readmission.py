@@ -100,7 +100,9 @@ def test_loss_curve_from_the_supplied_start(spark, awkward_tables):
     curve = frame(queries.weighted_mlp_fit(spark, awkward_tables), "epoch_no")
     training = run_sql(awkward_tables, sql.READMISSION_FEATURES).to_pandas().query("split_name == 'train'")
     start = load_tensors(read_table(spark, awkward_tables, "model_weights"), "readmission_start", layer_tensors(LAYERS))
-    _, expected = descend_numerically(start, training[list(SCALED_FEATURES)].to_numpy(), training["readmitted"].to_numpy(), 3)
+    _, expected = descend_numerically(
+        start, training[list(SCALED_FEATURES)].to_numpy(), training["readmitted"].to_numpy(), 3
+    )
     assert list(curve["epoch_no"]) == list(range(1, 1001))
     np.testing.assert_allclose(curve["loss"][:3], expected, atol=1e-5)
     assert curve["loss"].iloc[-1] < curve["loss"][0]

@@ -14,7 +14,9 @@ from tests.support import assert_same_rows, export_csv, frame, read, run_sql
 
 @pytest.fixture
 def exports(awkward_tables, tmp_path) -> list[str]:
-    return [export_csv(read(awkward_tables, name), tmp_path / f"{name}.csv") for name in ("shop_orders", "order_payments")]
+    return [
+        export_csv(read(awkward_tables, name), tmp_path / f"{name}.csv") for name in ("shop_orders", "order_payments")
+    ]
 
 
 def test_forecast_job_from_csv(spark, awkward_tables, exports, tmp_path):
@@ -27,7 +29,9 @@ def test_forecast_job_from_csv(spark, awkward_tables, exports, tmp_path):
     too_short = result[result["n_train"] < 28]
     assert set(too_short["status"]) == {"too_short"} and too_short.iloc[:, 3:].isna().all(axis=None)
     for (shop, model), rows in read(tmp_path, "forecasts").to_pandas().groupby(["shop_id", "model"]):
-        errors = (200 * (rows["actual"] - rows["forecast"]).abs() / (rows["actual"].abs() + rows["forecast"].abs())).dropna()
+        errors = (
+            200 * (rows["actual"] - rows["forecast"]).abs() / (rows["actual"].abs() + rows["forecast"].abs())
+        ).dropna()
         assert result.loc[shop, f"{model}_smape"] == pytest.approx(errors.mean() if len(errors) else np.inf)
     for shop in result[result["status"] == "ok"].itertuples():
         challenger = "sarima" if shop.sarima_smape < shop.trend_smape else "trend"
@@ -60,6 +64,19 @@ def test_stored_revenue_is_right_after_each_run_and_applies_no_load_twice(spark,
 
 def test_command_line_runs_a_job_without_the_shop_key(spark, awkward_tables, exports, tmp_path, caplog):
     with caplog.at_level("INFO", "foreglass"):
-        cli.main(["build-daily-revenue", "--orders", exports[0], "--payments", exports[1], "--output", str(tmp_path), "--keys"])
-    assert_same_rows(spark.read.parquet(str(tmp_path / "daily_revenue.parquet")), run_sql(awkward_tables, sql.TOTAL_DAILY_REVENUE))
+        cli.main(
+            [
+                "build-daily-revenue",
+                "--orders",
+                exports[0],
+                "--payments",
+                exports[1],
+                "--output",
+                str(tmp_path),
+                "--keys",
+            ]
+        )
+    assert_same_rows(
+        spark.read.parquet(str(tmp_path / "daily_revenue.parquet")), run_sql(awkward_tables, sql.TOTAL_DAILY_REVENUE)
+    )
     assert "n_delivered" in caplog.text

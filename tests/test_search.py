@@ -40,7 +40,9 @@ def brute_force(matrix, n_queries, n_corpus):
 
 
 @pytest.mark.parametrize("kind", ["dense", "sparse"])
-@pytest.mark.parametrize(("n_queries", "n_corpus"), [(10, 300), (300, 3), (120, 300)], ids=["few_queries", "small_corpus", "tiles"])
+@pytest.mark.parametrize(
+    ("n_queries", "n_corpus"), [(10, 300), (300, 3), (120, 300)], ids=["few_queries", "small_corpus", "tiles"]
+)
 def test_exact_search_matches_brute_force(spark, vectors, kind, n_queries, n_corpus):
     sides = as_table(spark, 3 * vectors[:n_queries], kind), as_table(spark, 0.5 * vectors[:n_corpus], kind)
     found = frame(nearest(*sides, K, few_rows=20, tile_rows=50), "query_id", "rank_no")
@@ -50,10 +52,14 @@ def test_exact_search_matches_brute_force(spark, vectors, kind, n_queries, n_cor
 @pytest.mark.parametrize("n", [3, 300])
 def test_approximate_search_gives_full_lists_of_true_similarities(spark, vectors, at_scale, n):
     table = as_table(spark, vectors[:n])
-    found, exact = frame(approx_nearest(table, table, K, tile_rows=16), "query_id", "rank_no"), brute_force(vectors, n, n)
+    found, exact = frame(
+        approx_nearest(table, table, K, tile_rows=16), "query_id", "rank_no"
+    ), brute_force(vectors, n, n)
     pd.testing.assert_frame_equal(found[["query_id", "rank_no"]], exact[["query_id", "rank_no"]], check_dtype=False)
     assert not found.duplicated(["query_id", "id"]).any() and (found["query_id"] != found["id"]).all()
-    np.testing.assert_allclose(found["similarity"], (vectors[found["query_id"]] * vectors[found["id"]]).sum(axis=1), atol=1e-12)
+    np.testing.assert_allclose(
+        found["similarity"], (vectors[found["query_id"]] * vectors[found["id"]]).sum(axis=1), atol=1e-12
+    )
     assert (found["similarity"] >= exact.groupby("query_id")["similarity"].transform("min") - 1e-9).mean() >= 0.9
 
 

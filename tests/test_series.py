@@ -39,7 +39,9 @@ def noise(n, seed=0):
 def test_the_calendar_is_filled_before_it_is_cut(spark):
     orders = [("a", 1, "delivered", "2016-12-30 10:00:00"), ("b", 1, "delivered", "2017-01-02 23:59:59")]
     payments = [(order, 1, None, amount, dt.datetime(2017, 1, 3)) for order, amount in (("a", 5.0), ("b", 7.005))]
-    result = daily_revenue(small_table(spark, orders, schemas.SHOP_ORDERS), small_table(spark, payments, schemas.ORDER_PAYMENTS))
+    result = daily_revenue(
+        small_table(spark, orders, schemas.SHOP_ORDERS), small_table(spark, payments, schemas.ORDER_PAYMENTS)
+    )
     assert tuples(result) == [(1, dt.date(2017, 1, 1), 0, 0), (1, dt.date(2017, 1, 2), Decimal("7.01"), 1)]
 
 
@@ -47,13 +49,19 @@ def test_description_of_a_known_series(spark):
     values = daily(spark, a=[1, 2, 4, 8, 16, 100])
     described = series.describe_series(values, [], "y").first()
     assert (described.q1, described.q2, described.q3) == (2.5, 6, 14)
-    assert (described.std_y, described.skew, described.excess_kurtosis) == pytest.approx((38.680314, 2.344335, 5.574863))
+    assert (
+        described.std_y,
+        described.skew,
+        described.excess_kurtosis,
+    ) == pytest.approx((38.680314, 2.344335, 5.574863))
     assert series.iqr_outliers(values, [], "y").first()[1:4] == (-14.75, 31.25, 1)
 
 
 def test_decomposition_with_an_even_period_recovers_its_parts(spark):
     line, pattern = 10 + 0.5 * np.arange(24), np.tile([3.0, -1, -4, 2], 6)
-    parts = frame(series.seasonal_decompose(daily(spark, a=line + pattern, short=range(7)), ["key"], "y", period=4), "ds")
+    parts = frame(
+        series.seasonal_decompose(daily(spark, a=line + pattern, short=range(7)), ["key"], "y", period=4), "ds"
+    )
     assert set(parts["key"]) == {"a"}
     np.testing.assert_allclose(parts["seasonal"], pattern)
     np.testing.assert_allclose(parts["trend"], [np.nan] * 2 + list(line[2:-2]) + [np.nan] * 2)
@@ -87,13 +95,20 @@ def dickey_fuller(y):
 
 
 def test_stationarity_matches_plain_regressions(spark):
-    testable = {"noise": noise(300), "walk": noise(300, 3).cumsum(), "weekly": WEEKLY + 5 * noise(210), "brief": noise(20)}
+    testable = {
+        "noise": noise(300),
+        "walk": noise(300, 3).cumsum(),
+        "weekly": WEEKLY + 5 * noise(210),
+        "brief": noise(20),
+    }
     untestable = {"line": range(100), "few_values": WEEKLY, "single": [1]}
     result = frame(adf_test(daily(spark, **testable, **untestable), ["key"], "y")).set_index("key")
     for key, y in testable.items():
         assert tuple(result.loc[key, ["n_lags", "n_obs", "statistic"]]) == pytest.approx(dickey_fuller(y))
     assert list(result.loc[["noise", "walk"], "stationary"]) == [True, False]
-    assert tuple(result.loc["noise", ["critical_1pct", "critical_5pct", "critical_10pct"]]) == pytest.approx((-3.452, -2.871, -2.572), abs=1e-3)
+    assert tuple(
+        result.loc["noise", ["critical_1pct", "critical_5pct", "critical_10pct"]]
+    ) == pytest.approx((-3.452, -2.871, -2.572), abs=1e-3)
     assert result.loc[list(untestable)].isna().all(axis=None)
 
 
@@ -104,17 +119,33 @@ def test_a_series_of_one_day_still_has_both_stationarity_rows(spark):
 
 def test_findings_gather_the_diagnostics(spark):
     walk = 100 + noise(300, 3).cumsum()
-    findings = series_findings(daily(spark, walk=walk, spiky=[0, 0, 0, 0, 9], single=[3]).withColumnRenamed("y", "revenue"), ["key"])
-    assert tuples(findings) == [("single", 1, 0, 0, None, None), ("spiky", 5, 4, 1, None, None), ("walk", 300, 0, 0, False, True)]
+    findings = series_findings(
+        daily(spark, walk=walk, spiky=[0, 0, 0, 0, 9], single=[3]).withColumnRenamed("y", "revenue"), ["key"]
+    )
+    assert tuples(findings) == [
+        ("single", 1, 0, 0, None, None),
+        ("spiky", 5, 4, 1, None, None),
+        ("walk", 300, 0, 0, False, True),
+    ]
 
 
 @pytest.mark.parametrize("forecaster", FORECASTERS)
 def test_forecasters_see_only_their_own_training_days(spark, forecaster):
     history = WEEKLY[:180] + 5 * noise(180)
     awkward = {"zeros": [0] * 58, "spike": [0] * 40 + [1e12] + [0] * 40, "infinite": [np.inf] + [1] * 60}
-    result = forecast(spark, forecaster, a=[*history, *[0] * 30], b=[*history, *[1e6] * 30], constant=[42] * 90, too_short=[1] * 57, **awkward)
+    result = forecast(
+        spark,
+        forecaster,
+        a=[*history, *[0] * 30],
+        b=[*history, *[1e6] * 30],
+        constant=[42] * 90,
+        too_short=[1] * 57,
+        **awkward,
+    )
     assert set(result) == {"a", "b", "constant", *awkward}
-    assert all(list(rows["step_no"]) == list(range(1, 31)) and np.isfinite(rows["forecast"]).all() for rows in result.values())
+    assert all(
+        list(rows["step_no"]) == list(range(1, 31)) and np.isfinite(rows["forecast"]).all() for rows in result.values()
+    )
     np.testing.assert_array_equal(result["a"]["forecast"], result["b"]["forecast"])
     np.testing.assert_allclose(result["constant"]["forecast"], 42, rtol=0.01)
 
@@ -141,14 +172,20 @@ def test_arima_falls_back_when_the_history_is_too_short_for_an_order(spark):
         return arima_forecast(split, keys, value, [Order((1, 1, 1), (0, 1, 0), period) for period in (100, 40)])
 
     result = forecast(spark, with_long_periods, long=noise(200), medium=noise(100), short=range(60))
-    assert {key: rows["model_used"].iloc[0] for key, rows in result.items()} == {"long": "full", "medium": "fallback", "short": "last_value"}
+    assert {key: rows["model_used"].iloc[0] for key, rows in result.items()} == {
+        "long": "full",
+        "medium": "fallback",
+        "short": "last_value",
+    }
     assert set(result["short"]["forecast"]) == {29} and result["short"]["aic"].isna().all()
 
 
 def test_trend_follows_a_bend_and_stays_straight(spark):
     days = np.arange(420)
     level = 100 + np.maximum(days - 200, 0)
-    rows = forecast(spark, trend_seasonal_forecast, a=level * (1 + 0.2 * np.sin(2 * np.pi * days / 7)) + noise(420))["a"]
+    rows = forecast(
+        spark, trend_seasonal_forecast, a=level * (1 + 0.2 * np.sin(2 * np.pi * days / 7)) + noise(420)
+    )["a"]
     np.testing.assert_allclose(rows["forecast"], rows["actual"], rtol=0.05)
     np.testing.assert_allclose(np.diff(rows["trend"], 2), 0, atol=1e-8)
     np.testing.assert_allclose(rows["forecast"], rows["trend"] * (1 + rows["weekly"] + rows["yearly"]))
@@ -162,7 +199,9 @@ def test_forecasts_of_real_shops_hold_up_against_a_recent_mean(spark, data_root,
     for shop, rows in frame(query(spark, folder)).groupby("shop_id"):
         training = revenue.get_group(shop).to_numpy()[:-30] / 100
         if len(training) >= 365:
-            ratios.append((rows["actual"] - rows["forecast"]).abs().mean() / (rows["actual"] - training[-28:].mean()).abs().mean())
+            ratios.append(
+                (rows["actual"] - rows["forecast"]).abs().mean() / (rows["actual"] - training[-28:].mean()).abs().mean()
+            )
     assert len(ratios) >= 8 and np.median(ratios) < 1.15
 
 
@@ -172,8 +211,20 @@ def test_errors_of_a_known_forecast(spark):
 
 
 def test_a_challenger_must_gain_more_than_five_percent(spark):
-    errors = {"close": (100, 95, 96), "clear": (100, 80, 90), "tied": (100, 80, 80), "perfect": (0, 5, 5), "blank": (math.inf, 5, 5)}
+    errors = {
+        "close": (100, 95, 96),
+        "clear": (100, 80, 90),
+        "tied": (100, 80, 80),
+        "perfect": (0, 5, 5),
+        "blank": (math.inf, 5, 5),
+    }
     rows = [(key, model, *[float(error)] * 3) for key, three in errors.items() for model, error in zip("abc", three)]
     metrics = small_table(spark, rows, "key string, model string, mae double, rmse double, smape double")
     chosen = backtest.select_forecaster(metrics, ["key"], "model", ["a", "b", "c"])
-    assert dict(tuples(chosen, "key", "recommended")) == {"close": "a", "clear": "b", "tied": "c", "perfect": "a", "blank": "a"}
+    assert dict(tuples(chosen, "key", "recommended")) == {
+        "close": "a",
+        "clear": "b",
+        "tied": "c",
+        "perfect": "a",
+        "blank": "a",
+    }

@@ -12,7 +12,24 @@ from tests.support import NAN, minute, tuples
 TASK_FAILURE = (PySparkException, Py4JJavaError)
 
 # Made-up texts that are hard on a CSV writer.
-HARD_TEXTS = ['a,"b"', '"', '""', "\\", 'end\\"', " padded ", " ", "\n", "a\nb", "a\r\nb", "a\rb", "\t", "#", "null", "🙂", "x" * 100_000]
+HARD_TEXTS = [
+    'a,"b"',
+    '"',
+    '""',
+    "\\",
+    'end\\"',
+    " padded ",
+    " ",
+    "\n",
+    "a\nb",
+    "a\r\nb",
+    "a\rb",
+    "\t",
+    "#",
+    "null",
+    "🙂",
+    "x" * 100_000,
+]
 
 
 def test_csv_round_trip_keeps_free_text_and_microseconds(spark, tmp_path):
@@ -66,8 +83,17 @@ def test_keyed_table_follows_a_dictionary_across_snapshots(spark, tmp_path, monk
     monkeypatch.setattr(stored, "SNAPSHOT_INTERVAL", 3)
     schema = "key int, value string"
     table, expected = KeyedTable(spark, str(tmp_path), schema, ["key"]), {}
-    changes = [({1: "a", 2: "b", 5: "z"}, []), ({2: "c"}, [1]), ({3: "d"}, [3]), ({4: "e"}, [2]), ({1: "f"}, [9]), ({}, [4])]
+    changes = [
+        ({1: "a", 2: "b", 5: "z"}, []),
+        ({2: "c"}, [1]),
+        ({3: "d"}, [3]),
+        ({4: "e"}, [2]),
+        ({1: "f"}, [9]),
+        ({}, [4]),
+    ]
     for number, (rows, removed) in enumerate(changes):
-        table.upsert(f"load-{number}", small_table(spark, rows.items(), schema), small_table(spark, zip(removed), "key int"))
+        table.upsert(
+            f"load-{number}", small_table(spark, rows.items(), schema), small_table(spark, zip(removed), "key int")
+        )
         expected = {**{key: value for key, value in expected.items() if key not in removed}, **rows}
         assert tuples(table.read()) == sorted(expected.items())

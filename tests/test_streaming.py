@@ -66,7 +66,9 @@ def run_with_stops(monkeypatch):
 
 @pytest.fixture
 def arriving_readings(awkward_tables, tmp_path) -> Feed:
-    in_order = read(awkward_tables, "pump_readings").sort_by([("received_at", "ascending"), ("reading_id", "ascending")])
+    in_order = read(awkward_tables, "pump_readings").sort_by(
+        [("received_at", "ascending"), ("reading_id", "ascending")]
+    )
     return deliver(tmp_path / "in.parquet", *thirds(in_order, shuffled=False))
 
 
@@ -80,13 +82,17 @@ def test_revenue(spark, awkward_tables, tmp_path, output, run_with_stops):
 def test_customers(spark, awkward_tables, tmp_path, output, run_with_stops):
     feed = deliver(tmp_path / "in.parquet", *thirds(read(awkward_tables, "chat_logs")))
     run_with_stops(lambda: customers.track_customers(spark, feed, output), "customers")
-    assert_same_rows(customers.customer_table(spark, output).read(), run_sql(awkward_tables, sql.STREAM_CUSTOMER_ROLLUP))
+    assert_same_rows(
+        customers.customer_table(spark, output).read(), run_sql(awkward_tables, sql.STREAM_CUSTOMER_ROLLUP)
+    )
 
 
 def test_sensor_health(spark, awkward_tables, tmp_path, output, run_with_stops):
     feed = deliver(tmp_path / "in.csv", *thirds(read(awkward_tables, "pump_readings")))
     run_with_stops(lambda: sensor_health.track_sensor_health(spark, feed, output), "hourly_health")
-    assert_same_rows(sensor_health.health_table(spark, output).read(), run_sql(awkward_tables, sql.STREAM_SENSOR_HEALTH))
+    assert_same_rows(
+        sensor_health.health_table(spark, output).read(), run_sql(awkward_tables, sql.STREAM_SENSOR_HEALTH)
+    )
 
 
 def test_episodes(spark, awkward_tables, at_scale, tmp_path, output, run_with_stops):
@@ -119,11 +125,17 @@ def test_rolling_features(spark, awkward_tables, arriving_readings, output, run_
     run_with_stops(lambda: rolling.track_features(spark, arriving_readings, output, sensors), "windows")
     features = rolling.feature_table(spark, output).read()
     assert_same_rows(features, run_sql(awkward_tables, sql.STREAM_ROLLING_FEATURES))
-    assert features.count() + rolling.refused_table(spark, output).read().count() == read(awkward_tables, "pump_readings").num_rows
+    assert features.count() + rolling.refused_table(spark, output).read().count() == read(
+        awkward_tables, "pump_readings"
+    ).num_rows
 
 
-def test_alerts_match_scoring_the_whole_log_at_once(spark, awkward_tables, arriving_readings, at_scale, tmp_path, output, run_with_stops):
-    log = run_sql(awkward_tables, f"SELECT reading_id, pump_id, sensor_01, sensor_04 FROM ({sql.ACCEPTED_READINGS}) ORDER BY ts").to_pandas()
+def test_alerts_match_scoring_the_whole_log_at_once(
+    spark, awkward_tables, arriving_readings, at_scale, tmp_path, output, run_with_stops
+):
+    log = run_sql(
+        awkward_tables, f"SELECT reading_id, pump_id, sensor_01, sensor_04 FROM ({sql.ACCEPTED_READINGS}) ORDER BY ts"
+    ).to_pandas()
     log[["sensor_01", "sensor_04"]] = log.groupby("pump_id")[["sensor_01", "sensor_04"]].ffill()
     values, (mean, deviation, change) = log.groupby("pump_id")["sensor_04"], rolling_names("sensor_04")
     log[mean] = values.transform(lambda x: x.rolling(60, min_periods=1).mean())
@@ -138,7 +150,9 @@ def test_alerts_match_scoring_the_whole_log_at_once(spark, awkward_tables, arriv
     np.testing.assert_allclose(risks["risk"], frame(forest.score(table), "reading_id")["risk"])
     bands = risks.sort_values("ts").groupby("pump_id")["band"]
     assert list(risks["band_changed"]) == list(risks["band"] != bands.shift(fill_value="GREEN").sort_index())
-    assert list(frame(alerts.alert_table(spark, output).read(), "reading_id")["reading_id"]) == list(risks[risks["band_changed"]]["reading_id"])
+    assert list(frame(alerts.alert_table(spark, output).read(), "reading_id")["reading_id"]) == list(
+        risks[risks["band_changed"]]["reading_id"]
+    )
     assert dict(tuples(alerts.band_table(spark, output).read(), "pump_id", "band")) == bands.last().to_dict()
 
 
@@ -153,7 +167,9 @@ def test_review_load_matches_batch_scoring(spark, awkward_tables, tmp_path, outp
     days = scored.groupby(scored["posted_at"].dt.date)["predicted"].agg(["size", "sum"])
     expected = [(day, n, flagged, 100_000 * (flagged + 50) // n) for day, n, flagged in days.itertuples()]
     assert tuples(posts.daily_load_table(spark, output).read()) == expected
-    assert list(frame(posts.review_queue(spark, output).read(), "post_id")["post_id"]) == list(scored[scored["predicted"] == 1]["post_id"])
+    assert list(frame(posts.review_queue(spark, output).read(), "post_id")["post_id"]) == list(
+        scored[scored["predicted"] == 1]["post_id"]
+    )
 
 
 def test_triage(spark, awkward_tables, tmp_path, output, run_with_stops):
