@@ -103,6 +103,9 @@ HAVING n_values >= 2
 QUALIFY rank_no <= 15
 """
 
+# One sensor stays even without a rank, so that no reading is lost when none has one.
+WITH_RANKS = f"LEFT JOIN ({TOP_VARIANCE_COLUMNS}) USING (sensor) WHERE rank_no IS NOT NULL OR sensor = '{SENSORS[0]}'"
+
 # The rolling features of a table of values with the columns pump_id, rank_no, row_no and x, and their wide form.
 ROLLING_VALUES = """
 SELECT *, avg(x) OVER recent AS rmean,
@@ -119,7 +122,7 @@ ROLLING_COLUMNS = ", ".join(
 )
 
 SENSOR_FEATURES = f"""
-WITH ranked_values AS (SELECT * FROM ({CLEANED_VALUES}) JOIN ({TOP_VARIANCE_COLUMNS}) USING (sensor))
+WITH ranked_values AS (SELECT * FROM ({CLEANED_VALUES}) {WITH_RANKS})
 SELECT pump_id, row_no, ts, failure_in_24h, (machine_status = 'NORMAL')::INT AS is_normal, {ROLLING_COLUMNS}
 FROM ({ROLLING_VALUES})
 WHERE machine_status IS NOT NULL

@@ -9,7 +9,7 @@ from foreglass.plans.pumps.sql import (
     ROLLING_COLUMNS,
     ROLLING_VALUES,
     SENSORS,
-    TOP_VARIANCE_COLUMNS,
+    WITH_RANKS,
 )
 from foreglass.plans.revenue.sql import DELIVERED_PAYMENTS
 
@@ -56,7 +56,7 @@ WITH ranked_values AS (
     SELECT reading_id, pump_id, ts, ts AS row_no, rank_no,
            last_value(x IGNORE NULLS) OVER (PARTITION BY pump_id, sensor ORDER BY ts) AS x
     FROM (SELECT reading_id, pump_id, ts, {EACH_SENSOR} FROM ({ACCEPTED_READINGS}))
-    JOIN ({TOP_VARIANCE_COLUMNS}) USING (sensor)
+    {WITH_RANKS}
 )
 SELECT reading_id, pump_id, ts, {ROLLING_COLUMNS} FROM ({ROLLING_VALUES}) GROUP BY ALL
 """

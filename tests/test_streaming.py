@@ -13,6 +13,7 @@ from foreglass.models.forest import Forest
 from foreglass.models.text_classifier import TextClassifier
 from foreglass.operators.rolling import rolling_names
 from foreglass.plans.moderation.posts import split_posts, with_text
+from foreglass.plans.pumps.sql import TOP_VARIANCE_COLUMNS
 from foreglass.sources import stored
 from foreglass.sources.files import read_table
 from foreglass.streaming import alerts, customers, episodes, posts, revenue, rolling, sensor_health, sql
@@ -121,7 +122,7 @@ def test_late_readings_split_extend_and_close_episodes(spark, awkward_tables, tm
 
 
 def test_rolling_features(spark, awkward_tables, arriving_readings, output, run_with_stops):
-    sensors = run_sql(awkward_tables, sql.TOP_VARIANCE_COLUMNS).sort_by("rank_no")["sensor"].to_pylist()
+    sensors = run_sql(awkward_tables, TOP_VARIANCE_COLUMNS).sort_by("rank_no")["sensor"].to_pylist()
     run_with_stops(lambda: rolling.track_features(spark, arriving_readings, output, sensors), "windows")
     features = rolling.feature_table(spark, output).read()
     assert_same_rows(features, run_sql(awkward_tables, sql.STREAM_ROLLING_FEATURES))
