@@ -20,7 +20,9 @@ from foreglass.sources.files import small_table
 from foreglass.sources.outputs import Outputs
 
 MAX_ITERATIONS = 1000
-TOLERANCE = 1e-10
+
+# Divided by the root of the row count, which keeps the probabilities equally exact at any size.
+TOLERANCE = 1e-5
 
 # Every iteration is a job, so tasks are kept large enough to be worth scheduling.
 ROWS_PER_TASK = 25_000
@@ -64,7 +66,7 @@ class TextClassifier:
             regParam=1 / n_rows,
             standardization=False,
             maxIter=MAX_ITERATIONS,
-            tol=TOLERANCE,
+            tol=TOLERANCE / math.sqrt(n_rows),
         )
         model = learner.fit(materialise(examples.repartition(math.ceil(n_rows / ROWS_PER_TASK))).union(ballast))
         return cls(vocabulary, dict(zip(vocabulary.terms, model.coefficients.toArray().tolist())), model.intercept)

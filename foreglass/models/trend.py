@@ -57,7 +57,7 @@ def _components(history: np.ndarray, steps: int) -> np.ndarray:
     hinges = np.column_stack([np.ones(n + steps), time, np.maximum(time[:, None] - bends, 0)])
     waves = np.hstack([_harmonics(days, WEEK, WEEKLY_HARMONICS), _harmonics(days, YEAR, YEARLY_HARMONICS)])
 
-    # A yearly shape cannot be told from the trend until it has come round again, so short histories trust it less.
+    # A yearly shape cannot be told from the trend until it has repeated, so short histories trust it less.
     yearly_prior = YEARLY_PRIOR * min(n / (2 * YEAR), 1.0)
     wave_precision = np.repeat([WEEKLY_PRIOR**-2, yearly_prior**-2], [2 * WEEKLY_HARMONICS, 2 * YEARLY_HARMONICS])
     slopes, amplitudes = _posterior_mode(y, hinges[:n], waves[:n], wave_precision)

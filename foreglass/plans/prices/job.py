@@ -11,7 +11,7 @@ from foreglass.operators.backtest import mape
 from foreglass.operators.selection import drop_null_rows
 from foreglass.operators.sequences import next_step_forecasts, sequence_dataset
 from foreglass.operators.splits import is_test
-from foreglass.runtime import materialise, partition_for_fitting
+from foreglass.runtime import partition_for_fitting
 from foreglass.sources import schemas
 from foreglass.sources.files import read_input, small_table
 from foreglass.sources.outputs import Outputs
@@ -34,10 +34,10 @@ def price_windows(prices: DataFrame) -> DataFrame:
 
 def forecast_prices(spark: SparkSession, prices: str, output: str) -> DataFrame:
     """Compare a recurrent network, a linear autoregression and yesterday's price as forecasts for each ticker."""
-    out = Outputs(spark, output)
-    windows = materialise(price_windows(read_input(spark, prices, schemas.STOCK_PRICES)))
+    out, table = Outputs(spark, output), drop_null_rows(read_input(spark, prices, schemas.STOCK_PRICES), [PRICE])
+    windows = price_windows(table)
     _, forecasts = out.tables(
-        scaling_bounds=windows.selectExpr(*TICKER, "low AS min_price", "high AS max_price").distinct(),
+        scaling_bounds=table.groupBy(*TICKER).agg(F.min(PRICE).alias("min_price"), F.max(PRICE).alias("max_price")),
         forecasts=next_step_forecasts(windows, TICKER, DATE, ar=autoregression, lstm=Lstm()),
     )
     walk = windows.where(is_test()).groupBy(*TICKER, "n_train").agg(
