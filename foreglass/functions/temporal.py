@@ -37,6 +37,12 @@ def duration_days(start: ColumnOrName, end: ColumnOrName) -> Column:
     return seconds_between(start, end) / SECONDS_PER_DAY
 
 
+def period_number(moment: ColumnOrName, length_minutes: int) -> Column:
+    """Number consecutive periods of a fixed length."""
+    since_year_one = as_column(moment) - F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'")
+    return F.call_function("div", since_year_one, minutes(length_minutes))
+
+
 def start_of_hour(moment: ColumnOrName) -> Column:
     """Truncate to the clock hour. ``date_trunc`` would pass through the session's zone."""
     moment = as_column(moment)

@@ -7,33 +7,37 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foreglass.functions.temporal import minutes, seconds_between
+from foreglass.functions.columns import quoted
+from foreglass.functions.temporal import minutes, period_number, seconds_between
+from foreglass.operators.joins import lookup_join
 from foreglass.operators.ordered import OrderedRows, run_ids
 from foreglass.runtime import materialise
 
 HORIZON_MINUTES = 1440
 
-FAILING = "_failing"
-_FAILED_AT = "_failed_at"
 
-
-def mark_failures(log: DataFrame, time: str, failing: Column) -> DataFrame:
-    """Prepare a log for :func:`horizon_label`. ``failing`` must never be null."""
-    return log.withColumns({FAILING: failing, _FAILED_AT: F.when(failing, F.col(time))})
-
-
-def horizon_label(log: OrderedRows, name: str, horizon_minutes: int = HORIZON_MINUTES) -> DataFrame:
+def horizon_label(
+    log: DataFrame, keys: Sequence[str], time: str, failing: Column, name: str, horizon_minutes: int = HORIZON_MINUTES
+) -> DataFrame:
     """Add 1 to the rows whose key fails at the same time or within the horizon after it, and 0 to the others.
 
-    ``log`` holds the rows of :func:`mark_failures`, ordered by time first.
+    Time is cut into periods as long as the horizon, so two failures decide a row: the last of its own period and the
+    first of the next. The log looks them up in a small table and is never sorted.
     """
-    time = F.col(log.order_by[0])
-    rows = log.with_next_value("_next_failure", _FAILED_AT).with_earlier_max("_last_failure", _FAILED_AT).rows
-    at_risk = (
-        F.col(FAILING) | (F.col("_last_failure") == time) | (F.col("_next_failure") <= time + minutes(horizon_minutes))
+    periods = log.withColumn("_period", period_number(time, horizon_minutes))
+    failures = periods.where(failing).groupBy(*keys, "_period").agg(
+        F.min(time).alias("first"), F.max(time).alias("last")
+    )
+    seen_from = F.expr("stack(2, _period, last, NULL, _period - 1, NULL, first)").alias("_period", "last", "first")
+    nearby = (
+        failures.select(*keys, seen_from)
+        .groupBy(*keys, "_period")
+        .agg(F.max("last").alias("_last_of_own"), F.min("first").alias("_first_of_next"))
     )
-    labelled = rows.withColumn(name, F.when(at_risk, 1).otherwise(0))
-    return labelled.drop(FAILING, _FAILED_AT, "_next_failure", "_last_failure")
+    now = F.col(time)
+    at_risk = (F.col("_last_of_own") >= now) | (F.col("_first_of_next") <= now + minutes(horizon_minutes))
+    labelled = lookup_join(periods, nearby, [*keys, "_period"], "left")
+    return labelled.select(*map(quoted, log.columns), F.when(at_risk, 1).otherwise(0).alias(name))
 
 
 def failure_episodes(
@@ -41,12 +45,12 @@ def failure_episodes(
 ) -> DataFrame:
     """One row per run of failing rows: ``episode_no``, ``start_ts``, ``end_ts`` and ``n_rows``.
 
-    The first order column is the time. Runs are numbered with the healthy ones between them. Each of ``kinds``
-    adds a column that tells whether its condition holds for any row of the episode.
+    The first order column is the time, and ``failing`` is never null. Runs are numbered with the healthy ones between
+    them. Each of ``kinds`` adds a column that tells whether its condition holds for any row of the episode.
     """
-    runs = run_ids(log.withColumn(FAILING, failing), keys, order_by, FAILING, "episode_no")
+    runs = run_ids(log.withColumn("_failing", failing), keys, order_by, "_failing", "episode_no")
     return (
-        runs.where(FAILING)
+        runs.where("_failing")
         .groupBy(*keys, "episode_no")
         .agg(
             F.min(order_by[0]).alias("start_ts"),

@@ -140,13 +140,13 @@ def split_by_time_fraction(
 ) -> DataFrame:
     """Add ``split_name``, 'train' for the first ``share`` of each key's rows, and the ``train_fraction`` used.
 
-    ``index`` numbers each key's rows from 0 in time. A key whose test side would hold no positive ``label`` is split
+    ``index`` numbers each key's rows from 1 in time. A key whose test side would hold no positive ``label`` is split
     at ``retry_share`` instead.
     """
     n_rows = F.count("*")
-    has_late_positive = F.max(F.when(F.col(label) == 1, F.col(index))) >= floor_share(n_rows, share)
+    has_late_positive = F.max(F.when(F.col(label) == 1, F.col(index))) > floor_share(n_rows, share)
     cuts = df.groupBy(*keys).agg(
         F.when(has_late_positive, float(share)).otherwise(float(retry_share)).alias("train_fraction"),
         F.when(has_late_positive, floor_share(n_rows, share)).otherwise(floor_share(n_rows, retry_share)).alias("_cut"),
     )
-    return lookup_join(df, cuts, keys).withColumn(SPLIT, side(F.col(index) >= F.col("_cut"))).drop("_cut")
+    return lookup_join(df, cuts, keys).withColumn(SPLIT, side(F.col(index) > F.col("_cut"))).drop("_cut")

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foreglass.functions.risk import f1_score
-from foreglass.operators.episodes import horizon_label, mark_failures, warnings_before
-from foreglass.operators.ordered import OrderedRows
+from foreglass.operators.episodes import warnings_before
 from foreglass.operators.rules import rule_fires, rule_search, simplest_first
 from foreglass.operators.selection import filter_status, melt_numbers, name_columns
-from foreglass.plans.pumps.logs import LABEL, NORMAL, PUMP, STATUS, TIME_ORDER, PumpLog, is_failing
+from foreglass.plans.pumps.logs import LABEL, NORMAL, PUMP, STATUS, PumpLog
+from foreglass.runtime import spread
 from foreglass.sources.files import small_table
 
 WARNINGS_SCHEMA = (
@@ -21,8 +21,7 @@ WARNINGS_SCHEMA = (
 
 def sensor_rules(log: PumpLog) -> DataFrame:
     """Every sensor's threshold rules, priced against the failures of the following 24 hours."""
-    ordered = OrderedRows.of(mark_failures(log.readings, "ts", is_failing()), PUMP, TIME_ORDER)
-    values = melt_numbers(horizon_label(ordered, LABEL), [LABEL], log.sensors)
+    values = melt_numbers(spread(log.labelled, like=log.readings), [LABEL], log.sensors)
     return name_columns(rule_search(values, ["column_no"], LABEL, "value"), log.sensors, "sensor")
 
 
@@ -32,6 +31,7 @@ def warning_lead_times(log: PumpLog) -> DataFrame:
     if rule is None:
         return small_table(log.readings.sparkSession, [], WARNINGS_SCHEMA)
     alarm = rule_fires(rule.sensor, rule.direction, rule.threshold)
-    warnings = warnings_before(log.episodes(), filter_status(log.readings, STATUS, NORMAL), PUMP, "ts", alarm)
+    run_up = filter_status(log.labelled, STATUS, NORMAL).where(F.col(LABEL) == 1)
+    warnings = warnings_before(log.episodes(), run_up, PUMP, "ts", alarm)
     chosen = [F.lit(rule[name]).alias(name) for name in ("sensor", "pct_no", "direction")]
     return warnings.select(*PUMP, "episode_no", "start_ts", *chosen, "n_before", "n_alarms", "lead_minutes")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from foreglass.functions.columns import quoted
 from foreglass.operators import profiling
-from foreglass.operators.episodes import FAILING, failure_episodes, horizon_label, mark_failures
+from foreglass.operators.episodes import failure_episodes, horizon_label
 from foreglass.operators.joins import lookup_join, side_by_side
 from foreglass.operators.ordered import OrderedRows
 from foreglass.operators.selection import nans_to_nulls, select_by_prefix
@@ -22,9 +22,8 @@ STATUS = "machine_status"
 NORMAL, BROKEN, RECOVERING = "NORMAL", "BROKEN", "RECOVERING"
 LABEL = "failure_in_24h"
 
-# A row's position, from 0, among its pump's rows that have a status. Only those are learned from.
+# A row's position, from 1, among its pump's rows that have a status. Only those are learned from.
 EXAMPLE_NO = "example_no"
-LABEL_COLUMNS = (LABEL, EXAMPLE_NO)
 
 
 def has_status(status: str) -> Column:
@@ -97,22 +96,29 @@ class PumpLog:
         kept = {row.sensor for row in self.treatments().where("NOT is_dropped").select("sensor").distinct().collect()}
         return [sensor for sensor in self.sensors if sensor in kept]
 
+    @cached_property
     def labelled(self) -> DataFrame:
-        """Every row's ``row_no``, ``run_no``, ``example_no`` and whether its pump fails within 24 hours."""
-        return self._label(self._in_time_order([]).with_run_numbers("run_no", FAILING))
+        """The raw rows, each marked by whether its pump fails within 24 hours."""
+        return horizon_label(self.readings, PUMP, "ts", is_failing(), LABEL)
+
+    def timeline(self) -> DataFrame:
+        """Every row's status and label with its ``row_no``, ``run_no`` and ``example_no``."""
+        rows = self.labelled.select(*PUMP, *TIME_ORDER, STATUS, LABEL, is_failing().alias("is_failing"))
+        return _numbered(rows).with_run_numbers("run_no", "is_failing").rows
 
     def cleaned(self, with_label: bool = False) -> DataFrame:
-        """The log with a ``row_no`` and the kept sensors, each either without gaps or, if dead in a pump, null there.
+        """The numbered log with the kept sensors, each either without gaps or, if dead in a pump, null there.
 
         The job fails if a kept sensor is left with a gap.
         """
-        filled = self._in_time_order(self.kept_sensors).with_gaps_filled(self.kept_sensors)
-        rows = self._label(filled) if with_label else filled.rows
-        rows = rows.select(*PUMP, "row_no", "ts", *self.kept_sensors, STATUS, *(LABEL_COLUMNS if with_label else ()))
-        is_dead = F.transform(
-            "missing", lambda count: profiling.exceeds_percent(count, F.col("n_rows"), profiling.DROP_ABOVE)
-        )
-        dead = self._missing.select(*PUMP, is_dead.alias("_dead"))
+        source, label = (self.labelled, [LABEL]) if with_label else (self.readings, [])
+        values = nans_to_nulls(source.select(*PUMP, *TIME_ORDER, *self.kept_sensors, STATUS, *label), self.kept_sensors)
+        filled = _numbered(values).with_gaps_filled(self.kept_sensors).rows
+
+        def is_dead(n_missing: Column) -> Column:
+            return profiling.exceeds_percent(n_missing, F.col("n_rows"), profiling.DROP_ABOVE)
+
+        dead = self._missing.select(*PUMP, F.transform("missing", is_dead).alias("_dead"))
         checked = {
             sensor: F.expr(
                 f"if(_dead[{self.sensors.index(sensor)}], NULL, "
@@ -120,17 +126,12 @@ class PumpLog:
             )
             for sensor in self.kept_sensors
         }
-        return lookup_join(rows, dead, PUMP, array_values=len(self.sensors)).withColumns(checked).drop("_dead")
+        return lookup_join(filled, dead, PUMP, array_values=len(self.sensors)).withColumns(checked).drop("_dead")
 
-    def _in_time_order(self, sensors: list[str]) -> OrderedRows:
-        rows = nans_to_nulls(self.readings.select(*PUMP, *TIME_ORDER, *sensors, STATUS), sensors)
-        marked = rows.withColumn("_is_example", F.col(STATUS).isNotNull().cast("int"))
-        return OrderedRows.of(mark_failures(marked, "ts", is_failing()), PUMP, TIME_ORDER).with_index("row_no")
 
-    @staticmethod
-    def _label(ordered: OrderedRows) -> DataFrame:
-        rows = horizon_label(ordered.with_running_sums(**{EXAMPLE_NO: "_is_example"}), LABEL)
-        return rows.withColumn(EXAMPLE_NO, F.col(EXAMPLE_NO) - 1).drop("_is_example", "reading_id")
+def _numbered(rows: DataFrame) -> OrderedRows:
+    marked = rows.withColumn(EXAMPLE_NO, F.col(STATUS).isNotNull().cast("int"))
+    return OrderedRows.of(marked, PUMP, TIME_ORDER).with_index("row_no").with_running_sums(example_no=EXAMPLE_NO)
 
 
 def examples(labelled: DataFrame) -> DataFrame:

@@ -56,7 +56,7 @@ def failure_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def horizon_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every reading, whether its pump is failing or will be within 24 hours."""
-    return _log(spark, data_dir).labelled().select(*PUMP, "row_no", "ts", "run_no", LABEL)
+    return _log(spark, data_dir).timeline().select(*PUMP, "row_no", "ts", "run_no", LABEL)
 
 
 def top_variance_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from foreglass.operators.backtest import HOLDOUT_DAYS, MIN_TRAINING_DAYS, foreca
 from foreglass.operators.joins import side_by_side
 from foreglass.operators.selection import union_sources
 from foreglass.plans.revenue.loads import RevenueTable
-from foreglass.plans.revenue.series import REVENUE, SHOP, daily_revenue, load_counts, series_findings
+from foreglass.plans.revenue.series import REVENUE, SHOP, Ledger, series_findings
 from foreglass.sources import schemas
 from foreglass.sources.files import read_input
 from foreglass.sources.outputs import Outputs
@@ -30,9 +30,9 @@ def build_daily_revenue(
     spark: SparkSession, orders: str, payments: str, output: str, keys: Sequence[str] = SHOP
 ) -> DataFrame:
     """Write the daily revenue series, and report the rows loaded, joined and delivered."""
-    inputs, out = _read(spark, orders, payments), Outputs(spark, output)
-    out.report("load_counts", load_counts(*inputs))
-    return out.table("daily_revenue", daily_revenue(*inputs, keys))
+    ledger, out = Ledger(*_read(spark, orders, payments), keys), Outputs(spark, output)
+    out.report("load_counts", ledger.load_counts())
+    return out.table("daily_revenue", ledger.series())
 
 
 def update_daily_revenue(spark: SparkSession, orders: str, payments: str, output: str) -> DataFrame:

@@ -49,7 +49,7 @@ def total_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many orders and payments were loaded, and how many payments were joined and delivered."""
-    return series.load_counts(*_tables(spark, data_dir))
+    return series.Ledger(*_tables(spark, data_dir), keys=()).load_counts()
 
 
 def daily_revenue_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,9 +21,11 @@ from foreglass.operators.series import (
     raw_and_differenced,
 )
 from foreglass.operators.stationarity import adf_test
+from foreglass.runtime import materialise
 
 SHOP = ("shop_id",)
 REVENUE = "revenue"
+STATUS, PURCHASED = "order_status", "order_purchase_timestamp"
 DELIVERED = "delivered"
 
 # Trade before this day is too sparse to model.
@@ -39,20 +41,24 @@ def merged_totals() -> list[Column]:
     ]
 
 
-def paid_days(orders: DataFrame, payments: DataFrame, keys: Sequence[str] = SHOP) -> DataFrame:
-    """The ``revenue``, ``n_payments`` and ``last_received`` of delivered orders per key and purchase day.
-
-    Keys may be columns of either table. Payments are summed per order before the join, so that an order with very
-    many payment rows meets its order as one row.
-    """
-    delivered = filter_status(orders, "order_status", DELIVERED).where(F.col("order_purchase_timestamp").isNotNull())
-    per_order = payments.groupBy("order_id", *[key for key in keys if key not in orders.columns]).agg(
+def _order_totals(payments: DataFrame, *groups: str) -> DataFrame:
+    """Summed before any join, so that an order with very many payment rows meets its order as one row."""
+    return payments.groupBy("order_id", *groups).agg(
         F.sum(to_money("payment_value")).alias(REVENUE),
         F.count("*").alias("n_payments"),
         F.max("received_at").alias("last_received"),
     )
-    dated = delivered.withColumn(DAY, parse_day("order_purchase_timestamp"))
-    return dated.join(per_order, "order_id").groupBy(*keys, DAY).agg(*merged_totals())
+
+
+def paid_days(orders: DataFrame, payments: DataFrame, keys: Sequence[str] = SHOP) -> DataFrame:
+    """The ``revenue``, ``n_payments`` and ``last_received`` of delivered orders per key and purchase day.
+
+    Keys may be columns of either table.
+    """
+    delivered = filter_status(orders, STATUS, DELIVERED).where(F.col(PURCHASED).isNotNull())
+    totals = _order_totals(payments, *[key for key in keys if key not in orders.columns])
+    paid = delivered.withColumn(DAY, parse_day(PURCHASED)).join(totals, "order_id")
+    return paid.groupBy(*keys, DAY).agg(*merged_totals())
 
 
 def gap_free(days: DataFrame, keys: Sequence[str] = SHOP, first_day: dt.date = FIRST_DAY) -> DataFrame:
@@ -67,17 +73,29 @@ def daily_revenue(
     return gap_free(paid_days(orders, payments, keys).drop("last_received"), keys, first_day)
 
 
-def load_counts(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """One row that accounts for the input: the rows loaded, the payments joined and delivered, and undated orders."""
-    per_order = payments.groupBy("order_id").agg(F.count("*").alias("n_rows"))
-    marked = orders.select("order_id", "order_status", parse_day("order_purchase_timestamp").isNull().alias("undated"))
-    return marked.join(per_order, "order_id", "full").selectExpr(
-        "count(undated) AS n_orders",
-        "coalesce(sum(n_rows), 0) AS n_payments",
-        "coalesce(sum(n_rows) FILTER (WHERE undated IS NOT NULL), 0) AS n_joined",
-        f"coalesce(sum(n_rows) FILTER (WHERE order_status = '{DELIVERED}'), 0) AS n_delivered",
-        "count_if(undated) AS n_undated_orders",
-    )
+class Ledger:
+    """Daily totals that leave out no order and no payment, so that one join gives the series and accounts for it."""
+
+    def __init__(self, orders: DataFrame, payments: DataFrame, keys: Sequence[str] = SHOP):
+        marked = orders.withColumns({DAY: parse_day(PURCHASED), "is_delivered": F.col(STATUS).eqNullSafe(DELIVERED)})
+        days = marked.join(_order_totals(payments), "order_id", "full").groupBy(*keys, DAY, "is_delivered")
+        self._days = materialise(days.agg(F.count("is_delivered").alias("n_orders"), *merged_totals()))
+        self._keys = keys
+
+    def series(self) -> DataFrame:
+        """The same as :func:`daily_revenue`."""
+        paid = self._days.where(f"is_delivered AND {DAY} IS NOT NULL AND n_payments > 0")
+        return gap_free(paid.select(*self._keys, DAY, REVENUE, "n_payments"), self._keys)
+
+    def load_counts(self) -> DataFrame:
+        """One row: the orders and payments loaded, the payments joined and delivered, and the undated orders."""
+        return self._days.selectExpr(
+            "coalesce(sum(n_orders), 0) AS n_orders",
+            "coalesce(sum(n_payments), 0) AS n_payments",
+            "coalesce(sum(n_payments) FILTER (WHERE n_orders > 0), 0) AS n_joined",
+            "coalesce(sum(n_payments) FILTER (WHERE is_delivered), 0) AS n_delivered",
+            f"coalesce(sum(n_orders) FILTER (WHERE {DAY} IS NULL), 0) AS n_undated_orders",
+        )
 
 
 def stationarity(series: DataFrame, keys: Sequence[str] = SHOP) -> DataFrame:

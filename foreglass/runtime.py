@@ -66,13 +66,15 @@ def core_count(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def spread(df: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Deal a small or unsplittable input out to all cores ahead of costly per-row work.
 
-    An input that already has more splits than there are cores is not shuffled.
+    An input that already has more splits than there are cores is not shuffled. If ``df`` is more than a filtered scan,
+    pass the scan that it is partitioned ``like``: looking at ``df`` itself would start its shuffles.
     """
-    cores = core_count(scan.sparkSession)
-    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
+    cores = core_count(df.sparkSession)
+    scan = df if like is None else like
+    return df if scan.rdd.getNumPartitions() > cores else df.repartition(cores)
 
 
 def partition_for_fitting(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -13,6 +13,8 @@ DEFAULT_SETTINGS = {
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -28,6 +30,8 @@ def local_session(cores: int, memory: str = "8g", settings: Mapping[str, str] |
     local = {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:-DontCompileHugeMethods",
+        "spark.python.unix.domain.socket.enabled": "true",
         "spark.sql.shuffle.partitions": str(cores),
     }
     return build_session(settings={**local, **(settings or {})})

@@ -14,6 +14,7 @@ def spark(tmp_path_factory):
     # A zone with daylight saving, so that any dependence on the session's zone shows.
     settings = {
         "spark.sql.session.timeZone": "America/New_York",
+        "spark.sql.shuffle.partitions": "2",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
     session = local_session(cores=4, memory="6g", settings=settings)

@@ -145,6 +145,6 @@ def test_sample_has_the_exact_size_and_order(spark, n, size):
 
 
 def test_time_split_retries_when_the_test_side_has_no_positive(spark):
-    rows = spark.range(20).selectExpr("id div 10 AS key", "id % 10 AS place", "int(id IN (6, 15)) AS label")
+    rows = spark.range(20).selectExpr("id div 10 AS key", "id % 10 + 1 AS place", "int(id IN (6, 15)) AS label")
     split = splits.split_by_time_fraction(rows, ["key"], "place", "label").where(splits.is_train())
     assert tuples(split.groupBy("key", "train_fraction").count()) == [(0, 0.6, 6), (1, 0.5, 5)]

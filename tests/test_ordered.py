@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from foreglass.operators.blocks import BLOCK, WHOLE_KEY, assign_blocks
-from foreglass.operators.episodes import failure_episodes, horizon_label, mark_failures
+from foreglass.operators.episodes import failure_episodes, horizon_label
 from foreglass.operators.joins import lookup_join
 from foreglass.operators.ordered import OrderedRows, chronological_index, forward_back_fill
 from foreglass.operators.rolling import rolling_features
@@ -115,10 +115,24 @@ def test_episodes_and_their_horizon(spark):
 
     episodes = failure_episodes(rows, [], ["ts"], failing, broken=F.col("status").eqNullSafe("BROKEN"))
     assert tuples(episodes) == [(1, minute(3), minute(4), 2, True), (3, minute(8), minute(8), 1, False)]
-    labelled = horizon_label(OrderedRows.of(mark_failures(rows, "ts", failing), [], ["ts"]), "label", horizon_minutes=2)
+    labelled = horizon_label(rows, [], "ts", failing, "label", horizon_minutes=2)
     assert list(frame(labelled, "ts")["label"]) == [0, 1, 1, 1, 1, 0, 1, 1, 1]
 
 
+def test_horizon_label_matches_comparing_every_row_with_every_failure(spark, either_scale):
+    random = np.random.default_rng(9)
+    rows = [
+        (int(key), int(at), bool(random.random() < 0.03)) for key, at in random.integers((0, 0), (3, 300), (600, 2))
+    ]
+    log = small_table(
+        spark, [(*row, minute(row[1])) for row in rows], "key int, at int, fails boolean, ts timestamp_ntz"
+    )
+    failures = [(key, at) for key, at, fails in rows if fails]
+    expected = [(key, at, any(other == key and 0 <= time - at <= 7 for other, time in failures)) for key, at, _ in rows]
+    labelled = horizon_label(log, ["key"], "ts", F.col("fails"), "label", horizon_minutes=7)
+    assert tuples(labelled, "key", "at", "label") == sorted(expected)
+
+
 def test_lookup_join_keeps_every_row_once(spark, either_scale):
     rows = spark.range(100, numPartitions=5).selectExpr("id", "if(id < 60, 0, id) AS key")
     names = spark.range(70).selectExpr("id AS key", "-id AS name")
