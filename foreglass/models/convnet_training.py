@@ -29,7 +29,12 @@ log = logging.getLogger(__name__)
 SLICES = 64
 SLICE_SCHEMA = "slice_no bigint, amounts array<float>"
 
-HANDS_PER_WRITE = 64
+# Averaging does not add the workers' steps up. So that more data still means a better model, there are only as many
+# workers as leave each of them this many steps for every worker.
+STEPS_PER_PEER = 8
+
+# A task that writes the shuffled images takes about this many hands.
+HANDS_PER_WRITE = 8
 
 
 @dataclass(frozen=True)
@@ -38,9 +43,7 @@ class AveragedAdam:
 
     rate: float = 0.001
     batch_size: int = 128
-    steps_per_cycle: int = 20
-    min_steps_per_worker: int = 20
-    """Averaging does not add steps up, so a small table gets few workers, each of which still learns something."""
+    min_steps_per_cycle: int = 20
     seed: int = SEED
 
     def fit(
@@ -51,9 +54,7 @@ class AveragedAdam:
         n_images = images.count()
         if not n_images:
             return start, []
-        n_batches = math.ceil(n_images / self.batch_size)
-        workers = min(max(n_batches // self.min_steps_per_worker, 1), core_count(spark))
-        cycles = max(round(n_batches / (workers * self.steps_per_cycle)), 1)
+        workers, cycles = self._workers_and_cycles(n_images, core_count(spark))
 
         lot = F.xxhash64(F.lit(self.seed), identifier)
         dealt = images.select(
@@ -77,6 +78,12 @@ class AveragedAdam:
             log.info("Trained on %d of %d images: loss %.4f", seen, n_images, loss.item())
         return unflatten(state[0].astype(np.float64), shapes), history
 
+    def _workers_and_cycles(self, n_images: int, cores: int) -> tuple[int, int]:
+        n_batches = math.ceil(n_images / self.batch_size)
+        workers = min(max(math.isqrt(n_batches // STEPS_PER_PEER), 1), cores)
+        steps = n_batches / workers
+        return workers, max(round(steps / max(self.min_steps_per_cycle, math.sqrt(steps))), 1)
+
     def _cycle(self, hands: DataFrame, workers: int, shapes: dict, state: np.ndarray, steps: int) -> np.ndarray:
         """The sum over workers, each weighted by its images, of: 1, its loss, its step count and its new state."""
 

@@ -23,7 +23,7 @@ class Lstm:
 
     @property
     def shapes(self) -> dict[str, tuple[int, ...]]:
-        """``gates`` maps (state, input, 1) to three gates and a candidate; ``head`` maps (state, 1) to a value."""
+        """``gates`` maps (state, input, 1) to a candidate and three gates; ``head`` maps (state, 1) to a value."""
         return {"gates": (4 * self.units, self.units + 2), "head": (self.units + 1,)}
 
     def __call__(self, histories: np.ndarray, targets: np.ndarray, test_histories: np.ndarray) -> np.ndarray:
@@ -40,35 +40,41 @@ class Lstm:
         return unroll(network, test_histories)[0].astype(np.float64)
 
 
-def unroll(network: Tensors, histories: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[tuple]]:
-    """The predictions, the last state, and what each step must remember for the gradient. Columns are windows."""
-    units, kind = len(network["head"]) - 1, network["head"].dtype
-    state = cell = np.zeros((units, len(histories)), kind)
-    ones = np.ones(len(histories), kind)
-    steps = []
-    for values in histories.T.astype(kind):
-        seen = np.vstack([state, values, ones])
-        raw = network["gates"] @ seen
-        gates, candidate = 0.5 + 0.5 * np.tanh(0.5 * raw[:-units]), np.tanh(raw[-units:])
-        admit, keep, emit = gates.reshape(3, units, -1)
-        earlier_cell, cell = cell, keep * cell + admit * candidate
-        squashed = np.tanh(cell)
-        state = emit * squashed
-        steps.append((seen, gates, candidate, earlier_cell, squashed))
-    return network["head"][:-1] @ state + network["head"][-1], state, steps
+def unroll(network: Tensors, histories: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The predictions, and for the gradient each step's inputs, gates and cell. The last axis runs over the windows."""
+    (n_windows, n_steps), units, kind = histories.shape, len(network["head"]) - 1, network["head"].dtype
+    seen = np.zeros((n_steps + 1, units + 2, n_windows), kind)
+    seen[:-1, units], seen[:, units + 1] = histories.T, 1
+    gates, cells = np.empty((n_steps, 4, units, n_windows), kind), np.zeros((n_steps + 1, units, n_windows), kind)
+
+    # A sigmoid is a scaled tanh, so one call serves the candidate and the three gates.
+    scaled = np.vstack([network["gates"][:units], network["gates"][units:] / 2])
+    for step in range(n_steps):
+        np.tanh(scaled @ seen[step], out=gates[step].reshape(-1, n_windows))
+        gates[step, 1:] = (gates[step, 1:] + 1) * 0.5
+        candidate, admit, keep, emit = gates[step]
+        cells[step + 1] = keep * cells[step] + admit * candidate
+        seen[step + 1, :units] = emit * np.tanh(cells[step + 1])
+    return network["head"][:-1] @ seen[-1, :units] + network["head"][-1], seen, gates, cells
 
 
 def squared_error_gradient(network: Tensors, histories: np.ndarray, targets: np.ndarray) -> Tensors:
     """The gradient of the mean squared error, by backpropagation through time."""
-    predictions, state, steps = unroll(network, histories)
-    units = len(state)
-    error = (2 * (predictions - targets) / len(targets)).astype(state.dtype)
-    on_state, on_cell, on_weights = np.outer(network["head"][:-1], error), 0.0, 0.0
-    for seen, gates, candidate, earlier_cell, squashed in reversed(steps):
-        admit, keep, emit = gates.reshape(3, units, -1)
-        on_cell = on_cell + on_state * emit * (1 - squashed**2)
-        on_gates = np.vstack([on_cell * candidate, on_cell * earlier_cell, on_state * squashed])
-        on_raw = np.vstack([on_gates * gates * (1 - gates), on_cell * admit * (1 - candidate**2)])
-        on_weights = on_weights + on_raw @ seen.T
-        on_state, on_cell = network["gates"][:, :units].T @ on_raw, on_cell * keep
-    return {"gates": on_weights, "head": np.append(state @ error, error.sum())}
+    predictions, seen, gates, cells = unroll(network, histories)
+    n_steps, _, units, n_windows = gates.shape
+    candidate, admit, keep, emit = gates.swapaxes(0, 1)
+    states, admitted = seen[1:, :units], admit * candidate
+    through_state = emit - states * np.tanh(cells[1:])
+    slopes = [admit - admitted * candidate, admitted * (1 - admit), cells[:-1] * keep * (1 - keep), states * (1 - emit)]
+    on_gates = np.stack(slopes, axis=1)
+
+    error = (2 * (predictions - targets) / n_windows).astype(seen.dtype)
+    on_state, on_cell = np.outer(network["head"][:-1], error), np.zeros_like(cells[0])
+    for step in reversed(range(n_steps)):
+        on_cell += on_state * through_state[step]
+        on_gates[step, :3] *= on_cell
+        on_gates[step, 3] *= on_state
+        on_state = network["gates"][:, :units].T @ on_gates[step].reshape(-1, n_windows)
+        on_cell *= keep[step]
+    on_weights = (on_gates.reshape(n_steps, -1, n_windows) @ seen[:-1].swapaxes(1, 2)).sum(axis=0)
+    return {"gates": on_weights, "head": np.append(states[-1] @ error, error.sum())}

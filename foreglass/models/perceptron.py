@@ -124,8 +124,8 @@ class FullBatchDescent:
 
         run = hashlib.sha256(repr((self, n_rows, checksum)).encode() + flatten(start).tobytes()).hexdigest()
         progress = AppendTable(spark, f"{progress_folder}/{run}", PROGRESS_SCHEMA)
-        saves = len(progress.commits())
-        weights, losses = progress.read(saves - 1).first() if saves else (flatten(start), [])
+        saves = progress.commits()
+        weights, losses = progress.read(saves[-1:]).first() if saves else (flatten(start), [])
 
         is_one_task = n_rows <= self.rows_per_task
         tasks = 1 if is_one_task else max(math.ceil(n_rows / self.rows_per_task), min(core_count(spark), 16))

@@ -41,15 +41,22 @@ def lookup_join(
         table = materialise(table)
         n_rows = table.count()
     if fits_broadcast(table, n_rows, array_values):
-        return rows.join(F.broadcast(table), list(on), how)
+        return _join(rows, F.broadcast(table), on, how)
     # A recomputed partition holds the same rows, so unlike a random salt this one is safe when a task is retried.
     salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    return _join(salted, copies, [*on, "_salt"], how).drop("_salt")
 
 
 def side_by_side(keys: Sequence[str], first: DataFrame, *others: DataFrame) -> DataFrame:
     """The columns of several tables that each have one row per key, for the keys of the first."""
     for other in others:
-        first = first.join(other, list(keys), "left") if keys else lookup_join(first, other, keys)
+        first = _join(first, other, keys, "left") if keys else lookup_join(first, other, keys)
     return first
+
+
+def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """An equi-join in which null is a key like any other, as it is in a grouping."""
+    twins = {key: f"_twin{number}" for number, key in enumerate(keys)}
+    matches = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
+    return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())

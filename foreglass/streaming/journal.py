@@ -2,31 +2,36 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foreglass.operators.joins import lookup_join
-from foreglass.operators.selection import time_slice
+from foreglass.runtime import cached
 from foreglass.sources.stored import AppendTable
 
+UNTIL = "-until-"
+
 
 class Journal:
     """An append-only table of narrow rows with a time ``ts``.
 
-    Each row also stores its day. Batches cover short spans of time, so Parquet's statistics on that column let a
-    replay skip the files that are older than it needs.
+    Each commit's name ends with the last day that it holds, so a replay opens only the commits that it needs.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
-        self._table = AppendTable(spark, path, f"{schema}, day date")
+        self._table = AppendTable(spark, path, schema)
 
     def record(self, name: str, batch: DataFrame) -> DataFrame:
         """Store a batch once, and return its stored rows."""
-        return self._table.append(name, batch.withColumn("day", F.col("ts").cast("date")))
+        with cached(batch):
+            last_day = batch.agg(F.max("ts").cast("date")).first()[0] or dt.date.min
+            return self._table.append(f"{name}{UNTIL}{last_day}", batch)
 
     def replay(self, wanted: DataFrame, keys: Sequence[str], since: str) -> DataFrame:
-        """The rows of the ``keys`` in ``wanted``, joined to it, from the day of its earliest ``since`` onwards."""
-        n_keys, first_day = wanted.agg(F.count("*"), F.min(F.col(since).cast("date"))).first()
-        return lookup_join(time_slice(self._table.read(), "day", start=first_day), wanted, keys, n_rows=n_keys)
+        """The rows of the ``keys`` in ``wanted``, joined to it: all from its earliest ``since`` on, and some before."""
+        n_keys, first_day = wanted.agg(F.count("*"), F.min(since).cast("date")).first()
+        recent = [name for name in self._table.commits() if n_keys and name.rpartition(UNTIL)[2] >= str(first_day)]
+        return lookup_join(self._table.read(recent), wanted, keys, n_rows=n_keys)

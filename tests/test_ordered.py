@@ -133,8 +133,8 @@ def test_horizon_label_matches_comparing_every_row_with_every_failure(spark, eit
     assert tuples(labelled, "key", "at", "label") == sorted(expected)
 
 
-def test_lookup_join_keeps_every_row_once(spark, either_scale):
-    rows = spark.range(100, numPartitions=5).selectExpr("id", "if(id < 60, 0, id) AS key")
-    names = spark.range(70).selectExpr("id AS key", "-id AS name")
+def test_lookup_join_keeps_every_row_once_and_matches_null_keys(spark, either_scale):
+    rows = spark.range(100, numPartitions=5).selectExpr("id", "if(id < 60, NULL, id) AS key")
+    names = spark.range(70).selectExpr("nullif(id, 0) AS key", "-id AS name")
     joined = lookup_join(rows, names, ["key"], "left")
     assert tuples(joined, "id", "name") == [(n, 0 if n < 60 else -n if n < 70 else None) for n in range(100)]
