@@ -18,6 +18,7 @@ from foreglass.plans.prices import job as prices
 from foreglass.plans.pumps import job as pumps
 from foreglass.plans.readmission import job as readmission
 from foreglass.plans.revenue import job as revenue
+from foreglass.plans.scores import job as scores
 from foreglass.session import build_session
 from foreglass.streaming.alerts import raise_alerts
 from foreglass.streaming.customers import track_customers
@@ -61,6 +62,7 @@ JOBS = (
     prices.forecast_prices,
     prices.forecast_prices_pooled,
     churn.plan_outreach,
+    scores.judge_models,
     track_revenue,
     track_customers,
     track_sensor_health,

@@ -10,6 +10,8 @@ from foreglass.models.optimisers import Adam, flatten, unflatten
 from foreglass.operators.splits import SEED
 from foreglass.sources.tensors import Tensors
 
+WINDOWS_PER_PASS = 1024
+
 
 @dataclass(frozen=True)
 class Lstm:
@@ -37,7 +39,8 @@ class Lstm:
             order = random.permutation(len(targets))
             for batch in np.split(order, range(self.batch_size, len(order), self.batch_size)):
                 optimiser.step(weights, flatten(squared_error_gradient(network, histories[batch], targets[batch])))
-        return unroll(network, test_histories)[0].astype(np.float64)
+        passes = np.split(test_histories, range(WINDOWS_PER_PASS, len(test_histories), WINDOWS_PER_PASS))
+        return np.concatenate([unroll(network, windows)[0] for windows in passes], dtype=np.float64)
 
 
 def unroll(network: Tensors, histories: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

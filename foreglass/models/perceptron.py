@@ -19,7 +19,7 @@ from foreglass.models.optimisers import flatten, shapes_of, unflatten
 from foreglass.operators.arrays import from_matrix, sum_over_batches
 from foreglass.operators.evaluation import LOG_GUARD, POSITIVE_WEIGHT
 from foreglass.operators.splits import SEED
-from foreglass.runtime import cached, core_count
+from foreglass.runtime import cached, task_count
 from foreglass.sources.files import small_table
 from foreglass.sources.stored import AppendTable
 from foreglass.sources.tensors import Tensors, require_shape
@@ -31,6 +31,7 @@ HIDDEN_UNITS = (16, 8)
 
 # A task works through about this many rows in the time that it takes to schedule one Spark job.
 ROWS_PER_TASK = 500_000
+MIN_ROWS_PER_TASK = 50_000
 
 # Rows are packed into slabs whose activations fit the processor's cache.
 SLAB_ROWS = 2048
@@ -128,7 +129,7 @@ class FullBatchDescent:
         weights, losses = progress.read(saves[-1:]).first() if saves else (flatten(start), [])
 
         is_one_task = n_rows <= self.rows_per_task
-        tasks = 1 if is_one_task else max(math.ceil(n_rows / self.rows_per_task), min(core_count(spark), 16))
+        tasks = 1 if is_one_task else task_count(spark, n_rows, MIN_ROWS_PER_TASK, self.rows_per_task)
         take_steps = self._steps_in_task if is_one_task else self._steps_across_tasks
         with cached(examples.repartition(tasks).mapInArrow(_pack, "slab binary")) as slabs:
             while len(losses) < self.epochs:

@@ -15,7 +15,7 @@ from foreglass.functions.columns import constant_array
 from foreglass.functions.risk import likelier_class
 from foreglass.models.tfidf import Vocabulary
 from foreglass.operators.scaling import balanced_weights, class_sizes
-from foreglass.runtime import materialise
+from foreglass.runtime import materialise, task_count
 from foreglass.sources.files import small_table
 from foreglass.sources.outputs import Outputs
 
@@ -25,7 +25,7 @@ MAX_ITERATIONS = 1000
 TOLERANCE = 1e-5
 
 # Every iteration is a job, so tasks are kept large enough to be worth scheduling.
-ROWS_PER_TASK = 25_000
+MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 25_000, 1_000_000
 
 # MLlib searches in coordinates scaled by each term's deviation. Rare terms have almost none, which makes the penalty
 # ill-conditioned and costs ten times the passes. One extra row, far too light to move the optimum, adds this sum of
@@ -68,7 +68,8 @@ class TextClassifier:
             maxIter=MAX_ITERATIONS,
             tol=TOLERANCE / math.sqrt(n_rows),
         )
-        model = learner.fit(materialise(examples.repartition(math.ceil(n_rows / ROWS_PER_TASK))).union(ballast))
+        tasks = task_count(training.sparkSession, n_rows, MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK)
+        model = learner.fit(materialise(examples.repartition(tasks)).union(ballast))
         return cls(vocabulary, dict(zip(vocabulary.terms, model.coefficients.toArray().tolist())), model.intercept)
 
     def score(self, df: DataFrame, text: str) -> DataFrame:

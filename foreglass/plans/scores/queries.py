@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foreglass.functions.risk import CLINICAL_COSTS, EQUIPMENT_COSTS, likelier_class, risk_band, threshold_flag
+from foreglass.functions.risk import likelier_class, risk_band, threshold_flag
 from foreglass.operators import decisions, evaluation, rules
+from foreglass.plans.scores import job
+from foreglass.plans.scores.job import MODEL, OUTCOME, SCORE
 from foreglass.sources.files import read_table
 
-MODEL = ("model_name",)
-OUTCOME, SCORE = "outcome", "score"
-
 
 def _cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "scored_cases")
@@ -30,8 +29,7 @@ def risk_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decision_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's confusion matrix at one half, priced for equipment and for patients."""
-    matrix = evaluation.confusion_matrix(_judged(spark, data_dir), MODEL, OUTCOME, threshold_flag(SCORE))
-    return matrix.withColumns({"equipment_cost": EQUIPMENT_COSTS.total(), "clinical_cost": CLINICAL_COSTS.total()})
+    return job.decision_cost(_judged(spark, data_dir))
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import atexit
+import math
 import shutil
 import tempfile
 import uuid
@@ -66,6 +67,11 @@ def core_count(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def task_count(spark: SparkSession, n_rows: int, fewest_rows: int, most_rows: int) -> int:
+    """The tasks for one pass of an iterative fit: one per core, as far as these limits on a task's rows allow."""
+    return max(min(core_count(spark), math.ceil(n_rows / fewest_rows)), math.ceil(n_rows / most_rows))
+
+
 def spread(df: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Deal a small or unsplittable input out to all cores ahead of costly per-row work.
 

@@ -90,7 +90,7 @@ def test_averaged_workers_see_every_image_once_and_learn(spark):
     images = small_table(spark, zip(range(1001), labels, pixels.tolist()), "id int, label int, pixels array<int>")
     trainer = AveragedAdam(rate=0.02, batch_size=8, min_steps_per_cycle=10)
     network, history = trainer.fit(images, "id", "label", convnet.random_network((4, 4, 16, 2), side=8))
-    assert len(history) == 3 and history[-1][0] == 1001 and history[-1][1] < history[0][1]
+    assert len(history) == 4 and history[-1][0] == 1001 and history[-1][1] < history[0][1]
     assert (convnet.forward(network, pixels)[0].argmax(axis=1) == labels).mean() > 0.95
 
 

@@ -4,9 +4,9 @@ import pytest
 
 from foreglass.functions.risk import CLINICAL_COSTS, EQUIPMENT_COSTS, threshold_flag
 from foreglass.operators import decisions, evaluation, rules
-from foreglass.plans.scores import queries, sql
+from foreglass.plans.scores import job, queries, sql
 from foreglass.sources.files import small_table
-from tests.support import NAN, frame, roc_area, run_sql, tuples
+from tests.support import NAN, assert_same_rows, export_csv, frame, read, roc_area, run_sql, tuples
 
 
 @pytest.fixture
@@ -67,3 +67,12 @@ def test_a_rule_pays_for_failures_on_which_its_sensor_was_silent(spark):
         outcome.model_cost,
         outcome.winner,
     ) == ("above", 51_000, 2_000, "model")
+
+
+def test_scorecard_job_from_csv(spark, awkward_tables, tmp_path):
+    export = export_csv(read(awkward_tables, "scored_cases"), tmp_path / "cases.csv")
+    scorecard = job.judge_models(spark, export, str(tmp_path))
+    areas = f"SELECT model_name, roc_area, pr_area FROM ({sql.ROC_AUC}) JOIN ({sql.PR_AUC}) USING (model_name)"
+    for statement in (sql.DECISION_COST, sql.COST_VS_F1, areas):
+        expected = run_sql(awkward_tables, statement)
+        assert_same_rows(scorecard.select(expected.column_names), expected)
