@@ -47,6 +47,7 @@ class OrderedRows:
     order_by: Sequence[str]
     is_cut: bool
     scans: Mapping[str, _Scan] = field(default_factory=dict)
+    wanted_blocks: str | None = None
 
     @classmethod
     def of(cls, df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> OrderedRows:
@@ -117,30 +118,45 @@ class OrderedRows:
             scans[column] = _Scan(local, carry, merge="coalesce({local}, {carry})")
         return self._with(scans)
 
+    def only_near_percentiles(self, weight: str, percents: Sequence[int]) -> OrderedRows:
+        """Skip the blocks that hold none of these percentiles, when each row counts ``weight`` times."""
+        own = f"sum({quoted(weight)})"
+        through, total = (f"sum({own}) {self._across_blocks(frame)}" for frame in (SO_FAR, EVERY_ROW))
+        spans = f"array(named_struct('low', {through} - {own}, 'high', {through}, 'last', {total} - 1))"
+        is_inside = "percent * span.last BETWEEN 100 * span.low AND 100 * span.high"
+        wanted = f"exists({spans}, span -> exists(array({', '.join(map(str, percents))}), percent -> {is_inside}))"
+        return replace(self, wanted_blocks=wanted)
+
     @property
     def rows(self) -> DataFrame:
         """The table with the columns asked for."""
         local = {f"_local{number}": scan.local for number, scan in enumerate(self.scans.values())}
         carry = {f"_carry{number}": scan.carry for number, scan in enumerate(self.scans.values())}
-        rows = self.blocked.withColumns(_parsed(local))
-        if self.is_cut:
-            # At most two rows per cut, and the cuts are bounded.
-            rows = rows.join(F.broadcast(self._carried(carry)), BLOCK, "left")
+        if not self.is_cut:
+            rows = self.blocked.withColumns(_parsed(local))
+        elif self.wanted_blocks:
+            marked = self._carry_into(self.blocked, {**carry, "_wanted": self.wanted_blocks})
+            rows = marked.where("_wanted IS NOT FALSE").drop("_wanted").withColumns(_parsed(local))
+        else:
+            # Joined after the windows, the carried columns stay out of the shuffle.
+            rows = self._carry_into(self.blocked.withColumns(_parsed(local)), carry)
         merged = {
             name: scan.merge.format(local=inside, carry=carried if self.is_cut else "NULL")
             for (name, scan), inside, carried in zip(self.scans.items(), local, carry)
         }
         return rows.withColumns(_parsed(merged)).drop(BLOCK, *local, *carry)
 
-    def _carried(self, carry: Mapping[str, str]) -> DataFrame:
+    def _carry_into(self, rows: DataFrame, carry: Mapping[str, str]) -> DataFrame:
         helpers = {name: sql for scan in self.scans.values() for name, sql in scan.helpers.items()}
-        return (
+        carried = (
             self.blocked.where(F.col(BLOCK) != WHOLE_KEY)
             .withColumns(_parsed({"_place": f"row_number() {self._in_block()}", **helpers}))
             .groupBy(*self.keys, BLOCK)
             .agg(*[F.expr(f"{sql} AS {name}") for name, sql in carry.items()])
             .drop(*self.keys)
         )
+        # At most two rows per cut, and the cuts are bounded.
+        return rows.join(F.broadcast(carried), BLOCK, "left")
 
     def _with(self, scans: Mapping[str, _Scan]) -> OrderedRows:
         return replace(self, scans={**self.scans, **scans})

@@ -44,6 +44,7 @@ def percentiles_of_counts(
         .with_running_sums(**{f"{name}_through": name for name in amounts})
         .with_totals(**{f"{name}_total": name for name in amounts})
         .with_next_value("next_value", "value")
+        .only_near_percentiles("n", percents)
         .rows
     )
 

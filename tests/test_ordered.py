@@ -77,6 +77,12 @@ def test_a_flood_of_copies_is_spread_over_blocks(spark, at_scale):
     assert numbered["time"].is_monotonic_increasing
 
 
+def test_blocks_far_from_a_wanted_percentile_are_skipped(spark, at_scale):
+    ordered = OrderedRows.of(spark.range(1001).withColumn("n", F.lit(1)), [], ["id"]).with_index("row_no")
+    kept = tuples(ordered.only_near_percentiles("n", [50]).rows, "id", "row_no")
+    assert (500, 500) in kept and len(kept) <= 32
+
+
 def test_fill_goes_forward_first_and_stays_within_its_key(spark):
     values = [("a", 0, None), ("a", 1, 2.0), ("a", 2, None), ("a", 3, 5.0), ("a", 4, None), ("b", 0, None)]
     filled = forward_back_fill(small_table(spark, values, "key string, time int, x double"), ["key"], ["time"], ["x"])
