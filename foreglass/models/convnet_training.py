@@ -55,22 +55,12 @@ class AveragedAdam:
         if not n_images:
             return start, []
         workers, cycles = self._workers_and_cycles(n_images, core_count(spark))
-
-        lot = F.xxhash64(F.lit(self.seed), identifier)
-        dealt = images.select(
-            lot.alias("place"),
-            F.col(label).alias("label"),
-            F.col(pixels).alias("pixels"),
-            F.pmod(lot, F.lit(workers * cycles)).cast("int").alias("hand"),
-        )
-        folder = scratch_folder(spark, "dealt-images")
-        by_hand = dealt.repartitionById(workers * math.ceil(cycles / HANDS_PER_WRITE), "hand")
-        by_hand.withColumn("cycle", F.expr(f"hand div {workers}")).write.partitionBy("cycle").parquet(folder)
+        dealt = self._deal(images.select(identifier, label, pixels).toDF("id", "label", "pixels"), workers, cycles)
 
         weights = flatten(start).astype(np.float32)
         state, steps, seen, history = np.stack([weights, 0 * weights, 0 * weights]), 0, 0, []
         for cycle in range(cycles):
-            hands = spark.read.schema(dealt.schema).parquet(f"{folder}/cycle={cycle}")
+            hands = dealt.where(F.col("cycle") == cycle)
             count, *totals = np.split(self._cycle(hands, workers, shapes, state, steps), [1, 2, 3])
             loss, taken, averaged = (total / count for total in totals)
             state, steps, seen = averaged.reshape(state.shape), round(taken.item()), seen + round(count.item())
@@ -84,6 +74,15 @@ class AveragedAdam:
         steps = n_batches / workers
         return workers, max(round(steps / max(self.min_steps_per_cycle, math.sqrt(steps))), 1)
 
+    def _deal(self, images: DataFrame, workers: int, cycles: int) -> DataFrame:
+        """Store the images with a random ``place`` and ``hand``, partitioned by ``cycle`` so that each is read once."""
+        lot = F.xxhash64(F.lit(self.seed), "id")
+        dealt = images.withColumns({"place": lot, "hand": F.pmod(lot, F.lit(workers * cycles)).cast("int")})
+        by_hand = dealt.repartitionById(workers * math.ceil(cycles / HANDS_PER_WRITE), "hand")
+        folder = scratch_folder(images.sparkSession, "dealt-images")
+        by_hand.withColumn("cycle", F.expr(f"hand div {workers}")).write.partitionBy("cycle").parquet(folder)
+        return images.sparkSession.read.parquet(folder)
+
     def _cycle(self, hands: DataFrame, workers: int, shapes: dict, state: np.ndarray, steps: int) -> np.ndarray:
         """The sum over workers, each weighted by its images, of: 1, its loss, its step count and its new state."""
 

@@ -56,6 +56,14 @@ def test_approximate_percentiles_keep_their_rank_error(spark, measurements):
         assert (np.searchsorted(values, found["pct_value"], "right") >= wanted - slack).all()
 
 
+def test_approximate_percentiles_of_far_more_values_than_a_sketch_holds(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "SKETCHES_PER_MERGE", 3)
+    n = 1_000_000
+    ranks = spark.range(n, numPartitions=10).selectExpr(f"double(id * 7919 % {n}) AS rank")
+    grid = frame(quantiles.approx_percentile_grid(ranks, ["rank"]), "pct_no")
+    np.testing.assert_allclose(grid["pct_value"], grid["pct_no"] * n / 100, rtol=0, atol=0.001 * n)
+
+
 def test_missing_tiers_round_half_to_even(spark):
     counts = [(0, "none"), (1, "none"), (2, "low"), (4001, "low"), (4002, "high"), (19801, "high"), (19802, "drop")]
     table = small_table(spark, counts, "missing int, wanted string")
