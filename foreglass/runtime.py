@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import atexit
 import math
-import shutil
-import tempfile
+import os
+import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -15,7 +14,10 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from foreglass.sources.filesystem import locate
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+LOCAL_FOLDER_VARIABLE = "FOREGLASS_LOCAL_CHECKPOINT_DIR"
 
 T = TypeVar("T")
 
@@ -23,7 +25,8 @@ T = TypeVar("T")
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    A single-machine session without the setting gets a temporary folder. A cluster must name one.
+    A cluster must name one. A single-machine session without the setting uses the folder that the environment
+    variable ``FOREGLASS_LOCAL_CHECKPOINT_DIR`` names, or else one in its warehouse.
     """
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
@@ -33,11 +36,10 @@ def shared_folder(spark: SparkSession) -> str:
         if current is None or f"/{location}/" not in current:
             context.setCheckpointDir(configured)
     elif current is None:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*])?", context.master):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can read and write")
-        temporary = tempfile.mkdtemp(prefix="foreglass-")
-        atexit.register(shutil.rmtree, temporary, ignore_errors=True)
-        context.setCheckpointDir(temporary)
+        in_warehouse = f"{spark.conf.get('spark.sql.warehouse.dir')}/_checkpoints"
+        context.setCheckpointDir(os.environ.get(LOCAL_FOLDER_VARIABLE, in_warehouse))
     return context.getCheckpointDir()
 
 
@@ -52,6 +54,27 @@ def materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Like :func:`materialise`, but as Parquet: smaller, and later steps read only the columns that they need."""
+    return _write_and_read(df, scratch_folder(df.sparkSession, name))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, name: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like :func:`stored` whose tables lie in a new folder that is removed after the block."""
+    folder = scratch_folder(spark, name)
+    try:
+        yield lambda df: _write_and_read(df, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        store, location = locate(spark, folder)
+        store.delete(location, True)
+
+
+def _write_and_read(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path, compression="zstd")
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors for the length of a block; lost partitions are recomputed."""

@@ -5,25 +5,26 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds a path, and the path in it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob, sorted."""
-    store, location = _locate(spark, pattern)
+    store, location = locate(spark, pattern)
     return sorted(status.getPath().toString() for status in store.globStatus(location) or [])
 
 
 def require(spark: SparkSession, path: str) -> None:
     """Fail at once, and by name, if an input is not there."""
-    store, location = _locate(spark, path)
+    store, location = locate(spark, path)
     if not store.globStatus(location):
         raise FileNotFoundError(f"Input not found: {path}")
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file."""
-    store, location = _locate(spark, path)
+    store, location = locate(spark, path)
     store.create(location).close()
