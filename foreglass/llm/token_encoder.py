@@ -8,14 +8,19 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from foreglass.llm.batches import binary_column, concatenated
 from foreglass.llm.hashing import bounds_of
 from foreglass.llm.texts import Texts, byte_class
 
-WORDS_AT_ONCE = 256
+WORDS_AT_ONCE = 128
+FENCE = "\0"
+
+# Latin, Greek and Cyrillic letters, on which all versions of Unicode agree.
+PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]+$"
 
 # The white space of Unicode beyond ASCII.
 WIDE_SPACES = [chr(code).encode() for code in range(0x80, 0x3001) if chr(code).isspace()]
@@ -49,6 +54,7 @@ class TokenEncoder:
             and splitter.use_regex
             and not splitter.add_prefix_space
         )
+        self.bare_model = _bare_model(self.tokenizer) if self.cuts_words else None
 
     def encode(self, columns: Sequence[pa.Array], id_type: np.dtype) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each column of texts: all its ids end to end, and the bounds of each text's."""
@@ -78,10 +84,33 @@ class TokenEncoder:
 
     def _encode_distinct(self, pieces: pa.Array, id_type: np.dtype) -> pa.Array:
         """Each piece's ids as one binary value."""
+        is_word = pc.and_(pc.match_substring_regex(pieces, PLAIN_WORD), self.bare_model is not None)
         ids, counts = [np.zeros(0, id_type)], [np.zeros(0, np.int64)]
-        for first in range(0, len(pieces), WORDS_AT_ONCE):
-            words = pieces.slice(first, WORDS_AT_ONCE).to_numpy(zero_copy_only=False).tolist()
-            encoding = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, id_type))
-            counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words)))
-        return binary_column(np.concatenate(ids), bounds_of(np.concatenate(counts)) * id_type.itemsize)
+        for chosen, encode in ((pc.invert(is_word), self._encode_pieces), (is_word, self._encode_words)):
+            some = pieces.filter(chosen)
+            for first in range(0, len(some), WORDS_AT_ONCE):
+                own_ids, own_counts = encode(some.slice(first, WORDS_AT_ONCE).to_numpy(zero_copy_only=False).tolist())
+                ids.append(own_ids.astype(id_type))
+                counts.append(own_counts)
+        encoded = binary_column(np.concatenate(ids), bounds_of(np.concatenate(counts)) * id_type.itemsize)
+        return encoded.take(pc.subtract(pc.rank(is_word), 1))
+
+    def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        encoding = self.tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
+        return np.array(encoding.ids), np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(pieces))
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Plain words need no more splitting. The bare model takes them as one string, fenced off from each other."""
+        ids = np.array(self.bare_model.encode_batch_fast([FENCE.join(["", *words, ""])])[0].ids)
+        is_fence = ids == ids[0]
+        return ids[~is_fence], np.diff(np.flatnonzero(is_fence)) - 1
+
+
+def _bare_model(tokenizer: Tokenizer) -> Tokenizer | None:
+    """The byte-level model without any splitting, if it treats the ends of a word like a fence that never merges."""
+    model, bare = tokenizer.model, Tokenizer(tokenizer.model)
+    if not isinstance(model, BPE) or model.ignore_merges or model.end_of_word_suffix or model.continuing_subword_prefix:
+        return None
+    bare.normalizer = normalizers.ByteLevel()
+    fence = bare.normalizer.normalize_str(FENCE)
+    return bare if [token for token in bare.get_vocab() if fence in token] == [fence] else None
