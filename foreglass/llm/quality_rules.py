@@ -1,10 +1,16 @@
-"""Filtering by text statistics: two fixed rules, then an isolation forest in place of a limit for each statistic."""
+"""Filtering by text statistics: two fixed rules, then isolation forests in place of a hand-set limit per statistic.
+
+Unusual is not always bad: a chorus makes a good text an outlier in repeated lines. So each family of statistics has its
+own forest and threshold, and the labels decide how unusual a text may be in each respect.
+"""
 
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +24,7 @@ from foreglass.llm.labels import label_per_document
 from foreglass.llm.tables import ids_and_texts, lowest_draws
 from foreglass.llm.texts import CHARACTER_START, NOT_WHITESPACE, Texts, byte_class, ngrams
 from foreglass.operators.arrays import to_matrix
-from foreglass.runtime import stored
+from foreglass.runtime import scratch_tables, stored
 
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals")
 WORD_CHARACTER = bytes(start and solid for start, solid in zip(CHARACTER_START, NOT_WHITESPACE))
@@ -26,6 +32,13 @@ SYMBOL = byte_class(b"#*$%&|<>")
 CAPITAL = byte_class(string.ascii_uppercase.encode())
 IN_LINE = byte_class(set(range(256)) - {ord("\n")})
 
+# The ratios that each family's forest sees. None grows with a text, so length alone is no anomaly.
+FAMILIES = {
+    "symbols": (("n_symbols", "word_chars"), ("n_symbols", "n_words")),
+    "repetition": (("n_repeat_words", "n_words"), ("n_dup_lines", "n_lines")),
+    "word_shape": (("word_chars", "n_words"), ("n_capitals", "word_chars")),
+}
+
 SCORE_STEPS = 1000
 UNCALIBRATED_THRESHOLD = 0.6
 
@@ -68,70 +81,82 @@ def _statistics(texts: Texts) -> dict[str, np.ndarray]:
     }
 
 
-def _ratios() -> Column:
-    """What the forest sees. None of it grows with a text, so that length alone is no anomaly."""
-    pairs = (
-        ("n_symbols", "word_chars"),
-        ("n_capitals", "word_chars"),
-        ("n_repeat_words", "n_words"),
-        ("n_dup_lines", "n_lines"),
-        ("word_chars", "n_words"),
-    )
-    return F.array(*(F.col(part) / F.greatest(whole, F.lit(1)) for part, whole in pairs))
+def _ratios(family: str) -> Column:
+    return F.array(*(F.col(part) / F.greatest(whole, F.lit(1)) for part, whole in FAMILIES[family])).alias(family)
+
+
+def _step(family: str) -> Column:
+    return F.floor(F.col("anomaly")[family] * SCORE_STEPS)
 
 
 @dataclass(frozen=True)
 class QualityRules:
     """A document fails the base rules if it has under ``min_words`` words, or over ``max_repeat_percent`` repeat.
 
-    The forest judges the others. Each of its ``n_trees`` is grown on ``rows_per_tree`` of them, drawn by hash from the
-    whole corpus; small draws are part of the method, as they keep clusters of junk from hiding each other.
+    The forests judge the others. Each of their ``n_trees`` is grown on ``rows_per_tree`` of them, drawn by hash from
+    the whole corpus; small draws are part of the method, as they keep clusters of junk from hiding each other.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    n_trees: int = 200
+    n_trees: int = 100
     rows_per_tree: int = 256
     seed: int = 0
 
     def judge(self, docs: DataFrame, labels: DataFrame, label: str = "quality") -> DataFrame:
-        """Per input row: :func:`rule_statistics`, ``base_failed``, the ``anomaly`` score and whether it is ``kept``.
+        """Per input row: :func:`rule_statistics`, ``base_failed``, a struct of ``anomaly`` scores, and ``kept``.
 
-        A row that passes the base rules is kept if its score is under a threshold. That is the multiple of 0.001 with
-        the fewest mistakes on all such rows that have a 0/1 ``label``, 1 meaning good, or the middle one of equally
-        good multiples. Without such rows it is 0.6. Null and blank texts fail the base rules.
+        A row that passes the base rules is kept if each score is under its threshold. The thresholds make the fewest
+        mistakes on all such rows that have a 0/1 ``label``, 1 meaning good. Without such rows they are 0.6.
+        Null and blank texts fail the base rules.
         """
         too_repetitive = 100 * F.col("n_repeat_words") > self.max_repeat_percent * F.col("n_words")
         rows = stored(rule_statistics(docs), "rule-statistics")
         rows = rows.withColumn("base_failed", (F.col("n_words") < self.min_words) | too_repetitive)
-        forest = self._grow(rows.where(~F.col("base_failed")))
+        passed = rows.where(~F.col("base_failed"))
+        anomaly = F.struct(*(_anomaly(forest, family) for family, forest in self._grow(passed).items()))
+        with scratch_tables(docs.sparkSession, "rule-calibration") as store:
+            labelled = passed.join(label_per_document(labels, label), "doc_id")
+            first_rejected = _calibrate(store(labelled.select("label", anomaly.alias("anomaly"))))
+        return rows.withColumn("anomaly", anomaly).withColumn("kept", ~F.col("base_failed") & _is_under(first_rejected))
+
+    def _grow(self, rows: DataFrame) -> dict[str, IsolationForest]:
+        draw = F.xxhash64(F.lit(self.seed), "doc_id", *STATISTICS)
+        drawn = lowest_draws(rows, draw, self.n_trees * self.rows_per_tree)
+        pool = drawn.select("draw", *map(_ratios, FAMILIES)).toArrow().sort_by("draw")
+        matrices = {family: to_matrix(pool[family]) if len(pool) else np.zeros((0, 1)) for family in FAMILIES}
+        settings = self.n_trees, self.rows_per_tree, self.seed
+        return {family: IsolationForest.grow(matrix, *settings) for family, matrix in matrices.items()}
 
-        @F.arrow_udf("double")
-        def anomaly(ratios: pa.Array) -> pa.Array:
-            return pa.array(forest.anomaly(to_matrix(ratios)))
 
-        step = F.floor(F.col("anomaly") * SCORE_STEPS).alias("step")
-        labelled = rows.where(~F.col("base_failed")).join(label_per_document(labels, label), "doc_id")
-        first_rejected = _calibrate(labelled.withColumn("anomaly", anomaly(_ratios())).select(step, "label"))
-        scored = rows.withColumn("anomaly", anomaly(_ratios()))
-        return scored.withColumn("kept", ~F.col("base_failed") & (step < first_rejected))
+def _anomaly(forest: IsolationForest, family: str) -> Column:
+    @F.arrow_udf("double")
+    def anomaly(ratios: pa.Array) -> pa.Array:
+        return pa.array(forest.anomaly(to_matrix(ratios)))
 
-    def _grow(self, rows: DataFrame) -> IsolationForest:
-        draw = F.xxhash64(F.lit(self.seed), "doc_id", *STATISTICS)
-        drawn = lowest_draws(rows, draw, self.n_trees * self.rows_per_tree)
-        ratios = drawn.select("draw", _ratios().alias("ratios")).toArrow().sort_by("draw")["ratios"]
-        pool = to_matrix(ratios) if len(ratios) else np.zeros((0, 1))
-        return IsolationForest.grow(pool, self.n_trees, self.rows_per_tree, self.seed)
-
-
-def _calibrate(labelled: DataFrame) -> int:
-    """The lowest score step to reject. Spark counts every labelled row, and only the histogram is collected."""
-    histogram = np.zeros((2, SCORE_STEPS + 2))
-    for step, label, count in labelled.groupBy("step", "label").count().collect():
-        histogram[label, step + 1] = count
-    if not histogram.any():
-        return round(UNCALIBRATED_THRESHOLD * SCORE_STEPS)
-    bad_kept, good_kept = histogram.cumsum(axis=1)
-    mistakes = bad_kept + good_kept[-1] - good_kept
-    best = np.flatnonzero(mistakes == mistakes.min())
-    return int(best[len(best) // 2])
+    return anomaly(_ratios(family)).alias(family)
+
+
+def _is_under(first_rejected: Mapping[str, int]) -> Column:
+    return reduce(and_, (_step(family) < step for family, step in first_rejected.items()), F.lit(True))
+
+
+def _calibrate(labelled: DataFrame) -> dict[str, int]:
+    """Each family's lowest rejected score step. Spark counts all labelled rows, and only histograms are collected.
+
+    The family that leaves the fewest mistakes is settled first, and the others are judged on the rows that it keeps.
+    """
+    if not labelled.count():
+        return dict.fromkeys(FAMILIES, round(UNCALIBRATED_THRESHOLD * SCORE_STEPS))
+    settled = {}
+    while unsettled := [family for family in FAMILIES if family not in settled]:
+        steps = labelled.where(_is_under(settled)).select("label", F.posexplode(F.array(*map(_step, unsettled))))
+        histograms = np.zeros((2, len(unsettled), SCORE_STEPS + 2))
+        for label, family, step, count in steps.groupBy(*steps.columns).count().collect():
+            histograms[label, family, step + 1] = count
+        bad_kept, good_kept = histograms.cumsum(axis=2)
+        mistakes = bad_kept + good_kept[:, -1:] - good_kept
+        best = mistakes.min(axis=1).argmin()
+        equally_good = np.flatnonzero(mistakes[best] == mistakes.min())
+        settled[unsettled[best]] = int(equally_good[len(equally_good) // 2])
+    return settled

@@ -17,7 +17,7 @@ from foreglass.llm.jaccard_join import JaccardJoin
 from foreglass.llm.license_scan import labels_of, scan_licenses
 from foreglass.llm.pseudonyms import pseudonymised
 from foreglass.llm.quality_classifier import QualityClassifier
-from foreglass.llm.quality_rules import QualityRules
+from foreglass.llm.quality_rules import FAMILIES, QualityRules
 from foreglass.llm.sentence_pieces import encode_documents
 from foreglass.llm.suffix_dedup import remove_repeated_spans
 from foreglass.llm.token_files import TokenFiles
@@ -142,7 +142,8 @@ def token_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's rule statistics, and whether the base rules and the calibrated isolation forest keep it."""
+    """Each document's rule statistics, and whether the base rules and the calibrated isolation forests keep it."""
     judged = QualityRules().judge(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
-    return judged.select("doc_id", *counts, "base_failed", "kept", "anomaly")
+    scores = [F.col("anomaly")[family].alias(f"{family}_anomaly") for family in FAMILIES]
+    return judged.select("doc_id", *counts, "base_failed", "kept", *scores)
