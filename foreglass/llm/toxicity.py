@@ -4,8 +4,8 @@ Abuse often names its target, so a plain classifier learns that the mere mention
 sentence that has an identity term is paired with the same sentence about other groups, and the squared change of the
 logit is added to the loss. Only evidence that survives the swap is worth a weight.
 
-The model is a sparse logistic regression on the presence of words, word stems and word pairs. Weights are never
-negative, so no amount of harmless text around an insult hides it.
+The model is a sparse logistic regression on whether words, word stems and word pairs occur, and whether they recur.
+Weights are never negative, so no amount of harmless text around an insult hides it.
 """
 
 from __future__ import annotations
@@ -22,13 +22,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foreglass.llm.batches import chunks, list_column, text_function
-from foreglass.llm.hashing import KeyTable, distinct, mix, owners, scatter
+from foreglass.llm.hashing import KeyTable, changes, distinct, mix, owners, scatter
 from foreglass.llm.identity_terms import IDENTITY_TERMS, Counterfactuals
 from foreglass.llm.labels import labelled_sample, sigmoid
 from foreglass.llm.texts import ALPHANUMERIC, LOW_BYTES, folded, ngrams
 from foreglass.runtime import scratch_tables
 
-STEM_BYTES = (4, 5, 6)
+STEM_BYTES = range(4, 9)
 PAIRS_AT_ONCE = 256
 MAX_SWEEPS = 300
 ADMITTED_AT_ONCE = 8
@@ -49,16 +49,17 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def present_features(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Row and position in ``vocabulary`` of each feature that a text has, once and in the order of the rows."""
+    """The ones of the design matrix, row by row. Feature ``k`` sets column ``2k``, and if it recurs also ``2k + 1``."""
     features, rows = text_features(texts)
-    columns = KeyTable(vocabulary).find(features)
-    known = np.flatnonzero(columns >= 0)
-    return np.divmod(distinct(rows[known] * len(vocabulary) + columns[known]), len(vocabulary))
+    found = KeyTable(vocabulary).find(features)
+    known = np.flatnonzero(found >= 0)
+    cells = np.sort(rows[known] * len(vocabulary) + found[known])
+    return np.divmod(distinct(2 * cells + ~changes(cells)), 2 * len(vocabulary))
 
 
 @dataclass(frozen=True)
 class ToxicityClassifier:
-    """A fitted model: feature hashes, their weights, and the logit of a text that has none of them.
+    """A fitted model: feature hashes, two weights for each, and the logit of a text that has none of them.
 
     Null and blank texts get that logit. It is negative if no label is toxic, so nothing is rejected without evidence.
     """
@@ -75,7 +76,7 @@ class ToxicityClassifier:
         label: str = "toxic",
         identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
         pairing: float = 1.0,
-        sparsity: float = 0.3,
+        sparsity: float = 0.5,
         max_features: int = 4096,
         max_rows: int = 20_000,
         max_bytes: int = 48 << 20,
@@ -95,10 +96,11 @@ class ToxicityClassifier:
             vocabulary = _telling_features(sample, max_features)
             occurrences = _occurrences(sample, vocabulary)
             swaps = _swap_products(sample, vocabulary, Counterfactuals(identity_terms))
-        descent = _CoordinateDescent(occurrences, swaps, len(vocabulary), pairing, sparsity)
+        descent = _CoordinateDescent(occurrences, swaps, 2 * len(vocabulary), pairing, sparsity)
         descent.run()
-        used = descent.weights > 0
-        return cls(vocabulary[used], descent.weights[used], descent.bias)
+        weights = descent.weights.reshape(-1, 2)
+        used = weights.any(axis=1)
+        return cls(vocabulary[used], weights[used].ravel(), descent.bias)
 
     def probability(self, text: Column) -> Column:
         """The probability that a text is toxic."""
@@ -203,7 +205,7 @@ class _CoordinateDescent:
 
     def _steepest_idle(self) -> np.ndarray:
         errors = sigmoid(self.bias + self.sums) - self.labels
-        slopes = np.add.reduceat(errors[self.rows], self.bounds[:-1]) + self.sparsity
+        slopes = np.diff(np.append(0, errors[self.rows]).cumsum()[self.bounds]) + self.sparsity
         slopes += np.bincount(self.swap_rows, self.swap_values * self.weights[self.swap_columns], len(slopes))
         idle = np.flatnonzero((self.weights == 0) & (slopes < 0))
         return idle[np.argsort(slopes[idle], kind="stable")][: ADMITTED_AT_ONCE + np.count_nonzero(self.weights) // 4]
