@@ -18,8 +18,9 @@ def connected_components(edges: DataFrame, store: Callable[[DataFrame], DataFram
     are left. Paths halve in each pass, a hub's edges are salted, and ``store`` cuts the lineage.
     """
     edges = edges.select(F.greatest(*edges.columns).alias("high"), F.least(*edges.columns).alias("low"))
+    edges = edges.where("high != low")
     while True:
-        edges = edges.where(F.col("high") != F.col("low")).select("high", "low", salt("high", "low"))
+        edges = edges.select("high", "low", salt("high", "low"))
         ends = edges.select(F.explode(F.array("high", "low")).alias("node"), "low", "salt")
         lower_ends = F.min("low").alias("parent"), F.max("low").alias("most")
         parents = store(ends.groupBy("node").agg(*lower_ends, salts_in_use()))
@@ -31,4 +32,4 @@ def connected_components(edges: DataFrame, store: Callable[[DataFrame], DataFram
             edges = edges.join(lookup, [end, "salt"])
         moved = F.when(F.col("above_high") == F.col("low"), F.col("high")).otherwise(F.col("above_high"))
         edges = edges.select(F.greatest(moved, "above_low").alias("high"), F.least(moved, "above_low").alias("low"))
-        edges = store(edges.distinct())
+        edges = store(edges.where("high != low"))

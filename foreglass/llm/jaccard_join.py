@@ -182,12 +182,11 @@ def _nodes(rows: DataFrame) -> DataFrame:
 
 def _owned_pairs(left: np.ndarray, right: np.ndarray, cell: int) -> np.ndarray:
     """Which pairs this cell verifies: those for which it is the least leader of a bucket that they share."""
-    here, earlier = (np.zeros((len(left), len(right)), bool) for _ in range(2))
-    for ones, others in zip(left.T[:, :, None], right.T):
-        shared = ones == others
-        here |= shared & (others == cell)
-        earlier |= shared & (others < cell)
-    return here & ~earlier
+    owned = (left == cell).astype(np.float32) @ (right == cell).astype(np.float32).T > 0
+    has_earlier = [((leaders >= 0) & (leaders < cell)).any(axis=0) for leaders in (left, right)]
+    for band in np.flatnonzero(np.all(has_earlier, axis=0)):
+        owned &= (left[:, band, None] != right[:, band]) | (right[:, band] >= cell)
+    return owned
 
 
 def _least_connected(nodes: np.ndarray, ends: np.ndarray, partners: np.ndarray) -> np.ndarray:
