@@ -30,3 +30,9 @@ def seeded_hash(seed: int, *columns: ColumnOrName) -> Column:
     """A reproducible random order: the hexadecimal MD5 of ``seed:column:...``."""
     parts = [as_column(column).cast("string") for column in columns]
     return F.md5(F.concat_ws(":", F.lit(str(seed)), *parts))
+
+
+def checksum(*columns: ColumnOrName) -> Column:
+    """An aggregate of 16 hexadecimal digits that stands for a set of rows, whatever their order or partitioning."""
+    total = F.sum(F.xxhash64(*columns).cast("decimal(28)"))
+    return F.substring(F.md5(F.concat_ws(":", F.count("*"), total)), 1, 16)

@@ -21,6 +21,14 @@ class CostMatrix:
     false_alarm: int
     caught: int
 
+    @classmethod
+    def parse(cls, text: str) -> CostMatrix:
+        """Read the three costs, as in '10000,500,500'."""
+        return cls(*map(int, text.split(",")))
+
+    def __str__(self) -> str:
+        return f"{self.missed},{self.false_alarm},{self.caught}"
+
     def total(self) -> Column:
         """The price of a row of confusion counts."""
         return F.col("fn") * self.missed + F.col("fp") * self.false_alarm + F.col("tp") * self.caught

@@ -7,18 +7,30 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foreglass.functions.columns import quoted
 from foreglass.runtime import materialise
 
 BROADCAST_BYTES_SETTING = "spark.foreglass.broadcastBytes"
 BROADCAST_BYTES = 64 << 20
 BYTES_PER_VALUE = 16
-SALTS = 16
+
+# A key with more rows than this is spread over several tasks. At most so many keys are, which bounds their list.
+HEAVY_ROWS_SETTING = "spark.foreglass.heavyKeyRows"
+HEAVY_ROWS = 1_000_000
+MAX_HEAVY_KEYS = 10_000
 
 
 def fits_broadcast(table: DataFrame, n_rows: int, array_values: int = 0) -> bool:
-    """Whether ``n_rows`` rows, each with ``array_values`` further values in arrays, can go to every executor."""
+    """Whether ``n_rows`` rows, each with ``array_values`` further values in arrays, can go to every executor.
+
+    Strings and binary values are measured.
+    """
     limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
-    return n_rows * (len(table.columns) + array_values) * BYTES_PER_VALUE <= limit
+    size = n_rows * (len(table.columns) + array_values) * BYTES_PER_VALUE
+    lengths = [F.sum(F.octet_length(quoted(name))) for name, kind in table.dtypes if kind in ("string", "binary")]
+    if lengths and size <= limit:
+        size += sum(length or 0 for length in table.agg(*lengths).first())
+    return size <= limit
 
 
 def lookup_join(
@@ -31,8 +43,8 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``table``, which has one row per key, to ``rows`` without sending a hot key to one task.
 
-    The table is counted, unless ``n_rows`` gives its size, and broadcast if it is small. A larger one is copied
-    once per salt and each key's rows are spread over the salts; adaptive execution splits what is still too large.
+    The table is counted, unless ``n_rows`` gives its size, and broadcast if it is small. Otherwise the rows are
+    counted by key: a heavy key is spread over as many salts as it needs, and only its row of the table is copied.
     Without keys the table's only row is attached to every row.
     """
     if not on:
@@ -42,10 +54,21 @@ def lookup_join(
         n_rows = table.count()
     if fits_broadcast(table, n_rows, array_values):
         return _join(rows, F.broadcast(table), on, how)
+    return _salted_join(rows, table, on, how)
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    most_rows = int(rows.sparkSession.conf.get(HEAVY_ROWS_SETTING, str(HEAVY_ROWS)))
+    salts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / most_rows).alias("_salts")).where("_salts > 1")
+    listed = salts.orderBy(F.desc("_salts")).limit(MAX_HEAVY_KEYS).toArrow()
+    if not listed.num_rows:
+        return _join(rows, table, keys, how)
+    heavy = F.broadcast(rows.sparkSession.createDataFrame(listed, salts.schema))
+    n_salts = F.coalesce("_salts", F.lit(1))
     # A recomputed partition holds the same rows, so unlike a random salt this one is safe when a task is retried.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return _join(salted, copies, [*on, "_salt"], how).drop("_salt")
+    salted = _join(rows, heavy, keys, "left").withColumn("_salt", F.spark_partition_id() % n_salts)
+    copies = _join(table, heavy, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return _join(salted.drop("_salts"), copies.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
 def side_by_side(keys: Sequence[str], first: DataFrame, *others: DataFrame) -> DataFrame:

@@ -21,14 +21,28 @@ TREES, DEPTH = 50, 5
 
 
 def customer_rollup(messages: DataFrame) -> DataFrame:
-    """One row per known customer, from a table or a stream. Only messages with a readable time count as activity."""
+    """One row per known customer. Only messages with a readable time count as activity, and labels may be absent."""
     timed = normalise_timestamps(messages.where(F.col(CUSTOMER).isNotNull()), "sent_at", "sent_ts")
-    return timed.groupBy(CUSTOMER).agg(
-        F.count("sent_ts").alias("n_messages"),
-        F.min("sent_ts").alias("first_ts"),
-        F.max("sent_ts").alias("last_ts"),
-        duration_days(F.min("sent_ts"), F.max("sent_ts")).alias("duration_days"),
-        F.sum(keyword_flag("intent", CANCEL_KEYWORD)).alias("cancel_count"),
+    return merged_rollups(
+        timed.select(
+            CUSTOMER,
+            F.col("sent_ts").isNotNull().cast("int").alias("n_messages"),
+            F.col("sent_ts").alias("first_ts"),
+            F.col("sent_ts").alias("last_ts"),
+            keyword_flag("intent", CANCEL_KEYWORD).alias("cancel_count"),
+            CHURN if CHURN in messages.columns else F.lit(None).cast("int").alias(CHURN),
+        )
+    )
+
+
+def merged_rollups(parts: DataFrame) -> DataFrame:
+    """Add up the rollups that each cover some of a customer's messages."""
+    return parts.groupBy(CUSTOMER).agg(
+        F.sum("n_messages").alias("n_messages"),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        duration_days(F.min("first_ts"), F.max("last_ts")).alias("duration_days"),
+        F.sum("cancel_count").alias("cancel_count"),
         F.max(CHURN).alias(CHURN),
     )
 
@@ -46,9 +60,14 @@ def cohort_means(customers: DataFrame) -> DataFrame:
     )
 
 
+def split_customers(customers: DataFrame) -> DataFrame:
+    """The labelled customers, a fifth of them marked for testing."""
+    return split_random(judged_cases(customers, CHURN), CUSTOMER)
+
+
 def fit_churn_forest(customers: DataFrame) -> tuple[Forest, DataFrame]:
     """Train on four fifths of the labelled customers; return the forest and its scores for the other fifth."""
-    split = split_random(judged_cases(customers, CHURN), CUSTOMER)
+    split = split_customers(customers)
     forest = Forest.fit(split.where(is_train()), FEATURES, CHURN, [CUSTOMER], TREES, DEPTH)
     scored = forest.score(split.where(is_test()))
     return forest, scored.select(CUSTOMER, CHURN, "risk", likelier_class("risk").alias("predicted"))

@@ -2,42 +2,80 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foreglass.functions.columns import checksum
 from foreglass.functions.numeric import MONEY
 from foreglass.operators.series import DAY
 from foreglass.plans.revenue.series import SHOP, gap_free, merged_totals, paid_days
 from foreglass.runtime import materialise
-from foreglass.sources.stored import KeyedTable
+from foreglass.sources.keyed import KeyedTable
+
+TOTALS_SCHEMA = f"shop_id bigint, {DAY} date, revenue {MONEY}, n_payments bigint, last_received timestamp_ntz"
+NO_QUARTER = "undated"
+
+
+class Load(NamedTuple):
+    """The payments of one quarter, as one run saw them. Joined by underscores, the fields name the run's commit."""
 
-SCHEMA = f"shop_id bigint, {DAY} date, revenue {MONEY}, n_payments bigint, last_received timestamp_ntz"
+    quarter: str
+    first_arrival: str
+    n_rows: str
+    checksum: str
 
 
-class RevenueTable(KeyedTable):
-    """Totals per shop and paid day.
+class RevenueTable:
+    """What each load contributes to each shop and paid day.
 
     Days without payments are added when the table is read. Storing them would make one late payment rewrite every
     day between it and the rest of its shop's series.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, SCHEMA, [*SHOP, DAY])
+        self._table = KeyedTable(spark, path, f"quarter string, {TOTALS_SCHEMA}", ["quarter", *SHOP, DAY])
 
-    def add(self, load: str, totals: DataFrame) -> None:
-        """Add the :func:`paid_days` of one load to the days they belong to. A load counts once, by its name."""
-        self.upsert(load, self.rows_for(totals).unionByName(totals).groupBy(*self.keys).agg(*merged_totals()))
+    def applied(self) -> list[Load]:
+        """Every load that was applied, oldest first. A quarter that was revised is listed once per revision."""
+        return [Load(*name.split("_")) for name in self._table.commits()]
 
     def add_quarterly_loads(self, orders: DataFrame, payments: DataFrame) -> None:
-        """Apply ``payments`` as one load per complete calendar quarter of arrival, oldest first."""
-        applied = self.commits()
-        loads = payments.withColumn("load", F.trunc(F.col("received_at").cast("date"), "quarter").cast("string"))
-        pending = loads.where(~F.col("load").isin(applied))
-        totals = materialise(paid_days(orders, pending, [*SHOP, "load"]))
-        for (load,) in sorted(pending.select("load").distinct().collect()):
-            self.add(load, totals.where(F.col("load") == load).drop("load"))
+        """Apply ``payments`` as one load per calendar quarter of arrival, oldest first.
+
+        A load that was applied before changes nothing. One that has changed since, as that of a running quarter does,
+        replaces its earlier contribution. So ``payments`` must hold all that has arrived in each quarter that it
+        touches, and the run fails if a load has fewer rows or starts later than it did before.
+        """
+        quarter = F.trunc(F.col("received_at").cast("date"), "quarter").cast("string")
+        payments = payments.withColumn("quarter", F.coalesce(quarter, F.lit(NO_QUARTER)))
+        applied = self.applied()
+        pending = [load for load in _loads_in(payments) if load not in applied]
+        latest = {load.quarter: load for load in applied}
+        for load in pending:
+            before = latest.get(load.quarter, load)
+            if load.first_arrival > before.first_arrival or int(load.n_rows) < int(before.n_rows):
+                raise ValueError(f"The load of {load.quarter} lacks payments that an earlier run applied")
+
+        wanted = payments.where(F.col("quarter").isin([load.quarter for load in pending]))
+        totals = materialise(paid_days(orders, wanted, [*SHOP, "quarter"]))
+        for load in pending:
+            own = F.col("quarter") == load.quarter
+            replaced = self._table.read().where(own) if load.quarter in latest else None
+            self._table.upsert("_".join(load), totals.where(own), remove=replaced)
 
     def series(self) -> DataFrame:
         """The gap-free series so far. ``last_load`` is the first day of the latest quarter that paid into a day."""
+        days = self._table.read().groupBy(*SHOP, DAY).agg(*merged_totals())
         last_load = F.trunc(F.col("last_received").cast("date"), "quarter")
-        return gap_free(self.read().withColumn("last_load", last_load).drop("last_received"))
+        return gap_free(days.withColumn("last_load", last_load).drop("last_received"))
+
+
+def _loads_in(payments: DataFrame) -> list[Load]:
+    loads = payments.groupBy("quarter").agg(
+        F.regexp_replace(F.coalesce(F.min("received_at").cast("string"), F.lit("")), r"\D", ""),
+        F.count("*").cast("string"),
+        checksum("order_id", "payment_value", "received_at"),
+    )
+    return sorted(Load(*row) for row in loads.collect())

@@ -24,7 +24,7 @@ from foreglass.operators.stationarity import adf_test
 from foreglass.runtime import materialise
 
 SHOP = ("shop_id",)
-REVENUE = "revenue"
+ORDER, REVENUE = "order_id", "revenue"
 STATUS, PURCHASED = "order_status", "order_purchase_timestamp"
 DELIVERED = "delivered"
 
@@ -41,24 +41,28 @@ def merged_totals() -> list[Column]:
     ]
 
 
-def _order_totals(payments: DataFrame, *groups: str) -> DataFrame:
+def order_totals(payments: DataFrame, *groups: str) -> DataFrame:
     """Summed before any join, so that an order with very many payment rows meets its order as one row."""
-    return payments.groupBy("order_id", *groups).agg(
+    return payments.groupBy(ORDER, *groups).agg(
         F.sum(to_money("payment_value")).alias(REVENUE),
         F.count("*").alias("n_payments"),
         F.max("received_at").alias("last_received"),
     )
 
 
+def delivered_orders(orders: DataFrame) -> DataFrame:
+    """The dated orders that were delivered, with their purchase day."""
+    delivered = filter_status(orders, STATUS, DELIVERED).where(F.col(PURCHASED).isNotNull())
+    return delivered.withColumn(DAY, parse_day(PURCHASED))
+
+
 def paid_days(orders: DataFrame, payments: DataFrame, keys: Sequence[str] = SHOP) -> DataFrame:
     """The ``revenue``, ``n_payments`` and ``last_received`` of delivered orders per key and purchase day.
 
     Keys may be columns of either table.
     """
-    delivered = filter_status(orders, STATUS, DELIVERED).where(F.col(PURCHASED).isNotNull())
-    totals = _order_totals(payments, *[key for key in keys if key not in orders.columns])
-    paid = delivered.withColumn(DAY, parse_day(PURCHASED)).join(totals, "order_id")
-    return paid.groupBy(*keys, DAY).agg(*merged_totals())
+    totals = order_totals(payments, *[key for key in keys if key not in orders.columns])
+    return delivered_orders(orders).join(totals, ORDER).groupBy(*keys, DAY).agg(*merged_totals())
 
 
 def gap_free(days: DataFrame, keys: Sequence[str] = SHOP, first_day: dt.date = FIRST_DAY) -> DataFrame:
@@ -78,7 +82,7 @@ class Ledger:
 
     def __init__(self, orders: DataFrame, payments: DataFrame, keys: Sequence[str] = SHOP):
         marked = orders.withColumns({DAY: parse_day(PURCHASED), "is_delivered": F.col(STATUS).eqNullSafe(DELIVERED)})
-        days = marked.join(_order_totals(payments), "order_id", "full").groupBy(*keys, DAY, "is_delivered")
+        days = marked.join(order_totals(payments), ORDER, "full").groupBy(*keys, DAY, "is_delivered")
         self._days = materialise(days.agg(F.count("is_delivered").alias("n_orders"), *merged_totals()))
         self._keys = keys
 

@@ -8,7 +8,7 @@ from foreglass.functions.risk import CLINICAL_COSTS, EQUIPMENT_COSTS, likelier_c
 from foreglass.operators import decisions, evaluation
 from foreglass.operators.joins import side_by_side
 from foreglass.sources import schemas
-from foreglass.sources.files import ingest
+from foreglass.sources.files import ingested
 from foreglass.sources.outputs import Outputs
 
 MODEL = ("model_name",)
@@ -23,8 +23,11 @@ def decision_cost(judged: DataFrame) -> DataFrame:
 
 def judge_models(spark: SparkSession, cases: str, output: str) -> DataFrame:
     """Write each model's class report, fleet cost curve and clinical threshold, and a one-line scorecard."""
-    out = Outputs(spark, output)
-    judged = evaluation.judged_cases(ingest(spark, cases, schemas.SCORED_CASES), OUTCOME, SCORE)
+    with ingested(spark, cases, schemas.SCORED_CASES) as log:
+        return _write_scorecard(evaluation.judged_cases(log, OUTCOME, SCORE), Outputs(spark, output))
+
+
+def _write_scorecard(judged: DataFrame, out: Outputs) -> DataFrame:
     curve, *_ = out.tables(
         fleet_cost_curve=decisions.fleet_cost_curve(judged, MODEL, OUTCOME, SCORE),
         clinical_threshold=decisions.optimal_threshold(judged, MODEL, OUTCOME, SCORE),

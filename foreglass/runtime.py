@@ -60,16 +60,23 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession, name: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A function like :func:`stored` whose tables lie in a new folder that is removed after the block."""
+def temporary_folder(spark: SparkSession, name: str) -> Iterator[str]:
+    """A new :func:`scratch_folder` that is removed after the block, with all that the block wrote there."""
     folder = scratch_folder(spark, name)
     try:
-        yield lambda df: _write_and_read(df, f"{folder}/{uuid.uuid4().hex}")
+        yield folder
     finally:
         store, location = locate(spark, folder)
         store.delete(location, True)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession, name: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like :func:`stored` whose tables last only for the block."""
+    with temporary_folder(spark, name) as folder:
+        yield lambda df: _write_and_read(df, f"{folder}/{uuid.uuid4().hex}")
+
+
 def _write_and_read(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from foreglass.functions.columns import quoted
 from foreglass.functions.numeric import nan_to_null
-from foreglass.runtime import scratch_folder
+from foreglass.runtime import scratch_tables
 from foreglass.sources.filesystem import require
 
 log = logging.getLogger(__name__)
@@ -52,14 +53,18 @@ def read_input(spark: SparkSession, path: str, schema: str, multiline: bool = Fa
     return read_parquet(spark, path, schema)
 
 
-def ingest(spark: SparkSession, path: str, schema: str, multiline: bool = False) -> DataFrame:
-    """:func:`read_input` for a job that makes many passes. CSV is parsed once, into Parquet in the shared folder."""
+def input_columns(spark: SparkSession, path: str) -> list[str]:
+    """The column names of an input, by one of its files."""
+    require(spark, path)
+    return (spark.read.parquet(path) if is_parquet(path) else spark.read.options(**CSV_DIALECT).csv(path)).columns
+
+
+@contextmanager
+def ingested(spark: SparkSession, path: str, schema: str, multiline: bool = False) -> Iterator[DataFrame]:
+    """:func:`read_input` for a block that makes many passes. CSV is parsed once, into a copy that lasts as long."""
     table = read_input(spark, path, schema, multiline)
-    if is_parquet(path):
-        return table
-    staged = scratch_folder(spark, "ingested")
-    table.write.parquet(staged)
-    return spark.read.schema(table.schema).parquet(staged)
+    with scratch_tables(spark, "ingested") as store:
+        yield table if is_parquet(path) else store(table)
 
 
 def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -28,3 +30,23 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file."""
     store, location = locate(spark, path)
     store.create(location).close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file."""
+    store, location = locate(spark, path)
+    with closing(store.create(location)) as file:
+        file.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    store, location = locate(spark, path)
+    with closing(store.open(location)) as file:
+        return file.readAllBytes().decode()
+
+
+def bytes_in(spark: SparkSession, folder: str) -> int:
+    """The size of all files in a folder."""
+    store, location = locate(spark, folder)
+    return store.getContentSummary(location).getLength()

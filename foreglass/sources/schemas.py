@@ -1,13 +1,10 @@
 """The declared schema of every input."""
 
-SENSOR_PREFIX = "sensor_"
-SENSOR_COUNT = 52
+from collections.abc import Iterable
 
-PUMP_READINGS = (
-    "reading_id bigint, pump_id bigint, ts timestamp_ntz, "
-    + "".join(f"{SENSOR_PREFIX}{number:02d} double, " for number in range(SENSOR_COUNT))
-    + "machine_status string, received_at timestamp_ntz"
-)
+from foreglass.functions.columns import quoted
+
+SENSOR_PREFIX = "sensor_"
 
 # The purchase time is read as text, so that an unreadable one can be named in the error.
 SHOP_ORDERS = "order_id string, shop_id bigint, order_status string, order_purchase_timestamp string"
@@ -39,8 +36,16 @@ DIGIT_IMAGES = "image_id bigint, split_name string, digit int, pixels array<int>
 
 STOCK_PRICES = "ticker string, trade_date date, close_price double"
 
-CHAT_LOGS = "message_id bigint, customer_id string, sent_at string, intent string, churn int"
+UNLABELLED_CHAT_LOGS = "message_id bigint, customer_id string, sent_at string, intent string"
+CHAT_LOGS = f"{UNLABELLED_CHAT_LOGS}, churn int"
 
 SCORED_CASES = "case_id bigint, model_name string, scored_at timestamp_ntz, score double, reading double, outcome int"
 
 MODEL_WEIGHTS = "model_name string, tensor_name string, shape array<int>, weights array<float>"
+
+
+def pump_readings(columns: Iterable[str]) -> str:
+    """The schema of a pump log with these columns. Each one whose name starts with ``sensor_`` is a sensor."""
+    sensors = "".join(f"{quoted(name)} double, " for name in columns if name.startswith(SENSOR_PREFIX))
+    identity = "reading_id bigint, pump_id bigint, ts timestamp_ntz"
+    return f"{identity}, {sensors}machine_status string, received_at timestamp_ntz"

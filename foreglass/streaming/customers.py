@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from foreglass.plans.churn.customers import CUSTOMER, customer_rollup
+from foreglass.plans.churn.customers import CUSTOMER, customer_rollup, merged_rollups
 from foreglass.runtime import cached
 from foreglass.sources import schemas
-from foreglass.sources.stored import KeyedTable
+from foreglass.sources.keyed import KeyedTable
 from foreglass.streaming.feed import Feed
 
 SCHEMA = (
@@ -23,13 +23,11 @@ def customer_table(spark: SparkSession, output: str) -> KeyedTable:
 
 
 def track_customers(spark: SparkSession, messages: Feed, output: str) -> StreamingQuery:
-    """Keep each customer's rollup current. Spark's state store holds the totals and emits the changed customers."""
+    """Keep each customer's rollup current. A batch is added to the stored rows, so no executor holds any state."""
     table = customer_table(spark, output)
 
-    def store(changed: DataFrame, name: str) -> None:
-        with cached(changed):
-            # The state only advances if the batch is computed, also in a replay that the table already holds.
-            changed.count()
-            table.upsert(name, changed)
+    def add(batch: DataFrame, name: str) -> None:
+        with cached(customer_rollup(batch)) as news:
+            table.upsert(name, merged_rollups(table.rows_for(news).unionByName(news)))
 
-    return messages.start(customer_rollup(messages.read(spark, schemas.CHAT_LOGS)), output, store, mode="update")
+    return messages.start(messages.read(spark, schemas.CHAT_LOGS, multiline=True), output, add)

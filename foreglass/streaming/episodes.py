@@ -13,8 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from foreglass.operators.ordered import run_ids
 from foreglass.plans.pumps.logs import PUMP, STATUS, TIME_ORDER, episode_kinds, is_failing
 from foreglass.runtime import cached
-from foreglass.sources import schemas
-from foreglass.sources.stored import KeyedTable
+from foreglass.sources.keyed import KeyedTable
 from foreglass.streaming.feed import Feed
 from foreglass.streaming.journal import Journal
 
@@ -28,25 +27,26 @@ SCHEMA = (
 
 def episode_table(spark: SparkSession, output: str) -> KeyedTable:
     """The table that :func:`track_episodes` keeps."""
-    return KeyedTable(spark, f"{output}/episodes", SCHEMA, [*PUMP, "first_reading_id"])
+    return KeyedTable(spark, f"{output}/episodes", SCHEMA, [*PUMP, "first_reading_id"], lookup_keys=PUMP)
 
 
 def track_episodes(spark: SparkSession, readings: Feed, output: str) -> StreamingQuery:
     """Insert, update and remove each pump's failure episodes as readings arrive."""
-    journal, table = Journal(spark, f"{output}/journal", JOURNAL_SCHEMA), episode_table(spark, output)
+    journal, table = Journal(spark, f"{output}/journal", JOURNAL_SCHEMA, PUMP), episode_table(spark, output)
     position = F.struct(*TIME_ORDER)
+    start = F.struct(F.col("start_ts").alias("ts"), F.col("first_reading_id").alias("reading_id"))
 
     def revise(batch: DataFrame, name: str) -> None:
-        news = journal.record(name, batch).groupBy(*PUMP).agg(F.min(position).alias("since"))
-        affected = table.read().join(news, list(PUMP)).where(F.col("is_open") | (F.col("closed_by") >= F.col("since")))
-        start = F.struct(F.col("start_ts").alias("ts"), F.col("first_reading_id").alias("reading_id"))
-        starts = news.unionByName(affected.select(*PUMP, start.alias("since")))
-        with cached(starts.groupBy(*PUMP).agg(F.min("since").alias("since"))) as rewound:
-            replayed = journal.replay(rewound, PUMP, since="since.ts").where(position >= F.col("since"))
-            table.upsert(name, _episodes(replayed.select(*PUMP, *TIME_ORDER, STATUS)), remove=affected)
+        with cached(batch):
+            journal.record(name, batch)
+            news = batch.groupBy(*PUMP).agg(F.min(position).alias("since"))
+            affected = table.rows_for(news).join(news, list(PUMP)).where("is_open OR closed_by >= since")
+            starts = news.unionByName(affected.select(*PUMP, start.alias("since")))
+            with cached(starts.groupBy(*PUMP).agg(F.min("since").alias("since"))) as rewound:
+                replayed = journal.replay(rewound, PUMP, since="since.ts").where(position >= F.col("since"))
+                table.upsert(name, _episodes(replayed.select(*PUMP, *TIME_ORDER, STATUS)), remove=affected)
 
-    statuses = readings.read(spark, schemas.PUMP_READINGS).select(*PUMP, *TIME_ORDER, STATUS)
-    return readings.start(statuses, output, revise)
+    return readings.start(readings.read_pump_log(spark).select(*PUMP, *TIME_ORDER, STATUS), output, revise)
 
 
 def _episodes(statuses: DataFrame) -> DataFrame:

@@ -2,36 +2,58 @@
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from foreglass.operators.joins import lookup_join
-from foreglass.runtime import cached
-from foreglass.sources.stored import AppendTable
+from foreglass.sources.filesystem import matching
+from foreglass.sources.keyed import BUCKET, bucket_of
+from foreglass.sources.stored import read_folders
 
-UNTIL = "-until-"
+BUCKETS_PER_DAY = 16
+DAY, BATCH = "_day", "_batch"
 
 
 class Journal:
-    """An append-only table of narrow rows with a time ``ts``.
+    """Narrow rows with a time ``ts``, partitioned by a bucket of their ``keys``, by day and by the batch they came in.
 
-    Each commit's name ends with the last day that it holds, so a replay opens only the commits that it needs.
+    A late row therefore reopens only its own bucket and day. A replayed batch replaces its own partitions.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self._table = AppendTable(spark, path, schema)
-
-    def record(self, name: str, batch: DataFrame) -> DataFrame:
-        """Store a batch once, and return its stored rows."""
-        with cached(batch):
-            last_day = batch.agg(F.max("ts").cast("date")).first()[0] or dt.date.min
-            return self._table.append(f"{name}{UNTIL}{last_day}", batch)
-
-    def replay(self, wanted: DataFrame, keys: Sequence[str], since: str) -> DataFrame:
-        """The rows of the ``keys`` in ``wanted``, joined to it: all from its earliest ``since`` on, and some before."""
-        n_keys, first_day = wanted.agg(F.count("*"), F.min(since).cast("date")).first()
-        recent = [name for name in self._table.commits() if n_keys and name.rpartition(UNTIL)[2] >= str(first_day)]
-        return lookup_join(self._table.read(recent), wanted, keys, n_rows=n_keys)
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+        self._spark, self._path, self._schema = spark, path, schema
+        self._bucket = bucket_of(keys, BUCKETS_PER_DAY)
+
+    def record(self, name: str, batch: DataFrame) -> None:
+        """Store a batch under its name."""
+        partitions = self._bucket, _day("ts"), F.lit(name).alias(BATCH)
+        rows = batch.to(StructType.fromDDL(self._schema)).select("*", *partitions)
+        writer = rows.hint("rebalance", BUCKET, DAY).write.partitionBy(BUCKET, DAY, BATCH)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self._path, mode="overwrite")
+
+    def replay(self, wanted: DataFrame, on: Sequence[str], since: str, same_day: bool = False) -> DataFrame:
+        """The rows that match ``wanted``, joined to it: all from its ``since`` on, and maybe more of that day.
+
+        With ``same_day`` the later days are left out.
+        """
+        starts = wanted.groupBy(self._bucket, _day(since)).agg(F.count("*"), F.min(since).cast("string")).collect()
+        folders, first_days = [], {}
+        for bucket, day, *_ in sorted(starts):
+            folders.append(f"{self._path}/{BUCKET}={bucket}/{DAY}={day}")
+            first_days.setdefault(bucket, day)
+        if not same_day:
+            folders = [folder for bucket, day in first_days.items() for folder in self._days_from(bucket, day)]
+        earliest = F.lit(min((time for *_, time in starts), default=None)).cast("timestamp_ntz")
+        rows = read_folders(self._spark, folders, self._schema).where(F.col("ts") >= earliest)
+        return lookup_join(rows, wanted, on, n_rows=sum(count for _, _, count, _ in starts))
+
+    def _days_from(self, bucket: int, first_day: str) -> list[str]:
+        folders = matching(self._spark, f"{self._path}/{BUCKET}={bucket}/{DAY}=*")
+        return [folder for folder in folders if folder.rpartition("=")[2] >= first_day]
+
+
+def _day(time: str) -> Column:
+    return F.col(time).cast("date").cast("string").alias(DAY)

@@ -14,7 +14,8 @@ from foreglass.plans.moderation.retrieval import by_meaning, first_hateful
 from foreglass.runtime import cached, materialise, spread
 from foreglass.sources import schemas
 from foreglass.sources.files import read_input
-from foreglass.sources.stored import AppendTable, KeyedTable
+from foreglass.sources.keyed import KeyedTable
+from foreglass.sources.stored import AppendTable
 from foreglass.streaming.feed import Feed
 
 
@@ -49,7 +50,7 @@ def flag_posts(spark: SparkSession, posts: Feed, model: str, output: str) -> Str
             totals = both.groupBy("ds").agg(F.sum("n_posts").alias("n_posts"), F.sum("n_flagged").alias("n_flagged"))
             days.upsert(name, totals.withColumn("reviews_per_100k", review_volume("n_flagged", "n_posts")))
 
-    arriving = with_text(posts.read(spark, schemas.SOCIAL_POSTS)).select(POST, "posted_at", TEXT)
+    arriving = with_text(posts.read(spark, schemas.SOCIAL_POSTS, multiline=True)).select(POST, "posted_at", TEXT)
     return posts.start(TextClassifier.load(spark, model).score(arriving, TEXT), output, enqueue)
 
 
@@ -64,4 +65,5 @@ def triage_posts(spark: SparkSession, posts: Feed, labelled_posts: str, weights:
             closest = nearest(arrived, bank, 1).selectExpr(f"query_id AS {POST}", "id AS seed_id", "similarity")
             matches.append(name, arrived.select(F.col("id").alias(POST)).join(closest, POST, "left"))
 
-    return posts.start(with_text(posts.read(spark, schemas.SOCIAL_POSTS)).select(POST, TEXT), output, match)
+    arriving = with_text(posts.read(spark, schemas.SOCIAL_POSTS, multiline=True))
+    return posts.start(arriving.select(POST, TEXT), output, match)

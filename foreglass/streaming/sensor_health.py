@@ -13,8 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 from foreglass.functions.temporal import seconds_between, start_of_hour
 from foreglass.operators.selection import missing_tests, select_by_prefix
 from foreglass.plans.pumps.logs import PUMP, is_failing
+from foreglass.runtime import cached
 from foreglass.sources import schemas
-from foreglass.sources.stored import KeyedTable
+from foreglass.sources.keyed import KeyedTable
 from foreglass.streaming.feed import Feed
 from foreglass.streaming.journal import Journal
 
@@ -36,13 +37,15 @@ def health_table(spark: SparkSession, output: str) -> KeyedTable:
 
 def track_sensor_health(spark: SparkSession, readings: Feed, output: str) -> StreamingQuery:
     """Keep each pump's hourly volume, repeats, silent minutes, missing values, failing readings and delay current."""
-    journal, table = Journal(spark, f"{output}/journal", JOURNAL_SCHEMA), health_table(spark, output)
+    journal, table = Journal(spark, f"{output}/journal", JOURNAL_SCHEMA, PUMP), health_table(spark, output)
 
     def recount(batch: DataFrame, name: str) -> None:
-        touched = journal.record(name, batch).select(*HOUR).distinct()
-        table.upsert(name, _hourly_health(journal.replay(touched, HOUR, since="hour_start")))
+        with cached(batch):
+            journal.record(name, batch)
+            touched = journal.replay(batch.select(*HOUR).distinct(), HOUR, since="hour_start", same_day=True)
+            table.upsert(name, _hourly_health(touched))
 
-    return readings.start(_digest(readings.read(spark, schemas.PUMP_READINGS)), output, recount)
+    return readings.start(_digest(readings.read_pump_log(spark)), output, recount)
 
 
 def _digest(readings: DataFrame) -> DataFrame:
@@ -52,7 +55,7 @@ def _digest(readings: DataFrame) -> DataFrame:
         start_of_hour("ts").alias("hour_start"),
         "ts",
         "reading_id",
-        F.expr(" + ".join(f"int({test})" for test in tests.values())).alias("n_missing"),
+        F.expr(" + ".join(f"int({test})" for test in tests.values()) or "0").alias("n_missing"),
         is_failing().alias("failing"),
         seconds_between("ts", "received_at").alias("delay_seconds"),
     )

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from foreglass.operators.blocks import BLOCK_ROWS_SETTING
-from foreglass.operators.joins import BROADCAST_BYTES_SETTING
+from foreglass.operators.joins import BROADCAST_BYTES_SETTING, HEAVY_ROWS_SETTING
 from foreglass.session import local_session
 from tests.awkward_tables import write_awkward_tables
 
@@ -26,6 +26,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the table folders sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -46,7 +48,7 @@ def awkward_tables(data_root, tmp_path_factory) -> str:
 @pytest.fixture
 def at_scale(spark):
     """Treat small tables like huge ones: cut every key into blocks and broadcast no lookup."""
-    settings = {BLOCK_ROWS_SETTING: "16", BROADCAST_BYTES_SETTING: "0"}
+    settings = {BLOCK_ROWS_SETTING: "16", BROADCAST_BYTES_SETTING: "0", HEAVY_ROWS_SETTING: "16"}
     for name, value in settings.items():
         spark.conf.set(name, value)
     yield

@@ -1,13 +1,17 @@
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from foreglass.runtime import CHECKPOINT_SETTING, scratch_folder
-from foreglass.sources import stored
-from foreglass.sources.files import read_csv, read_input, report_size, small_table, write_csv
+from foreglass.sources import keyed, stored
+from foreglass.sources.files import ingested, read_csv, read_input, report_size, small_table, write_csv
+from foreglass.sources.keyed import BUCKETS_SETTING, KeyedTable
 from foreglass.sources.outputs import Outputs
-from foreglass.sources.stored import AppendTable, KeyedTable
-from tests.support import NAN, minute, tuples
+from foreglass.sources.stored import AppendTable
+from tests.support import NAN, minute, setting, tuples
 
 TASK_FAILURE = (PySparkException, Py4JJavaError)
 
@@ -79,8 +83,9 @@ def test_a_commit_counts_once_and_only_when_complete(spark, tmp_path):
     assert tuples(table.read()) == [(0,), (1,), (2,)]
 
 
-def test_keyed_table_follows_a_dictionary_across_snapshots(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored, "SNAPSHOT_INTERVAL", 3)
+def test_keyed_table_follows_a_dictionary_across_merges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_LAYERS", 2)
+    monkeypatch.setattr(keyed, "BUCKETS", 2)
     schema = "key int, value string"
     table, expected = KeyedTable(spark, str(tmp_path), schema, ["key"]), {}
     changes = [
@@ -97,3 +102,49 @@ def test_keyed_table_follows_a_dictionary_across_snapshots(spark, tmp_path, monk
         )
         expected = {**{key: value for key, value in expected.items() if key not in removed}, **rows}
         assert tuples(table.read()) == sorted(expected.items())
+
+
+def folders_of(df) -> set[Path]:
+    return {Path(urlparse(file).path).parent for file in df.inputFiles()}
+
+
+def test_one_key_opens_and_writes_only_its_own_bucket(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, value bigint", ["id"])
+    table.upsert("history", spark.range(1000).selectExpr("nullif(id, 0) AS id", "id AS value"))
+    found = table.rows_for(spark.sql("SELECT 7 AS id"))
+    table.upsert("change", found.withColumn("value", -found["value"]))
+    assert len(folders_of(found)) == len(list(tmp_path.glob("*-change/_bucket=*"))) == 1
+    assert len(folders_of(table.read())) == 17 and table.read().count() == 1000
+    assert tuples(table.rows_for(spark.sql("VALUES 7, 7, NULL, 5000").toDF("id"))) == [(None, 0), (7, -7)]
+
+
+def test_small_commits_merge_and_expire_without_rewriting_the_history(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_LAYERS", 3)
+    monkeypatch.setattr(keyed, "GRACE_COMMITS", 1)
+    earlier_run, table = (KeyedTable(spark, str(tmp_path), "id bigint", ["id"]) for _ in range(2))
+    with setting(spark, BUCKETS_SETTING, "1"):
+        earlier_run.upsert("history", spark.range(20_000))
+    for number in range(6):
+        (table if number else earlier_run).upsert(f"n{number}", spark.range(0), remove=spark.range(number, number + 1))
+
+    def names(folders):
+        return sorted(Path(folder).parent.name.partition("-")[2] for folder in folders)
+
+    assert names(folders_of(table.read())) == ["history", "n4", "n5"] and table.read().count() == 20_000 - 6
+    assert names(table.superseded()) == ["n0"]
+
+
+def test_old_commits_are_read_from_a_few_bundles(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "BUNDLE_SIZE", 2)
+    for number in range(7):
+        AppendTable(spark, str(tmp_path), "id bigint").append(f"n{number}", spark.range(number, number + 1))
+    rows = AppendTable(spark, str(tmp_path), "id bigint").read()
+    assert tuples(rows) == list(zip(range(7))) and len(folders_of(rows)) == 3
+
+
+def test_the_parsed_copy_of_a_csv_input_lasts_only_for_the_job(spark, tmp_path):
+    (tmp_path / "input.csv").write_text("a\n1\n")
+    with ingested(spark, str(tmp_path / "input.csv"), "a int") as table:
+        (copy,) = folders_of(table)
+        assert tuples(table) == [(1,)]
+    assert not copy.exists() and (tmp_path / "input.csv").exists()

@@ -11,14 +11,16 @@ from pyspark.errors import StreamingQueryException
 
 from foreglass.models.forest import Forest
 from foreglass.models.text_classifier import TextClassifier
+from foreglass.models.tfidf import Vocabulary
 from foreglass.operators.rolling import rolling_names
 from foreglass.plans.moderation.posts import split_posts, with_text
 from foreglass.plans.pumps.sql import TOP_VARIANCE_COLUMNS
 from foreglass.sources import stored
-from foreglass.sources.files import read_table
+from foreglass.sources.files import read_table, small_table
 from foreglass.streaming import alerts, customers, episodes, posts, revenue, rolling, sensor_health, sql
 from foreglass.streaming.feed import Feed
-from tests.support import assert_same_rows, export_csv, frame, minute, read, run_sql, tuples
+from foreglass.streaming.journal import Journal
+from tests.support import assert_same_rows, export_csv, frame, minute, plan, read, run_sql, tuples
 
 
 def deliver(folder: Path, *parts: pa.Table) -> Feed:
@@ -155,11 +157,15 @@ def test_alerts_match_scoring_the_whole_log_at_once(
         risks[risks["band_changed"]]["reading_id"]
     )
     assert dict(tuples(alerts.band_table(spark, output).read(), "pump_id", "band")) == bands.last().to_dict()
+    n_refused = rolling.refused_table(spark, output).read().count()
+    assert n_refused == read(awkward_tables, "pump_readings").num_rows - len(risks) > 0
 
 
 def test_review_load_matches_batch_scoring(spark, awkward_tables, tmp_path, output, run_with_stops):
     everything = read_table(spark, awkward_tables, "social_posts")
-    classifier = TextClassifier.fit(split_posts(everything), "post_text", "hate_speech_flag")
+    labelled = split_posts(everything)
+    vocabulary = Vocabulary.fit(labelled, "post_text")
+    classifier = TextClassifier.fit(vocabulary, vocabulary.vectorise(labelled, "post_text"), "hate_speech_flag")
     classifier.save(str(tmp_path / "model"))
     feed = deliver(tmp_path / "in.csv", *thirds(read(awkward_tables, "social_posts")))
     run_with_stops(lambda: posts.flag_posts(spark, feed, str(tmp_path / "model"), output), "daily_load")
@@ -178,3 +184,33 @@ def test_triage(spark, awkward_tables, tmp_path, output, run_with_stops):
     known = f"{awkward_tables}/social_posts.parquet", f"{awkward_tables}/model_weights.parquet"
     run_with_stops(lambda: posts.triage_posts(spark, feed, *known, output), "matches")
     assert_same_rows(posts.match_table(spark, output).read(), run_sql(awkward_tables, sql.STREAM_POST_TRIAGE))
+
+
+def test_files_out_of_order_fail_the_job_before_it_writes(spark, awkward_tables, tmp_path, output):
+    narrow = ["reading_id", "pump_id", "ts", "sensor_01", "machine_status", "received_at"]
+    early, late, _ = thirds(read(awkward_tables, "pump_readings").select(narrow).sort_by("received_at"), shuffled=False)
+    feed = deliver(tmp_path / "in.csv", late, early)
+    with pytest.raises(StreamingQueryException, match="Files arrived out of order: pump"):
+        rolling.track_features(spark, feed, output, ["sensor_01"]).awaitTermination()
+    assert rolling.feature_table(spark, output).commits() == ["batch-0"]
+
+
+def test_a_late_row_reopens_only_its_own_part_of_the_journal(spark, tmp_path):
+    schema = "pump_id bigint, ts timestamp_ntz"
+    journal = Journal(spark, str(tmp_path), schema, ["pump_id"])
+    for day in (0, 1, 2, 2):
+        journal.record(f"batch-{day}", small_table(spark, [(pump, minute(1440 * day)) for pump in range(9)], schema))
+    late = small_table(spark, [(4, minute(1440))], "pump_id bigint, since timestamp_ntz")
+    for same_day, days in ((True, [1]), (False, [1, 2])):
+        replayed = journal.replay(late, ["pump_id"], "since", same_day)
+        assert tuples(replayed, "pump_id", "ts") == [(4, minute(1440 * day)) for day in days]
+        assert len(replayed.inputFiles()) == len(days) and "GreaterThanOrEqual(ts," in plan(replayed)
+
+
+def test_one_payment_opens_one_bucket_of_the_orders(spark, awkward_tables, tmp_path):
+    orders = revenue.DeliveredOrders(read_table(spark, awkward_tables, "shop_orders"), str(tmp_path))
+    order, shop, _, bucket = spark.read.parquet(str(tmp_path)).first()
+    # Made-up damage to all other buckets, which fails any scan of them.
+    for file in set(tmp_path.glob("*/*.parquet")) - set(tmp_path.glob(f"*={bucket}/*")):
+        file.write_text("damaged")
+    assert tuples(orders.joined_to(small_table(spark, [(order,)], "order_id string")), "shop_id") == [(shop,)]
