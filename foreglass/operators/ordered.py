@@ -118,6 +118,16 @@ class OrderedRows:
             scans[column] = _Scan(local, carry, merge="coalesce({local}, {carry})")
         return self._with(scans)
 
+    def with_block_margins(self, before: str, after: str) -> OrderedRows:
+        """How many rows precede and follow each row in its block, which lies in order in one partition of ``rows``.
+
+        Both are null for a key that is not cut.
+        """
+        place, size = f"row_number() {self._in_block()}", f"count(*) {self._in_block(EVERY_ROW)}"
+        margins = {before: f"{place} - 1", after: f"{size} - {place}"}
+        local = {name: f"if({BLOCK} = {WHOLE_KEY}, NULL, {margin})" for name, margin in margins.items()}
+        return self._with({name: _Scan(sql, carry="0", merge="{local}") for name, sql in local.items()})
+
     def only_near_percentiles(self, weight: str, percents: Sequence[int]) -> OrderedRows:
         """Skip the blocks that hold none of these percentiles, when each row counts ``weight`` times."""
         own = f"sum({quoted(weight)})"
@@ -194,11 +204,6 @@ def chronological_index(df: DataFrame, keys: Sequence[str], order_by: Sequence[s
     return OrderedRows.of(df, keys, order_by).with_index(name).rows
 
 
-def forward_back_fill(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Carry the last value forward without limit, then fill leading nulls from the first value."""
-    return OrderedRows.of(df, keys, order_by).with_gaps_filled(columns).rows
-
-
 def run_ids(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], flag: str, name: str = "run_no") -> DataFrame:
     """Number each key's stretches of equal ``flag`` from 0."""
     return OrderedRows.of(df, keys, order_by).with_run_numbers(name, flag).rows

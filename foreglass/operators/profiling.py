@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from foreglass.functions.columns import quoted
 from foreglass.functions.temporal import seconds_between
-from foreglass.operators.selection import melt_numbers, missing_tests, name_columns
+from foreglass.operators.selection import missing_tests, name_columns
 from foreglass.sources.files import UNNAMED_COLUMN
 
 # The percentage of missing values above which a column falls into each tier.
@@ -37,13 +37,18 @@ def missing_tier(n_missing: Column, n_rows: Column) -> Column:
     )
 
 
+def missing_aggregates(df: DataFrame, columns: Sequence[str], empty_is_missing: bool = False) -> list[Column]:
+    """The aggregates ``n_rows`` and ``missing``, an array with the count of missing values of each column."""
+    tests = missing_tests(df, columns, empty_is_missing).values()
+    counts = F.expr(f"array({', '.join(f'count(if({test}, 1, NULL))' for test in tests)})")
+    return [F.count("*").alias("n_rows"), counts.alias("missing")]
+
+
 def missing_counts(
     df: DataFrame, keys: Sequence[str], columns: Sequence[str], empty_is_missing: bool = False
 ) -> DataFrame:
-    """One row per key with ``n_rows`` and ``missing``, an array with the count of missing values of each column."""
-    tests = missing_tests(df, columns, empty_is_missing).values()
-    counts = F.expr(f"array({', '.join(f'count(if({test}, 1, NULL))' for test in tests)})")
-    return df.groupBy(*keys).agg(F.count("*").alias("n_rows"), counts.alias("missing"))
+    """One row per key with the :func:`missing_aggregates`."""
+    return df.groupBy(*keys).agg(*missing_aggregates(df, columns, empty_is_missing))
 
 
 def profile_of_counts(counts: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -71,12 +76,6 @@ def stray_index_columns(df: DataFrame) -> list[str]:
     return [name for name in df.columns if name in STRAY_INDEX_NAMES]
 
 
-def drop_sparse_columns(df: DataFrame) -> DataFrame:
-    """Drop a stray index and the columns that are almost wholly missing."""
-    sparse = null_profile(df, [], df.columns).where("tier = 'drop'").select("column_name").collect()
-    return df.drop(*stray_index_columns(df), *[row.column_name for row in sparse])
-
-
 def duplicate_count(df: DataFrame, keys: Sequence[str], identity: Sequence[str] | None = None) -> DataFrame:
     """Per key, ``n_rows`` and ``n_repeats``, the rows that repeat another one. Nulls are equal to each other.
 
@@ -88,10 +87,10 @@ def duplicate_count(df: DataFrame, keys: Sequence[str], identity: Sequence[str]
     return copies.groupBy(*keys).agg(n_rows.alias("n_rows"), (n_rows - F.count("*")).alias("n_repeats"))
 
 
-def continuity_gap(df: DataFrame, keys: Sequence[str], time: str, step_seconds: int = 60) -> DataFrame:
-    """Per key, the ``expected_rows`` of an unbroken log and the ``gap`` to the actual ones. Repeats can hide a gap."""
+def continuity_gap(time: str, step_seconds: int = 60) -> list[Column]:
+    """The aggregates ``expected_rows``, of an unbroken log, and the ``gap`` to the actual ones. Repeats can hide it."""
     expected = F.floor(seconds_between(F.min(time), F.max(time)) / step_seconds) + 1
-    return df.groupBy(*keys).agg(expected.alias("expected_rows"), (expected - F.count("*")).alias("gap"))
+    return [expected.alias("expected_rows"), (expected - F.count("*")).alias("gap")]
 
 
 def distinct_values(df: DataFrame, column: str, keys: Sequence[str] = ()) -> DataFrame:
@@ -109,12 +108,10 @@ def class_distribution(df: DataFrame, label: str, keys: Sequence[str] = (), of_a
 
 def top_variance_columns(df: DataFrame, columns: Sequence[str], count: int) -> DataFrame:
     """The ``count`` columns with the largest sample variance, ranked from 1; ties go by name."""
-    variances = (
-        melt_numbers(df, [], columns)
-        .groupBy("column_no")
-        .agg(F.var_samp("value").alias("sample_variance"), F.count("*").alias("n_values"))
-        .where("n_values >= 2")
-    )
+    values = [f"nanvl({quoted(name)}, NULL)" for name in columns]
+    moments = ", ".join(f"struct({number}, var_samp({value}), count({value}))" for number, value in enumerate(values))
+    each = F.expr(f"array({moments})").cast("array<struct<column_no: int, sample_variance: double, n_values: bigint>>")
+    variances = df.agg(each.alias("each")).select(F.inline("each")).where("n_values >= 2")
     order = [F.desc("sample_variance"), F.col("column_name")]
     top = name_columns(variances, columns, "column_name").orderBy(*order).limit(count)
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank_no"), "*")

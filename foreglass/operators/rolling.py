@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from foreglass.functions.columns import quoted
+from foreglass.operators.arrays import from_matrix, to_matrix
 
 ROLLING_WINDOW = 60
 CHUNK_ROWS = 4096
+MARGINS = ("_rows_before", "_rows_after")
 
 
 def rolling_names(column: str, window: int = ROLLING_WINDOW) -> tuple[str, str, str]:
@@ -60,17 +62,62 @@ def rolling_features(
     return chunked.groupBy(*keys, "_chunk").applyInArrow(add_features, schema)
 
 
-def _trailing(values: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sums are taken around each row's own value, which keeps small deviations of large readings exact."""
+def rolling_features_in_place(
+    blocks: DataFrame, keys: Sequence[str], index: str, columns: Sequence[str], window: int = ROLLING_WINDOW
+) -> DataFrame:
+    """:func:`rolling_features` for rows that an ``OrderedRows`` with the block ``MARGINS`` has just put in order.
+
+    Each partition is rolled as it lies, and only the rolled columns go through Python. The first rows of a block need
+    the tail of the block before, so only the rows around the cuts are shuffled. ``blocks`` is read twice.
+    """
+    before, after = map(F.col, MARGINS)
+    is_at_cut = F.coalesce(before < F.least(F.col(index), F.lit(window - 1)), F.lit(False))
+    added = [name for column in columns for name in rolling_names(column, window)]
+
+    @F.arrow_udf("array<double>")
+    def roll(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tail = np.zeros((0, len(columns) + 2))
+        for batch in batches:
+            rows = np.vstack([tail, to_matrix(batch)])
+            yield from_matrix(_roll_in_order(rows, len(tail), window))
+            tail = rows[-window:]
+
+    inputs = F.array(F.col(index), F.coalesce(before, F.col(index)), *map(quoted, columns)).cast("array<double>")
+    # As the function remembers earlier rows, no filter may be moved ahead of it.
+    rolled = blocks.withColumn("_rolled", roll.asNondeterministic()(inputs)).where(~is_at_cut)
+    inner = rolled.selectExpr("*", *[f"nanvl(_rolled[{i}], NULL) AS {quoted(name)}" for i, name in enumerate(added)])
+    around_cuts = rolling_features(blocks.where(F.least(before, after) < window - 1), keys, index, columns, window)
+    return inner.drop("_rolled").unionByName(around_cuts.where(is_at_cut)).drop(*MARGINS)
+
+
+def _roll_in_order(rows: np.ndarray, borrowed: int, window: int) -> np.ndarray:
+    """The features of all but the ``borrowed`` rows. A row holds its index, its place in the block and values."""
+    indexes, depths = rows[:, 0], np.minimum(rows[:, 1], window - 1).astype(int)
+    own = np.arange(borrowed, len(rows))
+    if (own < depths[own]).any() or (indexes[own - depths[own]] != (indexes - depths)[own]).any():
+        raise ValueError("The rows of a block are not in order in one partition")
+    features = [feature for values in rows[:, 2:].T for feature in _trailing(values, window, depths)]
+    return np.reshape(features, (-1, len(rows))).T[borrowed:]
+
+
+def _trailing(values: np.ndarray, window: int, depths: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """Each row's mean, deviation and change. It looks back no further than its entry in ``depths``, if there are any.
+
+    Sums are taken around each row's own value, which keeps small deviations of large readings exact.
+    """
     padded = np.concatenate([np.full(window - 1, np.nan), values])
     offsets = sliding_window_view(padded, window) - values[:, None]
+    change = np.diff(values, prepend=np.nan)
+    if depths is not None:
+        early = np.flatnonzero(depths < window - 1)
+        offsets[early] = np.where(np.arange(window)[::-1] > depths[early, None], np.nan, offsets[early])
+        change[depths == 0] = np.nan
     absent = np.isnan(offsets)
     offsets[absent] = 0.0
     count = np.maximum(window - absent.sum(axis=1), 1)
     total = offsets.sum(axis=1)
     squares = np.einsum("ij,ij->i", offsets, offsets) - total * total / count
     deviation = np.sqrt(np.maximum(squares, 0.0) / np.maximum(count - 1, 1))
-    change = np.diff(values, prepend=np.nan)
     change[np.isnan(change)] = 0.0
     null_row = np.where(np.isnan(values), np.nan, 0.0)
     return values + total / count, deviation + null_row, change + null_row

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foreglass.functions.columns import ColumnOrName, as_column, quoted
-from foreglass.operators.selection import melt_numbers
 from foreglass.sources.files import small_table
 
 SCALING_SCHEMA = "feature_no int, feature string, mean double, scale double"
@@ -26,14 +25,11 @@ class StandardScaler:
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str]) -> StandardScaler:
         """Measure the columns. A zero deviation counts as 1, and a column without values has no mean."""
-        moments = melt_numbers(df, [], columns).groupBy("column_no").agg(
-            F.avg("value").alias("mean"), F.stddev_pop("value").alias("deviation"), F.min("value").alias("lowest")
-        )
-        means, scales = [None] * len(columns), [1.0] * len(columns)
-        for row in moments.collect():
-            means[row.column_no] = row.mean if row.deviation else row.lowest
-            scales[row.column_no] = row.deviation or 1.0
-        return cls(list(columns), means, scales)
+        values = [f"nanvl({quoted(name)}, NULL)" for name in columns]
+        moments = ", ".join(f"array(avg({value}), stddev_pop({value}), min({value}))" for value in values)
+        measured = df.agg(F.expr(f"array({moments})")).first()[0]
+        means = [mean if deviation else lowest for mean, deviation, lowest in measured]
+        return cls(list(columns), means, [deviation or 1.0 for _, deviation, _ in measured])
 
     @classmethod
     def from_table(cls, table: DataFrame) -> StandardScaler:

@@ -12,6 +12,7 @@ from foreglass.operators import profiling
 from foreglass.operators.episodes import failure_episodes, horizon_label
 from foreglass.operators.joins import lookup_join, side_by_side
 from foreglass.operators.ordered import OrderedRows
+from foreglass.operators.rolling import MARGINS
 from foreglass.operators.selection import nans_to_nulls, select_by_prefix
 from foreglass.runtime import materialise
 from foreglass.sources.schemas import SENSOR_PREFIX
@@ -61,24 +62,32 @@ class PumpLog:
         }
         rarest = F.min(F.when(F.col(STATUS).isNotNull(), F.col("n_rows")))
         statuses = (
-            profiling.distinct_values(self.readings, STATUS, PUMP)
+            profiling.duplicate_count(self.readings, [*PUMP, STATUS], identity=["reading_id"])
             .groupBy(*PUMP)
             .agg(
+                F.sum("n_repeats").alias("n_repeats"),
                 *[count.alias(name) for name, count in counts.items()],
                 (F.sum("n_rows") - sum(counts.values())).alias("n_other"),
                 F.coalesce(rarest / F.sum("n_rows") < profiling.RARE_SHARE, F.lit(False)).alias("imbalanced"),
             )
         )
+        measures = *profiling.missing_aggregates(self.readings, self.sensors), *profiling.continuity_gap("ts")
 
         def sensors_in(tier: str) -> Column:
             return F.size(F.filter("missing", lambda count: profiling.missing_tier(count, F.col("n_rows")) == tier))
 
-        sparse = profiling.missing_counts(self.readings, PUMP, self.sensors).select(
-            *PUMP, *[sensors_in(tier).alias(f"n_{tier}") for tier in ("drop", "high", "low")]
+        return side_by_side(PUMP, self.readings.groupBy(*PUMP).agg(*measures), statuses).select(
+            *PUMP,
+            "n_rows",
+            "n_repeats",
+            "expected_rows",
+            "gap",
+            *counts,
+            "n_other",
+            "imbalanced",
+            *[sensors_in(tier).alias(f"n_{tier}") for tier in ("drop", "high", "low")],
+            F.lit(bool(profiling.stray_index_columns(self.readings))).alias("has_stray_index"),
         )
-        repeats = profiling.duplicate_count(self.readings, PUMP, identity=["reading_id"])
-        audit = side_by_side(PUMP, repeats, profiling.continuity_gap(self.readings, PUMP, "ts"), statuses, sparse)
-        return audit.withColumn("has_stray_index", F.lit(bool(profiling.stray_index_columns(self.readings))))
 
     @cached_property
     def _missing(self) -> DataFrame:
@@ -106,19 +115,27 @@ class PumpLog:
         rows = self.labelled.select(*PUMP, *TIME_ORDER, STATUS, LABEL, is_failing().alias("is_failing"))
         return _numbered(rows).with_run_numbers("run_no", "is_failing").rows
 
-    def cleaned(self, with_label: bool = False) -> DataFrame:
+    def cleaned(self) -> DataFrame:
         """The numbered log with the kept sensors, each either without gaps or, if dead in a pump, null there.
 
         The job fails if a kept sensor is left with a gap.
         """
-        source, label = (self.labelled, [LABEL]) if with_label else (self.readings, [])
-        values = nans_to_nulls(source.select(*PUMP, *TIME_ORDER, *self.kept_sensors, STATUS, *label), self.kept_sensors)
-        filled = _numbered(values).with_gaps_filled(self.kept_sensors).rows
+        return self._filled(self._in_order(self.readings))
 
+    def cleaned_blocks(self) -> DataFrame:
+        """:meth:`cleaned` with the label and the block margins, each block still in order in one partition."""
+        return self._filled(self._in_order(self.labelled, LABEL).with_block_margins(*MARGINS))
+
+    def _in_order(self, source: DataFrame, *extras: str) -> OrderedRows:
         def is_dead(n_missing: Column) -> Column:
             return profiling.exceeds_percent(n_missing, F.col("n_rows"), profiling.DROP_ABOVE)
 
+        kept = self.kept_sensors
+        values = nans_to_nulls(source.select(*PUMP, *TIME_ORDER, *kept, STATUS, *extras), kept)
         dead = self._missing.select(*PUMP, F.transform("missing", is_dead).alias("_dead"))
+        return _numbered(lookup_join(values, dead, PUMP, n_rows=dead.count(), array_values=len(self.sensors)))
+
+    def _filled(self, in_order: OrderedRows) -> DataFrame:
         checked = {
             sensor: F.expr(
                 f"if(_dead[{self.sensors.index(sensor)}], NULL, "
@@ -126,7 +143,7 @@ class PumpLog:
             )
             for sensor in self.kept_sensors
         }
-        return lookup_join(filled, dead, PUMP, array_values=len(self.sensors)).withColumns(checked).drop("_dead")
+        return in_order.with_gaps_filled(self.kept_sensors).rows.withColumns(checked).drop("_dead")
 
 
 def _numbered(rows: DataFrame) -> OrderedRows:

@@ -111,6 +111,13 @@ def failure_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.evaluate_failure_model(spark, *_locations(spark, data_dir, "failure-model")).drop("best_sensor_value")
 
 
+def failure_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The failure forest's precision, recall and F1 per class, its confusion matrix and its precision-recall area."""
+    readings, output = _locations(spark, data_dir, "failure-report")
+    job.evaluate_failure_model(spark, readings, output)
+    return read_table(spark, output, job.MODEL_REPORT)
+
+
 def feature_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failure forest's features by importance, with the best plain sensor marked."""
     forest = job.train_failure_model(spark, *_locations(spark, data_dir, "feature-ranking"))

@@ -1,8 +1,8 @@
 """The pump results in DuckDB's SQL."""
 
-from foreglass.sources.schemas import SENSOR_COUNT, SENSOR_PREFIX
+from foreglass.sources.schemas import SENSOR_PREFIX
 
-SENSORS = [f"{SENSOR_PREFIX}{number:02d}" for number in range(SENSOR_COUNT)]
+SENSORS = [f"{SENSOR_PREFIX}{number:02d}" for number in range(52)]
 
 # Turns each row into one row per sensor, with the columns sensor and x.
 EACH_SENSOR = f"""

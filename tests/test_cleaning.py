@@ -70,17 +70,18 @@ def test_missing_tiers_round_half_to_even(spark):
     assert tuples(table.select("missing", profiling.missing_tier(F.col("missing"), F.lit(20_000)))) == counts
 
 
-def test_sparse_columns_and_a_stray_index_are_dropped(spark):
+def test_sparse_columns_and_a_stray_index_are_found(spark):
     table = spark.range(200).selectExpr(
         "id AS `Unnamed: 0`", "id AS full", "if(id < 2, 1, NULL) AS thin", "if(id < 1, 1, NULL) AS dead"
     )
-    assert profiling.drop_sparse_columns(table).columns == ["full", "thin"]
+    assert tuples(profiling.null_profile(table, [], table.columns).where("tier = 'drop'"), "column_name") == [("dead",)]
+    assert profiling.stray_index_columns(table) == ["Unnamed: 0"]
 
 
 def test_repeats_count_rows_with_nulls_and_can_hide_a_gap(spark):
     log = small_table(spark, [(minute(0), None), (minute(0), None), (minute(2), 1.0)], "ts timestamp_ntz, x double")
     assert tuples(profiling.duplicate_count(log, [])) == [(3, 1)]
-    assert tuples(profiling.continuity_gap(log, [], "ts")) == [(3, 0)]
+    assert tuples(log.agg(*profiling.continuity_gap("ts"))) == [(3, 0)]
 
 
 def test_class_shares_of_labelled_or_all_rows(spark):

@@ -1,15 +1,17 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from foreglass.operators.blocks import BLOCK, WHOLE_KEY, assign_blocks
 from foreglass.operators.episodes import failure_episodes, horizon_label
-from foreglass.operators.joins import lookup_join
-from foreglass.operators.ordered import OrderedRows, chronological_index, forward_back_fill
-from foreglass.operators.rolling import rolling_features
+from foreglass.operators.joins import BROADCAST_BYTES_SETTING, fits_broadcast, lookup_join
+from foreglass.operators.ordered import OrderedRows, chronological_index
+from foreglass.operators.rolling import MARGINS, rolling_features, rolling_features_in_place
+from foreglass.runtime import materialise
 from foreglass.sources.files import small_table
-from tests.support import frame, minute, tuples
+from tests.support import assert_same_rows, frame, minute, setting, tuples
 
 
 @pytest.fixture(scope="module")
@@ -85,7 +87,8 @@ def test_blocks_far_from_a_wanted_percentile_are_skipped(spark, at_scale):
 
 def test_fill_goes_forward_first_and_stays_within_its_key(spark):
     values = [("a", 0, None), ("a", 1, 2.0), ("a", 2, None), ("a", 3, 5.0), ("a", 4, None), ("b", 0, None)]
-    filled = forward_back_fill(small_table(spark, values, "key string, time int, x double"), ["key"], ["time"], ["x"])
+    table = small_table(spark, values, "key string, time int, x double")
+    filled = OrderedRows.of(table, ["key"], ["time"]).with_gaps_filled(["x"]).rows
     assert [x for *_, x in tuples(filled)] == [2, 2, 2, 5, 5, None]
 
 
@@ -106,6 +109,17 @@ def test_rolling_features_match_pandas(spark, log, chunk_rows):
         np.testing.assert_allclose(result[name], column.where(numbered["value"].notna()), atol=1e-6, err_msg=name)
 
 
+@pytest.mark.parametrize("window", [5, 40])
+def test_rolling_in_place_gives_the_same_across_cuts_and_batches(spark, either_scale, log, window):
+    rows = spark.createDataFrame(log).replace(float("nan"), None)
+    blocks = materialise(OrderedRows.of(rows, ["key"], ["time"]).with_index("row_no").with_block_margins(*MARGINS).rows)
+    expected = rolling_features(blocks.drop(*MARGINS), ["key"], "row_no", ["value", "event"], window).toArrow()
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "7"):
+        assert_same_rows(rolling_features_in_place(blocks, ["key"], "row_no", ["value", "event"], window), expected)
+    with pytest.raises(PythonException, match="not in order"):
+        rolling_features_in_place(blocks.repartition(3, "time"), ["key"], "row_no", ["value"], window).collect()
+
+
 def test_rolling_deviation_is_exactly_zero_once_a_spike_has_passed(spark):
     rows = spark.range(10).selectExpr("id", "if(id = 0, 1e12D, 0.1D) AS x")
     deviations = frame(rolling_features(rows, [], "id", ["x"], window=3), "id")["x_rstd3"]
@@ -144,3 +158,21 @@ def test_lookup_join_keeps_every_row_once_and_matches_null_keys(spark, either_sc
     names = spark.range(70).selectExpr("nullif(id, 0) AS key", "-id AS name")
     joined = lookup_join(rows, names, ["key"], "left")
     assert tuples(joined, "id", "name") == [(n, 0 if n < 60 else -n if n < 70 else None) for n in range(100)]
+
+
+def test_a_heavy_key_of_a_large_lookup_reaches_several_tasks(spark, at_scale):
+    rows = spark.range(400, numPartitions=10).selectExpr("if(id % 50 = 0, 1, 0) AS key")
+    with (
+        setting(spark, "spark.sql.adaptive.enabled", "false"),
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        setting(spark, "spark.sql.shuffle.partitions", "20"),
+    ):
+        joined = lookup_join(rows, spark.range(2).toDF("key"), ["key"], n_rows=2)
+        (_, heavy), (_, light) = tuples(joined.select("key", F.spark_partition_id()).distinct().groupBy("key").count())
+    assert heavy >= 5 and light == 1
+
+
+def test_long_strings_count_against_the_broadcast_limit(spark):
+    with setting(spark, BROADCAST_BYTES_SETTING, "1000"):
+        fits = [fits_broadcast(spark.range(10).selectExpr(f"repeat('x', {length})"), 10) for length in (80, 90)]
+    assert fits == [True, False]
