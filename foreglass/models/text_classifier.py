@@ -43,17 +43,17 @@ class TextClassifier:
     intercept: float
 
     @classmethod
-    def fit(cls, training: DataFrame, text: str, label: str) -> TextClassifier:
+    def fit(cls, vocabulary: Vocabulary, training: DataFrame, label: str) -> TextClassifier:
         """Minimise half the squared coefficients plus the class-weighted log loss.
 
-        With only one class to learn from, every text gets that class.
+        ``training`` has the vocabulary's ``tfidf`` vectors and is read twice. With only one class to learn from, every
+        text gets that class.
         """
-        vocabulary, sizes = Vocabulary.fit(training, text), class_sizes(training, label)
+        sizes = class_sizes(training, label)
         if len(sizes) < 2:
             return cls(vocabulary, {}, math.inf if 1 in sizes else -math.inf)
         n_rows = sum(sizes.values())
-        weight = balanced_weights(label, sizes).alias("weight")
-        examples = vocabulary.vectorise(training, text).select("tfidf", label, weight)
+        examples = training.select("tfidf", label, balanced_weights(label, sizes).alias("weight"))
         ballast = training.sparkSession.range(1, numPartitions=1).select(
             array_to_vector(F.array_repeat(F.lit(math.sqrt(BALLAST_SQUARES / BALLAST_WEIGHT)), len(vocabulary.terms))),
             F.lit(0),
@@ -74,11 +74,15 @@ class TextClassifier:
 
     def score(self, df: DataFrame, text: str) -> DataFrame:
         """Add the ``probability`` of class 1 and the ``predicted`` class, to a table or a stream."""
+        return self.score_vectors(self.vocabulary.vectorise(df, text))
+
+    def score_vectors(self, df: DataFrame) -> DataFrame:
+        """:meth:`score` in exchange for the ``tfidf`` vectors of texts that are already vectorised."""
         coefficients = constant_array([self.coefficients.get(term, 0.0) for term in self.vocabulary.terms], "double")
         vector = F.unwrap_udt("tfidf")
         terms = F.zip_with(vector["indices"], vector["values"], lambda place, weight: coefficients[place] * weight)
         margin = F.aggregate(terms, F.lit(self.intercept), lambda total, term: total + term)
-        scored = self.vocabulary.vectorise(df, text).withColumn("probability", 1 / (1 + F.exp(-margin)))
+        scored = df.withColumn("probability", 1 / (1 + F.exp(-margin)))
         return scored.withColumn("predicted", likelier_class("probability")).drop("tfidf")
 
     def save(self, folder: str) -> None:

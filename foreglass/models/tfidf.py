@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -36,20 +37,24 @@ class Vocabulary:
     ) -> Vocabulary:
         """Count terms and keep the ``max_terms`` commonest; ties go to the term that sorts first.
 
-        Sorting each text's tokens shows where a term first occurs in it, so both counts come from one aggregate.
+        Sorting each text's tokens shows where a term first occurs in it, and an empty term in every text counts the
+        texts, so one pass gives all three counts.
         """
-        ordered = training.select(F.sort_array(tokens(text)).alias("terms"))
+        ordered = training.select(F.sort_array(F.array_append(tokens(text), "")).alias("terms"))
         marked = F.expr("transform(terms, (term, place) -> struct(term, NOT term <=> get(terms, place - 1)))")
-        commonest = (
+        counted = (
             ordered.select(F.inline_outer(marked).alias("term", "is_first"))
-            .where(F.col("term").isNotNull() & ~F.col("term").isin(list(stop_words)))
+            .where(~F.col("term").isin([word for word in stop_words if word]))
             .groupBy("term")
             .agg(F.count("*").alias("total_count"), F.count_if("is_first").alias("post_count"))
-            .orderBy(F.desc("total_count"), "term")
-            .limit(max_terms)
+            .orderBy(F.col("term") != "", F.desc("total_count"), "term")
+            .head(1 + max_terms)
         )
-        idf = F.ln((1 + training.count()) / (1 + F.col("post_count"))) + 1
-        return cls.from_table(commonest.withColumn("idf", idf))
+        entries = [
+            Row(**row.asDict(), idf=math.log((1 + counted[0].post_count) / (1 + row.post_count)) + 1)
+            for row in counted[1:]
+        ]
+        return cls(training.sparkSession, sorted(entries))
 
     @classmethod
     def from_table(cls, table: DataFrame) -> Vocabulary:

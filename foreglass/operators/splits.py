@@ -56,14 +56,14 @@ def split_stratified(
 ) -> DataFrame:
     """Like :func:`split_random`, with the test places shared among the classes of the non-null ``label``.
 
-    The rows are neither sorted nor shuffled: a few narrow counting passes find each class's cut-off hash, and the
-    side is then a comparison with it.
+    The rows are neither sorted nor shuffled. One pass stores their ids and labels, a few counts of those find each
+    class's cut-off hash, and the side is then a comparison with it.
     """
-    sizes = dict(df.groupBy(label).count().limit(MAX_STRATA + 1).collect())
+    narrow, order = materialise(df.select(*dict.fromkeys([identifier, label]))), seeded_hash(seed, identifier)
+    sizes = dict(narrow.groupBy(label).count().limit(MAX_STRATA + 1).collect())
     if len(sizes) > MAX_STRATA or None in sizes:
         raise ValueError(f"Cannot stratify by {label}: it must have no nulls and at most {MAX_STRATA} classes")
-    order = seeded_hash(seed, identifier)
-    return df.withColumn(SPLIT, side(_among_lowest(df, order, F.col(label), sizes, _apportion(sizes, share))))
+    return df.withColumn(SPLIT, side(_among_lowest(narrow, order, F.col(label), sizes, _apportion(sizes, share))))
 
 
 def _apportion(sizes: Mapping[object, int], share: Fraction) -> dict[object, int]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,12 +16,12 @@ from foreglass.models.word_vectors import WordEncoder
 from foreglass.operators.evaluation import classification_report
 from foreglass.operators.joins import lookup_join
 from foreglass.operators.search import nearest
-from foreglass.operators.splits import is_test, is_train
+from foreglass.operators.splits import SPLIT, is_test, is_train
 from foreglass.plans.moderation.posts import HATEFUL, POST, TEXT, post_audit, review_load, split_posts, with_text
 from foreglass.plans.moderation.retrieval import ENCODER_NAME, SEMANTIC_NEIGHBOURS, recover_missed_posts
-from foreglass.runtime import spread
+from foreglass.runtime import materialise, spread
 from foreglass.sources import schemas
-from foreglass.sources.files import ingest, read_parquet
+from foreglass.sources.files import ingested, read_parquet
 from foreglass.sources.outputs import Outputs
 
 MODEL_FOLDER = "model"
@@ -28,8 +29,8 @@ RECOVERED_PREVIEW_LENGTH = 80
 USER_REPORTS = "int(report_count > 0)"
 
 
-def _read(spark: SparkSession, posts: str) -> DataFrame:
-    return ingest(spark, posts, schemas.SOCIAL_POSTS, multiline=True)
+def _opened(spark: SparkSession, posts: str) -> AbstractContextManager[DataFrame]:
+    return ingested(spark, posts, schemas.SOCIAL_POSTS, multiline=True)
 
 
 def read_encoder(spark: SparkSession, weights: str, model: str = ENCODER_NAME) -> WordEncoder:
@@ -39,25 +40,31 @@ def read_encoder(spark: SparkSession, weights: str, model: str = ENCODER_NAME) -
 
 def learn_vocabulary(spark: SparkSession, posts: str, output: str, stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
     """Learn the TF-IDF vocabulary of the training posts and save it for use on new texts."""
-    training = spread(split_posts(_read(spark, posts)).where(is_train()))
-    return Outputs(spark, output).table("vocabulary", Vocabulary.fit(training, TEXT, stop_words=stop_words).to_table())
+    with _opened(spark, posts) as table:
+        vocabulary = Vocabulary.fit(spread(split_posts(table).where(is_train())), TEXT, stop_words=stop_words)
+    return Outputs(spark, output).table("vocabulary", vocabulary.to_table())
 
 
 def embed_posts(spark: SparkSession, posts: str, weights: str, output: str, model: str = ENCODER_NAME) -> DataFrame:
     """Write every post's vector for later searches."""
-    vectors = read_encoder(spark, weights, model).embed(spread(_read(spark, posts)), POST, TEXT)
-    return Outputs(spark, output).table("vectors", vectors)
+    encoder = read_encoder(spark, weights, model)
+    with _opened(spark, posts) as table:
+        return Outputs(spark, output).table("vectors", encoder.embed(spread(table), POST, TEXT))
 
 
 def embed_posts_pretrained(spark: SparkSession, posts: str, onnx_model: str, tokenizer: str, output: str) -> DataFrame:
     """Write every post's vector from a pretrained transformer, given as an ONNX file and its ``tokenizer.json``."""
-    vectors = TransformerEncoder.from_onnx(spark, onnx_model, tokenizer).embed(spread(_read(spark, posts)), POST, TEXT)
-    return Outputs(spark, output).table("vectors", vectors)
+    encoder = TransformerEncoder.from_onnx(spark, onnx_model, tokenizer)
+    with _opened(spark, posts) as table:
+        return Outputs(spark, output).table("vectors", encoder.embed(spread(table), POST, TEXT))
 
 
-def train_post_classifier(spark: SparkSession, posts: str, output: str) -> DataFrame:
+def train_post_classifier(
+    spark: SparkSession, posts: str, output: str, stop_words: Sequence[str] = STOP_WORDS
+) -> DataFrame:
     """Train and save the hate-speech classifier, score the held-out posts and report each class."""
-    return _classify(split_posts(_read(spark, posts)), Outputs(spark, output))
+    with _opened(spark, posts) as table:
+        return _classify(split_posts(table), stop_words, Outputs(spark, output))
 
 
 def search_for_misses(
@@ -65,20 +72,27 @@ def search_for_misses(
 ) -> DataFrame:
     """Find the hateful posts that a first stage, any 0/1 column or SQL expression, missed near those that it caught."""
     out, encoder = Outputs(spark, output), read_encoder(spark, weights)
-    judged = with_text(_read(spark, posts)).withColumn("first_stage", F.expr(first_stage))
-    recovered = out.table("recovered", recover_missed_posts(spread(judged), "first_stage", encoder))
-    n_recovered = recovered.agg(F.count_distinct(POST).alias("n_recovered"))
-    out.report("summary", lookup_join(review_load(judged, "first_stage"), n_recovered, []))
+    with _opened(spark, posts) as table:
+        judged = with_text(table).withColumn("first_stage", F.expr(first_stage))
+        recovered = out.table("recovered", recover_missed_posts(spread(judged), "first_stage", encoder))
+        n_recovered = recovered.agg(F.count_distinct(POST).alias("n_recovered"))
+        out.report("summary", lookup_join(review_load(judged, "first_stage"), n_recovered, []))
     return recovered
 
 
-def moderate_posts(spark: SparkSession, posts: str, weights: str, output: str) -> DataFrame:
+def moderate_posts(
+    spark: SparkSession, posts: str, weights: str, output: str, stop_words: Sequence[str] = STOP_WORDS
+) -> DataFrame:
     """Classify the held-out posts, search around the first one caught for those missed, and estimate the daily load."""
-    out, all_posts, encoder = Outputs(spark, output), _read(spark, posts), read_encoder(spark, weights)
+    with _opened(spark, posts) as table:
+        return _moderate(table, read_encoder(spark, weights), stop_words, Outputs(spark, output))
+
+
+def _moderate(all_posts: DataFrame, encoder: WordEncoder, stop_words: Sequence[str], out: Outputs) -> DataFrame:
     split = split_posts(all_posts)
     held_out = split.where(is_test())
     _, embedded = out.tables(audit=post_audit(all_posts), test_vectors=encoder.embed(spread(held_out), POST, TEXT))
-    scores = _classify(split, out)
+    scores = _classify(split, stop_words, out)
 
     is_hateful, is_flagged = F.col(HATEFUL) == 1, F.col("predicted") == 1
     is_seed = F.col(POST).eqNullSafe(scores.where(is_hateful & is_flagged).agg(F.min(POST)).first()[0])
@@ -101,10 +115,13 @@ def moderate_posts(spark: SparkSession, posts: str, weights: str, output: str) -
     return verdicts
 
 
-def _classify(split: DataFrame, out: Outputs) -> DataFrame:
-    classifier = TextClassifier.fit(spread(split.where(is_train())), TEXT, HATEFUL)
+def _classify(split: DataFrame, stop_words: Sequence[str], out: Outputs) -> DataFrame:
+    """The texts are read once to learn the vocabulary, and once more to vectorise both sides of the split."""
+    vocabulary = Vocabulary.fit(spread(split.where(is_train())), TEXT, stop_words=stop_words)
+    vectors = materialise(vocabulary.vectorise(spread(split), TEXT).select(POST, HATEFUL, SPLIT, "tfidf"))
+    classifier = TextClassifier.fit(vocabulary, vectors.where(is_train()), HATEFUL)
     classifier.save(out.path(MODEL_FOLDER))
-    scored = classifier.score(spread(split.where(is_test())), TEXT)
+    scored = classifier.score_vectors(vectors.where(is_test()))
     scores = out.table("test_scores", scored.select(POST, HATEFUL, "probability", "predicted"))
     out.report("class_report", classification_report(scores, [], HATEFUL, "predicted"))
     return scores

@@ -11,6 +11,7 @@ from foreglass.models.word_vectors import WordEncoder
 from foreglass.operators.arrays import unit_rows
 from foreglass.plans.moderation import corpus, job, queries, sql
 from foreglass.sources.files import small_table
+from foreglass.streaming.queries import stream_review_volume
 from tests.support import assert_same_rows, export_csv, frame, read, run_sql, tuples
 
 
@@ -45,11 +46,19 @@ def test_classifier_reaches_the_optimum_found_by_newtons_method(spark, awkward_t
     ids=["only_hateful", "only_harmless", "no_terms"],
 )
 def test_classifier_with_nothing_to_learn_can_be_saved_and_used(spark, tmp_path, rows, probability):
-    TextClassifier.fit(posts(spark, *rows), "text", "label").save(str(tmp_path))
+    vocabulary = Vocabulary.fit(posts(spark, *rows), "text")
+    TextClassifier.fit(vocabulary, vocabulary.vectorise(posts(spark, *rows), "text"), "label").save(str(tmp_path))
     scored = TextClassifier.load(spark, str(tmp_path)).score(posts(spark, ("other words", 0), (None, 0)), "text")
     np.testing.assert_allclose(frame(scored)["probability"], probability, atol=1e-6)
 
 
+def test_the_classifier_job_takes_a_stop_list(spark, awkward_tables, tmp_path):
+    commonest = run_sql(awkward_tables, sql.TFIDF_VOCABULARY).sort_by("total_count")["term"][-1].as_py()
+    job.train_post_classifier(spark, f"{awkward_tables}/social_posts.parquet", str(tmp_path), stop_words=[commonest])
+    terms = TextClassifier.load(spark, str(tmp_path / job.MODEL_FOLDER)).coefficients
+    assert "the" in terms and commonest not in terms
+
+
 def test_word_vectors_of_unequal_length_are_refused(spark):
     with pytest.raises(ValueError, match="one length"):
         WordEncoder.of(small_table(spark, [("aa", [1.0]), ("bb", [1.0, 2.0])], "token string, vector array<double>"))
@@ -106,3 +115,11 @@ def test_moderation_job_from_csv(spark, tables, tmp_path):
         result["recovered"].sum(),
         len(result),
     ]
+
+
+def test_streamed_review_load_covers_every_post_with_text(spark, awkward_tables):
+    days = frame(stream_review_volume(spark, awkward_tables), "ds")
+    posted = run_sql(awkward_tables, "SELECT posted_at::DATE AS ds FROM social_posts WHERE post_text != ''").to_pandas()
+    assert dict(zip(days["ds"], days["n_posts"])) == posted.groupby("ds").size().to_dict()
+    assert list(days["reviews_per_100k"]) == list(100_000 * (days["n_flagged"] + 50) // days["n_posts"])
+    assert 0 < days["n_flagged"].sum() < len(posted) / 2

@@ -1,7 +1,5 @@
 """The shapes of plans that scale depends on."""
 
-import contextlib
-import io
 import re
 
 import pytest
@@ -10,14 +8,28 @@ from foreglass.plans.churn import queries as churn
 from foreglass.plans.moderation import queries as moderation
 from foreglass.plans.prices import queries as prices
 from foreglass.plans.pumps import queries as pumps
+from foreglass.plans.pumps.features import FeatureTable
+from foreglass.plans.pumps.logs import PumpLog
 from foreglass.plans.revenue import queries as revenue
 from foreglass.plans.scores import queries as scores
+from foreglass.sources.files import read_table
+from tests.support import plan, setting
 
 
-def plan(df) -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        df.explain("formatted")
-    return printed.getvalue()
+def plans_run_by(spark, query, folder) -> list[str]:
+    """The final physical plan of every action that a query takes, its result included."""
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        latest = history.executionsList().takeRight(100)
+        return {one.executionId(): one for one in map(latest.apply, range(latest.size()))}
+
+    earlier = executions()
+    with setting(spark, "spark.sql.debug.maxToStringFields", "200"):
+        query(spark, folder).write.format("noop").save(mode="overwrite")
+    plans = [one.physicalPlanDescription() for number, one in executions().items() if number not in earlier]
+    return [text.partition("== Initial Plan ==")[0] for text in plans]
 
 
 @pytest.mark.parametrize(
@@ -49,3 +61,22 @@ def test_scans_read_only_what_is_needed(spark, awkward_tables):
 
 def test_a_hot_pump_is_shuffled_by_block(spark, awkward_tables, at_scale):
     assert re.search(r"hashpartitioning\(pump_id#\d+L, _block#", plan(pumps.horizon_label(spark, awkward_tables)))
+
+
+@pytest.mark.parametrize(
+    ("query", "step", "times"),
+    [
+        (moderation.text_classifier, r"FileScan parquet \[[^]]*post_text", 3),
+        (pumps.sensor_audit, r"FileScan parquet \[(reading_id|pump_id#\d+L,ts)", 2),
+        (pumps.sensor_features, r"Exchange hashpartitioning.*\n.*Project .*sensor_00.*_dead", 1),
+    ],
+)
+def test_whole_jobs_repeat_no_costly_step(spark, awkward_tables, query, step, times):
+    assert len(re.findall(step, "".join(plans_run_by(spark, query, awkward_tables)))) == times
+
+
+def test_rolling_features_shuffle_only_the_rows_around_cuts(spark, awkward_tables):
+    table = FeatureTable.build(PumpLog(read_table(spark, awkward_tables, "pump_readings")))
+    text = plan(table.rows)
+    assert len(re.findall(r"\(\d+\) Exchange", text)) == 1
+    assert re.search(r"Condition : .*least.*_rows_before.*_rows_after.* < 59", text)
