@@ -5,18 +5,19 @@ from __future__ import annotations
 import hashlib
 import logging
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
+from operator import add, itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foreglass.functions.columns import quoted
+from foreglass.functions.columns import checksum, quoted
 from foreglass.models.optimisers import flatten, shapes_of, unflatten
-from foreglass.operators.arrays import from_matrix, sum_over_batches
 from foreglass.operators.evaluation import LOG_GUARD, POSITIVE_WEIGHT
 from foreglass.operators.splits import SEED
 from foreglass.runtime import cached, task_count
@@ -28,10 +29,8 @@ log = logging.getLogger(__name__)
 
 LAYERS = ("dense1", "dense2", "dense3")
 HIDDEN_UNITS = (16, 8)
-
-# A task works through about this many rows in the time that it takes to schedule one Spark job.
-ROWS_PER_TASK = 500_000
-MIN_ROWS_PER_TASK = 50_000
+EPOCHS = 1000
+MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 4096, 500_000
 
 # Rows are packed into slabs whose activations fit the processor's cache.
 SLAB_ROWS = 2048
@@ -99,79 +98,51 @@ def gradient_sums(network: Tensors, slab: np.ndarray, positive_weight: float) ->
 class FullBatchDescent:
     """Gradient descent in which every step sees every training row.
 
-    The gradient is a sum over rows, so each step is one aggregate over the cached rows, with as many tasks as their
-    number calls for. While a single task's worth of rows is all there is, that task takes many steps per job instead.
+    The gradient is a sum over rows. Each step is one job over the cached rows, whose tasks' sums meet in a tree.
+    ``partitions`` only places the work; by default it follows the rows and cores.
     """
 
-    epochs: int = 1000
+    epochs: int = EPOCHS
     rate: float = 0.1
     positive_weight: float = POSITIVE_WEIGHT
     epochs_per_save: int = 250
-    rows_per_task: int = ROWS_PER_TASK
+    partitions: int | None = None
 
     def fit(
         self, training: DataFrame, features: Sequence[str], label: str, start: Tensors, progress_folder: str
     ) -> tuple[Tensors, list[float]]:
         """The trained network and the loss before each step. Without training rows no step is taken.
 
-        Progress is saved in ``progress_folder``. Given the same rows, start and settings, a rerun continues from there.
+        Progress is saved in ``progress_folder``. Given the same rows, start and settings, a rerun continues from there,
+        however the rows are partitioned.
         """
         check_layers(start, len(features))
         spark, shapes = training.sparkSession, shapes_of(start)
         examples = training.select(*[F.col(name).cast("double") for name in (*features, label)])
-        n_rows, checksum = examples.agg(F.count("*"), F.sum(F.xxhash64(*examples.columns).cast("decimal(20)"))).first()
+        n_rows, content = examples.agg(F.count("*"), checksum(*examples.columns)).first()
         if not n_rows:
             return start, []
 
-        run = hashlib.sha256(repr((self, n_rows, checksum)).encode() + flatten(start).tobytes()).hexdigest()
-        progress = AppendTable(spark, f"{progress_folder}/{run}", PROGRESS_SCHEMA)
-        saves = progress.commits()
-        weights, losses = progress.read(saves[-1:]).first() if saves else (flatten(start), [])
+        identity = repr((self.epochs, self.rate, self.positive_weight, content)).encode() + flatten(start).tobytes()
+        progress = AppendTable(spark, f"{progress_folder}/{hashlib.sha256(identity).hexdigest()}", PROGRESS_SCHEMA)
+        saved = progress.read().orderBy(F.size("losses").desc()).first()
+        weights, losses = (np.array(saved["weights"]), saved["losses"]) if saved else (flatten(start), [])
 
-        is_one_task = n_rows <= self.rows_per_task
-        tasks = 1 if is_one_task else task_count(spark, n_rows, MIN_ROWS_PER_TASK, self.rows_per_task)
-        take_steps = self._steps_in_task if is_one_task else self._steps_across_tasks
-        with cached(examples.repartition(tasks).mapInArrow(_pack, "slab binary")) as slabs:
+        tasks = self.partitions or max(task_count(spark, n_rows, MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK), 2)
+        # Planning a DataFrame anew for each of a thousand steps would cost more than the steps themselves.
+        with cached(examples.repartition(tasks).mapInArrow(_pack, "slab binary").rdd.map(itemgetter(0))) as slabs:
             while len(losses) < self.epochs:
-                steps = min(self.epochs_per_save, self.epochs - len(losses))
-                weights, latest = take_steps(slabs, shapes, np.array(weights), n_rows, steps)
-                losses = [*losses, *latest]
-                progress.append(f"epoch-{len(losses)}", small_table(spark, [(weights, losses)], PROGRESS_SCHEMA))
-                log.info("Epoch %d of %d: loss %.6f", len(losses), self.epochs, losses[-1])
-        return unflatten(np.array(weights), shapes), losses
-
-    def _descend(
-        self, sums_at: Callable[[np.ndarray], np.ndarray], weights: np.ndarray, n_rows: int, steps: int
-    ) -> tuple[list[float], list[float]]:
-        losses = []
-        for _ in range(steps):
-            means = sums_at(weights) / n_rows
-            weights = weights - self.rate * means[:-1]
-            losses.append(float(means[-1]))
-        return weights.tolist(), losses
-
-    def _sums(self, shapes: dict, weights: np.ndarray, packed: Sequence[bytes]) -> np.ndarray:
-        network = unflatten(weights, shapes)
-        height = shapes[f"{LAYERS[0]}_weight"][1] + 1
-        return sum(
-            gradient_sums(network, np.frombuffer(slab).reshape(height, -1), self.positive_weight) for slab in packed
-        )
-
-    def _steps_across_tasks(
-        self, slabs: DataFrame, shapes: dict, weights: np.ndarray, n_rows: int, steps: int
-    ) -> tuple:
-        def sums_at(point: np.ndarray) -> np.ndarray:
-            return sum_over_batches(slabs, lambda batch: self._sums(shapes, point, batch["slab"].to_pylist()))
-
-        return self._descend(sums_at, weights, n_rows, steps)
-
-    def _steps_in_task(self, slabs: DataFrame, shapes: dict, weights: np.ndarray, n_rows: int, steps: int) -> tuple:
-        def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            packed = [slab for batch in batches for slab in batch["slab"].to_pylist()]
-            outcome = self._descend(lambda point: self._sums(shapes, point, packed), weights, n_rows, steps)
-            yield pa.record_batch([from_matrix(np.array([part])) for part in outcome], names=["weights", "losses"])
-
-        return tuple(slabs.mapInArrow(descend, PROGRESS_SCHEMA).first())
+                means = slabs.map(partial(self._sums, unflatten(weights, shapes))).treeReduce(add) / n_rows
+                weights = weights - self.rate * means[:-1]
+                losses.append(float(means[-1]))
+                if len(losses) % self.epochs_per_save == 0 or len(losses) == self.epochs:
+                    progress.append(f"epoch-{len(losses)}", small_table(spark, [(weights, losses)], PROGRESS_SCHEMA))
+                    log.info("Epoch %d of %d: loss %.6f", len(losses), self.epochs, losses[-1])
+        return unflatten(weights, shapes), losses
+
+    def _sums(self, network: Tensors, slab: bytes) -> np.ndarray:
+        height = network[f"{LAYERS[0]}_weight"].shape[1] + 1
+        return gradient_sums(network, np.frombuffer(slab).reshape(height, -1), self.positive_weight)
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

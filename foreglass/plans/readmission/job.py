@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foreglass.models.perceptron import LAYERS, he_initialised
+from foreglass.functions.risk import CLINICAL_COSTS, CostMatrix
+from foreglass.models.perceptron import EPOCHS, LAYERS, FullBatchDescent, he_initialised
 from foreglass.operators.decisions import optimal_threshold
 from foreglass.operators.evaluation import classification_report
 from foreglass.operators.joins import lookup_join
@@ -30,7 +31,7 @@ TEST_SCORES = "test_scores"
 
 
 def _read(spark: SparkSession, records: str) -> DataFrame:
-    return read_input(spark, records, schemas.HOSPITAL_RECORDS)
+    return read_input(spark, records, schemas.HOSPITAL_RECORDS, multiline=True)
 
 
 def audit_patients(spark: SparkSession, records: str, output: str) -> DataFrame:
@@ -53,11 +54,13 @@ def prepare_patients(spark: SparkSession, records: str, output: str) -> DataFram
     return scaler.transform(split).select(PATIENT, SPLIT, READMITTED, *SCALED_FEATURES)
 
 
-def train_readmission_network(spark: SparkSession, cleaned_records: str, output: str) -> DataFrame:
+def train_readmission_network(
+    spark: SparkSession, cleaned_records: str, output: str, epochs: int = EPOCHS
+) -> DataFrame:
     """Train a new network on cleaned records, save it, and score and report the held-out patients."""
     out = Outputs(spark, output)
     split = split_patients(read_input(spark, cleaned_records, schemas.CLEAN_HOSPITAL_RECORDS))
-    network, _ = _train(split, he_initialised(len(FEATURES)), out)
+    network, _ = _train(split, he_initialised(len(FEATURES)), epochs, out)
     scores = out.table(
         TEST_SCORES, network.score(split.where(is_test())).select(PATIENT, READMITTED, "risk", "predicted")
     )
@@ -66,19 +69,21 @@ def train_readmission_network(spark: SparkSession, cleaned_records: str, output:
 
 
 def train_from_weights(
-    spark: SparkSession, records: str, weights: str, output: str, model: str = START_NAME
+    spark: SparkSession, records: str, weights: str, output: str, model: str = START_NAME, epochs: int = EPOCHS
 ) -> DataFrame:
     """Train onwards from a supplied network on raw records, save the result and return the loss of every epoch."""
     start = load_tensors(read_parquet(spark, weights, schemas.MODEL_WEIGHTS), model, layer_tensors(LAYERS))
-    _, losses = _train(split_patients(clean_records(_read(spark, records))), start, Outputs(spark, output))
+    _, losses = _train(split_patients(clean_records(_read(spark, records))), start, epochs, Outputs(spark, output))
     return losses
 
 
-def choose_clinical_threshold(spark: SparkSession, scores: str, output: str) -> DataFrame:
+def choose_clinical_threshold(
+    spark: SparkSession, scores: str, output: str, costs: CostMatrix = CLINICAL_COSTS
+) -> DataFrame:
     """Find the threshold with the lowest clinical cost for scored patients, and flag them by it."""
     out = Outputs(spark, output)
     risks = read_input(spark, scores, f"{PATIENT} bigint, {READMITTED} int, risk double")
-    best = out.report("threshold", optimal_threshold(risks, [], READMITTED, "risk"))
+    best = out.report("threshold", optimal_threshold(risks, [], READMITTED, "risk", costs))
     decisions = lookup_join(risks, best, []).select(
         PATIENT,
         READMITTED,
@@ -90,16 +95,18 @@ def choose_clinical_threshold(spark: SparkSession, scores: str, output: str) ->
     return out.table("decisions", decisions)
 
 
-def assess_readmissions(spark: SparkSession, records: str, output: str) -> DataFrame:
+def assess_readmissions(
+    spark: SparkSession, records: str, output: str, costs: CostMatrix = CLINICAL_COSTS, epochs: int = EPOCHS
+) -> DataFrame:
     """From dirty records to readmission risks and the cheapest threshold: audit, clean, train and decide."""
     audit_patients(spark, records, output)
     clean_patients(spark, records, output)
-    train_readmission_network(spark, Outputs(spark, output).path(CLEANED), output)
-    return choose_clinical_threshold(spark, table_path(output, TEST_SCORES), output)
+    train_readmission_network(spark, Outputs(spark, output).path(CLEANED), output, epochs)
+    return choose_clinical_threshold(spark, table_path(output, TEST_SCORES), output, costs)
 
 
-def _train(split: DataFrame, start: Tensors, out: Outputs) -> tuple[ReadmissionNetwork, DataFrame]:
-    network, losses = ReadmissionNetwork.fit(split, start, out.path("training_progress"))
+def _train(split: DataFrame, start: Tensors, epochs: int, out: Outputs) -> tuple[ReadmissionNetwork, DataFrame]:
+    network, losses = ReadmissionNetwork.fit(split, start, out.path("training_progress"), FullBatchDescent(epochs))
     _, curve = out.tables(
         model_weights=network.to_table(out.spark),
         losses=small_table(out.spark, enumerate(losses, start=1), "epoch_no int, loss double"),

@@ -7,11 +7,14 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
+from foreglass.functions.columns import checksum
 from foreglass.functions.risk import likelier_class
 from foreglass.models.perceptron import LAYERS, FullBatchDescent, check_layers, mlp_score
-from foreglass.operators.scaling import StandardScaler
+from foreglass.operators.scaling import SCALING_SCHEMA, StandardScaler
 from foreglass.operators.splits import is_train
 from foreglass.plans.readmission.records import FEATURES, READMITTED
+from foreglass.runtime import materialise
+from foreglass.sources.stored import AppendTable
 from foreglass.sources.tensors import Tensors, layer_tensors, load_tensors, require_shape, tensor_table
 
 MODEL_NAME = "readmission_net"
@@ -28,13 +31,21 @@ class ReadmissionNetwork:
     layers: Tensors
 
     @classmethod
-    def fit(cls, split: DataFrame, start: Tensors, progress_folder: str) -> tuple[ReadmissionNetwork, list[float]]:
-        """Scale and train on the training side; also return the loss of every epoch."""
-        training = split.where(is_train())
-        scaler = StandardScaler.fit(training, FEATURES)
-        layers, losses = FullBatchDescent().fit(
-            scaler.transform(training), SCALED_FEATURES, READMITTED, start, progress_folder
-        )
+    def fit(
+        cls, split: DataFrame, start: Tensors, progress_folder: str, descent: FullBatchDescent
+    ) -> tuple[ReadmissionNetwork, list[float]]:
+        """Scale and train on the training side; also return the loss of every epoch.
+
+        The last bits of a mean depend on partitioning. So the scaling is saved with the progress, under a checksum of
+        the unscaled rows, and a rerun takes it from there.
+        """
+        spark, training = split.sparkSession, materialise(split.where(is_train()).select(*FEATURES, READMITTED))
+        folder = f"{progress_folder}/{training.agg(checksum(*training.columns)).first()[0]}"
+        scaling = AppendTable(spark, f"{folder}/scaling", SCALING_SCHEMA)
+        if not scaling.commits():
+            scaling.append("fitted", StandardScaler.fit(training, FEATURES).to_table(spark))
+        scaler = StandardScaler.from_table(scaling.read())
+        layers, losses = descent.fit(scaler.transform(training), SCALED_FEATURES, READMITTED, start, folder)
         return cls(scaler, layers), losses
 
     @classmethod

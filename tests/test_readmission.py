@@ -2,16 +2,20 @@ from dataclasses import replace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from foreglass import cli
 from foreglass.models.optimisers import flatten, shapes_of, unflatten
 from foreglass.models.perceptron import LAYERS, FullBatchDescent, he_initialised, mlp_score
+from foreglass.operators.scaling import StandardScaler
 from foreglass.plans.readmission import job, queries, records, sql
 from foreglass.plans.readmission.network import SCALED_FEATURES, ReadmissionNetwork
 from foreglass.sources.files import read_table
 from foreglass.sources.stored import AppendTable
 from foreglass.sources.tensors import layer_tensors, load_tensors
-from tests.support import export_csv, frame, numeric_gradient, read, roc_area, run_sql
+from tests.support import assert_same_rows, export_csv, frame, numeric_gradient, read, roc_area, run_sql
 
 START = he_initialised(2, hidden=(4, 3)) | {"dense2_bias": np.full(3, 0.1)}
 
@@ -45,13 +49,43 @@ def examples() -> pd.DataFrame:
     return table.assign(label=(table["a"] + table["b"] > 1).astype(int))
 
 
-@pytest.mark.parametrize("rows_per_task", [1000, 20])
-def test_descent_follows_the_numeric_gradient_in_one_task_or_many(spark, examples, tmp_path, rows_per_task):
-    descent = FullBatchDescent(epochs=5, epochs_per_save=3, rows_per_task=rows_per_task)
-    network, losses = descent.fit(spark.createDataFrame(examples), ["a", "b"], "label", START, str(tmp_path))
+def test_descent_follows_the_numeric_gradient_in_any_number_of_tasks(spark, examples, tmp_path):
+    rows, curves = spark.createDataFrame(examples), []
     weights, expected = descend_numerically(START, examples[["a", "b"]].to_numpy(), examples["label"].to_numpy(), 5)
-    np.testing.assert_allclose(losses, expected, atol=1e-6)
-    np.testing.assert_allclose(flatten(network), weights, atol=1e-6)
+    for partitions in (2, 7):
+        descent = FullBatchDescent(epochs=5, epochs_per_save=3, partitions=partitions)
+        network, losses = descent.fit(rows, ["a", "b"], "label", START, str(tmp_path / str(partitions)))
+        np.testing.assert_allclose(losses, expected, atol=1e-6)
+        np.testing.assert_allclose(flatten(network), weights, atol=1e-6)
+        curves.append(losses)
+    np.testing.assert_allclose(*curves, rtol=1e-13)
+
+
+def test_a_stopped_job_resumes_under_another_partitioning(spark, tables, tmp_path, monkeypatch):
+    split = records.split_patients(records.clean_records(read_table(spark, tables, "hospital_records")))
+    append, measure, saved = AppendTable.append, StandardScaler.fit, []
+
+    def train(folder, partitions):
+        descent = FullBatchDescent(epochs=6, epochs_per_save=2, partitions=partitions)
+        return ReadmissionNetwork.fit(split.repartition(partitions), he_initialised(5), str(folder), descent)[1]
+
+    def stop_once(table, name, progress):
+        saved.append(name)
+        if len(saved) == 3:
+            raise InterruptedError
+        return append(table, name, progress)
+
+    def measure_with_other_rounding(df, columns):
+        scaler = measure(df, columns)
+        return replace(scaler, means=np.nextafter(scaler.means, 0).tolist())
+
+    unbroken = train(tmp_path / "unbroken", 3)
+    monkeypatch.setattr(AppendTable, "append", stop_once)
+    with pytest.raises(InterruptedError):
+        train(tmp_path / "stopped", 2)
+    monkeypatch.setattr(StandardScaler, "fit", measure_with_other_rounding)
+    assert train(tmp_path / "stopped", 7) == pytest.approx(unbroken, abs=1e-12)
+    assert saved == ["fitted", "epoch-2", "epoch-4", "epoch-4", "epoch-6"]
 
 
 def test_descent_continues_after_a_stop(spark, examples, tmp_path, monkeypatch):
@@ -124,3 +158,24 @@ def test_readmission_job_from_csv(spark, tables, tmp_path):
     saved = ReadmissionNetwork.from_table(read_table(spark, str(tmp_path), "model_weights"))
     again = frame(saved.score(records.encoded(records.clean_records(read_table(spark, tables, "hospital_records")))))
     np.testing.assert_allclose(again.set_index("patient_id").loc[result["patient_id"], "risk"], risk, atol=1e-5)
+
+
+def test_csv_with_quoted_line_feeds_gives_the_results_of_parquet(spark, awkward_tables, tmp_path):
+    raw = export_csv(read(awkward_tables, "hospital_records"), tmp_path / "records.csv")
+    assert_same_rows(job.audit_patients(spark, raw, str(tmp_path)), run_sql(awkward_tables, sql.RECORD_AUDIT))
+    # The export writes NaN as an empty field.
+    as_null = ", ".join(f"nullif({name}, 'nan') AS {name}" for name in ("cholesterol", "followup_charge"))
+    cleaned = run_sql(awkward_tables, f"SELECT * REPLACE ({as_null}) FROM ({sql.CLEAN_RECORDS})")
+    assert_same_rows(job.clean_patients(spark, raw, str(tmp_path)), cleaned)
+    parquet = f"{awkward_tables}/hospital_records.parquet"
+    expected = job.assess_readmissions(spark, parquet, str(tmp_path / "other"), epochs=5).toArrow()
+    assert_same_rows(job.assess_readmissions(spark, raw, str(tmp_path), epochs=5), expected)
+
+
+@pytest.mark.parametrize(("costs", "flagged", "least_cost"), [("10000,500,500", 3, 1500), ("3,100,1", 1, 4)])
+def test_costs_decide_the_threshold(spark, tmp_path, costs, flagged, least_cost):
+    scores = str(tmp_path / "scores.parquet")
+    pq.write_table(pa.table({"patient_id": [1, 2, 3], "readmitted": [1, 0, 1], "risk": [0.2, 0.5, 0.8]}), scores)
+    cli.main(["choose-clinical-threshold", "--scores", scores, "--output", str(tmp_path), "--costs", costs])
+    decisions = read(tmp_path, "decisions").to_pandas()
+    assert (decisions["flagged"].sum(), set(decisions["least_cost"])) == (flagged, {least_cost})
