@@ -20,70 +20,67 @@ from foreglass.models.convnet import cross_entropy_gradient
 from foreglass.models.optimisers import Adam, flatten, shapes_of, unflatten
 from foreglass.operators.arrays import from_matrix, to_matrix
 from foreglass.operators.splits import SEED
-from foreglass.runtime import core_count, scratch_folder
+from foreglass.runtime import temporary_folder
 from foreglass.sources.tensors import Tensors
 
 log = logging.getLogger(__name__)
 
+WORKERS = 3
+STEPS_PER_CYCLE = 8
+
 # The state is averaged in this many slices, so that no task receives every worker's whole state.
 SLICES = 64
 SLICE_SCHEMA = "slice_no bigint, amounts array<float>"
 
-# Averaging does not add the workers' steps up. So that more data still means a better model, there are only as many
-# workers as leave each of them this many steps for every worker.
-STEPS_PER_PEER = 8
-
 # A task that writes the shuffled images takes about this many hands.
 HANDS_PER_WRITE = 8
 
 
 @dataclass(frozen=True)
 class AveragedAdam:
-    """The settings of the epoch."""
+    """The settings of the epoch. They and the images decide the result; the cluster and the partitioning do not.
+
+    ``workers`` is the number of tasks that train side by side. Averaging does not add their steps up, so each should
+    be left with many: raise it with the table, to about the root of a tenth of the batches. A hand has about
+    ``steps_per_cycle`` batches, which bounds a task's memory and how far the workers drift apart.
+    """
 
     rate: float = 0.001
     batch_size: int = 128
-    min_steps_per_cycle: int = 20
+    workers: int = WORKERS
+    steps_per_cycle: int = STEPS_PER_CYCLE
     seed: int = SEED
 
     def fit(
         self, images: DataFrame, identifier: str, label: str, start: Tensors, pixels: str = "pixels"
     ) -> tuple[Tensors, list[tuple[int, float]]]:
         """Train on valid, labelled images. Also returns, per cycle, the images seen so far and their mean loss."""
-        spark, shapes = images.sparkSession, shapes_of(start)
-        n_images = images.count()
+        n_images, shapes = images.count(), shapes_of(start)
         if not n_images:
             return start, []
-        workers, cycles = self._workers_and_cycles(n_images, core_count(spark))
-        dealt = self._deal(images.select(identifier, label, pixels).toDF("id", "label", "pixels"), workers, cycles)
-
+        cycles = math.ceil(n_images / (self.workers * self.steps_per_cycle * self.batch_size))
         weights = flatten(start).astype(np.float32)
         state, steps, seen, history = np.stack([weights, 0 * weights, 0 * weights]), 0, 0, []
-        for cycle in range(cycles):
-            hands = dealt.where(F.col("cycle") == cycle)
-            count, *totals = np.split(self._cycle(hands, workers, shapes, state, steps), [1, 2, 3])
-            loss, taken, averaged = (total / count for total in totals)
-            state, steps, seen = averaged.reshape(state.shape), round(taken.item()), seen + round(count.item())
-            history.append((seen, loss.item()))
-            log.info("Trained on %d of %d images: loss %.4f", seen, n_images, loss.item())
+        with temporary_folder(images.sparkSession, "dealt-images") as folder:
+            dealt = self._deal(images.select(identifier, label, pixels).toDF("id", "label", "pixels"), cycles, folder)
+            for (cycle,) in sorted(dealt.select("cycle").distinct().collect()):
+                hands = dealt.where(F.col("cycle") == cycle)
+                count, *totals = np.split(self._cycle(hands, shapes, state, steps), [1, 2, 3])
+                loss, taken, averaged = (total / count for total in totals)
+                state, steps, seen = averaged.reshape(state.shape), round(taken.item()), seen + round(count.item())
+                history.append((seen, loss.item()))
+                log.info("Trained on %d of %d images: loss %.4f", seen, n_images, loss.item())
         return unflatten(state[0].astype(np.float64), shapes), history
 
-    def _workers_and_cycles(self, n_images: int, cores: int) -> tuple[int, int]:
-        n_batches = math.ceil(n_images / self.batch_size)
-        workers = min(max(math.isqrt(n_batches // STEPS_PER_PEER), 1), cores)
-        steps = n_batches / workers
-        return workers, max(round(steps / max(self.min_steps_per_cycle, math.sqrt(steps))), 1)
-
-    def _deal(self, images: DataFrame, workers: int, cycles: int) -> DataFrame:
+    def _deal(self, images: DataFrame, cycles: int, folder: str) -> DataFrame:
         """Store the images with a random ``place`` and ``hand``, partitioned by ``cycle`` so that each is read once."""
         lot = F.xxhash64(F.lit(self.seed), "id")
-        dealt = images.withColumns({"place": lot, "hand": F.pmod(lot, F.lit(workers * cycles)).cast("int")})
-        by_hand = dealt.repartitionById(workers * math.ceil(cycles / HANDS_PER_WRITE), "hand")
-        folder = scratch_folder(images.sparkSession, "dealt-images")
-        by_hand.withColumn("cycle", F.expr(f"hand div {workers}")).write.partitionBy("cycle").parquet(folder)
+        dealt = images.withColumns({"place": lot, "hand": F.pmod(lot, F.lit(self.workers * cycles)).cast("int")})
+        by_hand = dealt.repartitionById(self.workers * math.ceil(cycles / HANDS_PER_WRITE), "hand")
+        by_hand.withColumn("cycle", F.expr(f"hand div {self.workers}")).write.partitionBy("cycle").parquet(folder)
         return images.sparkSession.read.parquet(folder)
 
-    def _cycle(self, hands: DataFrame, workers: int, shapes: dict, state: np.ndarray, steps: int) -> np.ndarray:
+    def _cycle(self, hands: DataFrame, shapes: dict, state: np.ndarray, steps: int) -> np.ndarray:
         """The sum over workers, each weighted by its images, of: 1, its loss, its step count and its new state."""
 
         def train(images: pa.Table) -> pa.Table:
@@ -98,13 +95,15 @@ class AveragedAdam:
                 loss_sum += loss * batch.num_rows
             figures = [1, loss_sum / images.num_rows, optimiser.steps]
             outcome = images.num_rows * np.concatenate([figures, weights, optimiser.momentum, optimiser.energy])
-            slices = np.array_split(outcome.astype(np.float32), SLICES)
-            return pa.table({"slice_no": np.arange(SLICES), "amounts": pa.array(slices, pa.list_(pa.float32()))})
+            slices = pa.array(np.array_split(outcome.astype(np.float32), SLICES), pa.list_(pa.float32()))
+            hand = pa.repeat(images["hand"][0], SLICES)
+            return pa.table({"hand": hand, "slice_no": np.arange(SLICES), "amounts": slices})
 
         def add_up(slices: pa.Table) -> pa.Table:
-            total = to_matrix(slices["amounts"]).sum(axis=0, dtype=np.float64, keepdims=True)
+            total = to_matrix(slices.sort_by("hand")["amounts"]).sum(axis=0, dtype=np.float64, keepdims=True)
             return pa.table({"slice_no": slices["slice_no"][:1], "amounts": from_matrix(total.astype(np.float32))})
 
-        trained = hands.repartitionById(workers, "hand").groupBy("hand").applyInArrow(train, SLICE_SCHEMA)
+        by_hand = hands.repartitionById(self.workers, "hand").groupBy("hand")
+        trained = by_hand.applyInArrow(train, f"hand int, {SLICE_SCHEMA}")
         totals = trained.groupBy("slice_no").applyInArrow(add_up, SLICE_SCHEMA).toArrow().sort_by("slice_no")
         return totals["amounts"].combine_chunks().flatten().to_numpy()

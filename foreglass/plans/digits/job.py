@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foreglass.models.convnet import LAYERS, WIDTHS, cnn_score, random_network
-from foreglass.models.convnet_training import AveragedAdam
+from foreglass.models.convnet_training import STEPS_PER_CYCLE, WORKERS, AveragedAdam
 from foreglass.operators.images import image_table_profile, is_valid_image, normalise_images
 from foreglass.operators.splits import SPLIT, is_test, is_train
 from foreglass.runtime import spread
@@ -42,15 +42,21 @@ def score_images(spark: SparkSession, images: str, weights: str, output: str, mo
     return Outputs(spark, output).table("scores", scored.select(IMAGE, "predicted", "confidence", "probabilities"))
 
 
-def train_digit_classifier(spark: SparkSession, images: str, output: str) -> DataFrame:
-    """Train a network for one epoch, save it with its first-layer filters and classify the test images."""
+def train_digit_classifier(
+    spark: SparkSession, images: str, output: str, workers: int = WORKERS, steps_per_cycle: int = STEPS_PER_CYCLE
+) -> DataFrame:
+    """Train a network for one epoch, save it with its first-layer filters and classify the test images.
+
+    So many ``workers`` train side by side, and average their weights about every ``steps_per_cycle`` batches.
+    """
     table, out = read_parquet(spark, images, schemas.DIGIT_IMAGES), Outputs(spark, output)
     out.report("profile", image_table_profile(table, SPLIT, DIGIT))
     _set_invalid_aside(table, out)
 
     valid = table.where(is_valid_image("pixels"))
     training = valid.where(is_train() & F.col(DIGIT).between(0, WIDTHS[-1] - 1))
-    network, history = AveragedAdam().fit(training, IMAGE, DIGIT, random_network())
+    trainer = AveragedAdam(workers=workers, steps_per_cycle=steps_per_cycle)
+    network, history = trainer.fit(training, IMAGE, DIGIT, random_network())
     filters = enumerate(network["conv1_weight"][:, 0].tolist())
     predictions, *_ = out.tables(
         predictions=cnn_score(spread(valid.where(is_test())), network).select(IMAGE, DIGIT, "predicted", "confidence"),

@@ -1,6 +1,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 
 from foreglass.models import convnet
 from foreglass.models.convnet_training import AveragedAdam
@@ -83,16 +84,20 @@ def test_gradient_matches_finite_differences():
     np.testing.assert_allclose(gradient, numeric_gradient(loss, weights), atol=1e-6)
 
 
-def test_averaged_workers_see_every_image_once_and_learn(spark):
+def test_averaged_workers_see_every_image_once_and_learn_the_same_on_any_cluster(spark, monkeypatch):
     random = np.random.default_rng(6)
     labels = random.integers(0, 2, 1001)
     pixels = random.integers(0, 60, (1001, 64)) + 150 * ((np.arange(64) < 32) == labels[:, None])
     images = small_table(spark, zip(range(1001), labels, pixels.tolist()), "id int, label int, pixels array<int>")
-    trainer = AveragedAdam(rate=0.02, batch_size=8, min_steps_per_cycle=10)
+    trainer = AveragedAdam(rate=0.02, batch_size=8, workers=3, steps_per_cycle=11)
     network, history = trainer.fit(images, "id", "label", convnet.random_network((4, 4, 16, 2), side=8))
     assert len(history) == 4 and history[-1][0] == 1001 and history[-1][1] < history[0][1]
     assert (convnet.forward(network, pixels)[0].argmax(axis=1) == labels).mean() > 0.95
 
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 1000)
+    elsewhere, _ = trainer.fit(images.repartition(7), "id", "label", convnet.random_network((4, 4, 16, 2), side=8))
+    np.testing.assert_array_equal(flatten(elsewhere), flatten(network))
+
 
 def test_training_job_reaches_held_out_accuracy_and_saves_a_usable_network(spark, data_root, tmp_path):
     images = str(data_root / "sf0.1" / "digit_images.parquet")
