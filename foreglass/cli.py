@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from typing import get_origin, get_type_hints
+from typing import get_args, get_origin, get_type_hints
 
 from pyspark.sql.streaming import StreamingQuery
 
@@ -33,6 +33,7 @@ JOBS = (
     revenue.build_daily_revenue,
     revenue.update_daily_revenue,
     revenue.forecast_revenue,
+    revenue.publish_outlook,
     pumps.audit_log,
     pumps.clean_log,
     pumps.split_log,
@@ -60,8 +61,11 @@ JOBS = (
     digits.score_images,
     digits.train_digit_classifier,
     prices.forecast_prices,
+    prices.fit_pooled_model,
     prices.forecast_prices_pooled,
     churn.plan_outreach,
+    churn.train_churn_model,
+    churn.score_customers,
     scores.judge_models,
     track_revenue,
     track_customers,
@@ -93,14 +97,16 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     command.set_defaults(job=job)
     kinds = get_type_hints(job)
     for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
-        is_required = parameter.default is parameter.empty
+        is_required, is_list = parameter.default is parameter.empty, get_origin(kinds[name]) is Sequence
+        kind = get_args(kinds[name])[0] if is_list else kinds[name]
+        shown = " ".join(map(str, parameter.default)) if is_list and not is_required else parameter.default
         command.add_argument(
             f"--{_dashed(name)}",
-            type=int if kinds[name] is int else str,
-            nargs="*" if get_origin(kinds[name]) is Sequence else None,
+            type=str if kind is Feed else getattr(kind, "parse", kind),
+            nargs="*" if is_list else None,
             required=is_required,
             default=None if is_required else parameter.default,
-            help=None if is_required else "default: %(default)s",
+            help=None if is_required else f"default: {shown}",
         )
     if Feed in kinds.values():
         command.add_argument("--files-per-batch", type=int, help="default: all waiting files")

@@ -19,6 +19,7 @@ from foreglass.operators.backtest import forecast_held_out
 from foreglass.operators.series import WEEK
 
 MAX_ITERATIONS = 500
+DAYS_AT_ONCE = 256
 MODEL_NAMES = ("full", "fallback")
 SCHEMA = "forecast double, model_used string, aic double, bic double"
 
@@ -31,6 +32,17 @@ class Order:
     seasonal: tuple[int, int, int] = (0, 0, 0)
     period: int = WEEK
 
+    @classmethod
+    def parse(cls, text: str) -> Order:
+        """Read 'p,d,q', or 'p,d,q,P,D,Q,period' for a seasonal model."""
+        numbers = tuple(map(int, text.split(",")))
+        if len(numbers) not in (3, 7):
+            raise ValueError(f"Expected 3 or 7 numbers: {text}")
+        return cls(numbers) if len(numbers) == 3 else cls(numbers[:3], numbers[3:6], numbers[6])
+
+    def __str__(self) -> str:
+        return ",".join(map(str, [*self.daily, *self.seasonal, self.period] if any(self.seasonal) else self.daily))
+
     @property
     def sizes(self) -> tuple[int, int, int, int]:
         """The coefficients in each of the four factors."""
@@ -66,9 +78,11 @@ def arima_forecast(
     return forecast_held_out(split, keys, value, partial(_first_that_fits, orders), SCHEMA)
 
 
-def sarima_forecast(split: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """:func:`arima_forecast` with weekly terms."""
-    return arima_forecast(split, keys, value, SARIMA_ORDERS)
+def sarima_forecast(
+    split: DataFrame, keys: Sequence[str], value: str, orders: Sequence[Order] = SARIMA_ORDERS
+) -> DataFrame:
+    """:func:`arima_forecast`, by default with weekly terms."""
+    return arima_forecast(split, keys, value, orders)
 
 
 def _first_that_fits(orders: Sequence[Order], history: np.ndarray, steps: int) -> dict[str, Sequence]:
@@ -123,13 +137,21 @@ def _lag_polynomial(partials: Sequence[float], spacing: int) -> np.ndarray:
 
 
 def _divide(values: np.ndarray, polynomial: np.ndarray) -> np.ndarray:
-    """Undo a lag polynomial. Its reciprocal series comes from Newton doubling, which needs no loop over the days."""
+    """Undo a lag polynomial in linear time: stretch by stretch, each less what the stretch before spills into it.
+
+    The polynomial's reciprocal series comes from Newton doubling, so there is no loop over single days.
+    """
     reciprocal = np.ones(1)
-    while len(reciprocal) < len(values):
+    while len(reciprocal) < min(len(values), max(DAYS_AT_ONCE, len(polynomial))):
         known = len(reciprocal)
         spill = _overhang(reciprocal, polynomial, min(known, len(polynomial)))
         reciprocal = np.concatenate([reciprocal, -np.convolve(reciprocal, spill)[:known]])
-    return np.convolve(values, reciprocal[: len(values)])[: len(values)]
+    solved = [np.zeros(1)]
+    for first in range(0, len(values), len(reciprocal)):
+        stretch = values[first : first + len(reciprocal)]
+        own = stretch - _overhang(solved[-1], polynomial, len(stretch))
+        solved.append(np.convolve(own, reciprocal)[: len(stretch)])
+    return np.concatenate(solved[1:])
 
 
 def _overhang(values: np.ndarray, polynomial: np.ndarray, steps: int) -> np.ndarray:

@@ -10,13 +10,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foreglass.operators.arrays import sum_over_batches, to_matrix
 from foreglass.operators.scaling import minmax_restore
 from foreglass.operators.splits import is_test, is_train
-from foreglass.sources.files import small_table
+
+COEFFICIENT_SCHEMA = "lag_no int, coefficient double, n_train bigint"
 
 # Directions with a smaller share of the largest singular value, or with a smaller variance, are rounding noise.
 SINGULAR_SHARE = 1e-10
@@ -39,6 +40,7 @@ class PooledAutoregression:
     intercept: float
     slopes: Sequence[float]
     """One per value of the history, oldest first."""
+    n_train: int
 
     @classmethod
     def fit(cls, dataset: DataFrame) -> PooledAutoregression | None:
@@ -57,12 +59,11 @@ class PooledAutoregression:
         variances, directions = np.linalg.eigh(covariance[:-1, :-1])
         directions, variances = directions[:, variances > NOISE_VARIANCE], variances[variances > NOISE_VARIANCE]
         slopes = directions @ (covariance[-1, :-1] @ directions / variances)
-        return cls(float(means[-1] - means[:-1] @ slopes), slopes.tolist())
+        return cls(float(means[-1] - means[:-1] @ slopes), slopes.tolist(), round(sums[0]))
 
-    def coefficients(self, spark: SparkSession) -> DataFrame:
-        """One row per ``term``: the intercept and each lag."""
-        lags = [(f"lag_{lag:02d}", slope) for lag, slope in enumerate(reversed(self.slopes), start=1)]
-        return small_table(spark, [("intercept", self.intercept), *lags], "term string, coefficient double")
+    def coefficients(self) -> list[tuple[int, float, int]]:
+        """Rows of ``COEFFICIENT_SCHEMA``. Lag 0 is the intercept, and lag 1 the slope of the latest value."""
+        return [(lag, value, self.n_train) for lag, value in enumerate([self.intercept, *reversed(self.slopes)])]
 
     def forecast(self, dataset: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
         """One row per test target, with its ``actual`` value and the ``forecast`` in the original units."""

@@ -28,6 +28,18 @@ def hold_out(series: DataFrame, keys: Sequence[str], days: int = HOLDOUT_DAYS) -
     return holdout_by_days(series, keys, DAY, days).where(F.col("n_train") >= MIN_TRAINING_DAYS)
 
 
+def with_coming_days(series: DataFrame, keys: Sequence[str], value: str, days: int) -> DataFrame:
+    """Each whole series as the training side, and as the test side the ``days`` after it, which repeat its last value.
+
+    Those also have their ``step_no``, from 1, and the series' ``n_days``.
+    """
+    last = F.max(DAY).alias(DAY), F.max_by(value, DAY).alias(value)
+    ends = series.groupBy(*keys).agg(*last, F.count("*").alias("n_days"))
+    steps = ends.where("n_days > 0").withColumn("step_no", F.explode(F.sequence(F.lit(1), F.lit(days))))
+    coming = steps.withColumns({DAY: F.date_add(DAY, "step_no"), SPLIT: F.lit(TEST)})
+    return series.select(*keys, DAY, value, F.lit(TRAIN).alias(SPLIT)).unionByName(coming, allowMissingColumns=True)
+
+
 def forecast_held_out(
     split: DataFrame,
     keys: Sequence[str],

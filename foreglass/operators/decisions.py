@@ -122,6 +122,11 @@ def cost_vs_f1(curve: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def expected_profit(score: str) -> Column:
+    """The loss that a contact is expected to avert, less its price."""
+    return LOST_CUSTOMER_COST * F.col(score) - CONTACT_COST
+
+
 def worth_contacting(score: str, threshold: float = CONTACT_THRESHOLD) -> Column:
     """Whether a risk justifies a contact. A missing one does not."""
     return F.col(score).isNotNull() & ~F.isnan(score) & (F.col(score) >= threshold)

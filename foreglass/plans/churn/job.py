@@ -1,10 +1,11 @@
-"""The entry point for churn outreach."""
+"""Entry points for churn outreach."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foreglass.operators.decisions import outreach_list, worth_contacting
+from foreglass.models.forest import Forest
+from foreglass.operators.decisions import CONTACT_THRESHOLD, expected_profit, outreach_list, worth_contacting
 from foreglass.operators.selection import union_sources
 from foreglass.plans.churn.customers import (
     CHURN,
@@ -19,18 +20,53 @@ from foreglass.sources import schemas
 from foreglass.sources.files import read_input
 from foreglass.sources.outputs import Outputs
 
+MODEL_FOLDER = "model"
+CUSTOMERS = "customers"
 
-def plan_outreach(spark: SparkSession, messages: str, output: str) -> DataFrame:
-    """Score every customer's churn risk and rank those who are worth a contact.
 
-    Training customers are scored too, since they can still be kept. The others get a null ``contact_rank``.
-    """
+def train_churn_model(spark: SparkSession, messages: str, model: str, output: str) -> Forest:
+    """Train the churn forest on a labelled chat log, save it in the folder ``model`` and report its quality."""
     out = Outputs(spark, output)
-    customers = out.table("customers", customer_rollup(read_input(spark, messages, schemas.CHAT_LOGS, multiline=True)))
+    customers = out.table(CUSTOMERS, customer_rollup(read_input(spark, messages, schemas.CHAT_LOGS, multiline=True)))
     forest, test_scores = fit_churn_forest(customers)
-    test_scores, risks = out.tables(
-        test_scores=test_scores, risks=forest.score(customers.select(CUSTOMER, *FEATURES, CHURN))
-    )
+    forest.save(model)
+    test_scores = out.table("test_scores", test_scores)
     out.reports(cohort_means=cohort_means(customers), model_quality=churn_quality(test_scores))
-    contacts = out.table("contact_list", outreach_list(risks, [], CUSTOMER, "risk"))
-    return union_sources([contacts, risks.where(~worth_contacting("risk"))])
+    return forest
+
+
+def score_customers(
+    spark: SparkSession, messages: str, model: str, output: str, threshold: float = CONTACT_THRESHOLD
+) -> DataFrame:
+    """Score the customers of a chat log with the forest saved in ``model``, and rank those worth a contact.
+
+    The log needs no labels. Customers whose risk is under ``threshold`` get a null ``contact_rank``.
+    """
+    forest = Forest.load(spark, model)
+    log = read_input(spark, messages, schemas.UNLABELLED_CHAT_LOGS, multiline=True).drop(CHURN)
+    return rank_customers(forest, customer_rollup(log), Outputs(spark, output), threshold)
+
+
+def rank_customers(
+    forest: Forest, customers: DataFrame, out: Outputs, threshold: float = CONTACT_THRESHOLD
+) -> DataFrame:
+    """:func:`score_customers` for customers that are already rolled up."""
+    risks = forest.score(customers.select(CUSTOMER, *FEATURES))
+    return _write_contacts(risks.withColumn("expected_profit", expected_profit("risk")), out, threshold)
+
+
+def plan_outreach(spark: SparkSession, messages: str, output: str, threshold: float = CONTACT_THRESHOLD) -> DataFrame:
+    """Train and save the churn forest, score every customer and rank those who are worth a contact.
+
+    Training customers are scored too, since they can still be kept. The others get a null ``contact_rank``.
+    """
+    out = Outputs(spark, output)
+    forest = train_churn_model(spark, messages, out.path(MODEL_FOLDER), output)
+    return _write_contacts(forest.score(out.read(CUSTOMERS).select(CUSTOMER, *FEATURES, CHURN)), out, threshold)
+
+
+def _write_contacts(risks: DataFrame, out: Outputs, threshold: float) -> DataFrame:
+    risks = out.table("risks", risks)
+    contacts = out.table("contact_list", outreach_list(risks, [], CUSTOMER, "risk", threshold))
+    out.report("contact_count", contacts.selectExpr("count(*) AS n_contacts"))
+    return union_sources([contacts, risks.where(~worth_contacting("risk", threshold))])

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from foreglass.models.forest import Forest
 from foreglass.operators import cleaning
 from foreglass.operators.joins import lookup_join
+from foreglass.operators.splits import is_train
 from foreglass.plans.churn import customers, job
 from foreglass.runtime import materialise, scratch_folder
 from foreglass.sources.files import read_table, table_path
+from foreglass.sources.outputs import Outputs
 
 TABLE = "chat_logs"
 
@@ -39,3 +42,12 @@ def churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_outreach_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole outreach job: every customer's risk, and a rank for those worth a contact."""
     return job.plan_outreach(spark, table_path(data_dir, TABLE), scratch_folder(spark, "churn-outreach"))
+
+
+def churn_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The risk, expected profit and contact rank of all customers that a saved churn forest was not trained on."""
+    model, out = scratch_folder(spark, "churn-forest"), Outputs(spark, scratch_folder(spark, "churn-scoring"))
+    job.train_churn_model(spark, table_path(data_dir, TABLE), model, out.folder)
+    everyone = out.read(job.CUSTOMERS)
+    new = everyone.join(customers.split_customers(everyone).where(is_train()), customers.CUSTOMER, "anti")
+    return job.rank_customers(Forest.load(spark, model), new, out)

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from foreglass.models.autoregression import PooledAutoregression, autoregression
+from foreglass.models.autoregression import COEFFICIENT_SCHEMA, PooledAutoregression, autoregression
 from foreglass.models.lstm import Lstm
 from foreglass.operators.backtest import mape
 from foreglass.operators.selection import drop_null_rows
-from foreglass.operators.sequences import next_step_forecasts, sequence_dataset
+from foreglass.operators.sequences import TRAIN_SHARE, WINDOW, next_step_forecasts, sequence_dataset
 from foreglass.operators.splits import is_test
 from foreglass.runtime import partition_for_fitting
 from foreglass.sources import schemas
@@ -21,7 +23,7 @@ DATE, PRICE = "trade_date", "close_price"
 FORECAST_SCHEMA = "ticker string, trade_date date, actual double, forecast double"
 
 
-def price_windows(prices: DataFrame) -> DataFrame:
+def price_windows(prices: DataFrame, window: int = WINDOW, train_share: Fraction = TRAIN_SHARE) -> DataFrame:
     """The sequence dataset of closing prices, with each target's unscaled ``previous`` price.
 
     Repeated rows collapse first, which leaves a ticker at most one row per day. The prices then move to where they
@@ -29,13 +31,16 @@ def price_windows(prices: DataFrame) -> DataFrame:
     """
     daily = drop_null_rows(prices, [PRICE]).groupBy(*TICKER, DATE).agg(F.max(PRICE).alias(PRICE))
     previous = F.lag(PRICE).over(Window.partitionBy(*TICKER).orderBy(DATE))
-    return sequence_dataset(partition_for_fitting(daily, TICKER).withColumn("previous", previous), TICKER, DATE, PRICE)
+    placed = partition_for_fitting(daily, TICKER).withColumn("previous", previous)
+    return sequence_dataset(placed, TICKER, DATE, PRICE, window, train_share)
 
 
-def forecast_prices(spark: SparkSession, prices: str, output: str) -> DataFrame:
+def forecast_prices(
+    spark: SparkSession, prices: str, output: str, window: int = WINDOW, train_share: Fraction = TRAIN_SHARE
+) -> DataFrame:
     """Compare a recurrent network, a linear autoregression and yesterday's price as forecasts for each ticker."""
     out, table = Outputs(spark, output), drop_null_rows(read_input(spark, prices, schemas.STOCK_PRICES), [PRICE])
-    windows = price_windows(table)
+    windows = price_windows(table, window, train_share)
     _, forecasts = out.tables(
         scaling_bounds=table.groupBy(*TICKER).agg(F.min(PRICE).alias("min_price"), F.max(PRICE).alias("max_price")),
         forecasts=next_step_forecasts(windows, TICKER, DATE, ar=autoregression, lstm=Lstm()),
@@ -52,12 +57,24 @@ def forecast_prices(spark: SparkSession, prices: str, output: str) -> DataFrame:
     return out.report("comparison", walk.join(models, list(TICKER)).withColumn("winner", winner))
 
 
-def forecast_prices_pooled(spark: SparkSession, prices: str, output: str) -> DataFrame:
+def fit_pooled_model(
+    spark: SparkSession, prices: str, output: str, window: int = WINDOW, train_share: Fraction = TRAIN_SHARE
+) -> DataFrame:
+    """Write the coefficients of one autoregression for all tickers; none if no ticker has a training window."""
+    windows = price_windows(read_input(spark, prices, schemas.STOCK_PRICES), window, train_share)
+    return _report(PooledAutoregression.fit(windows), Outputs(spark, output))
+
+
+def forecast_prices_pooled(
+    spark: SparkSession, prices: str, output: str, window: int = WINDOW, train_share: Fraction = TRAIN_SHARE
+) -> DataFrame:
     """Forecast all tickers with one shared autoregression, and report its coefficients."""
-    out = Outputs(spark, output)
-    windows = price_windows(read_input(spark, prices, schemas.STOCK_PRICES))
-    model = PooledAutoregression.fit(windows)
-    if model is None:
-        return out.table("forecasts", small_table(spark, [], FORECAST_SCHEMA))
-    out.report("coefficients", model.coefficients(spark))
-    return out.table("forecasts", model.forecast(windows, TICKER, DATE))
+    windows = price_windows(read_input(spark, prices, schemas.STOCK_PRICES), window, train_share)
+    model, out = PooledAutoregression.fit(windows), Outputs(spark, output)
+    _report(model, out)
+    forecasts = model.forecast(windows, TICKER, DATE) if model else small_table(spark, [], FORECAST_SCHEMA)
+    return out.table("forecasts", forecasts)
+
+
+def _report(model: PooledAutoregression | None, out: Outputs) -> DataFrame:
+    return out.report("coefficients", small_table(out.spark, model.coefficients() if model else [], COEFFICIENT_SCHEMA))

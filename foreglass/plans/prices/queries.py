@@ -42,6 +42,11 @@ def pooled_ar_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.forecast_prices_pooled(spark, table_path(data_dir, TABLE), scratch_folder(spark, "pooled-prices"))
 
 
+def pooled_ar_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The intercept and the 21 lag weights of the autoregression that all tickers share."""
+    return job.fit_pooled_model(spark, table_path(data_dir, TABLE), scratch_folder(spark, "pooled-model"))
+
+
 def price_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole price job: each ticker's percentage errors and its better model."""
     return job.forecast_prices(spark, table_path(data_dir, TABLE), scratch_folder(spark, "price-forecast"))

@@ -7,19 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foreglass.models.arima import arima_forecast, sarima_forecast
-from foreglass.models.trend import trend_seasonal_forecast
-from foreglass.operators.backtest import HOLDOUT_DAYS, MIN_TRAINING_DAYS, forecast_metrics, hold_out, select_forecaster
-from foreglass.operators.joins import side_by_side
+from foreglass.models.arima import ARIMA_ORDERS, SARIMA_ORDERS, Order
+from foreglass.operators.backtest import HOLDOUT_DAYS, forecast_metrics, hold_out
 from foreglass.operators.selection import union_sources
+from foreglass.plans.revenue.forecasts import chosen_models, forecasters, outlook, recommendations
 from foreglass.plans.revenue.loads import RevenueTable
 from foreglass.plans.revenue.series import REVENUE, SHOP, Ledger, series_findings
 from foreglass.sources import schemas
 from foreglass.sources.files import read_input
 from foreglass.sources.outputs import Outputs
 
-# The first is the simple incumbent that the others have to beat.
-FORECASTERS = {"arima": arima_forecast, "sarima": sarima_forecast, "trend": trend_seasonal_forecast}
+OUTLOOK_DAYS = 30
 
 
 def _read(spark: SparkSession, orders: str, payments: str) -> tuple[DataFrame, DataFrame]:
@@ -36,33 +34,45 @@ def build_daily_revenue(
 
 
 def update_daily_revenue(spark: SparkSession, orders: str, payments: str, output: str) -> DataFrame:
-    """Merge the quarterly payment loads that are not applied yet into the stored daily revenue table."""
+    """Merge the quarterly payment loads that are new or have grown into the stored daily revenue table."""
     table = RevenueTable(spark, output)
     table.add_quarterly_loads(*_read(spark, orders, payments))
     return table.series()
 
 
 def forecast_revenue(
-    spark: SparkSession, orders: str, payments: str, output: str, keys: Sequence[str] = SHOP
+    spark: SparkSession,
+    orders: str,
+    payments: str,
+    output: str,
+    keys: Sequence[str] = SHOP,
+    holdout_days: int = HOLDOUT_DAYS,
+    plain_model: Order = ARIMA_ORDERS[0],
+    seasonal_model: Order = SARIMA_ORDERS[0],
 ) -> DataFrame:
-    """Diagnose each shop's revenue, try three forecasters on its last 30 days and recommend one."""
-    out = Outputs(spark, output)
+    """Diagnose each shop's revenue, try three forecasters on its last days and recommend one."""
+    out, models = Outputs(spark, output), forecasters(plain_model, seasonal_model)
     series = build_daily_revenue(spark, orders, payments, output, keys)
-    split = hold_out(series, keys)
-    candidates = [fit(split, keys, REVENUE).withColumn("model", F.lit(name)) for name, fit in FORECASTERS.items()]
+    split = hold_out(series, keys, holdout_days)
+    candidates = [fit(split, keys, REVENUE).withColumn("model", F.lit(name)) for name, fit in models.items()]
     findings, forecasts = out.tables(findings=series_findings(series, keys), forecasts=union_sources(candidates))
     errors = out.table("forecast_errors", forecast_metrics(forecasts, [*keys, "model"]))
+    return out.report("recommendations", recommendations(findings, errors, keys, list(models), holdout_days))
+
 
-    choices = select_forecaster(errors, keys, "model", list(FORECASTERS))
-    n_train = F.greatest(F.col("n_days") - HOLDOUT_DAYS, F.lit(0))
-    recommendations = side_by_side(keys, findings, choices).select(
-        *keys,
-        n_train.alias("n_train"),
-        "zero_days",
-        F.when(n_train >= MIN_TRAINING_DAYS, "ok").otherwise("too_short").alias("status"),
-        *[f"{name}_smape" for name in FORECASTERS],
-        "sarima_gain",
-        "trend_gain",
-        "recommended",
-    )
-    return out.report("recommendations", recommendations)
+def publish_outlook(
+    spark: SparkSession,
+    orders: str,
+    payments: str,
+    output: str,
+    keys: Sequence[str] = SHOP,
+    holdout_days: int = HOLDOUT_DAYS,
+    plain_model: Order = ARIMA_ORDERS[0],
+    seasonal_model: Order = SARIMA_ORDERS[0],
+    outlook_days: int = OUTLOOK_DAYS,
+) -> DataFrame:
+    """Choose each shop's forecaster, refit it to the whole history and write the revenue of the coming days."""
+    out, models = Outputs(spark, output), forecasters(plain_model, seasonal_model)
+    recommended = forecast_revenue(spark, orders, payments, output, keys, holdout_days, plain_model, seasonal_model)
+    chosen = out.report("chosen_models", chosen_models(recommended, keys, list(models)))
+    return out.table("outlook", outlook(out.read("daily_revenue"), chosen, keys, models, outlook_days))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from foreglass.models import arima, trend
-from foreglass.operators import autocorrelation, backtest
+from foreglass.operators import autocorrelation, backtest, splits
 from foreglass.operators import series as daily
 from foreglass.plans.revenue import job, series
 from foreglass.plans.revenue.series import REVENUE, SHOP
@@ -100,8 +100,9 @@ def series_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_by_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days that each shop's forecasters learn from, and the last 30 on which they are judged."""
-    return _split(spark, data_dir).drop("n_payments", "n_train")
+    """Every day of every shop, marked as one to learn from or as one of the last 30, on which to judge a forecast."""
+    split = splits.holdout_by_days(_series(spark, data_dir), SHOP, daily.DAY, backtest.HOLDOUT_DAYS)
+    return split.drop("n_payments", "n_train")
 
 
 def arima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,6 +149,6 @@ def revenue_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.forecast_revenue(spark, *_paths(data_dir), scratch_folder(spark, "revenue-forecast"))
 
 
-def total_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The forecasting job for all shops together: one recommended model for the whole business."""
-    return job.forecast_revenue(spark, *_paths(data_dir), scratch_folder(spark, "total-forecast"), keys=())
+def revenue_outlook_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The coming 30 days of every shop's revenue, by its recommended forecaster refitted to its whole history."""
+    return job.publish_outlook(spark, *_paths(data_dir), scratch_folder(spark, "revenue-outlook"))

@@ -116,7 +116,6 @@ HOLDOUT_BY_DAYS = f"""
 SELECT shop_id, ds, revenue, if(ds > max(ds) OVER shop - 30, 'test', 'train') AS split_name
 FROM ({DAILY_REVENUE})
 WINDOW shop AS (PARTITION BY shop_id)
-QUALIFY count(*) OVER shop >= 58
 """
 
 FORECAST_METRICS = f"""

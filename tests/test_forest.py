@@ -2,7 +2,9 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import functions as F
 
+from foreglass.models import forest as forests
 from foreglass.models.forest import Forest
 from foreglass.plans.churn import job, queries, sql
 from foreglass.plans.readmission.queries import leakage_audit
@@ -47,6 +49,7 @@ def test_scores_are_those_of_the_trees_that_mllib_grew(examples, monkeypatch):
     grow, grown = RandomForestClassifier.fit, []
 
     def grow_and_keep(learner, rows):
+        assert rows.rdd.getNumPartitions() > 1
         grown.append(grow(learner, rows))
         return grown[-1]
 
@@ -92,3 +95,39 @@ def test_leaky_column_stands_out(spark, tables):
     audit = frame(leakage_audit(spark, tables)).set_index(["split_name", "predictor"]).loc["test"]
     assert audit.loc["with_suspect", "accuracy"] >= audit.drop("with_suspect")["accuracy"].max() + 0.05
     assert audit.loc["majority", "fn"] == audit.loc["majority", "n_positive"] and audit["n_rows"].nunique() == 1
+
+
+def test_trees_that_were_read_wrongly_fail_the_fit(examples, monkeypatch):
+    read_nodes = forests._node_table
+    swapped = {"left_no": F.col("right_no"), "right_no": F.col("left_no")}
+    monkeypatch.setattr(forests, "_node_table", lambda *given: read_nodes(*given).withColumns(swapped))
+    with pytest.raises(RuntimeError, match="cannot read"):
+        fit(examples)
+
+
+def test_new_customers_get_the_risks_of_the_churn_model(spark, tables):
+    new = frame(queries.churn_scoring_job(spark, tables)).set_index("customer_id")
+    tested = frame(queries.churn_model(spark, tables)).set_index("customer_id")
+    everyone = run_sql(tables, sql.ENTITY_ROLLUP).to_pandas().set_index("customer_id")
+    assert list(new) == ["n_messages", "cancel_count", "risk", "expected_profit", "contact_rank"]
+    assert sorted(new.index) == sorted([*tested.index, *everyone.index[~everyone["churn"].isin([0, 1])]])
+    np.testing.assert_array_equal(new.loc[tested.index, "risk"], tested["risk"])
+    np.testing.assert_allclose(new["expected_profit"], 100 * new["risk"] - 10)
+    listed = new[new["risk"] >= 0.1].sort_values(["risk", "customer_id"], ascending=[False, True])
+    assert list(listed["contact_rank"]) == list(range(1, new["contact_rank"].count() + 1))
+    assert new.groupby(new["cancel_count"] > 0)["risk"].mean().diff()[True] >= 0.2
+
+
+def test_a_saved_forest_scores_a_log_without_labels(spark, tables, tmp_path, monkeypatch):
+    model, output = str(tmp_path / "model"), str(tmp_path)
+    log = export_csv(read(tables, "chat_logs").drop_columns("churn"), tmp_path / "new.csv")
+    with pytest.raises(FileNotFoundError, match="model"):
+        job.score_customers(spark, log, model, output)
+    job.train_churn_model(spark, f"{tables}/chat_logs.parquet", model, output)
+    monkeypatch.delattr(Forest, "fit")
+
+    scored = frame(job.score_customers(spark, log, model, output, threshold=0.4)).set_index("customer_id")
+    tested = read(tmp_path, "test_scores").to_pandas()
+    np.testing.assert_array_equal(scored.loc[tested["customer_id"], "risk"], tested["risk"])
+    assert list(scored["contact_rank"].notna()) == list(scored["risk"] >= 0.4) != list(scored["risk"] >= 0.1)
+    assert read(tmp_path, "contact_count").to_pylist() == [{"n_contacts": scored["contact_rank"].max()}]

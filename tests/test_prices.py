@@ -1,3 +1,5 @@
+from fractions import Fraction
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -5,7 +7,7 @@ import pytest
 from foreglass.models.lstm import Lstm, squared_error_gradient, unroll
 from foreglass.models.optimisers import flatten, unflatten
 from foreglass.plans.prices import job, queries, sql
-from tests.support import export_csv, frame, numeric_gradient, read, run_sql
+from tests.support import day, export_csv, frame, numeric_gradient, read, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -69,3 +71,23 @@ def test_price_job_from_csv(spark, tables, tmp_path):
     np.testing.assert_array_equal(
         frame(queries.lstm_forecast(spark, tables), "ticker", "trade_date")["forecast"], written["lstm"]
     )
+
+
+def test_pooled_coefficients_are_the_least_squares_fit(spark, awkward_tables, windows):
+    train = windows[windows["split_name"] == "train"]
+    design = np.column_stack([np.ones(len(train)), np.stack(train["history"])[:, ::-1]])
+    result = frame(queries.pooled_ar_coefficients(spark, awkward_tables), "lag_no")
+    assert list(result["lag_no"]) == list(range(22)) and set(result["n_train"]) == {len(train)}
+    np.testing.assert_allclose(result["coefficient"], np.linalg.lstsq(design, train["target"])[0], atol=1e-8)
+
+
+def test_window_and_share_are_settings_and_the_walk_repeats_yesterday(spark, tmp_path):
+    prices = tmp_path / "prices.csv"
+    lines = [f"A,{day(n)},{price}\n" for n, price in enumerate([1, 2, 4, 8, 10, 0, 5])]
+    prices.write_text("".join(["ticker,trade_date,close_price\n", *lines]))
+    settings = {"window": 1, "train_share": Fraction(1, 2)}
+    row = job.forecast_prices(spark, str(prices), str(tmp_path), **settings).first()
+    assert (row.n_train, row.n_test, row.zero_actuals, row.walk_mape, row.ar_mape) == pytest.approx((3, 3, 1, 60, 80))
+    doubling = frame(job.fit_pooled_model(spark, str(prices), str(tmp_path), **settings), "lag_no")
+    np.testing.assert_allclose(doubling, [[0, 0, 3], [1, 2, 3]], atol=1e-12)
+    assert job.fit_pooled_model(spark, str(prices), str(tmp_path)).count() == 0

@@ -1,15 +1,21 @@
 import datetime as dt
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
 from foreglass import cli
+from foreglass.models.arima import ARIMA_ORDERS, SARIMA_ORDERS
+from foreglass.operators.backtest import hold_out
 from foreglass.plans.revenue import job, queries, sql
+from foreglass.plans.revenue.forecasts import forecasters
 from foreglass.plans.revenue.loads import RevenueTable
-from tests.support import assert_same_rows, export_csv, frame, read, run_sql
+from foreglass.sources import stored
+from foreglass.sources.files import small_table
+from tests.support import assert_same_rows, day, export_csv, frame, read, run_sql, tuples
 
 
 @pytest.fixture
@@ -38,8 +44,8 @@ def test_forecast_job_from_csv(spark, awkward_tables, exports, tmp_path):
         assert shop.recommended == (challenger if shop.sarima_gain > 5 or shop.trend_gain > 5 else "arima")
 
 
-def test_forecast_job_for_all_shops_together(spark, awkward_tables):
-    (result,) = queries.total_revenue_forecast(spark, awkward_tables).collect()
+def test_forecast_job_for_all_shops_together(spark, awkward_tables, exports, tmp_path):
+    (result,) = job.forecast_revenue(spark, *exports, str(tmp_path), keys=()).collect()
     revenue = run_sql(awkward_tables, sql.TOTAL_DAILY_REVENUE)["revenue"].to_pylist()
     assert (result.n_train, result.zero_days, result.status) == (len(revenue) - 30, revenue.count(0), "ok")
     assert result.trend_gain == pytest.approx(100 * (1 - result.trend_smape / result.arima_smape))
@@ -52,14 +58,89 @@ def test_an_unreadable_purchase_time_fails_the_job_by_name(spark, exports, tmp_p
         job.forecast_revenue(spark, *exports, str(tmp_path))
 
 
-def test_stored_revenue_is_right_after_each_run_and_applies_no_load_twice(spark, awkward_tables, tmp_path):
-    payments, output = read(awkward_tables, "order_payments"), str(tmp_path / "revenue")
-    inputs = [str(tmp_path / f"{name}.parquet") for name in ("shop_orders", "order_payments")]
+@pytest.fixture
+def update(spark, awkward_tables, tmp_path):
+    """Update the stored table with the payments that arrived in a period, and compare it with those payments."""
+    inputs = [str(tmp_path / f"{name}.parquet") for name in queries.TABLES]
     pq.write_table(read(awkward_tables, "shop_orders"), inputs[0])
+
+    def run(until: dt.datetime, since: dt.datetime = dt.datetime(2000, 1, 1)) -> list[str]:
+        arrived = (pc.field("received_at") >= since) & (pc.field("received_at") < until)
+        pq.write_table(read(awkward_tables, "order_payments").filter(arrived), inputs[1])
+        series = job.update_daily_revenue(spark, *inputs, str(tmp_path / "revenue"))
+        assert_same_rows(series, run_sql(tmp_path, sql.DAILY_REVENUE_UPSERT))
+        return [load.quarter for load in RevenueTable(spark, str(tmp_path / "revenue")).applied()]
+
+    return run
+
+
+def test_stored_revenue_is_right_after_each_run_and_applies_no_load_twice(update):
     for until in (dt.datetime(2017, 7, 1), dt.datetime(2018, 1, 1), dt.datetime(2018, 1, 1)):
-        pq.write_table(payments.filter(pc.field("received_at") < until), inputs[1])
-        assert_same_rows(job.update_daily_revenue(spark, *inputs, output), run_sql(tmp_path, sql.DAILY_REVENUE_UPSERT))
-    assert RevenueTable(spark, output).commits()[-4:] == ["2017-01-01", "2017-04-01", "2017-07-01", "2017-10-01"]
+        applied = update(until)
+    assert applied[-4:] == ["2017-01-01", "2017-04-01", "2017-07-01", "2017-10-01"]
+
+
+def test_a_run_in_mid_quarter_loses_no_later_payment(update, monkeypatch):
+    def stop(spark, path):
+        raise InterruptedError
+
+    update(dt.datetime(2017, 2, 15))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(stored, "touch", stop)
+        update(dt.datetime(2017, 4, 1))
+    assert update(dt.datetime(2017, 2, 15)).count("2017-01-01") == 1
+    assert [update(dt.datetime(2017, 4, 1)).count("2017-01-01") for _ in range(2)] == [2, 2]
+    with pytest.raises(ValueError, match="2017-01-01 lacks payments"):
+        update(dt.datetime(2017, 4, 1), since=dt.datetime(2017, 2, 15))
+
+
+def write_sales(folder, **amounts) -> list[str]:
+    """One order per shop and day, with these amounts from the first day on."""
+    shops, days, values = zip(*((shop, n, float(y)) for shop, ys in amounts.items() for n, y in enumerate(ys)))
+    ids, times = list(map(str, range(len(days)))), [dt.datetime.combine(day(n), dt.time()) for n in days]
+    orders = {"shop_id": shops, "order_status": ["delivered"] * len(ids), "order_purchase_timestamp": times}
+    payments = {"payment_sequential": days, "payment_type": shops, "payment_value": values, "received_at": times}
+    paths = [str(folder / f"{name}.parquet") for name in queries.TABLES]
+    for path, columns in zip(paths, (orders, payments)):
+        pq.write_table(pa.table({"order_id": ids, **columns}), path)
+    return paths
+
+
+def test_holdout_keeps_a_shop_of_ten_days(spark, tmp_path):
+    write_sales(tmp_path, brief=[1] * 10, longer=[2] * 33)
+    assert tuples(queries.holdout_by_days(spark, str(tmp_path))) == [
+        *[("brief", day(n), 1, "test") for n in range(10)],
+        *[("longer", day(n), 2, "train" if n < 3 else "test") for n in range(33)],
+    ]
+
+
+def test_outlook_is_what_the_recommended_model_gives_if_more_days_follow(spark, tables):
+    outlook = frame(queries.revenue_outlook_job(spark, tables), "shop_id", "ds")
+    advice = frame(queries.revenue_forecast_job(spark, tables)).set_index("shop_id")
+    models = forecasters(ARIMA_ORDERS[0], SARIMA_ORDERS[0])
+    assert list(outlook)[2:] == "step_no n_days model_name holdout_smape forecast band_low band_high".split()
+    assert set(outlook["shop_id"]) == set(advice.index) and outlook["model_name"].nunique() >= 3
+    for shop, series in run_sql(tables, sql.DAILY_REVENUE).sort_by("ds").to_pandas().groupby("shop_id"):
+        own, name, revenue = outlook[outlook["shop_id"] == shop], advice.loc[shop, "recommended"], series["revenue"]
+        coming = [series["ds"].max() + dt.timedelta(days=step) for step in range(1, 31)]
+        assert (list(own["ds"]), list(own["step_no"])) == (coming, list(range(1, 31)))
+        assert set(zip(own["model_name"], own["n_days"])) == {(name or "last_value", len(series))}
+        np.testing.assert_array_equal(own["holdout_smape"], advice.loc[shop, f"{name}_smape"] if name else np.nan)
+        values = map(float, [*revenue, *[0] * 30])
+        longer = small_table(spark, zip([*series["ds"], *coming], values), "ds date, y double")
+        expected = frame(models[name](hold_out(longer, []), [], "y"), "ds")["forecast"] if name else revenue.iloc[-1]
+        np.testing.assert_allclose(own["forecast"], np.float64(expected))
+
+
+def test_outlook_takes_its_days_and_orders_from_the_command_line(spark, tmp_path):
+    orders, payments = write_sales(tmp_path, rising=range(10, 50), rhythm=[10, 50, 20, 90, 30] * 8)
+    settings = "--holdout-days 5 --outlook-days 3 --plain-model 0,2,0 --seasonal-model 0,0,0,0,1,0,5"
+    locations = "--orders", orders, "--payments", payments, "--output", str(tmp_path)
+    cli.main(["publish-outlook", *locations, *settings.split()])
+    outlook = read(tmp_path, "outlook").to_pandas().sort_values(["shop_id", "ds"])
+    assert list(outlook["model_name"]) == ["sarima"] * 3 + ["arima"] * 3
+    np.testing.assert_allclose(outlook["forecast"], [10, 50, 20, 50, 51, 52])
+    np.testing.assert_allclose(outlook[["band_low", "band_high"]][:2], [[8, 12], [40, 60]])
 
 
 def test_command_line_runs_a_job_without_the_shop_key(spark, awkward_tables, exports, tmp_path, caplog):

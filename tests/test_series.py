@@ -228,3 +228,28 @@ def test_a_challenger_must_gain_more_than_five_percent(spark):
         "perfect": "a",
         "blank": "a",
     }
+
+
+def test_arima_query_has_a_band_of_a_fifth_each_way(spark, awkward_tables):
+    rows = frame(queries.arima_forecast(spark, awkward_tables))
+    np.testing.assert_allclose(rows[["band_low", "band_high"]], np.outer(rows["forecast"], [0.8, 1.2]))
+
+
+def test_p_values_follow_both_of_mackinnons_curves(spark):
+    walks = {f"walk{seed}": noise(100, seed).cumsum() for seed in range(12)}
+    growth = 1.05 ** np.arange(100) + 0.01 * noise(100)
+    result = frame(adf_test(daily(spark, **walks, noise=noise(900), growth=growth), ["key"], "y")).set_index("key")
+    t = result.loc[list(walks), "statistic"]
+    z = np.where(
+        t <= -1.61, 2.1659 + 1.4412 * t + 0.038269 * t**2, 1.7339 + 0.93202 * t - 0.12745 * t**2 - 0.010368 * t**3
+    )
+    assert t.min() < -1.61 < t.max() and list(result.loc[["noise", "growth"], "p_value"]) == [0, 1]
+    np.testing.assert_allclose(result.loc[list(walks), "p_value"], [math.erfc(-x / math.sqrt(2)) / 2 for x in z])
+
+
+def test_arima_fits_a_series_of_eighty_years(spark):
+    shocks = np.append(noise(29_999), 8.0)
+    levels = np.convolve(shocks, [1, 0.5])[:30_000].cumsum()
+    rows = forecast(spark, lambda *given: arima_forecast(*given, [Order((0, 1, 1))]), a=[*levels, *[0] * 30])["a"]
+    np.testing.assert_allclose(rows["forecast"] - levels[-1], 4, rtol=0.03)
+    np.testing.assert_allclose(rows["aic"], 30_000 * (math.log(2 * math.pi * np.mean(shocks**2)) + 1), atol=10)
