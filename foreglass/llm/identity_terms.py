@@ -22,7 +22,8 @@ IDENTITY_TERMS = (
     ("muslime", "christen", "juden", "atheisten", "frauen", "männer", "ausländer", "homosexuelle"),
 )
 
-SENTENCE = re.compile(r"[^.!?\n]+")
+# Text without punctuation is cut into sentences of 64 words.
+SENTENCE = re.compile(r"(?:[^.!?\s]+[^\S\n]*){1,64}")
 
 
 class Counterfactuals:

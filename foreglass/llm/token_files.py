@@ -38,6 +38,9 @@ BLOCKS = (
 )
 WORD_SHARING_BYTES = 48 << 20
 
+# Parts grow rather than exceed this number, which bounds the table of parts. A task streams a part of any size.
+MAX_PARTS = 50_000
+
 # Parquet by default looks at sizes only every 100 rows, which is too seldom for rows of a megabyte.
 LARGE_ROWS = {
     "compression": "zstd",
@@ -84,13 +87,12 @@ class TokenFiles:
 
         docs = ids_and_texts(docs)
         n_bytes = docs.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
-        n_parts = max(math.ceil(n_bytes / part_bytes), core_count(self.spark))
+        n_parts = min(max(math.ceil(n_bytes / part_bytes), core_count(self.spark)), MAX_PARTS)
         order = F.col("doc_id").asc_nulls_last(), F.xxhash64("text")
         rows = docs.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
         rows = rows.select(F.spark_partition_id().alias("part"), "doc_id", F.make_valid_utf8("text").alias("text"))
         rows.mapInArrow(blocks, BLOCKS).write.options(**LARGE_ROWS).parquet(f"{self.folder}/blocks")
 
-        # One row per task that wrote: few enough for a window without partitions.
         parts = self.blocks().groupBy("part").agg(F.sum("n_tokens").alias("n_tokens"))
         start = F.sum("n_tokens").over(Window.orderBy("part")) - F.col("n_tokens")
         parts.withColumn("start", start).write.parquet(f"{self.folder}/parts")

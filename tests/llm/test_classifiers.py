@@ -52,7 +52,7 @@ def test_attention_finds_the_one_bad_passage_from_document_labels(spark):
 
 def test_counterfactuals_swap_whole_words_sentence_by_sentence():
     pairs = Counterfactuals([("Elves", "orcs", "gnomes")]).pairs("Shelves fell. Elves, dear ELVES!\nNo one else")
-    assert list(pairs) == [(" elves, dear elves", " orcs, dear orcs"), (" elves, dear elves", " gnomes, dear gnomes")]
+    assert list(pairs) == [("elves, dear elves", "orcs, dear orcs"), ("elves, dear elves", "gnomes, dear gnomes")]
 
 
 def test_pairing_clears_neutral_mentions_and_still_catches_abuse(spark):

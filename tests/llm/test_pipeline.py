@@ -4,6 +4,7 @@ import pytest
 
 import corpus_pipeline
 from foreglass.llm import queries
+from foreglass.llm.__main__ import main
 from foreglass.llm.sentence_pieces import decode_documents
 from foreglass.runtime import stored
 from tests.llm.corpora import ODD_ROWS, documents, edited, ids_of, prose
@@ -44,3 +45,8 @@ def test_stages_pass_on_all_columns_of_odd_and_empty_tables(spark, folder, rows,
         assert docs.dtypes == given.dtypes
         docs = stored(stage(spark, docs, folder), name)
     assert tuples(docs.where("lossless"), "doc_id") == ids_of(zip(kept))
+
+
+def test_command_line_writes_one_result(spark, folder, tmp_path):
+    main(["benchmark-contamination", folder, str(tmp_path / "report")])
+    assert tuples(spark.read.parquet(str(tmp_path / "report")).where("contaminated")) == [(63, True, 1, 1.0)]
