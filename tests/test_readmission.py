@@ -164,7 +164,7 @@ def test_csv_with_quoted_line_feeds_gives_the_results_of_parquet(spark, awkward_
     raw = export_csv(read(awkward_tables, "hospital_records"), tmp_path / "records.csv")
     assert_same_rows(job.audit_patients(spark, raw, str(tmp_path)), run_sql(awkward_tables, sql.RECORD_AUDIT))
     # The export writes NaN as an empty field.
-    as_null = ", ".join(f"nullif({name}, 'nan') AS {name}" for name in ("cholesterol", "followup_charge"))
+    as_null = ", ".join(f"if(isnan({name}), NULL, {name}) AS {name}" for name in ("cholesterol", "followup_charge"))
     cleaned = run_sql(awkward_tables, f"SELECT * REPLACE ({as_null}) FROM ({sql.CLEAN_RECORDS})")
     assert_same_rows(job.clean_patients(spark, raw, str(tmp_path)), cleaned)
     parquet = f"{awkward_tables}/hospital_records.parquet"
