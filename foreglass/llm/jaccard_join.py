@@ -2,34 +2,37 @@
 
 1. Equal texts become one *node*, so a group of exact copies costs as much as one document.
 2. Nodes are shuffled on their band hashes. The least node of a bucket with several nodes is its *leader*.
-3. All buckets with one leader form a *cell*. Near copies share most bands, but only a few leaders, so a text travels
+3. Nodes in crowded buckets are compared with their crowd's most typical text. The Jaccard distance is a metric, so
+   those close enough to it, its *core*, are all linked to each other without being compared.
+4. All buckets with one leader form a *cell*. Near copies share most bands, but only a few leaders, so a text travels
    to a few cells instead of to every band.
-4. Cells are cut into bounded *tiles*. A tile verifies its candidates on their full n-gram sets and returns one row per
+5. Cells are cut into bounded *tiles*. A tile verifies its candidates on their full n-gram sets and returns one row per
    node: a count of links and an edge of a spanning forest. Pairs never become rows.
-5. The connected components of those edges are the classes.
+6. The connected components of those edges are the classes.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foreglass.llm.batches import text_function
+from foreglass.llm.batches import chunks, text_function
 from foreglass.llm.components import connected_components
-from foreglass.llm.hashing import bounds_of, distinct, mix, owners, scatter
+from foreglass.llm.ngram_sets import band_hashes, similarities, verify_tile
 from foreglass.llm.tables import digest, id_order, ids_and_texts, match_rows, per_salt, salt, salts_in_use
-from foreglass.llm.texts import NOT_WHITESPACE, Texts, ngrams
-from foreglass.operators.arrays import from_matrix, to_matrix
 from foreglass.runtime import scratch_tables, stored
 
-MATRIX_CELLS = 1 << 22
+Store = Callable[[DataFrame], DataFrame]
+
+# A node outside any core has a negative number of its own as its core.
+MEMBERS = "node long, copies long, size int, leaders array<long>, text string, core long"
+LINKS = "node long, root long, n_links long"
 
 
 @dataclass(frozen=True)
@@ -40,14 +43,16 @@ class JaccardJoin:
     blank texts are all copies of each other. No link is false. A pair exactly at the threshold is found with
     probability ``recall``, and closer pairs more surely; a signature has at most ``max_hashes`` values.
 
-    One side of a tile holds about ``tile_rows`` texts or ``tile_bytes`` bytes. They bound memory and change no result.
+    A bucket of more than ``crowd_rows`` is crowded, and one side of a tile holds about ``tile_rows`` texts or
+    ``tile_bytes`` bytes. These only bound the work and lose no link.
     """
 
     n: int = 5
     threshold: float = 0.8
     recall: float = 0.9999
     max_hashes: int = 192
-    tile_rows: int = 1024
+    crowd_rows: int = 256
+    tile_rows: int = 512
     tile_bytes: int = 4 << 20
     seed: int = 0
 
@@ -66,106 +71,96 @@ class JaccardJoin:
         ``n_links`` counts the other rows that are similar to this one, copies and repeats of it included.
         ``is_first`` marks the document that names the class; a tie between texts goes to the lower digest.
         """
-        docs = ids_and_texts(docs)
-        with scratch_tables(docs.sparkSession, "jaccard-join") as store:
-            buckets = text_function(self._band_hashes, "array<long>")("text").alias("buckets")
-            size = F.octet_length("text").alias("size")
-            rows = store(docs.select("doc_id", digest().alias("digest"), size, buckets, salt("doc_id")))
-            nodes = store(_nodes(rows))
-            links = store(self._verify(docs, store(self._candidates(nodes))))
-            per_text = _classes_of_nodes(nodes, links, store)
-            is_first = F.col("doc_id").eqNullSafe(F.col("class_id")) & (F.col("digest") == F.col("class_digest"))
-            result = rows.join(per_salt(per_text), ["digest", "salt"]).withColumn("is_first", is_first)
-            return stored(result.select("doc_id", "class_id", "n_links", "is_first", "digest"), "jaccard-classes")
+        return self._classes(docs, core_similarity=(1 + self.threshold) / 2)
 
     def keep_first(self, docs: DataFrame) -> DataFrame:
         """The documents with all their columns, but only one row of each class: that with the least id."""
-        linked = self.classes(docs).where(F.col("n_links") > 0)
+        # Links need not be counted here, so a core can take all that is linked to its centre.
+        linked = self._classes(docs, core_similarity=self.threshold).where(F.col("n_links") > 0)
         firsts = match_rows(docs, linked.where("is_first"), "semi")
         once = firsts.select(digest().alias("digest"), F.struct("*").alias("row")).dropDuplicates(["digest"])
         return match_rows(docs, linked, "anti").union(once.select("row.*"))
 
-    def _ngrams(self, texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-        words = Texts(pc.utf8_lower(texts)).runs(NOT_WHITESPACE)
-        missing = np.maximum(self.n - words.counts, 0)
-        padded = np.insert(words.hashes, np.repeat(words.bounds[1:], missing), 0)
-        hashes, _, bounds = ngrams(padded, bounds_of(words.counts + missing), self.n)
-        return hashes, bounds
-
-    def _band_hashes(self, texts: pa.Array) -> pa.Array:
-        bands, rows = self.banding()
-        hashes, bounds = self._ngrams(texts)
-        values = hashes.astype(np.uint32)
-        # An odd multiplier permutes the 32-bit integers.
-        multipliers = mix(scatter(np.arange(bands * rows) + 1 + (self.seed << 20))).astype(np.uint32) | 1
-        minima = np.array([np.minimum.reduceat(values * multiplier, bounds[:-1]) for multiplier in multipliers])
-        buckets = scatter(np.arange(bands))[:, None]
-        for row in minima.reshape(rows, bands, -1):
-            buckets = mix(buckets + row)
-        return from_matrix(buckets.view(np.int64).T)
+    def _classes(self, docs: DataFrame, core_similarity: float) -> DataFrame:
+        docs, shape = ids_and_texts(docs), self.banding()
+        buckets = text_function(lambda texts: band_hashes(texts, self.n, *shape, self.seed), "array<long>")
+        signature = digest().alias("digest"), F.octet_length("text").alias("size"), buckets("text").alias("buckets")
+        with scratch_tables(docs.sparkSession, "jaccard-join") as store:
+            rows = store(docs.select("doc_id", salt("doc_id"), *signature))
+            nodes = store(_nodes(rows))
+            members = self._with_cores(store(_with_texts(store(self._candidates(nodes)), docs)), core_similarity, store)
+            tiles = self._tiles(members).groupBy("cell", "left", "right")
+            verified = tiles.applyInArrow(lambda tile: verify_tile(tile, self.n, self.threshold), LINKS)
+            per_text = _classes_of_nodes(nodes, store(verified.unionByName(_links_in_cores(members))), store)
+            is_first = F.col("doc_id").eqNullSafe(F.col("class_id")) & (F.col("digest") == F.col("class_digest"))
+            result = rows.join(per_salt(per_text), ["digest", "salt"]).withColumn("is_first", is_first)
+            return stored(result.select("doc_id", "class_id", "n_links", "is_first", "digest"), "jaccard-classes")
 
     def _candidates(self, nodes: DataFrame) -> DataFrame:
         """The nodes that share a bucket, with their leader in each band: a negative number of their own if alone."""
         entries = nodes.select("node", salt("node"), F.posexplode("buckets").alias("band", "bucket"))
         buckets = entries.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n"), salts_in_use())
         shared = entries.join(per_salt(buckets.where(F.col("n") > 1)), ["bucket", "salt"])
-        by_band = shared.groupBy("node").agg(F.map_from_entries(F.collect_list(F.struct("band", "leader"))).alias("of"))
+        per_node = shared.groupBy("node").agg(
+            F.map_from_entries(F.collect_list(F.struct("band", "leader"))).alias("leaders"),
+            (F.max("n") > self.crowd_rows).alias("is_crowded"),
+            F.sum("n").alias("typicality"),
+        )
         bands = F.sequence(F.lit(0), F.lit(self.banding()[0] - 1))
-        leaders = F.transform(bands, lambda band: F.coalesce(F.try_element_at("of", band), -1 - F.col("node")))
-        return nodes.drop("buckets", "salts").join(by_band, "node").withColumn("leaders", leaders).drop("of")
-
-    def _verify(self, docs: DataFrame, candidates: DataFrame) -> DataFrame:
-        cell = F.explode(F.array_distinct(F.filter("leaders", lambda leader: leader >= 0))).alias("cell")
-        needed = F.ceil(F.greatest(F.count("*") / self.tile_rows, F.sum("size") / self.tile_bytes))
-        cells = candidates.select("size", salt("node"), cell).groupBy("cell")
-        cells = cells.agg(F.least(needed, F.count("*")).alias("n_blocks"), salts_in_use())
-
-        texts = match_rows(docs, candidates, "semi").select(digest().alias("digest"), "text").dropDuplicates(["digest"])
-        members = candidates.join(texts, "digest").withColumn("text", F.make_valid_utf8("text"))
-        members = members.select("node", "copies", "leaders", "text", salt("node"), cell)
-        tiles = (
-            members.join(per_salt(cells), ["cell", "salt"])
-            .withColumn("block", F.pmod(F.xxhash64("node", "cell"), "n_blocks"))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        leaders = F.transform(bands, lambda band: F.coalesce(F.try_element_at("leaders", band), _own_number()))
+        return nodes.drop("buckets", "salts").join(per_node, "node").withColumn("leaders", leaders)
+
+    def _with_cores(self, candidates: DataFrame, core_similarity: float, store: Store) -> DataFrame:
+        """Rows of ``MEMBERS``. A core is named by its centre, and a crowd is the nodes with one least leader."""
+        kept = ["node", "copies", "size", "leaders", "text"]
+
+        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk in chunks(batches):
+                centres, cores = chunk["centre"].to_numpy(), -1 - chunk["node"].to_numpy()
+                for centre in np.unique(centres):
+                    own = np.flatnonzero(centres == centre)
+                    texts = pa.concat_arrays([chunk["centre_text"].take(own[:1]), chunk["text"].take(own)])
+                    closeness = similarities(texts, self.n, *np.split(np.arange(len(texts)), [1]))[0]
+                    cores[own[closeness >= core_similarity]] = centre
+                yield chunk.select(kept).append_column("core", pa.array(cores))
+
+        others = candidates.where("NOT is_crowded").select(*kept, _own_number().alias("core"))
+        crowded = candidates.where("is_crowded").select("*", F.array_min(_cells()).alias("crowd"), salt("node"))
+        typical = F.struct("typicality", F.col("node").alias("centre"), F.col("text").alias("centre_text"))
+        centres = crowded.groupBy("crowd").agg(F.max(typical).alias("most"), salts_in_use())
+        paired = crowded.join(per_salt(centres), ["crowd", "salt"]).select(*kept, "most.centre", "most.centre_text")
+        return others.unionByName(store(paired.mapInArrow(compare, MEMBERS)))
+
+    def _tiles(self, members: DataFrame) -> DataFrame:
+        """Each member once per tile. A cell's largest core has blocks of its own, which never meet each other."""
+        members = members.select("*", salt("node"), F.explode(_cells()).alias("cell"))
+        load = F.least(F.greatest(F.col("size"), F.lit(self.tile_bytes // self.tile_rows)), F.lit(self.tile_bytes))
+        cores = members.groupBy("cell", "core").agg(F.sum(load).alias("load"), salts_in_use())
+        cells = cores.groupBy("cell").agg(
+            F.max(F.struct("load", "core"))["core"].alias("largest"),
+            F.ceil(F.max("load") / self.tile_bytes).alias("n_inner"),
+            F.ceil((F.sum("load") - F.max("load")) / self.tile_bytes).alias("n_outer"),
+            (F.sum("load") <= self.tile_bytes).alias("is_one_block"),
+            F.bit_or("salts").alias("salts"),
+        )
+        n_inner, n_outer, lot = F.col("n_inner"), F.col("n_outer"), F.xxhash64("node", "cell")
+        is_whole, is_inner = F.col("is_one_block"), F.col("core") == F.col("largest")
+        block = F.when(is_whole, 0).when(is_inner, n_outer + F.pmod(lot, n_inner)).otherwise(F.pmod(lot, n_outer))
+        n_partners = F.when(is_whole, 1).when(is_inner, n_outer).otherwise(n_outer + n_inner)
+        return (
+            members.join(per_salt(cells.where(n_outer > 0)), ["cell", "salt"])
+            .select("*", block.alias("block"), F.explode(F.sequence(F.lit(0), n_partners - 1)).alias("other"))
             .withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
-            .groupBy("cell", "left", "right")
+            .select("cell", "left", "right", "block", "node", "copies", "core", "leaders", "text")
         )
-        return tiles.applyInArrow(lambda tile: self._verify_tile(tile), "node long, root long, n_links long")
-
-    def _verify_tile(self, tile: pa.Table) -> pa.Table:
-        nodes, copies, blocks = (tile[name].to_numpy() for name in ("node", "copies", "block"))
-        left, right = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("left", "right"))
-        leaders = to_matrix(tile["leaders"])
-        linked = _owned_pairs(leaders[left], leaders[right], tile["cell"][0].as_py())
-        if tile["left"][0] == tile["right"][0]:
-            linked = np.triu(linked, 1)
-        in_left, in_right = linked.any(axis=1), linked.any(axis=0)
-        left, right, linked = left[in_left], right[in_right], linked[in_left][:, in_right]
-        if linked.size:
-            linked &= self._similarities(tile["text"], left, right) >= self.threshold
-        ones, others = np.nonzero(linked)
-        ends, partners = np.concatenate([left[ones], right[others]]), np.concatenate([right[others], left[ones]])
-        n_links = np.bincount(ends, copies[partners], len(nodes)).astype(np.int64)
-        roots = _least_connected(nodes, ends, partners)
-        return pa.table({"node": nodes, "root": roots, "n_links": n_links}).filter(n_links > 0)
-
-    def _similarities(self, texts: pa.ChunkedArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The Jaccard matrix of two sets of rows, from products of their incidence with the n-grams that recur."""
-        used, places = np.unique(np.concatenate([left, right]), return_inverse=True)
-        left, right = places[: len(left)], places[len(left) :]
-        hashes, bounds = self._ngrams(texts.take(used))
-        numbers = np.unique(hashes, return_inverse=True)[1]
-        grams, rows = np.divmod(distinct(numbers * len(used) + owners(np.diff(bounds))), len(used))
-        sizes, recurs = np.bincount(rows), np.bincount(grams) > 1
-        rows, columns = rows[recurs[grams]], (np.cumsum(recurs) - 1)[grams[recurs[grams]]]
-
-        common, width = np.zeros((len(left), len(right))), MATRIX_CELLS // len(used)
-        for first in range(0, recurs.sum(), width):
-            part = slice(*np.searchsorted(columns, [first, first + width]))
-            incidence = np.zeros((len(used), columns[part][-1] - first + 1), np.float32)
-            incidence[rows[part], columns[part] - first] = 1
-            common += incidence[left] @ incidence[right].T
-        return common / (sizes[left, None] + sizes[right] - common)
+
+
+def _own_number() -> Column:
+    return -1 - F.col("node")
+
+
+def _cells() -> Column:
+    return F.array_distinct(F.filter("leaders", lambda leader: leader >= 0))
 
 
 def _nodes(rows: DataFrame) -> DataFrame:
@@ -180,35 +175,28 @@ def _nodes(rows: DataFrame) -> DataFrame:
     return texts.withColumn("node", F.monotonically_increasing_id())
 
 
-def _owned_pairs(left: np.ndarray, right: np.ndarray, cell: int) -> np.ndarray:
-    """Which pairs this cell verifies: those for which it is the least leader of a bucket that they share."""
-    owned = (left == cell).astype(np.float32) @ (right == cell).astype(np.float32).T > 0
-    has_earlier = [((leaders >= 0) & (leaders < cell)).any(axis=0) for leaders in (left, right)]
-    for band in np.flatnonzero(np.all(has_earlier, axis=0)):
-        owned &= (left[:, band, None] != right[:, band]) | (right[:, band] >= cell)
-    return owned
+def _with_texts(candidates: DataFrame, docs: DataFrame) -> DataFrame:
+    found = match_rows(docs, candidates, "semi").select(digest().alias("digest"), "text").dropDuplicates(["digest"])
+    return candidates.join(found, "digest").withColumn("text", F.make_valid_utf8("text"))
 
 
-def _least_connected(nodes: np.ndarray, ends: np.ndarray, partners: np.ndarray) -> np.ndarray:
-    """The least node that each node of a tile reaches, given the edges in both directions by position."""
-    roots = nodes.copy()
-    while (roots[ends] != roots[partners]).any():
-        np.minimum.at(roots, ends, roots[partners])
-    return roots
+def _links_in_cores(members: DataFrame) -> DataFrame:
+    inside = members.where(F.col("core") >= 0).select("node", "copies", F.col("core").alias("root"), salt("node"))
+    totals = inside.groupBy("root").agg(F.sum("copies").alias("total"), salts_in_use())
+    return inside.join(per_salt(totals), ["root", "salt"]).selectExpr("node", "root", "total - copies AS n_links")
 
 
-def _classes_of_nodes(nodes: DataFrame, links: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _classes_of_nodes(nodes: DataFrame, links: DataFrame, store: Store) -> DataFrame:
     """Per distinct text: the id and digest that name its class, and the links of each of its copies."""
-    roots = connected_components(links.select("node", "root"), store).withColumn("n_links", F.lit(0))
-    linked = links.unionByName(roots).groupBy("node").agg(F.min("root").alias("root"), F.sum("n_links").alias("near"))
-    members = store(
-        nodes.drop("buckets").join(linked, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    ).select("*", salt("node"))
+    roots = connected_components(links.select("node", "root"), store)
+    both = links.drop("root").unionByName(roots, allowMissingColumns=True)
+    linked = both.groupBy("node").agg(F.min("root").alias("root"), F.sum("n_links").alias("near"))
+    members = store(nodes.drop("buckets").join(linked, "node", "left").withColumn("root", F.coalesce("root", "node")))
     name = F.struct(id_order(), "digest", "doc_id")
-    near = members.where(F.col("near").isNotNull())
-    names = near.groupBy("root").agg(F.min(name).alias("name"), salts_in_use())
     alone = members.where(F.col("near").isNull()).withColumns({"name": name, "near": F.lit(0)})
-    return alone.unionByName(near.join(per_salt(names), ["root", "salt"])).select(
+    near = members.where(F.col("near").isNotNull()).select("*", salt("node"))
+    names = near.groupBy("root").agg(F.min(name).alias("name"), salts_in_use())
+    return alone.unionByName(near.join(per_salt(names), ["root", "salt"]).drop("salt")).select(
         "digest",
         "salts",
         F.col("name.doc_id").alias("class_id"),

@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from foreglass.llm import queries, sql
+from foreglass.llm import jaccard_join, queries, sql
 from foreglass.llm.jaccard_join import JaccardJoin
 from tests.llm.corpora import ODD_ROWS, documents, edited, in_order, prose
 from tests.support import assert_same_rows, run_sql, tuples
@@ -45,7 +45,16 @@ def test_chains_crowds_and_the_threshold_match_brute_force_in_small_tiles(spark)
     rows = list(zip(draw.sample(range(1000), len(texts)), texts))
     expected = list(brute_force(rows))
     assert [n_links for _, _, n_links in expected[145:148]] == [1, 1, 0]
-    assert tuples(JaccardJoin(tile_rows=16).classes(documents(spark, rows)), *COLUMNS) == in_order(expected)
+    join = JaccardJoin(crowd_rows=8, tile_rows=16)
+    assert tuples(join.classes(documents(spark, rows)), *COLUMNS) == in_order(expected)
+    assert tuples(join.keep_first(documents(spark, rows)), "doc_id") == sorted({row[1:2] for row in expected})
+
+
+def test_a_tight_crowd_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    rows = [(number, edited(prose(1, 400), number)) for number in range(400)]
+    monkeypatch.setattr(jaccard_join, "verify_tile", None)
+    classes = JaccardJoin().classes(documents(spark, rows))
+    assert tuples(classes, *COLUMNS) == [(number, 0, 399) for number in range(400)]
 
 
 def test_odd_rows(spark):
