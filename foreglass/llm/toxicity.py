@@ -33,6 +33,7 @@ PAIRS_AT_ONCE = 256
 MAX_SWEEPS = 300
 ADMITTED_AT_ONCE = 8
 TOLERANCE = 1e-3
+HIGHEST_BIAS = -1.0
 
 
 def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -61,7 +62,7 @@ def present_features(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarra
 class ToxicityClassifier:
     """A fitted model: feature hashes, two weights for each, and the logit of a text that has none of them.
 
-    Null and blank texts get that logit. It is negative if no label is toxic, so nothing is rejected without evidence.
+    Null and blank texts get that logit. It is always negative, so nothing is rejected without evidence.
     """
 
     vocabulary: np.ndarray
@@ -76,7 +77,7 @@ class ToxicityClassifier:
         label: str = "toxic",
         identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
         pairing: float = 1.0,
-        sparsity: float = 0.5,
+        sparsity: float = 0.3,
         max_features: int = 4096,
         max_rows: int = 20_000,
         max_bytes: int = 48 << 20,
@@ -198,6 +199,7 @@ class _CoordinateDescent:
         for _ in range(MAX_SWEEPS):
             probabilities = sigmoid(self.bias + self.sums)
             bias_step = _newton_step((probabilities - self.labels).sum(), (probabilities * (1 - probabilities)).sum())
+            bias_step = min(bias_step, HIGHEST_BIAS - self.bias)
             self.bias += bias_step
             working = [*np.flatnonzero(self.weights), *self._steepest_idle()]
             if max([abs(bias_step), *(abs(self._update(feature)) for feature in working)]) < TOLERANCE:
