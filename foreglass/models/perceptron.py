@@ -31,6 +31,7 @@ LAYERS = ("dense1", "dense2", "dense3")
 HIDDEN_UNITS = (16, 8)
 EPOCHS = 1000
 MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 4096, 500_000
+TREE_FAN_IN = 64
 
 # Rows are packed into slabs whose activations fit the processor's cache.
 SLAB_ROWS = 2048
@@ -132,7 +133,8 @@ class FullBatchDescent:
         # Planning a DataFrame anew for each of a thousand steps would cost more than the steps themselves.
         with cached(examples.repartition(tasks).mapInArrow(_pack, "slab binary").rdd.map(itemgetter(0))) as slabs:
             while len(losses) < self.epochs:
-                means = slabs.map(partial(self._sums, unflatten(weights, shapes))).treeReduce(add) / n_rows
+                sums = slabs.mapPartitions(partial(self._task_sums, unflatten(weights, shapes)))
+                means = sums.treeReduce(add, depth=math.ceil(math.log(tasks + 1, TREE_FAN_IN))) / n_rows
                 weights = weights - self.rate * means[:-1]
                 losses.append(float(means[-1]))
                 if len(losses) % self.epochs_per_save == 0 or len(losses) == self.epochs:
@@ -140,9 +142,10 @@ class FullBatchDescent:
                     log.info("Epoch %d of %d: loss %.6f", len(losses), self.epochs, losses[-1])
         return unflatten(weights, shapes), losses
 
-    def _sums(self, network: Tensors, slab: bytes) -> np.ndarray:
+    def _task_sums(self, network: Tensors, slabs: Iterator[bytes]) -> Iterator[np.ndarray]:
         height = network[f"{LAYERS[0]}_weight"].shape[1] + 1
-        return gradient_sums(network, np.frombuffer(slab).reshape(height, -1), self.positive_weight)
+        matrices = (np.frombuffer(slab).reshape(height, -1) for slab in slabs)
+        yield sum(gradient_sums(network, matrix, self.positive_weight) for matrix in matrices)
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
