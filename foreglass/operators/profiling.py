@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from foreglass.functions.columns import quoted
 from foreglass.functions.temporal import seconds_between
-from foreglass.operators.selection import missing_tests, name_columns
+from foreglass.operators.selection import melt_numbers, missing_tests, name_columns
 from foreglass.sources.files import UNNAMED_COLUMN
 
 # The percentage of missing values above which a column falls into each tier.
@@ -108,10 +108,13 @@ def class_distribution(df: DataFrame, label: str, keys: Sequence[str] = (), of_a
 
 def top_variance_columns(df: DataFrame, columns: Sequence[str], count: int) -> DataFrame:
     """The ``count`` columns with the largest sample variance, ranked from 1; ties go by name."""
-    values = [f"nanvl({quoted(name)}, NULL)" for name in columns]
-    moments = ", ".join(f"struct({number}, var_samp({value}), count({value}))" for number, value in enumerate(values))
-    each = F.expr(f"array({moments})").cast("array<struct<column_no: int, sample_variance: double, n_values: bigint>>")
-    variances = df.agg(each.alias("each")).select(F.inline("each")).where("n_values >= 2")
+    # The melted values never leave the task. One aggregate per column is too wide for generated code, and slower.
+    variances = (
+        melt_numbers(df, [], columns)
+        .groupBy("column_no")
+        .agg(F.var_samp("value").alias("sample_variance"), F.count("*").alias("n_values"))
+        .where("n_values >= 2")
+    )
     order = [F.desc("sample_variance"), F.col("column_name")]
     top = name_columns(variances, columns, "column_name").orderBy(*order).limit(count)
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank_no"), "*")
