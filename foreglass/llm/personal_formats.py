@@ -20,8 +20,13 @@ MAILBOX_CHARACTER = r"[A-Za-z0-9](?=.*\.)"
 # Each layout that a date may have. A date that fits two is read by the first.
 DATE_LAYOUTS = ("yyyy-MM-dd", "yyyy/MM/dd", "dd.MM.yyyy", "MM/dd/yyyy", "dd/MM/yyyy", "d MMMM yyyy", "MMMM d, yyyy")
 FIRST_DAY = "1900-01-01"
-# The 73,049 days from 1900 to 2099 are exactly the product of these, so every pair of places is a real day.
-DAY_FACTORS = (17, 4297)
+MONTHS = 2400
+# An early day of a month could be read as a month, and a late one could not. A pseudonym keeps that, so it is read by
+# the layout that it was written in.
+EARLY_DAYS = 12
+# The late days from 1900 to 2099 are a prime number. The even and the odd ones among them each factor into two places.
+LATE_DAYS = 44_249
+LATE_FACTORS = ((125, 177), (4, 5531))
 
 
 @dataclass(frozen=True)
@@ -124,16 +129,61 @@ def _write_address(_: Column, octets: Column) -> Column:
     return F.array_join(octets.cast("array<string>"), ".")
 
 
+def _parse_date(value: Column) -> Column:
+    return F.coalesce(*(F.try_to_date(value, layout) for layout in DATE_LAYOUTS))
+
+
+def _month_number(day: Column) -> Column:
+    return 12 * (F.year(day) - F.year(F.lit(FIRST_DAY))) + F.month(day) - 1
+
+
+def _month_start(month: Column) -> Column:
+    return F.add_months(F.lit(FIRST_DAY), month)
+
+
+def _late_days_before(month: Column) -> Column:
+    return F.datediff(_month_start(month), F.lit(FIRST_DAY)) - EARLY_DAYS * month
+
+
+def _late_number(day: Column) -> Column:
+    return F.datediff(day, F.lit(FIRST_DAY)) - EARLY_DAYS * (_month_number(day) + 1)
+
+
+def _late_day(number: Column) -> Column:
+    """The opposite of :func:`_late_number`. Rounding by the mean length of a month gives its month or the next."""
+    nearest = F.round(number * MONTHS / LATE_DAYS).cast("int")
+    month = nearest - (_late_days_before(nearest) > number).cast("int")
+    return F.date_add(F.lit(FIRST_DAY), number + EARLY_DAYS * (month + 1))
+
+
+def _by_parity(number: Column, result: Callable[[int, int, int], Column]) -> Column:
+    even, odd = (result(parity, *factors) for parity, factors in enumerate(LATE_FACTORS))
+    return F.when(number % 2 == 0, even).when(number % 2 == 1, odd)
+
+
 def _read_date(value: Column) -> Column:
-    day = F.datediff(F.coalesce(*(F.try_to_date(value, layout) for layout in DATE_LAYOUTS)), F.lit(FIRST_DAY))
-    few, many = DAY_FACTORS
-    return bind(day, lambda n: F.when(n.isNotNull(), F.array(place(n % few, 0, few), place(F.floor(n / few), 0, many))))
+    def late_places(number: Column) -> Column:
+        half = F.floor(number / 2)
+        return _by_parity(number, lambda _, few, many: F.array(place(half % few, 0, few), place(half / few, 0, many)))
+
+    def places(day: Column) -> Column:
+        early = F.array(place(F.day(day), 1, EARLY_DAYS + 1), place(_month_number(day), 0, MONTHS))
+        return F.when(F.day(day) <= EARLY_DAYS, early).otherwise(bind(_late_number(day), late_places))
+
+    return bind(_parse_date(value), places)
 
 
 def _write_date(value: Column, numbers: Column) -> Column:
-    day = F.date_add(F.lit(FIRST_DAY), numbers[0] + DAY_FACTORS[0] * numbers[1])
-    written = (F.when(F.try_to_date(value, layout).isNotNull(), F.date_format(day, layout)) for layout in DATE_LAYOUTS)
-    return F.coalesce(*written)
+    def moved(old: Column) -> Column:
+        early = F.date_add(_month_start(numbers[1]), numbers[0] - 1)
+        late = _by_parity(_late_number(old), lambda parity, few, _: 2 * (numbers[0] + few * numbers[1]) + parity)
+        return F.when(F.day(old) <= EARLY_DAYS, early).otherwise(bind(late, _late_day))
+
+    def written(day: Column) -> Column:
+        forms = (F.when(F.try_to_date(value, one).isNotNull(), F.date_format(day, one)) for one in DATE_LAYOUTS)
+        return F.coalesce(*forms)
+
+    return bind(bind(_parse_date(value), moved), written)
 
 
 def _mailbox_codes(value: Column) -> Column:

@@ -31,7 +31,8 @@ def pseudonymised(text: Column, key: str, kinds: Collection[str] = KINDS, invers
 
     ``kinds`` chooses among e-mail addresses, IBANs, payment cards, US social security numbers, IPv4 addresses, dates
     from 1900 to 2099 and phone numbers. What fails its checksum, range or calendar stays, as do a card's first digit,
-    a phone's country, and an address's top-level domain and letters beyond ASCII. A null text stays null.
+    a phone's country, and an address's top-level domain and letters beyond ASCII. A day after the twelfth of a month
+    becomes another such day, so that day and month are never mistaken. A null text stays null.
     """
     if not key:
         raise ValueError("The key must not be empty")
@@ -55,7 +56,7 @@ def pseudonymise(docs: DataFrame, key: str, kinds: Collection[str] = KINDS) -> D
 
 
 def restore(docs: DataFrame, key: str, kinds: Collection[str] = KINDS) -> DataFrame:
-    """Undo :func:`pseudonymise`. A day-first date with slashes goes wrong if its pseudonym also reads month first."""
+    """Undo :func:`pseudonymise`, given the same key and kinds."""
     return docs.withColumn("text", pseudonymised(F.col("text"), key, kinds, inverse=True)["text"])
 
 

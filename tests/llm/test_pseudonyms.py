@@ -139,3 +139,13 @@ def test_query_leaves_no_planted_value_and_needs_neither_python_nor_a_shuffle(sp
         assert n_replaced == len(values) and not any(value in text for value in values)
         assert planted.sub("", text) == planted.sub("", before[doc_id])
     assert not re.search("Python|Arrow|Exchange", plan(result))
+
+
+def test_every_date_with_slashes_has_its_own_pseudonym_and_comes_back(spark):
+    days = spark.range(73_049, numPartitions=4).selectExpr("date_add(DATE'1900-01-01', int(id)) AS day")
+    both_orders = "array(date_format(day, 'MM/dd/yyyy'), if(day(day) > 12, date_format(day, 'dd/MM/yyyy'), NULL))"
+    docs = days.selectExpr(f"explode(array_compact({both_orders})) AS text").selectExpr("text", "text AS original")
+    hidden = stored(pseudonymise(docs, KEY), "dates").selectExpr("*", "text AS pseudonym")
+    dates = restore(hidden, KEY).toArrow().to_pydict()
+    assert dates["text"] == dates["original"] and sorted(dates["pseudonym"]) == sorted(dates["original"])
+    assert sum(old == new for old, new in zip(dates["original"], dates["pseudonym"])) < 30
