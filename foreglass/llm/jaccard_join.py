@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from foreglass.llm.batches import chunks, text_function
 from foreglass.llm.components import connected_components
 from foreglass.llm.ngram_sets import band_hashes, similarities, verify_tile
-from foreglass.llm.tables import digest, id_order, ids_and_texts, match_rows, per_salt, salt, salts_in_use
+from foreglass.llm.tables import digest, id_order, ids_and_texts, match_rows, per_salt, row_salt, salt, salts_in_use
 from foreglass.runtime import scratch_tables, stored
 
 Store = Callable[[DataFrame], DataFrame]
@@ -86,7 +86,7 @@ class JaccardJoin:
         buckets = text_function(lambda texts: band_hashes(texts, self.n, *shape, self.seed), "array<long>")
         signature = digest().alias("digest"), F.octet_length("text").alias("size"), buckets("text").alias("buckets")
         with scratch_tables(docs.sparkSession, "jaccard-join") as store:
-            rows = store(docs.select("doc_id", salt("doc_id"), *signature))
+            rows = store(docs.select("doc_id", row_salt(), *signature))
             nodes = store(_nodes(rows))
             members = self._with_cores(store(_with_texts(store(self._candidates(nodes)), docs)), core_similarity, store)
             tiles = self._tiles(members).groupBy("cell", "left", "right")

@@ -30,7 +30,17 @@ from foreglass.llm.batches import binary_column, list_column
 from foreglass.llm.hashing import GOLDEN, MULTIPLIERS, KeyTable, bounds_of, changes, mix, owners, ranges
 from foreglass.llm.parcels import PARCELS, pack, records_of, select, unpack
 from foreglass.llm.suffix_arrays import longest_previous_factors
-from foreglass.llm.tables import LAST_ID, digest, id_order, ids_and_texts, match_rows, per_salt, salt, salts_in_use
+from foreglass.llm.tables import (
+    LAST_ID,
+    digest,
+    id_order,
+    ids_and_texts,
+    match_rows,
+    numbered_repeats,
+    per_salt,
+    row_salt,
+    salts_in_use,
+)
 from foreglass.llm.texts import Texts
 from foreglass.runtime import core_count, scratch_tables, stored
 
@@ -59,12 +69,11 @@ def remove_repeated_spans(
     if min_length < SHORTEST_LENGTH:
         raise ValueError(f"min_length must be at least {SHORTEST_LENGTH}")
     docs = ids_and_texts(docs)
-    copies, n_bytes = _later_copies(docs, min_length)
+    copies, n_bytes = _copies(docs, min_length)
     n_buckets = max(math.ceil(n_bytes / bucket_bytes), core_count(docs.sparkSession))
     steps = _Steps(min_length, n_buckets, hot_count)
 
-    bucket = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_buckets))
-    buckets = match_rows(docs, copies, "anti").withColumn("bucket", bucket).groupBy("bucket")
+    buckets = _dealt(docs, copies, n_buckets).groupBy("bucket")
     counts = buckets.applyInArrow(lambda rows: steps.count_anchors(rows), PARCELS)
     shared = counts.groupBy("receiver").applyInArrow(lambda parcels: steps.find_shared(parcels), PARCELS)
     segments = buckets.cogroup(shared.groupBy("receiver")).applyInArrow(
@@ -76,20 +85,30 @@ def remove_repeated_spans(
     )
 
     everything = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("n_bytes").alias("end")))
-    emptied = copies.select("doc_id", "n_bytes", everything.alias("spans"), F.lit(b"").alias("kept"))
+    emptied = copies.where("is_later").select("doc_id", "n_bytes", everything.alias("spans"), F.lit(b"").alias("kept"))
     return trimmed.unionByName(emptied).withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
 
 
-def _later_copies(docs: DataFrame, min_length: int) -> tuple[DataFrame, int]:
-    """The rows that repeat a whole earlier text, and the corpus's bytes. Only a text's first copy need be sorted."""
+def _copies(docs: DataFrame, min_length: int) -> tuple[DataFrame, int]:
+    """The rows whose whole text recurs, and the corpus's bytes. One that ``is_later`` goes without being sorted."""
     with scratch_tables(docs.sparkSession, "text-sizes") as store:
         n_bytes = F.octet_length("text").cast("long").alias("n_bytes")
-        rows = store(docs.select("doc_id", digest().alias("digest"), n_bytes, salt("doc_id")))
-        long = rows.where(F.col("n_bytes") >= min_length)
-        groups = long.groupBy("digest").agg(F.min(id_order()).alias("first"), F.count("*").alias("n"), salts_in_use())
-        later = long.join(per_salt(groups.where(F.col("n") > 1)), ["digest", "salt"]).where(id_order() > F.col("first"))
+        rows = store(docs.select("doc_id", digest().alias("digest"), n_bytes, row_salt()))
+        groups = rows.groupBy("digest").agg(F.min(id_order()).alias("first"), F.count("*").alias("n"), salts_in_use())
+        copies = rows.join(per_salt(groups.where(F.col("n") > 1)), ["digest", "salt"])
+        is_later = (F.col("n_bytes") >= min_length) & (id_order() > F.col("first"))
         total = rows.agg(F.sum("n_bytes")).first()[0] or 0
-        return stored(later.select("doc_id", "digest", "n_bytes"), "later-copies"), total
+        return stored(copies.select("doc_id", "digest", "n_bytes", is_later.alias("is_later")), "copies"), total
+
+
+def _dealt(docs: DataFrame, copies: DataFrame, n_buckets: int) -> DataFrame:
+    """All rows but the later copies, each with its ``bucket``. Rows that repeat both id and text are spread too."""
+    keys = copies.groupBy("doc_id", "digest", "is_later").count().where("is_later OR count > 1")
+    keys = stored(keys, "copy-keys")
+    rows = match_rows(docs, keys, "anti").withColumn("repeat_no", F.lit(0).cast("long"))
+    if not (repeated := keys.where("NOT is_later")).isEmpty():
+        rows = rows.unionByName(numbered_repeats(match_rows(docs, repeated, "semi")))
+    return rows.select("doc_id", "text", F.pmod(F.xxhash64(*rows.columns), F.lit(n_buckets)).alias("bucket"))
 
 
 class _Bucket:

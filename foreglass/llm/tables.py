@@ -13,6 +13,7 @@ from foreglass.operators.joins import fits_broadcast
 # One salt for each bit of a long.
 SALTS = 64
 LAST_ID = 2**63 - 1
+REPEATS_AT_ONCE = 4096
 
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:
@@ -43,11 +44,28 @@ def match_rows(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     return docs.join(F.broadcast(keys) if fits_broadcast(keys, keys.count()) else keys, condition, how)
 
 
+def numbered_repeats(rows: DataFrame) -> DataFrame:
+    """Add ``repeat_no``, which counts equal rows from 0, so that they can be dealt out alike in every retry.
+
+    Equal rows are counted and made anew in short runs on many tasks. A window would gather them in one.
+    """
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("n_repeats"))
+    run_starts = F.sequence(F.lit(0), F.col("n_repeats") - 1, F.lit(REPEATS_AT_ONCE))
+    runs = counted.withColumn("run_start", F.explode(run_starts)).repartition(*rows.columns, "run_start")
+    numbers = F.sequence("run_start", F.least(F.col("run_start") + REPEATS_AT_ONCE, "n_repeats") - 1)
+    return runs.select(*rows.columns, F.explode(numbers).alias("repeat_no"))
+
+
 def salt(*columns: ColumnOrName) -> Column:
     """A reproducible number below ``SALTS``, named ``salt``, that spreads the rows of a group."""
     return F.pmod(F.xxhash64(*columns), F.lit(SALTS)).cast("int").alias("salt")
 
 
+def row_salt() -> Column:
+    """A :func:`salt` that also spreads rows with one id or none. It must be stored before it is used."""
+    return salt(F.monotonically_increasing_id())
+
+
 def salts_in_use() -> Column:
     """The aggregate ``salts``: a bit for each salt that a group's rows have."""
     return F.expr("bit_or(shiftleft(1L, salt))").alias("salts")

@@ -71,6 +71,12 @@ def test_one_row_of_each_class_stays_without_any_broadcast(spark, at_scale):
     )
 
 
+def test_repeats_of_one_id_and_rows_without_an_id_are_all_counted(spark):
+    rows = [*[(4, prose(1, 90))] * 300, *[(None, edited(prose(1, 90), 0))] * 200, (9, prose(2, 90))]
+    expected = [*[(None, 4, 499)] * 200, *[(4, 4, 499)] * 300, (9, 9, 0)]
+    assert tuples(JaccardJoin().classes(documents(spark, rows)), *COLUMNS) == expected
+
+
 def test_empty_table(spark):
     assert tuples(JaccardJoin().classes(documents(spark, [])), *COLUMNS) == []
 

@@ -5,7 +5,7 @@ import re
 import numpy as np
 import pytest
 
-from foreglass.llm import queries, sql
+from foreglass.llm import queries, sql, suffix_dedup
 from foreglass.llm.suffix_arrays import longest_previous_factors
 from foreglass.llm.suffix_dedup import remove_repeated_spans
 from tests.llm.corpora import ODD_ROWS, documents, in_order, prose
@@ -70,6 +70,16 @@ def test_odd_rows(spark, either_scale):
     assert_matches_brute_force(spark, [*ODD_ROWS, (11, long[5:-5]), (None, long[:70]), (12, "x" * 9000), (13, "one")])
 
 
+def test_a_much_repeated_row_is_spread_over_the_buckets_and_every_repeat_gets_its_result(spark):
+    passage = prose(1, 12)
+    rows = [(1, passage), *[(2, f"see {passage}")] * 5000, *[(None, "")] * 1000, (3, passage), (3, passage)]
+    docs = documents(spark, rows).select("doc_id", "text")
+    dealt = suffix_dedup._dealt(docs, suffix_dedup._copies(docs, 50)[0], 8)
+    sizes = [size for (size,) in tuples(dealt.groupBy("bucket").count(), "count")]
+    assert sum(sizes) == 6001 and max(sizes) < 900
+    assert_matches_brute_force(spark, rows)
+
+
 def test_empty_table(spark):
     assert_matches_brute_force(spark, [])
 
