@@ -17,6 +17,31 @@ YEAR = r"(?:19|20)\d\d"
 # The ASCII letters and digits of an e-mail address that stand before its last dot.
 MAILBOX_CHARACTER = r"[A-Za-z0-9](?=.*\.)"
 
+# A year and the first three groups of a card look like a card themselves, and would hide the real one.
+NO_YEAR_BEFORE_CARD = r"(?!20\d\d(?: \d{4}){4})"
+
+# The countries whose IBANs have each length, under ISO 13616.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
 # Each layout that a date may have. A date that fits two is read by the first.
 DATE_LAYOUTS = ("yyyy-MM-dd", "yyyy/MM/dd", "dd.MM.yyyy", "MM/dd/yyyy", "dd/MM/yyyy", "d MMMM yyyy", "MMMM d, yyyy")
 FIRST_DAY = "1900-01-01"
@@ -65,8 +90,13 @@ def _luhn_remainder(digits: Column) -> Column:
 
 
 def _read_card(value: Column) -> Column:
+    """All digits but the first and the last. No pseudonym comes to start with 20, which could be taken for a year."""
+
+    def place_of(digit: Column, i: Column) -> Column:
+        return F.when((i == 0) & value.startswith("2"), place(digit, 0, 1, 10)).otherwise(place(digit, 0, 10))
+
     digits = _numbers(value)
-    return F.when(_luhn_remainder(digits) == 0, _digit_places(F.slice(digits, 2, F.size(digits) - 2)))
+    return F.when(_luhn_remainder(digits) == 0, F.transform(F.slice(digits, 2, F.size(digits) - 2), place_of))
 
 
 def _write_card(value: Column, middle: Column) -> Column:
@@ -74,6 +104,16 @@ def _write_card(value: Column, middle: Column) -> Column:
     return _refill(value, r"\d", F.array_append(body, (10 - _luhn_remainder(F.array_append(body, 0))) % 10))
 
 
+def _iban_pattern() -> str:
+    """An IBAN ends at its country's length, so an amount after it is no part of it. Other countries take any length."""
+    accounts = [
+        rf"(?<=(?:{'|'.join(countries.split())})\d\d)(?: ?[A-Z0-9]){{{length - 4}}}"
+        for length, countries in IBAN_COUNTRIES.items()
+    ]
+    any_account = r"(?: ?[A-Z0-9]{4}){2,7}(?: ?\d{1,3})?"
+    return rf"[A-Z]{{2}}\d\d(?:{'|'.join(accounts)}|{any_account})"
+
+
 def _iban_remainder(value: Column) -> Column:
     """The ISO 13616 check: the first four characters move to the end, letters count from 10, and all is modulo 97."""
     characters = F.regexp_extract_all(F.concat(F.substr(value, F.lit(5)), F.left(value, F.lit(4))), F.lit(r"\w"), 0)
@@ -212,10 +252,10 @@ FORMATS = (
         _read_email,
         _write_email,
     ),
-    Format("iban", r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?\d{1,3})?", _read_iban, _write_iban),
+    Format("iban", _iban_pattern(), _read_iban, _write_iban),
     Format(
         "card",
-        r"[2-6]\d{3}(?:\d{9,15}|(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{4,5})",
+        NO_YEAR_BEFORE_CARD + r"[2-6]\d{3}(?:\d{9,15}|(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{4,5})",
         _read_card,
         _write_card,
     ),

@@ -89,6 +89,28 @@ def test_valid_values_change_within_their_format_and_others_stay(results):
     assert [results[value] for value in INVALID] == [(value, []) for value in INVALID]
 
 
+def test_a_number_or_word_beside_a_value_does_not_hide_it(spark):
+    settings = [
+        ("pay ", "BE68 5390 0754 7034", " 250 EUR"),
+        ("", "AT61 1904 3002 3457 3201", " SEPA"),
+        ("to ", "MT84 MALT 0110 0001 2345 MTLC AST0 01S", "."),
+        ("since 2020 ", "4111 1111 1111 1111", ""),
+        ("", "2223 0000 4840 0011", " 2027"),
+    ]
+    texts = [*("".join(parts) for parts in settings), *(value for _, value, _ in settings)]
+    hidden = stored(pseudonymise(documents(spark, enumerate(texts)), KEY), "hidden")
+    pseudonyms = dict(zip(texts, dict(tuples(hidden, "doc_id", "text")).values(), strict=True))
+    for before, value, after in settings:
+        assert pseudonyms[value] != value and pseudonyms[before + value + after] == before + pseudonyms[value] + after
+    assert tuples(restore(hidden, KEY), "doc_id", "text") == list(enumerate(texts))
+
+
+def test_no_card_gets_a_pseudonym_that_starts_like_a_year(spark):
+    cards = [number for number in map(str, range(2223 * 10**12, 2223 * 10**12 + 1000)) if passes_luhn(number)]
+    hidden = tuples(pseudonymise(documents(spark, enumerate(cards)), KEY), "text")
+    assert {text[:2] for (text,) in hidden} == set(map(str, range(21, 30))) and len(set(hidden)) == len(cards)
+
+
 def test_pseudonyms_pass_the_checks_of_their_kind(results):
     for value, kind in VALID.items():
         plain = re.sub("[ -]", "", results[value][0])
