@@ -8,13 +8,13 @@ shingles decides. The index goes to the documents, which are never shuffled.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foreglass.llm.batches import chunks
@@ -60,15 +60,7 @@ class Decontaminator:
         The columns are ``doc_id``, the text's ``digest``, ``item_id``, the window's ``first_word`` (from 0) and
         ``n_words``, the Hamming ``distance`` and the ``similarity``.
         """
-        docs = ids_and_texts(docs).select("doc_id", digest().alias("digest"), F.make_valid_utf8("text").alias("text"))
-        items = benchmark.select(F.col("item_id").cast("long"), F.make_valid_utf8("text").alias("text"))
-        items = items.where(F.col("text") != "")
-        n_parts = max(math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / self.index_bytes), 1)
-        found = []
-        for number in range(n_parts):
-            part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts)) == number).distinct().toArrow()
-            found.append(stored(docs.mapInArrow(partial(self._scan, part.combine_chunks()), LEAKS), "benchmark-leaks"))
-        return reduce(DataFrame.union, found)
+        return self._leaks(docs, self._parts(benchmark))
 
     def report(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """Per input row: ``doc_id``, whether it is ``contaminated``, its ``n_items`` and their best ``similarity``."""
@@ -84,8 +76,42 @@ class Decontaminator:
         )
 
     def keep_clean(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-        """The documents that hold no item, with all their columns."""
-        return match_rows(docs, self.leaks(docs, benchmark), "anti")
+        """The documents that hold no item, with all their columns.
+
+        The benchmark's last part is a filter on the rows where they lie, and only the leaks of earlier parts are
+        joined back. With one part no document is shuffled, however many of them match.
+        """
+        *earlier, last = self._parts(benchmark)
+        if earlier:
+            docs = match_rows(docs, self._leaks(docs, earlier), "anti")
+        return docs.where(~self._holds_an_item(last.toArrow().combine_chunks()))
+
+    def _parts(self, benchmark: DataFrame) -> list[DataFrame]:
+        """The distinct items, dealt by hash into as many parts as their measured size needs."""
+        items = benchmark.select(F.col("item_id").cast("long"), F.make_valid_utf8("text").alias("text"))
+        items = items.where(F.col("text") != "")
+        n_parts = max(math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / self.index_bytes), 1)
+        lot = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts))
+        return [items.where(lot == number).distinct() for number in range(n_parts)]
+
+    def _leaks(self, docs: DataFrame, parts: Sequence[DataFrame]) -> DataFrame:
+        docs = ids_and_texts(docs).select("doc_id", digest().alias("digest"), F.make_valid_utf8("text").alias("text"))
+        scans = (partial(self._scan, part.toArrow().combine_chunks()) for part in parts)
+        return reduce(DataFrame.union, (stored(docs.mapInArrow(scan, LEAKS), "benchmark-leaks") for scan in scans))
+
+    def _holds_an_item(self, items: pa.Table) -> Column:
+        @F.arrow_udf("boolean")
+        def holds_an_item(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            index = _ItemIndex(Shingles(items["text"], self.n), self)
+
+            def flags(texts: pa.Array) -> np.ndarray:
+                return np.isin(np.arange(len(texts)), [row for row, *_ in index.matches(Shingles(texts, self.n))])
+
+            for texts in batches:
+                parts = chunks([pa.record_batch({"text": texts})])
+                yield pa.array(np.concatenate([flags(part["text"]) for part in parts]))
+
+        return holds_an_item(F.make_valid_utf8(F.coalesce("text", F.lit(""))))
 
     def _scan(self, items: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index, item_ids = _ItemIndex(Shingles(items["text"], self.n), self), items["item_id"].combine_chunks()

@@ -7,9 +7,10 @@ import pytest
 from foreglass.llm import queries
 from foreglass.llm.decontamination import Decontaminator
 from foreglass.llm.simhash import HammingIndex, window_fingerprints
+from foreglass.runtime import stored
 from foreglass.sources.files import small_table
 from tests.llm.corpora import ODD_ROWS, documents, edited, ids_of, in_order, prose
-from tests.support import read, tuples
+from tests.support import plan, read, tuples
 
 ITEMS = [(number, prose(100 + number, size)) for number, size in enumerate((5, 14, 40, 40, 90, 400))]
 LEAK = "doc_id", "item_id", "first_word", "similarity"
@@ -74,6 +75,18 @@ def test_leaks_are_those_of_comparing_every_window_with_every_item(spark, plante
     assert tuples(leaks, *LEAK) == expected and sum(row[3] < 1 for row in expected) >= 6
 
 
+@pytest.mark.parametrize("settings", [{}, {"index_bytes": 1500}])
+def test_exactly_the_documents_without_a_leak_are_kept(spark, planted, settings):
+    leaking = {doc_id for doc_id, *_ in brute_force(planted, ITEMS)}
+    kept = Decontaminator(**settings).keep_clean(documents(spark, planted), benchmark(spark, ITEMS))
+    assert tuples(kept, "doc_id", "text") == [row for row in planted if row[0] not in leaking]
+
+
+def test_dropping_documents_moves_none_even_where_nothing_may_be_broadcast(spark, planted, at_scale):
+    kept = Decontaminator().keep_clean(stored(documents(spark, planted), "planted"), benchmark(spark, ITEMS))
+    assert "Exchange" not in plan(kept) and plan(kept).count("ReadSchema") == 1
+
+
 def test_the_radius_limits_the_candidates(spark, planted):
     leaks = Decontaminator(radius=0).leaks(documents(spark, planted[:20]), benchmark(spark, ITEMS))
     assert tuples(leaks, *LEAK) == in_order(row for row in brute_force(planted[:20], ITEMS) if row[3] == 1)
@@ -93,6 +106,8 @@ def test_odd_rows(spark, either_scale):
 def test_empty_tables(spark):
     assert tuples(Decontaminator().report(documents(spark, []), benchmark(spark, ITEMS))) == []
     assert tuples(Decontaminator().report(documents(spark, ITEMS[:1]), benchmark(spark, []))) == [(0, False, 0, 0.0)]
+    assert tuples(Decontaminator().keep_clean(documents(spark, []), benchmark(spark, ITEMS)), "doc_id") == []
+    assert tuples(Decontaminator().keep_clean(documents(spark, ITEMS[:1]), benchmark(spark, [])), "doc_id") == [(0,)]
 
 
 def test_query_flags_exactly_the_documents_that_quote_an_item(spark, tables):
