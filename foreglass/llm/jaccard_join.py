@@ -77,9 +77,14 @@ class JaccardJoin:
         """The documents with all their columns, but only one row of each class: that with the least id."""
         # Links need not be counted here, so a core can take all that is linked to its centre.
         linked = self._classes(docs, core_similarity=self.threshold).where(F.col("n_links") > 0)
-        firsts = match_rows(docs, linked.where("is_first"), "semi")
-        once = firsts.select(digest().alias("digest"), F.struct("*").alias("row")).dropDuplicates(["digest"])
-        return match_rows(docs, linked, "anti").union(once.select("row.*"))
+        keys = linked.groupBy("doc_id", "digest", "is_first").count().where("NOT is_first OR count > 1")
+        keys = stored(keys, "jaccard-surplus")
+        kept = match_rows(docs, keys, "anti")
+        if (repeated := keys.where("is_first")).isEmpty():
+            return kept
+        # No key tells apart rows that repeat both id and text, so all of them go and one is put back.
+        repeats = match_rows(docs, repeated, "semi").select(digest().alias("digest"), F.struct("*").alias("row"))
+        return kept.union(repeats.dropDuplicates(["digest"]).select("row.*"))
 
     def _classes(self, docs: DataFrame, core_similarity: float) -> DataFrame:
         docs, shape = ids_and_texts(docs), self.banding()

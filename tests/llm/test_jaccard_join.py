@@ -4,8 +4,9 @@ import pytest
 
 from foreglass.llm import jaccard_join, queries, sql
 from foreglass.llm.jaccard_join import JaccardJoin
+from foreglass.runtime import stored
 from tests.llm.corpora import ODD_ROWS, documents, edited, in_order, prose
-from tests.support import assert_same_rows, run_sql, tuples
+from tests.support import assert_same_rows, plan, run_sql, tuples
 
 COLUMNS = "doc_id", "class_id", "n_links"
 
@@ -71,6 +72,13 @@ def test_one_row_of_each_class_stays_without_any_broadcast(spark, at_scale):
     )
 
 
+def test_rows_with_their_own_ids_are_thinned_out_in_one_scan_of_the_texts(spark):
+    rows = [(3, prose(1, 90)), (1, edited(prose(1, 90), 0)), (2, prose(1, 90)), (4, prose(2, 90))]
+    kept = JaccardJoin().keep_first(stored(documents(spark, rows), "rows"))
+    assert plan(kept).count("text:string") == 1 and "hashpartitioning" not in plan(kept)
+    assert tuples(kept, "doc_id") == [(1,), (4,)]
+
+
 def test_repeats_of_one_id_and_rows_without_an_id_are_all_counted(spark):
     rows = [*[(4, prose(1, 90))] * 300, *[(None, edited(prose(1, 90), 0))] * 200, (9, prose(2, 90))]
     expected = [*[(None, 4, 499)] * 200, *[(4, 4, 499)] * 300, (9, 9, 0)]
