@@ -19,6 +19,9 @@ RESULTS = (
     queries.license_labels,
     queries.sentence_piece_ids,
     queries.token_offsets,
+    queries.embedding_clusters,
+    queries.embedding_components,
+    queries.shared_prefixes,
 )
 
 
@@ -28,7 +31,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     commands = parser.add_subparsers(required=True, metavar="RESULT")
     for result in RESULTS:
         command = commands.add_parser(result.__name__.replace("_", "-"), help=result.__doc__)
-        command.add_argument("tables", help="a folder with documents.parquet, and labels or a benchmark if needed")
+        command.add_argument("tables", help="a folder with the Parquet tables that the result reads")
         command.add_argument("output", help="a new folder")
         command.set_defaults(result=result)
     options = parser.parse_args(arguments)

@@ -1,20 +1,26 @@
 """Each corpus operator with its production settings, over a folder of Parquet tables.
 
-The folder holds ``documents`` (doc_id, text), ``labels`` (doc_id, quality, toxic) and ``benchmark`` (item_id, text).
+The folder holds ``documents`` (doc_id, text), ``labels`` (doc_id, quality, toxic), ``benchmark`` (item_id, text),
+``embeddings`` (vec_id, embedding) and ``conversations`` (conv_id, turn, role, text).
 Tokenizer files are taken from the folder that the environment variable ``TOKENIZER_DIR`` names.
 """
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foreglass.functions.columns import constant_array
+from foreglass.llm.clustering import HeapKMeans
 from foreglass.llm.decontamination import Decontaminator
+from foreglass.llm.embedding_dedup import EmbeddingDedup
 from foreglass.llm.jaccard_join import JaccardJoin
 from foreglass.llm.license_scan import labels_of, scan_licenses
+from foreglass.llm.prefix_trie import PrefixTrie
 from foreglass.llm.pseudonyms import pseudonymised
 from foreglass.llm.quality_classifier import QualityClassifier
 from foreglass.llm.quality_rules import FAMILIES, QualityRules
@@ -147,3 +153,27 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     scores = [F.col("anomaly")[family].alias(f"{family}_anomaly") for family in FAMILIES]
     return judged.select("doc_id", *counts, "base_failed", "kept", *scores)
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster among 16 after three rounds of k-means, with the inertia and a centroid checksum."""
+    clustering = HeapKMeans().fit(read_table(spark, data_dir, "embeddings"))
+    checksums = [hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in clustering.centroids]
+    checksum = constant_array(checksums, "string")[F.col("cluster")].alias("centroid_sha256")
+    return clustering.with_inertia().select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", checksum)
+
+
+def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links at a cosine of 0.9 or more, its group of near copies, and whether it is the one kept."""
+    return EmbeddingDedup().components(read_table(spark, data_dir, "embeddings"))
+
+
+def shared_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct opening of the conversations, how many share it, and the text that sharing it would save."""
+    return prefix_report(PrefixTrie.build(read_table(spark, data_dir, "conversations")))
+
+
+def prefix_report(trie: PrefixTrie) -> DataFrame:
+    """One row per node, which its least member and its depth name. A code point counts as a token."""
+    counts = "n_convs", "n_children", "n_leaves", "saved_chars AS saved_tokens"
+    return trie.with_end_checksums().selectExpr("conv_id", "depth", "parent_conv_id", *counts, "ends_sha256")

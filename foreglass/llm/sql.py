@@ -1,4 +1,4 @@
-"""The exact corpus results, stated the plain way in DuckDB's SQL. They assume that ``doc_id`` is unique."""
+"""The exact corpus results, stated the plain way in DuckDB's SQL. They assume that ids are unique."""
 
 # Two hexadecimal digits stand for each byte, as DuckDB cuts strings by character.
 REPEATED_SPANS = """
@@ -89,3 +89,91 @@ SELECT doc_id, len(words) AS n_words, length(regexp_replace(body, '[\x20\x09-\x0
        coalesce(n_covered, 0) AS n_repeat_words, n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
 FROM texts LEFT JOIN (SELECT doc_id, count(*) AS n_covered FROM covered GROUP BY doc_id) USING (doc_id)
 """
+
+_ASSIGNMENT = """
+assigned_{done} AS (
+    SELECT vec_id, point, cluster, centroid, list_sum([(point[i] - centroid[i]) * (point[i] - centroid[i])
+                                                       FOR i IN range(1, 65)])::BIGINT AS distance
+    FROM points, centroids_{done}
+    QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1
+)"""
+
+_MOVE = """
+centroids_{next} AS (
+    SELECT cluster, coalesce(moved, centroid) AS centroid
+    FROM centroids_{done} LEFT JOIN (
+        SELECT cluster, list(mean ORDER BY place) AS moved
+        FROM (SELECT cluster, place, floor(sum(value) / count(*))::BIGINT AS mean
+              FROM (SELECT cluster, unnest(point) AS value, unnest(range(64)) AS place FROM assigned_{done})
+              GROUP BY ALL)
+        GROUP BY cluster
+    ) USING (cluster)
+)"""
+
+EMBEDDING_CLUSTERS = f"""
+WITH points AS (
+    SELECT vec_id, [floor(64 * x::DOUBLE)::BIGINT FOR x IN embedding IF isfinite(x)] AS point
+    FROM embeddings
+    WHERE len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64
+),
+centroids_0 AS (
+    SELECT (row_number() OVER (ORDER BY sha256('1:' || vec_id)) - 1)::INT AS cluster, point AS centroid
+    FROM points
+    QUALIFY cluster < 16
+),{"".join(f"{_ASSIGNMENT},{_MOVE},".format(done=done, next=done + 1) for done in range(3))}{_ASSIGNMENT.format(done=3)}
+SELECT vec_id, cluster, distance, (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+       (sum(distance) OVER ())::BIGINT AS inertia, sha256(array_to_string(centroid, ',')) AS centroid_sha256
+FROM assigned_3
+"""
+
+EMBEDDING_COMPONENTS = """
+WITH RECURSIVE usable AS MATERIALIZED (
+    SELECT vec_id, embedding::DOUBLE[] AS vector
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding) AND len([x FOR x IN embedding IF x != 0]) > 0
+),
+links AS (
+    SELECT a.vec_id, b.vec_id AS other
+    FROM usable a JOIN usable b ON len(a.vector) = len(b.vector) AND a.vec_id != b.vec_id
+    WHERE CASE WHEN len(a.vector) = len(b.vector) THEN list_cosine_similarity(a.vector, b.vector) >= 0.9 END
+),
+reached AS (
+    SELECT vec_id, vec_id AS other FROM embeddings
+    UNION
+    SELECT reached.vec_id, links.other FROM reached JOIN links ON reached.other = links.vec_id
+)
+SELECT vec_id, coalesce(n_links, 0) AS n_links, component_id, vec_id = component_id AS kept
+FROM (SELECT vec_id, min(other) AS component_id FROM reached GROUP BY vec_id)
+LEFT JOIN (SELECT vec_id, count(*) AS n_links FROM links GROUP BY vec_id) USING (vec_id)
+"""
+
+# Continues a WITH clause that defines ``threads``: each ``conv_id`` with the list of its ``turns``.
+PREFIX_REPORT = """
+nodes AS (
+    SELECT turns[: depth] AS prefix, depth, min(conv_id) AS conv_id, count(*) AS n_convs,
+           coalesce(string_agg(conv_id::VARCHAR, ',' ORDER BY conv_id) FILTER (depth = len(turns)), '') AS ends
+    FROM (SELECT *, unnest(range(len(turns) + 1)) AS depth FROM threads)
+    GROUP BY ALL
+),
+family AS (
+    SELECT *, (SELECT conv_id FROM nodes WHERE depth = own.depth - 1 AND prefix = own.prefix[: -2]) AS parent_conv_id,
+           (SELECT count(*) FROM nodes WHERE depth = own.depth + 1 AND prefix[: -2] = own.prefix) AS n_children
+    FROM nodes own
+),
+subtrees AS (
+    SELECT prefix[: above] AS prefix, count(*) FILTER (n_children = 0) AS n_leaves,
+           sum((n_convs - 1) * coalesce(length(prefix[-1].text), 0))::BIGINT AS saved_tokens
+    FROM (SELECT *, unnest(range(depth + 1)) AS above FROM family)
+    GROUP BY 1
+)
+SELECT conv_id, depth, parent_conv_id, n_convs, n_children, n_leaves, saved_tokens, sha256(ends) AS ends_sha256
+FROM family JOIN subtrees USING (prefix)
+"""
+
+THREADS = """
+    SELECT conv_id, list(said ORDER BY turn NULLS FIRST, said) AS turns
+    FROM (SELECT conv_id, turn, {'role': coalesce(role, ''), 'text': coalesce(text, '')} AS said FROM conversations)
+    GROUP BY conv_id
+"""
+
+SHARED_PREFIXES = f"WITH threads AS ({THREADS}),{PREFIX_REPORT}"

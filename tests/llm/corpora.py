@@ -55,3 +55,10 @@ def in_order(rows) -> list[tuple]:
 
 def ids_of(rows) -> list[tuple]:
     return in_order(row[:1] for row in rows)
+
+
+def embeddings(spark, rows, kind: str = "double"):
+    """A table of (vec_id, embedding) in several partitions, with extra columns whose names invite clashes."""
+    table = small_table(spark, rows, f"vec_id long, embedding array<{kind}>").repartition(3, "vec_id")
+    names = (*CLASHING, "cluster", "point", "draw", "ball", "cell", "vector", "count", "kept")
+    return table.selectExpr("*", *[f"'extra' AS `{name}`" for name in names])
