@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -14,6 +15,9 @@ from foreglass.sources.files import small_table
 
 SCALING_SCHEMA = "feature_no int, feature string, mean double, scale double"
 
+# A double holds whole numbers of so many bits. A few are kept spare, as a bootstrap counts some rows many times.
+EXACT_BITS, SPARE_BITS = 53, 5
+
 
 @dataclass(frozen=True)
 class StandardScaler:
@@ -46,9 +50,16 @@ class StandardScaler:
         return small_table(spark, zip(range(len(self.columns)), self.columns, self.means, self.scales), SCALING_SCHEMA)
 
     def rounded(self) -> StandardScaler:
-        """The same without the last digits, which depend on the order in which partial sums were merged."""
-        means = [None if mean is None else float(f"{mean:.8g}") for mean in self.means]
-        return StandardScaler(self.columns, means, [float(f"{scale:.8g}") for scale in self.scales])
+        """The same without the last digits, which depend on the order in which partial sums were merged.
+
+        A mean that is negligible beside its scale has no other digits, so it is first rounded in units of that.
+        """
+        scales = [float(f"{scale:.8g}") for scale in self.scales]
+        means = [
+            None if mean is None else float(f"{round(mean / scale, 8) * scale + 0.0:.8g}")
+            for mean, scale in zip(self.means, scales)
+        ]
+        return StandardScaler(self.columns, means, scales)
 
     def _formulas(self) -> list[str]:
         return [
@@ -90,9 +101,21 @@ def class_sizes(df: DataFrame, label: str) -> dict[int, int]:
     return {value: size for value, size in enumerate(sizes) if size}
 
 
-def balanced_weights(label: str, sizes: Mapping[int, int]) -> Column:
-    """The row weight under which every class weighs the same and the weights add up to the number of rows."""
+def class_weights(sizes: Mapping[int, int], summable: bool = False) -> dict[int, float]:
+    """The row weights under which every class weighs the same and all add up to the number of rows.
+
+    Sums of such fractions are rounded, so they depend on the order in which tasks are merged. If ``summable``, the
+    weights are multiples of the finest power of two at which every sum over these rows is exact in any order.
+    """
+    n_rows = sum(sizes.values())
+    weights = {value: n_rows / (len(sizes) * size) for value, size in sizes.items()}
+    step = math.ldexp(1, n_rows.bit_length() + SPARE_BITS - EXACT_BITS)
+    return {value: round(weight / step) * step for value, weight in weights.items()} if summable else weights
+
+
+def balanced_weights(label: str, sizes: Mapping[int, int], summable: bool = False) -> Column:
+    """Each row's weight by :func:`class_weights`, or null if its class is not listed."""
     weight = F.lit(None).cast("double")
-    for value, size in sizes.items():
-        weight = F.when(F.col(label) == value, sum(sizes.values()) / (len(sizes) * size)).otherwise(weight)
+    for value, own in class_weights(sizes, summable).items():
+        weight = F.when(F.col(label) == value, own).otherwise(weight)
     return weight

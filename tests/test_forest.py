@@ -1,3 +1,5 @@
+from fractions import Fraction
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
@@ -6,9 +8,11 @@ from pyspark.sql import functions as F
 
 from foreglass.models import forest as forests
 from foreglass.models.forest import Forest
+from foreglass.operators.scaling import StandardScaler, class_weights
 from foreglass.plans.churn import job, queries, sql
+from foreglass.plans.pumps.job import build_features
 from foreglass.plans.readmission.queries import leakage_audit
-from tests.support import assert_same_rows, export_csv, frame, read, roc_area, run_sql
+from tests.support import assert_same_rows, export_csv, frame, read, roc_area, run_sql, tuples
 
 FEATURES = ["signal", "noise", "constant", "absent"]
 
@@ -45,6 +49,32 @@ def test_forest_is_the_same_for_any_layout_and_after_saving(spark, examples, tmp
         np.testing.assert_array_equal(frame(other.score(held_out), "id")["risk"], scores["risk"])
 
 
+def test_three_balanced_fits_on_the_sensor_features_grow_identical_trees(spark, tables, tmp_path):
+    table = build_features(spark, f"{tables}/pump_readings.parquet", str(tmp_path))
+    first, *others = (
+        Forest.fit(rows, table.model_inputs, "failure_in_24h", ["pump_id", "row_no"], 20, 15, balanced=True)
+        for rows in (table.rows, table.rows.coalesce(1), table.rows.repartition(7))
+    )
+    trees = frame(first.trees())
+    assert list(trees["n_nodes"]) == list(2 * trees["n_leaves"] - 1) and trees["checksum"].nunique() == 20
+    for other in others:
+        assert tuples(other.nodes) == tuples(first.nodes) and tuples(other.trees()) == tuples(first.trees())
+        assert (other.scaler, other.importances) == (first.scaler, first.importances)
+
+
+@pytest.mark.parametrize("sizes", [{0: 8613, 1: 1412}, {0: 10**12 + 7, 1: 3}, {0: 7 * 10**9, 1: 3 * 10**9 + 1}])
+def test_summable_weights_add_up_exactly_in_any_order(sizes):
+    random, weights = np.random.default_rng(0), class_weights(sizes, summable=True)
+    assert weights == pytest.approx(class_weights(sizes), rel=0.004)
+    counts = [(weights[label], int(n)) for label in sizes for n in random.multinomial(3 * sizes[label], [0.002] * 500)]
+    exact, parts = sum(Fraction(weight) * n for weight, n in counts), [weight * n for weight, n in counts]
+    assert {Fraction(np.cumsum(random.permutation(parts))[-1]) for _ in range(20)} == {exact}
+
+
+def test_rounding_noise_around_a_zero_mean_does_not_reach_the_forest():
+    assert StandardScaler(["x"], [3e-19], [2.5]).rounded() == StandardScaler(["x"], [-1e-18], [2.5 + 1e-15]).rounded()
+
+
 def test_scores_are_those_of_the_trees_that_mllib_grew(examples, monkeypatch):
     grow, grown = RandomForestClassifier.fit, []
 
