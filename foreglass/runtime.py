@@ -6,7 +6,7 @@ import math
 import os
 import re
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -92,6 +92,16 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like this one but for a few settings, for scans that need them while other work goes on."""
+    session = spark.newSession()
+    shared = session.conf.getAll
+    changed = {name: value for name, value in spark.conf.getAll.items() if shared.get(name) != value}
+    for name, value in {**changed, **settings}.items():
+        session.conf.set(name, value)
+    return session
+
+
 def core_count(spark: SparkSession) -> int:
     """How many tasks can run at once."""
     return spark.sparkContext.defaultParallelism

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
-from foreglass.functions.columns import quoted
+from foreglass.functions.columns import checksum, quoted
 from foreglass.functions.numeric import nan_to_null
-from foreglass.runtime import scratch_tables
+from foreglass.runtime import scratch_folder, temporary_folder
+from foreglass.sources.csv_records import is_worth_splitting, read_in_splits
 from foreglass.sources.filesystem import require
 
 log = logging.getLogger(__name__)
@@ -53,6 +54,13 @@ def read_input(spark: SparkSession, path: str, schema: str, multiline: bool = Fa
     return read_parquet(spark, path, schema)
 
 
+def input_version(spark: SparkSession, path: str) -> str:
+    """A checksum of the names, sizes and times of an input's files, which tells whether it has changed."""
+    require(spark, path)
+    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    return files.agg(checksum("path", "length", "modificationTime")).first()[0]
+
+
 def input_columns(spark: SparkSession, path: str) -> list[str]:
     """The column names of an input, by one of its files."""
     require(spark, path)
@@ -62,9 +70,8 @@ def input_columns(spark: SparkSession, path: str) -> list[str]:
 @contextmanager
 def ingested(spark: SparkSession, path: str, schema: str, multiline: bool = False) -> Iterator[DataFrame]:
     """:func:`read_input` for a block that makes many passes. CSV is parsed once, into a copy that lasts as long."""
-    table = read_input(spark, path, schema, multiline)
-    with scratch_tables(spark, "ingested") as store:
-        yield table if is_parquet(path) else store(table)
+    with temporary_folder(spark, "ingested") as copy:
+        yield read_parquet(spark, path, schema) if is_parquet(path) else read_csv(spark, path, schema, multiline, copy)
 
 
 def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -75,11 +82,16 @@ def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return table
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | None = None, multiline: bool = False) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: str | None = None, multiline: bool = False, copy: str | None = None
+) -> DataFrame:
     """Headed CSV under a declared schema, or with inferred types if there is none.
 
     Columns are matched by name, and undeclared ones are kept as text. A value that does not fit its type fails
-    the read. ``multiline`` lets quoted text span lines, at the price of reading each file in one task.
+    the read. Under a schema, the rows can be parsed once into the new folder ``copy`` and read from there.
+
+    ``multiline`` lets quoted text span lines. Large files are then still read by many tasks if there is a schema,
+    through a copy that by default lies in the shared folder.
     """
     require(spark, path)
     reader = spark.read.options(**CSV_DIALECT, multiLine=multiline, mode="FAILFAST")
@@ -89,7 +101,13 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None, multilin
     header = reader.csv(path).columns
     _require_columns(path, header, declared)
     fields = [declared[name] if name in declared.names else StructField(name, StringType()) for name in header]
-    return reader.csv(path, schema=StructType(fields), enforceSchema=UNNAMED_COLUMN in header)
+    if multiline and is_worth_splitting(spark, path):
+        return read_in_splits(spark, path, StructType(fields), CSV_DIALECT, copy or scratch_folder(spark, "csv"))
+    table = reader.csv(path, schema=StructType(fields), enforceSchema=UNNAMED_COLUMN in header)
+    if copy is None:
+        return table
+    table.write.parquet(copy, compression="zstd")
+    return spark.read.schema(table.schema).parquet(copy)
 
 
 def _require_columns(path: str, found: Sequence[str], declared: StructType) -> None:
