@@ -1,16 +1,18 @@
-"""A stored table with one current row per key, whose updates cost about as much as the change, not the history.
+"""Stored tables with one current row per key, whose updates cost about as much as the change, not the history.
 
 Keys are hashed into buckets. A commit adds a *layer* of sorted Parquet files to the buckets that it changes, and lists
-all current layers in a manifest. A lookup opens only the buckets of its keys. Once a bucket has many layers, the newest
-ones of like size are merged, so that a large old layer is seldom written again.
+all current layers in a manifest. A key's rows from all layers are merged on read: the newest wins in a
+:class:`KeyedTable`, and they add up in a :class:`RollupTable`. Once a bucket has many layers, the newest ones of like
+size are compacted, so the times that a row is written again grow with the logarithm of the history.
 """
 
 from __future__ import annotations
 
 import json
 import posixpath
+from abc import ABC, abstractmethod
 from collections import deque
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -25,10 +27,9 @@ BUCKETS_SETTING = "spark.foreglass.tableBuckets"
 BUCKETS = 16
 MAX_LAYERS = 8
 
-# A merged layer stays for so many commits, for readers that are still at it.
+# A compacted layer stays for so many commits, for readers that are still at it.
 GRACE_COMMITS = 4
 
-MANIFEST = "_layers.json"
 BUCKET, VERSION, REMOVED = "_bucket", "_version", "_removed"
 
 
@@ -49,21 +50,92 @@ class Layer(NamedTuple):
     size: int
 
 
-class KeyedTable(CommitLog):
-    """Rows are looked up by ``lookup_keys``, some or by default all of the ``keys``.
+class LayeredTable(CommitLog, ABC):
+    """The buckets and layers of a table whose rows are sorted and hashed by ``lookup_keys``.
 
-    An object removes the merged layers that it wrote itself. Those of earlier runs are listed by :meth:`superseded`.
+    An object removes the compacted layers that it wrote itself. Those of earlier runs are listed by :meth:`superseded`.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], lookup_keys: Sequence[str] = ()
-    ):
+    manifest: str
+    """Each kind of table names it differently, so that none can be opened as the other."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, lookup_keys: Sequence[str]):
         super().__init__(spark, path)
-        self.keys, self.lookup_keys = list(keys), list(lookup_keys or keys)
-        self._schema = f"{schema}, {VERSION} bigint, {REMOVED} boolean"
+        self.lookup_keys, self._schema = list(lookup_keys), schema
         self._written: set[str] = set()
         self._expiring: deque[set[str]] = deque()
 
+    def read(self) -> DataFrame:
+        """The current row of every key."""
+        layers = self._layers()
+        rows = read_folders(self.spark, self._folders(layers), self._schema)
+        return self._merged(rows) if max(map(len, layers)) > 1 else rows
+
+    def superseded(self) -> list[str]:
+        """The folders of compacted layers that are still there. No reader of the last commit needs them."""
+        found = (path.rsplit("/", 2)[1:] for path in matching(self.spark, f"{self.path}/*/{BUCKET}=*"))
+        committed = set(map(self.folder_of, self.commits()))
+        folders = {f"{self.path}/{commit}/{bucket}" for commit, bucket in found if f"{self.path}/{commit}" in committed}
+        return sorted(folders - set(self._folders(self._layers())))
+
+    @abstractmethod
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        """One row per key from the rows of several layers."""
+
+    def _worth_keeping(self, has_older_layers: Column) -> Column:
+        """Whether a merged row has to be written."""
+        return F.lit(True)
+
+    def _commit(self, name: str, changes: DataFrame) -> None:
+        before = self._layers()
+        after = [layers[: len(layers) - _due_for_compaction(layers)] for layers in before]
+        compacted = set(self._folders(before)) - set(self._folders(after))
+        with self.committing(name) as folder:
+            self._write(changes.to(StructType.fromDDL(self._schema)), sorted(compacted), after, folder)
+            for path in matching(self.spark, f"{folder}/{BUCKET}=*"):
+                after[int(path.rpartition("=")[2])].append(Layer(name, bytes_in(self.spark, path)))
+                self._written.add(f"{folder}/{posixpath.basename(path)}")
+            write_text(self.spark, f"{folder}/{self.manifest}", json.dumps(after))
+        self._expire(compacted)
+
+    def _layers(self) -> list[list[Layer]]:
+        """Each bucket's layers, oldest first."""
+        if not (names := self.commits()):
+            return [[] for _ in range(bucket_count(self.spark))]
+        manifest = json.loads(read_text(self.spark, f"{self.folder_of(names[-1])}/{self.manifest}"))
+        return [[Layer(*layer) for layer in layers] for layers in manifest]
+
+    def _folders(self, layers: Sequence[Sequence[Layer]], buckets: Iterable[int] | None = None) -> list[str]:
+        buckets = range(len(layers)) if buckets is None else buckets
+        return [f"{self.folder_of(layer.commit)}/{BUCKET}={bucket}" for bucket in buckets for layer in layers[bucket]]
+
+    def _write(self, rows: DataFrame, compacted: Sequence[str], older: Sequence[Sequence[Layer]], folder: str) -> None:
+        if compacted:
+            rows = rows.unionByName(read_folders(self.spark, compacted, self._schema))
+        rows = self._merged(rows).withColumn(BUCKET, bucket_of(self.lookup_keys, len(older)))
+        has_older = F.col(BUCKET).isin([bucket for bucket, layers in enumerate(older) if layers])
+        rows = rows.where(self._worth_keeping(has_older)).hint("rebalance", BUCKET)
+        rows.sortWithinPartitions(BUCKET, *self.lookup_keys).write.partitionBy(BUCKET).parquet(folder, mode="overwrite")
+
+    def _expire(self, compacted: set[str]) -> None:
+        self._expiring.append(self._written & compacted)
+        self._written -= compacted
+        for folder in self._expiring.popleft() if len(self._expiring) > GRACE_COMMITS else ():
+            store, location = locate(self.spark, folder)
+            store.delete(location, True)
+
+
+class KeyedTable(LayeredTable):
+    """A table whose rows are replaced. They are looked up by ``lookup_keys``, some or by default all ``keys``."""
+
+    manifest = "_layers.json"
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], lookup_keys: Sequence[str] = ()
+    ):
+        super().__init__(spark, path, f"{schema}, {VERSION} bigint, {REMOVED} boolean", lookup_keys or keys)
+        self.keys = list(keys)
+
     def upsert(self, name: str, rows: DataFrame, remove: DataFrame | None = None) -> None:
         """Drop the keys in ``remove``, then insert or replace ``rows``, unless this name is already committed."""
         earlier = self.commits()
@@ -73,24 +145,11 @@ class KeyedTable(CommitLog):
         if remove is not None:
             removals = remove.select(*self.keys, F.lit(True).alias(REMOVED))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        changes = changes.withColumn(VERSION, F.lit(len(earlier))).to(StructType.fromDDL(self._schema))
-
-        before = self._layers()
-        after = [layers[: len(layers) - _due_for_merging(layers)] for layers in before]
-        merged = set(self._folders(before)) - set(self._folders(after))
-        with self.committing(name) as folder:
-            self._write(changes, sorted(merged), after, folder)
-            for path in matching(self.spark, f"{folder}/{BUCKET}=*"):
-                after[int(path.rpartition("=")[2])].append(Layer(name, bytes_in(self.spark, path)))
-                self._written.add(f"{folder}/{posixpath.basename(path)}")
-            write_text(self.spark, f"{folder}/{MANIFEST}", json.dumps(after))
-        self._expire(merged)
+        self._commit(name, changes.withColumn(VERSION, F.lit(len(earlier))))
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        layers = self._layers()
-        versions = read_folders(self.spark, self._folders(layers), self._schema)
-        return _present(self._newest(versions) if max(map(len, layers)) > 1 else versions)
+        return _present(super().read())
 
     def rows_for(self, changes: DataFrame) -> DataFrame:
         """The current rows of the lookup keys in ``changes``. Only their buckets and their range are scanned."""
@@ -104,56 +163,48 @@ class KeyedTable(CommitLog):
         n_keys, buckets, low, high = wanted.agg(F.count("*"), touched, *extremes).first()
         versions = read_folders(self.spark, self._folders(layers, buckets), self._schema)
         in_range = versions.where(first.between(low, high) | first.isNull())
-        return _present(self._newest(lookup_join(in_range, wanted, self.lookup_keys, n_rows=n_keys)))
+        return _present(self._merged(lookup_join(in_range, wanted, self.lookup_keys, n_rows=n_keys)))
 
-    def superseded(self) -> list[str]:
-        """The folders of merged layers that are still there. No reader of the last commit needs them."""
-        found = (path.rsplit("/", 2)[1:] for path in matching(self.spark, f"{self.path}/*/{BUCKET}=*"))
-        committed = set(map(self.folder_of, self.commits()))
-        folders = {f"{self.path}/{commit}/{bucket}" for commit, bucket in found if f"{self.path}/{commit}" in committed}
-        return sorted(folders - set(self._folders(self._layers())))
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(VERSION), REMOVED)
+        return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
 
-    def _layers(self) -> list[list[Layer]]:
-        """Each bucket's layers, oldest first."""
-        if not (names := self.commits()):
-            return [[] for _ in range(bucket_count(self.spark))]
-        manifest = json.loads(read_text(self.spark, f"{self.folder_of(names[-1])}/{MANIFEST}"))
-        return [[Layer(*layer) for layer in layers] for layers in manifest]
+    def _worth_keeping(self, has_older_layers: Column) -> Column:
+        # A removal need only be remembered while an older layer may still hold the row.
+        return ~F.col(REMOVED) | has_older_layers
 
-    def _folders(self, layers: Sequence[Sequence[Layer]], buckets: Iterable[int] | None = None) -> list[str]:
-        buckets = range(len(layers)) if buckets is None else buckets
-        return [f"{self.folder_of(layer.commit)}/{BUCKET}={bucket}" for bucket in buckets for layer in layers[bucket]]
 
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(VERSION), REMOVED)
-        return versions.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
+class RollupTable(LayeredTable):
+    """A table of totals. A commit stores only what it adds, and reads nothing stored unless a compaction is due.
 
-    def _write(self, changes: DataFrame, merged: Sequence[str], older: Sequence[Sequence[Layer]], folder: str) -> None:
-        if merged:
-            changes = changes.unionByName(read_folders(self.spark, merged, self._schema))
-        rows = self._newest(changes).withColumn(BUCKET, bucket_of(self.lookup_keys, len(older)))
-        # A removal need only be remembered while an older layer may still hold the row.
-        has_older = F.col(BUCKET).isin([bucket for bucket, layers in enumerate(older) if layers])
-        rows = rows.where(~F.col(REMOVED) | has_older).hint("rebalance", BUCKET)
-        rows.sortWithinPartitions(BUCKET, *self.lookup_keys).write.partitionBy(BUCKET).parquet(folder, mode="overwrite")
+    ``merge`` turns any number of partial rows per key into one with the same columns, and must give the same whichever
+    way they are grouped, as sums, minima and maxima do.
+    """
 
-    def _expire(self, merged: set[str]) -> None:
-        self._expiring.append(self._written & merged)
-        self._written -= merged
-        for folder in self._expiring.popleft() if len(self._expiring) > GRACE_COMMITS else ():
-            store, location = locate(self.spark, folder)
-            store.delete(location, True)
+    manifest = "_deltas.json"
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], merge: Callable[[DataFrame], DataFrame]
+    ):
+        super().__init__(spark, path, schema, keys)
+        self._merge = merge
+
+    def add(self, name: str, deltas: DataFrame) -> None:
+        """Add partial rows to the totals of their keys, unless this name is already committed."""
+        if name not in self.commits():
+            self._commit(name, deltas)
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return self._merge(rows).to(StructType.fromDDL(self._schema))
 
 
 def _present(newest: DataFrame) -> DataFrame:
     return newest.where(~F.col(REMOVED)).drop(VERSION, REMOVED)
 
 
-def _due_for_merging(layers: Sequence[Layer]) -> int:
-    """How many of a full bucket's newest layers to merge: two, and each older one that these together outweigh."""
-    if len(layers) < MAX_LAYERS:
-        return 0
-    count = 2
-    while count < len(layers) and layers[-count - 1].size <= sum(layer.size for layer in layers[-count:]):
+def _due_for_compaction(layers: Sequence[Layer]) -> int:
+    """How many of a full bucket's newest layers to compact: each that is at most twice the size of all newer ones."""
+    count = 1
+    while count < len(layers) and layers[-count - 1].size <= 2 * sum(layer.size for layer in layers[-count:]):
         count += 1
-    return count
+    return count if count > 1 and len(layers) >= MAX_LAYERS else 0

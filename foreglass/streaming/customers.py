@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from foreglass.plans.churn.customers import CUSTOMER, customer_rollup, merged_rollups
-from foreglass.runtime import cached
 from foreglass.sources import schemas
-from foreglass.sources.keyed import KeyedTable
+from foreglass.sources.keyed import RollupTable
 from foreglass.streaming.feed import Feed
 
 SCHEMA = (
@@ -17,17 +16,12 @@ SCHEMA = (
 )
 
 
-def customer_table(spark: SparkSession, output: str) -> KeyedTable:
+def customer_table(spark: SparkSession, output: str) -> RollupTable:
     """The table that :func:`track_customers` keeps."""
-    return KeyedTable(spark, f"{output}/customers", SCHEMA, [CUSTOMER])
+    return RollupTable(spark, f"{output}/customers", SCHEMA, [CUSTOMER], merged_rollups)
 
 
 def track_customers(spark: SparkSession, messages: Feed, output: str) -> StreamingQuery:
-    """Keep each customer's rollup current. A batch is added to the stored rows, so no executor holds any state."""
-    table = customer_table(spark, output)
-
-    def add(batch: DataFrame, name: str) -> None:
-        with cached(customer_rollup(batch)) as news:
-            table.upsert(name, merged_rollups(table.rows_for(news).unionByName(news)))
-
-    return messages.start(messages.read(spark, schemas.CHAT_LOGS, multiline=True), output, add)
+    """Keep each customer's rollup current. A batch stores only its own rollups, which are added up on read."""
+    arriving, table = messages.read(spark, schemas.CHAT_LOGS, multiline=True), customer_table(spark, output)
+    return messages.start(arriving, output, lambda batch, name: table.add(name, customer_rollup(batch)))

@@ -3,51 +3,45 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from foreglass.operators.joins import fits_broadcast
 from foreglass.operators.selection import time_slice
 from foreglass.operators.series import DAY
 from foreglass.plans.revenue.loads import TOTALS_SCHEMA
 from foreglass.plans.revenue.series import FIRST_DAY, ORDER, SHOP, delivered_orders, merged_totals, order_totals
 from foreglass.runtime import cached
 from foreglass.sources import schemas
-from foreglass.sources.files import read_input
-from foreglass.sources.keyed import BUCKET, KeyedTable, bucket_count, bucket_of
+from foreglass.sources.files import input_version, read_input
+from foreglass.sources.indexed import IndexedTable
+from foreglass.sources.keyed import RollupTable
 from foreglass.streaming.feed import Feed
 
 
-class DeliveredOrders:
-    """The shop and day of every order that counts, written once in buckets so that a batch opens only its own."""
+def order_index(spark: SparkSession, orders: str, output: str) -> IndexedTable:
+    """The shop and day of every order that counts. It is written only if the order files have changed."""
+    folder = f"{output}/order_index/{input_version(spark, orders)}"
+    if IndexedTable.exists(spark, folder):
+        return IndexedTable(spark, folder)
+    delivered = time_slice(delivered_orders(read_input(spark, orders, schemas.SHOP_ORDERS)), DAY, start=FIRST_DAY)
+    return IndexedTable.write(delivered.select(ORDER, *SHOP, DAY), ORDER, folder)
 
-    def __init__(self, orders: DataFrame, folder: str):
-        self._bucket = bucket_of([ORDER], bucket_count(orders.sparkSession))
-        rows = time_slice(delivered_orders(orders), DAY, start=FIRST_DAY).select(ORDER, *SHOP, DAY, self._bucket)
-        in_order = rows.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, ORDER)
-        in_order.write.partitionBy(BUCKET).parquet(folder, mode="overwrite")
-        self._staged = orders.sparkSession.read.schema(rows.schema).parquet(folder)
 
-    def joined_to(self, per_order: DataFrame) -> DataFrame:
-        """The rows of ``per_order`` whose order counts, with its shop and day."""
-        n_orders, buckets = per_order.agg(F.count("*"), F.collect_set(self._bucket)).first()
-        touched = self._staged.where(F.col(BUCKET).isin(buckets))
-        return touched.join(F.broadcast(per_order) if fits_broadcast(per_order, n_orders) else per_order, ORDER)
-
-
-def revenue_table(spark: SparkSession, output: str) -> KeyedTable:
+def revenue_table(spark: SparkSession, output: str) -> RollupTable:
     """The table that :func:`track_revenue` keeps."""
-    return KeyedTable(spark, f"{output}/daily_revenue", TOTALS_SCHEMA, [DAY, *SHOP])
+    return RollupTable(spark, f"{output}/daily_revenue", TOTALS_SCHEMA, [DAY, *SHOP], _per_day)
 
 
 def track_revenue(spark: SparkSession, payments: Feed, orders: str, output: str) -> StreamingQuery:
-    """Add arriving payments to the revenue of their shop and purchase day. The orders are read once, at the start."""
+    """Add arriving payments to the revenue of their shop and purchase day.
+
+    The orders are taken as they are at the start. A batch fetches only its own, and stores only its own totals.
+    """
     arriving, table = payments.read(spark, schemas.ORDER_PAYMENTS), revenue_table(spark, output)
-    delivered = DeliveredOrders(read_input(spark, orders, schemas.SHOP_ORDERS), f"{output}/delivered_orders")
+    delivered = order_index(spark, orders, output)
 
     def add(batch: DataFrame, name: str) -> None:
-        with cached(order_totals(batch)) as paid, cached(_per_day(delivered.joined_to(paid))) as days:
-            table.upsert(name, _per_day(table.rows_for(days).unionByName(days)))
+        with cached(order_totals(batch)) as paid:
+            table.add(name, _per_day(delivered.joined_to(paid)))
 
     return payments.start(arriving, output, add)
 

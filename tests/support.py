@@ -60,6 +60,11 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
             spark.conf.set(name, before)
 
 
+def bytes_read(spark: SparkSession) -> int:
+    """All bytes that this single-machine session has read from files so far."""
+    return spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file").getLong("bytesRead")
+
+
 def read(folder: str | Path, name: str) -> pa.Table:
     return pq.read_table(Path(folder) / f"{name}.parquet")
 

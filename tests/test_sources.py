@@ -1,17 +1,20 @@
+from collections import Counter
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from foreglass.runtime import CHECKPOINT_SETTING, scratch_folder
-from foreglass.sources import keyed, stored
+from foreglass.sources import indexed, keyed, stored
 from foreglass.sources.files import ingested, read_csv, read_input, report_size, small_table, write_csv
-from foreglass.sources.keyed import BUCKETS_SETTING, KeyedTable
+from foreglass.sources.indexed import IndexedTable
+from foreglass.sources.keyed import BUCKETS_SETTING, KeyedTable, Layer, RollupTable
 from foreglass.sources.outputs import Outputs
 from foreglass.sources.stored import AppendTable
-from tests.support import NAN, minute, setting, tuples
+from tests.support import NAN, bytes_read, minute, setting, tuples
 
 TASK_FAILURE = (PySparkException, Py4JJavaError)
 
@@ -148,3 +151,65 @@ def test_the_parsed_copy_of_a_csv_input_lasts_only_for_the_job(spark, tmp_path):
         (copy,) = folders_of(table)
         assert tuples(table) == [(1,)]
     assert not copy.exists() and (tmp_path / "input.csv").exists()
+
+
+def totals_table(spark, path) -> RollupTable:
+    def merge(parts):
+        return parts.groupBy("id").agg(F.sum("n").alias("n"))
+
+    return RollupTable(spark, str(path), "id bigint, n bigint", ["id"], merge)
+
+
+def test_deltas_add_up_across_compactions_restarts_and_replays(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_LAYERS", 2)
+    monkeypatch.setattr(keyed, "BUCKETS", 2)
+    expected = Counter()
+    for number, ids in enumerate([range(300), range(0, 600, 2), [], [None, 5, 5], range(250, 350), [None, 1]]):
+        for _ in range(2):
+            deltas = small_table(spark, [(key, number + 1) for key in ids], "id bigint, n int")
+            totals_table(spark, tmp_path).add(f"load-{number}", deltas)
+        expected.update([*ids] * (number + 1))
+        assert Counter(tuples(totals_table(spark, tmp_path).read())) == Counter(expected.items())
+    assert totals_table(spark, tmp_path).superseded()
+    with pytest.raises(Py4JJavaError, match="_layers.json"):
+        KeyedTable(spark, str(tmp_path), "id bigint, n bigint", ["id"]).read()
+
+
+def test_batches_of_many_keys_read_nothing_stored_until_a_compaction(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_LAYERS", 3)
+    table, costs = totals_table(spark, tmp_path), []
+    table.add("history", spark.range(500_000).selectExpr("xxhash64(id) AS id", "1 AS n"))
+    for number in range(3):
+        before = bytes_read(spark)
+        table.add(f"batch-{number}", spark.range(1000).selectExpr("xxhash64(id) AS id", "1 AS n"))
+        costs.append(bytes_read(spark) - before)
+    history = sum(file.stat().st_size for file in tmp_path.glob("*-history/*/*.parquet"))
+    manifest = next(tmp_path.glob("*-batch-0/_deltas.json")).stat().st_size
+    assert max(costs[:2]) < 2 * manifest < costs[2] < history / 10
+    assert tuples(table.read().groupBy("n").count()) == [(1, 499_000), (4, 1000)]
+
+
+def test_compaction_rewrites_a_row_only_logarithmically_often():
+    layers, written, most = [], 0, 0
+    for _ in range(100_000):
+        kept = len(layers) - keyed._due_for_compaction(layers)
+        layers[kept:] = [Layer("", 1 + sum(layer.size for layer in layers[kept:]))]
+        written, most = written + layers[-1].size, max(most, len(layers))
+    assert written < 17 * 100_000 and most < 17
+
+
+def test_indexed_lookups_equal_a_join_and_open_only_their_files(spark, tmp_path, monkeypatch, either_scale):
+    for name, value in {"PAGE_ROWS": 4, "FILE_ROWS": 200, "SLOTS_PER_SCAN": 16}.items():
+        monkeypatch.setattr(indexed, name, value)
+    rows = spark.range(2000).selectExpr("nullif(id div 2, 0) AS key", "id")
+    assert not IndexedTable.exists(spark, str(tmp_path))
+    table = IndexedTable.write(rows, "key", str(tmp_path))
+    for keys in ([], [None, 7, 7, 5000], range(0, 1200, 17), range(900)):
+        batch = small_table(spark, [(key, "asked") for key in keys], "key int, note string")
+        assert tuples(table.joined_to(batch)) == tuples(batch.join(rows, "key"))
+
+    (own,) = tuples(spark.read.parquet(str(tmp_path)).where("key = 7").select("_part").distinct())[0]
+    # Made-up damage to all other files, which fails any scan of them.
+    for file in set(tmp_path.glob("*/*.parquet")) - set(tmp_path.glob(f"*={own}/*")):
+        file.write_text("damaged")
+    assert tuples(table.joined_to(spark.sql("SELECT 7 AS key"))) == [(7, 14), (7, 15)]

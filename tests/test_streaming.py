@@ -1,6 +1,7 @@
 """Each job gets its table in three files and is stopped and started again twice on the way."""
 
 import os
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -20,7 +21,7 @@ from foreglass.sources.files import read_table, small_table
 from foreglass.streaming import alerts, customers, episodes, posts, revenue, rolling, sensor_health, sql
 from foreglass.streaming.feed import Feed
 from foreglass.streaming.journal import Journal
-from tests.support import assert_same_rows, export_csv, frame, minute, plan, read, run_sql, tuples
+from tests.support import assert_same_rows, bytes_read, export_csv, frame, minute, plan, read, run_sql, tuples
 
 
 def deliver(folder: Path, *parts: pa.Table) -> Feed:
@@ -207,10 +208,35 @@ def test_a_late_row_reopens_only_its_own_part_of_the_journal(spark, tmp_path):
         assert len(replayed.inputFiles()) == len(days) and "GreaterThanOrEqual(ts," in plan(replayed)
 
 
-def test_one_payment_opens_one_bucket_of_the_orders(spark, awkward_tables, tmp_path):
-    orders = revenue.DeliveredOrders(read_table(spark, awkward_tables, "shop_orders"), str(tmp_path))
-    order, shop, _, bucket = spark.read.parquet(str(tmp_path)).first()
-    # Made-up damage to all other buckets, which fails any scan of them.
-    for file in set(tmp_path.glob("*/*.parquet")) - set(tmp_path.glob(f"*={bucket}/*")):
-        file.write_text("damaged")
-    assert tuples(orders.joined_to(small_table(spark, [(order,)], "order_id string")), "shop_id") == [(shop,)]
+def test_a_restart_indexes_the_orders_again_only_if_they_changed(spark, awkward_tables, tmp_path, output):
+    earlier, later, _ = thirds(read(awkward_tables, "shop_orders"))
+    orders, ids = deliver(tmp_path / "orders.parquet", earlier).path, read_table(spark, awkward_tables, "shop_orders")
+
+    def start() -> tuple[int, set[Path]]:
+        n_found = revenue.order_index(spark, orders, output).joined_to(ids.select("order_id")).count()
+        return n_found, set(Path(output).rglob("*.parquet"))
+
+    n_found, files = start()
+    assert start() == (n_found, files)
+    deliver(tmp_path / "orders.parquet", later)
+    assert start()[0] > n_found > 0
+
+
+def test_a_batch_of_payments_reads_about_as_much_of_ten_times_the_orders(spark, tmp_path):
+    costs = []
+    for n_orders in (400_000, 4_000_000):
+        orders, payments, output = (f"{tmp_path}/{n_orders}/{name}" for name in ("o.parquet", "p.parquet", "output"))
+        order = "hex(xxhash64(id)) AS order_id"
+        bought = "'delivered' AS order_status", "date_add('2018-01-01', int(id % 365)) AS order_purchase_timestamp"
+        paid = "1 AS payment_sequential", "2.5D AS payment_value", "TIMESTAMP_NTZ '2019-01-01' AS received_at"
+        spark.range(n_orders).selectExpr(order, "id % 97 AS shop_id", *bought).write.parquet(orders)
+        spark.range(0, 397_000, 397, 1).selectExpr(order, *paid).write.parquet(payments)
+        revenue.order_index(spark, orders, output)
+
+        before = bytes_read(spark)
+        revenue.track_revenue(spark, Feed(payments), orders, output).awaitTermination()
+        costs.append(bytes_read(spark) - before)
+        per_shop = frame(revenue.revenue_table(spark, output).read()).groupby("shop_id")["n_payments"].sum()
+        assert per_shop.to_dict() == Counter(number % 97 for number in range(0, 397_000, 397))
+    index_bytes = sum(file.stat().st_size for file in Path(output, "order_index").rglob("*.parquet"))
+    assert costs[1] < 2 * costs[0] and costs[1] < index_bytes / 5
