@@ -39,8 +39,21 @@ def duration_days(start: ColumnOrName, end: ColumnOrName) -> Column:
 
 def period_number(moment: ColumnOrName, length_minutes: int) -> Column:
     """Number consecutive periods of a fixed length."""
-    since_year_one = as_column(moment) - F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'")
-    return F.call_function("div", since_year_one, minutes(length_minutes))
+    return F.call_function("div", _since_year_one(moment), minutes(length_minutes))
+
+
+def microsecond_number(moment: ColumnOrName) -> Column:
+    """Number consecutive microseconds."""
+    return F.call_function("div", _since_year_one(moment), microsecond())
+
+
+def microsecond() -> Column:
+    """The step from one timestamp to the next."""
+    return F.expr("INTERVAL 1 MICROSECOND")
+
+
+def _since_year_one(moment: ColumnOrName) -> Column:
+    return as_column(moment) - F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'")
 
 
 def start_of_hour(moment: ColumnOrName) -> Column:

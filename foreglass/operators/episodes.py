@@ -1,4 +1,4 @@
-"""Failure episodes in a log, and the hours that lead up to them. Nothing here joins rows to time ranges."""
+"""Failure episodes, and the hours that lead up to them. Nothing here pairs each row with each episode."""
 
 from __future__ import annotations
 
@@ -8,12 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foreglass.functions.columns import quoted
-from foreglass.functions.temporal import minutes, period_number, seconds_between
+from foreglass.functions.temporal import microsecond, minutes, period_number, seconds_between
+from foreglass.operators.intervals import END, START, disjoint_pieces, within_intervals
 from foreglass.operators.joins import lookup_join
 from foreglass.operators.ordered import OrderedRows, run_ids
 from foreglass.runtime import materialise
 
 HORIZON_MINUTES = 1440
+IN_EPISODE = "in_episode"
+MICROSECONDS_PER_MINUTE = 60_000_000
 
 
 def horizon_label(
@@ -40,6 +43,31 @@ def horizon_label(
     return labelled.select(*map(quoted, log.columns), F.when(at_risk, 1).otherwise(0).alias(name))
 
 
+def episode_labels(
+    log: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    episodes: DataFrame,
+    name: str,
+    horizon_minutes: int = HORIZON_MINUTES,
+) -> DataFrame:
+    """:func:`horizon_label` from a table of episodes, such as a maintenance log, with ``start_ts`` and ``end_ts``.
+
+    It also adds ``in_episode``, 1 from the start to the end of any episode of the row's key. Episodes may overlap,
+    nest, repeat and last any time. One without a proper end still labels the horizon before its start.
+    """
+    warnings = episodes.withColumns({START: F.col(START) - minutes(horizon_minutes), END: F.col(START) - microsecond()})
+    marked = within_intervals(log, keys, time, **{IN_EPISODE: episodes, name: warnings})
+    return marked.withColumn(name, F.greatest(IN_EPISODE, name))
+
+
+def downtime(episodes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key: its ``n_outages``, stretches of overlapping episodes, and their ``down_minutes``, each counted once."""
+    length = F.col("last") - F.col("first") + F.when(F.col("opens"), 0).otherwise(1)
+    totals = F.count_if("opens").alias("n_outages"), (F.sum(length) / MICROSECONDS_PER_MINUTE).alias("down_minutes")
+    return disjoint_pieces(episodes, keys).groupBy(*keys).agg(*totals)
+
+
 def failure_episodes(
     log: DataFrame, keys: Sequence[str], order_by: Sequence[str], failing: Column, **kinds: Column
 ) -> DataFrame:

@@ -3,11 +3,14 @@
 Each column is a window inside a block, completed by a value carried in from the key's other blocks. The carried
 values come from one summary row per block, and only keys that had to be cut are summarised. Any number of columns
 share one shuffle and one sort of the rows, and one summary.
+
+Counts, sums and extremes are summarised by plain aggregates. Gap filling needs each block's first and last values of
+many columns; they are picked by position from the blocks as they were sorted, so no wide row is sorted a second time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +18,7 @@ from pyspark.sql import functions as F
 
 from foreglass.functions.columns import quoted
 from foreglass.operators.blocks import BLOCK, WHOLE_KEY, assign_blocks
+from foreglass.runtime import materialise
 
 SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -33,6 +37,8 @@ class _Scan:
     """The result, from ``{local}`` and ``{carry}``. The carry is null for a key that is not cut."""
     helpers: Mapping[str, str] = field(default_factory=dict)
     """Columns within a block that those aggregates read, beside ``_place``, the row's position."""
+    reads_local: bool = False
+    """Whether those aggregates read ``{local}``, which replaces the column of the same name."""
 
 
 @dataclass(frozen=True)
@@ -107,15 +113,16 @@ class OrderedRows:
 
     def with_gaps_filled(self, columns: Sequence[str], backward: bool = True) -> OrderedRows:
         """Replace nulls with the nearest earlier value, and if there is none and ``backward``, with the first."""
+        carry = f"last({_last_in_block('{local}')}, true) {self._across_blocks(EARLIER)}"
+        if backward:
+            carry = f"coalesce({carry}, first({_first_in_block('{local}')}, true) {self._across_blocks(EVERY_ROW)})"
         scans = {}
         for column in columns:
             local = f"last({quoted(column)}, true) {self._in_block(SO_FAR)}"
-            carry = f"last({_last_in_block(column)}, true) {self._across_blocks(EARLIER)}"
             if backward:
                 first = f"first({quoted(column)}, true) {self._in_block(EVERY_ROW)}"
                 local = f"coalesce({local}, if({BLOCK} = {WHOLE_KEY}, {first}, NULL))"
-                carry = f"coalesce({carry}, first({_first_in_block(column)}, true) {self._across_blocks(EVERY_ROW)})"
-            scans[column] = _Scan(local, carry, merge="coalesce({local}, {carry})")
+            scans[column] = _Scan(local, carry, merge="coalesce({local}, {carry})", reads_local=True)
         return self._with(scans)
 
     def with_block_margins(self, before: str, after: str) -> OrderedRows:
@@ -139,34 +146,58 @@ class OrderedRows:
 
     @property
     def rows(self) -> DataFrame:
-        """The table with the columns asked for."""
-        local = {f"_local{number}": scan.local for number, scan in enumerate(self.scans.values())}
-        carry = {f"_carry{number}": scan.carry for number, scan in enumerate(self.scans.values())}
+        """The table with the columns asked for. Filling gaps stores the sorted rows of the keys that are cut."""
+        if not self.is_cut:
+            return self._merged(self._with_local(self.blocked), is_carried=False)
+        if self.wanted_blocks:
+            marked = _carried_into(self.blocked, self._summaries(self._with_places(_cut(self.blocked))))
+            return self._merged(self._with_local(marked.where("_wanted IS NOT FALSE").drop("_wanted")))
+        if any(scan.reads_local for scan in self.scans.values()):
+            whole = replace(self, blocked=self.blocked.where(F.col(BLOCK) == WHOLE_KEY), is_cut=False)
+            return whole.rows.union(replace(self, blocked=_cut(self.blocked)).stored_rows())
+        # Joined after the windows, the carried columns stay out of the shuffle.
+        summaries = self._summaries(self._with_places(_cut(self.blocked)))
+        return self._merged(_carried_into(self._with_local(self.blocked), summaries))
+
+    def stored_rows(self, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """``finish(rows)`` for several passes, with each block in order in one partition. ``finish`` only projects.
+
+        The table is read, sorted and stored once. The summaries are aggregated from what was stored.
+        """
         if not self.is_cut:
-            rows = self.blocked.withColumns(_parsed(local))
-        elif self.wanted_blocks:
-            marked = self._carry_into(self.blocked, {**carry, "_wanted": self.wanted_blocks})
-            rows = marked.where("_wanted IS NOT FALSE").drop("_wanted").withColumns(_parsed(local))
-        else:
-            # Joined after the windows, the carried columns stay out of the shuffle.
-            rows = self._carry_into(self.blocked.withColumns(_parsed(local)), carry)
-        merged = {
-            name: scan.merge.format(local=inside, carry=carried if self.is_cut else "NULL")
-            for (name, scan), inside, carried in zip(self.scans.items(), local, carry)
-        }
-        return rows.withColumns(_parsed(merged)).drop(BLOCK, *local, *carry)
-
-    def _carry_into(self, rows: DataFrame, carry: Mapping[str, str]) -> DataFrame:
+            return materialise(finish(self.rows))
+        blocks = materialise(self._with_local(self._with_places(self.blocked)).drop(*self._replaced))
+        return finish(self._merged(_carried_into(blocks, materialise(self._summaries(_cut(blocks))))))
+
+    @property
+    def _replaced(self) -> list[str]:
+        """The given columns that nothing reads once the blocks are sorted."""
+        carries = "".join(scan.carry for scan in self.scans.values())
+        return [name for name, scan in self.scans.items() if scan.reads_local and quoted(name) not in carries]
+
+    def _with_local(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns(_parsed({f"_local{no}": scan.local for no, scan in enumerate(self.scans.values())}))
+
+    def _with_places(self, rows: DataFrame) -> DataFrame:
         helpers = {name: sql for scan in self.scans.values() for name, sql in scan.helpers.items()}
-        carried = (
-            self.blocked.where(F.col(BLOCK) != WHOLE_KEY)
-            .withColumns(_parsed({"_place": f"row_number() {self._in_block()}", **helpers}))
-            .groupBy(*self.keys, BLOCK)
-            .agg(*[F.expr(f"{sql} AS {name}") for name, sql in carry.items()])
-            .drop(*self.keys)
-        )
-        # At most two rows per cut, and the cuts are bounded.
-        return rows.join(F.broadcast(carried), BLOCK, "left")
+        return rows.withColumns(_parsed({"_place": f"row_number() {self._in_block()}", **helpers}))
+
+    def _summaries(self, placed: DataFrame) -> DataFrame:
+        """What each block needs to know of its key's others."""
+        carries = [
+            f"{scan.carry.replace('{local}', f'_local{no}')} AS _carry{no}"
+            for no, scan in enumerate(self.scans.values())
+        ]
+        if self.wanted_blocks:
+            carries.append(f"{self.wanted_blocks} AS _wanted")
+        return placed.groupBy(*self.keys, BLOCK).agg(*map(F.expr, carries)).drop(*self.keys)
+
+    def _merged(self, rows: DataFrame, is_carried: bool = True) -> DataFrame:
+        columns = {name: quoted(name) for name in self.blocked.columns if name != BLOCK}
+        for no, (name, scan) in enumerate(self.scans.items()):
+            merged = scan.merge.format(local=f"_local{no}", carry=f"_carry{no}" if is_carried else "NULL")
+            columns[name] = f"{merged} AS {quoted(name)}"
+        return rows.selectExpr(*columns.values())
 
     def _with(self, scans: Mapping[str, _Scan]) -> OrderedRows:
         return replace(self, scans={**self.scans, **scans})
@@ -183,6 +214,15 @@ class OrderedRows:
         return f"OVER ({partition} ORDER BY {BLOCK} {frame})"
 
 
+def _cut(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col(BLOCK) != WHOLE_KEY)
+
+
+def _carried_into(rows: DataFrame, summaries: DataFrame) -> DataFrame:
+    # At most two rows per cut, and the cuts are bounded.
+    return rows.join(F.broadcast(summaries), BLOCK, "left")
+
+
 def _first_in_block(column: str) -> str:
     return f"min_by({quoted(column)}, if({quoted(column)} IS NULL, NULL, _place))"
 

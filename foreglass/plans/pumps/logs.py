@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from foreglass.functions.columns import quoted
 from foreglass.operators import profiling
-from foreglass.operators.episodes import failure_episodes, horizon_label
+from foreglass.operators.episodes import IN_EPISODE, episode_labels, failure_episodes, horizon_label
 from foreglass.operators.joins import lookup_join, side_by_side
 from foreglass.operators.ordered import OrderedRows
 from foreglass.operators.rolling import MARGINS
@@ -45,6 +45,8 @@ def episode_kinds() -> dict[str, Column]:
 class PumpLog:
     """Views of one raw log. What several of them need is computed once."""
 
+    labels: tuple[str, ...] = (LABEL,)
+
     def __init__(self, readings: DataFrame):
         self.readings = readings
         self.sensors = select_by_prefix(readings, SENSOR_PREFIX)
@@ -120,22 +122,27 @@ class PumpLog:
 
         The job fails if a kept sensor is left with a gap.
         """
-        return self._filled(self._in_order(self.readings))
+        return self._checked(self._filled(self.readings).rows)
 
     def cleaned_blocks(self) -> DataFrame:
-        """:meth:`cleaned` with the label and the block margins, each block still in order in one partition."""
-        return self._filled(self._in_order(self.labelled, LABEL).with_block_margins(*MARGINS))
+        """:meth:`cleaned` with the labels and the block margins, stored with each block in order in one partition."""
+        return self._filled(self.labelled, *self.labels).with_block_margins(*MARGINS).stored_rows(self._checked)
+
+    def learnable(self, rows: DataFrame) -> DataFrame:
+        """Those of the labelled and numbered rows that a model may learn from."""
+        return examples(rows).withColumn("is_normal", has_status(NORMAL).cast("int"))
 
-    def _in_order(self, source: DataFrame, *extras: str) -> OrderedRows:
+    def _filled(self, source: DataFrame, *extras: str) -> OrderedRows:
         def is_dead(n_missing: Column) -> Column:
             return profiling.exceeds_percent(n_missing, F.col("n_rows"), profiling.DROP_ABOVE)
 
         kept = self.kept_sensors
         values = nans_to_nulls(source.select(*PUMP, *TIME_ORDER, *kept, STATUS, *extras), kept)
         dead = self._missing.select(*PUMP, F.transform("missing", is_dead).alias("_dead"))
-        return _numbered(lookup_join(values, dead, PUMP, n_rows=dead.count(), array_values=len(self.sensors)))
+        marked = lookup_join(values, dead, PUMP, n_rows=dead.count(), array_values=len(self.sensors))
+        return _numbered(marked).with_gaps_filled(kept)
 
-    def _filled(self, in_order: OrderedRows) -> DataFrame:
+    def _checked(self, filled: DataFrame) -> DataFrame:
         checked = {
             sensor: F.expr(
                 f"if(_dead[{self.sensors.index(sensor)}], NULL, "
@@ -143,7 +150,32 @@ class PumpLog:
             )
             for sensor in self.kept_sensors
         }
-        return in_order.with_gaps_filled(self.kept_sensors).rows.withColumns(checked).drop("_dead")
+        return filled.withColumns(checked).drop("_dead")
+
+
+class MaintainedPumpLog(PumpLog):
+    """A log whose failures are known from a separate table of episodes. It needs no status, and every row counts."""
+
+    labels = (IN_EPISODE, LABEL)
+
+    def __init__(self, readings: DataFrame, episodes: DataFrame):
+        if STATUS not in readings.columns:
+            readings = readings.withColumn(STATUS, F.lit(None).cast("string"))
+        super().__init__(readings)
+        self._episodes = episodes
+
+    def episodes(self) -> DataFrame:
+        """The episodes as they were supplied."""
+        return self._episodes
+
+    @cached_property
+    def labelled(self) -> DataFrame:
+        """The raw rows, each marked by whether it is in an episode, and whether in one or within 24 hours of one."""
+        return episode_labels(self.readings, PUMP, "ts", self._episodes, LABEL)
+
+    def learnable(self, rows: DataFrame) -> DataFrame:
+        """All rows."""
+        return rows.withColumn(EXAMPLE_NO, F.col("row_no") + 1)
 
 
 def _numbered(rows: DataFrame) -> OrderedRows:

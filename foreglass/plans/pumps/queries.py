@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foreglass.operators import profiling, quantiles
+from foreglass.operators import episodes, profiling, quantiles
 from foreglass.plans.pumps import alarms, failures, features, job
 from foreglass.plans.pumps.logs import LABEL, PUMP, STATUS, PumpLog
 from foreglass.runtime import scratch_folder, spread
@@ -54,6 +54,11 @@ def failure_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _log(spark, data_dir).episodes()
 
 
+def pump_downtime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and for how many minutes each pump that ever failed was out of order."""
+    return episodes.downtime(_log(spark, data_dir).episodes(), PUMP)
+
+
 def horizon_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every reading, whether its pump is failing or will be within 24 hours."""
     return _log(spark, data_dir).timeline().select(*PUMP, "row_no", "ts", "run_no", LABEL)
@@ -124,6 +129,11 @@ def feature_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return failures.feature_ranking(spark, forest)
 
 
+def failure_model_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size and checksum of each tree of the failure forest, which are the same in every run on the same log."""
+    return job.train_failure_model(spark, *_locations(spark, data_dir, "failure-trees")).trees()
+
+
 def failure_prediction_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole failure job, summed up in one row for the fleet."""
     return job.predict_failures(spark, *_locations(spark, data_dir, "failure-prediction"))

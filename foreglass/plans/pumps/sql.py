@@ -221,3 +221,34 @@ LEFT JOIN normal n ON e.pump_id = n.pump_id AND ts >= start_ts - INTERVAL 1440 M
 WHERE EXISTS (FROM alarm)
 GROUP BY e.pump_id, episode_no, start_ts
 """
+
+# These two read a table ``episodes`` of pump_id, start_ts and end_ts.
+LABELS_FROM_EPISODES = """
+SELECT pump_id, row_number() OVER (PARTITION BY pump_id ORDER BY ts, reading_id) - 1 AS row_no, ts,
+       EXISTS (FROM episodes e WHERE e.pump_id = r.pump_id AND ts BETWEEN start_ts AND end_ts)::INT AS in_episode,
+       EXISTS (
+           FROM episodes e
+           WHERE e.pump_id = r.pump_id
+             AND (ts BETWEEN start_ts AND end_ts OR start_ts > ts AND start_ts <= ts + INTERVAL 1440 MINUTES)
+       )::INT AS failure_in_24h
+FROM pump_readings r
+"""
+DOWNTIME_OF_EPISODES = """
+SELECT pump_id, count(*) AS n_outages, sum(length) / 60000000 AS down_minutes
+FROM (
+    SELECT pump_id, epoch_us(max(end_ts)) - epoch_us(min(start_ts)) AS length
+    FROM (
+        SELECT *, count(*) FILTER (start_ts > covered) OVER (PARTITION BY pump_id ORDER BY start_ts) AS outage_no
+        FROM (
+            SELECT *, max(end_ts) OVER (
+                PARTITION BY pump_id ORDER BY start_ts ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+            ) AS covered
+            FROM episodes WHERE pump_id IS NOT NULL AND start_ts <= end_ts
+        )
+    )
+    GROUP BY pump_id, outage_no
+)
+GROUP BY pump_id
+"""
+
+PUMP_DOWNTIME = f"WITH episodes AS ({FAILURE_EPISODES}) {DOWNTIME_OF_EPISODES}"

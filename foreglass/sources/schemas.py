@@ -41,11 +41,17 @@ CHAT_LOGS = f"{UNLABELLED_CHAT_LOGS}, churn int"
 
 SCORED_CASES = "case_id bigint, model_name string, scored_at timestamp_ntz, score double, reading double, outcome int"
 
+PUMP_EPISODES = "pump_id bigint, start_ts timestamp_ntz, end_ts timestamp_ntz"
+
 MODEL_WEIGHTS = "model_name string, tensor_name string, shape array<int>, weights array<float>"
 
 
+def sensor_readings(columns: Iterable[str]) -> str:
+    """The least that a pump log with these columns holds. Each one whose name starts with ``sensor_`` is a sensor."""
+    sensors = "".join(f", {quoted(name)} double" for name in columns if name.startswith(SENSOR_PREFIX))
+    return f"reading_id bigint, pump_id bigint, ts timestamp_ntz{sensors}"
+
+
 def pump_readings(columns: Iterable[str]) -> str:
-    """The schema of a pump log with these columns. Each one whose name starts with ``sensor_`` is a sensor."""
-    sensors = "".join(f"{quoted(name)} double, " for name in columns if name.startswith(SENSOR_PREFIX))
-    identity = "reading_id bigint, pump_id bigint, ts timestamp_ntz"
-    return f"{identity}, {sensors}machine_status string, received_at timestamp_ntz"
+    """:func:`sensor_readings` with each row's status and time of arrival."""
+    return f"{sensor_readings(columns)}, machine_status string, received_at timestamp_ntz"

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from foreglass.operators.blocks import BLOCK_ROWS_SETTING
 from foreglass.plans.churn import queries as churn
 from foreglass.plans.moderation import queries as moderation
 from foreglass.plans.prices import queries as prices
@@ -80,3 +81,15 @@ def test_rolling_features_shuffle_only_the_rows_around_cuts(spark, awkward_table
     text = plan(table.rows)
     assert len(re.findall(r"\(\d+\) Exchange", text)) == 1
     assert re.search(r"Condition : .*least.*_rows_before.*_rows_after.* < 59", text)
+
+
+@pytest.mark.parametrize(("query", "n_sorts"), [(pumps.sensor_features, 1), (pumps.clean_sensors, 2)])
+def test_a_cut_pump_is_sorted_once(spark, awkward_tables, query, n_sorts):
+    with setting(spark, BLOCK_ROWS_SETTING, "20"):
+        plans = plans_run_by(spark, query, awkward_tables)
+    in_time_order = r"Sort \[pump_id#\d+L ASC NULLS FIRST, _block#\d+ ASC NULLS FIRST, ts#"
+    sorting = [text for text in plans for _ in re.findall(in_time_order, text)]
+    # Cleaning sorts the cut pumps and the others apart, so each row is in one of its two sorts.
+    assert [bool(re.search(r"NOT \(_block#\d+ = 0\)", text)) for text in sorting] == [True, False][-n_sorts:]
+    (summary,) = [text for text in plans if "max_by" in text]
+    assert summary not in sorting and "SortAggregate" not in summary and "FileScan" not in summary
