@@ -8,27 +8,21 @@ wanted share of their true neighbours is used for all.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
-import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foreglass.operators.arrays import to_matrix, unit_rows
+from foreglass.operators.arrays import to_matrix
+from foreglass.operators.cells import CELL, cell_centres, in_cells, without_spare_copies
 from foreglass.operators.joins import lookup_join
-from foreglass.operators.search import CELL, TILE_ROWS, cell_sizes, match_within_cells, nearest, top_matches
+from foreglass.operators.search import TILE_ROWS, cell_sizes, match_within_cells, nearest, top_matches
 from foreglass.operators.splits import SEED
 from foreglass.runtime import materialise
 
 RECALL = 0.95
 CALIBRATION_QUERIES = 256
-MAX_CELLS = 16_384
-TRAINING_ROWS_PER_CELL = 64
-CLUSTERING_PASSES = 5
-ROWS_PER_PRODUCT = 512
 
 
 def approx_nearest(
@@ -39,9 +33,8 @@ def approx_nearest(
     Copies cost nothing: equal queries are searched once, and of equal corpus vectors only the lowest ``k + 1`` ids
     take part, since no others can be on any list.
     """
-    copies = corpus.withColumn("copy_no", F.row_number().over(Window.partitionBy("vector").orderBy("id")))
-    candidates = materialise(copies.where(F.col("copy_no") <= k + 1).select("id", "vector"))
-    centres = _cluster(candidates)
+    candidates = without_spare_copies(corpus, k + 1)
+    centres = cell_centres(candidates)
     placed = materialise(_assign(candidates, centres, lambda scores: (np.arange(len(scores)), scores.argmax(axis=1))))
     sizes = cell_sizes(placed)
 
@@ -65,30 +58,11 @@ def approx_nearest(
     )
 
 
-def _cluster(corpus: DataFrame) -> np.ndarray:
-    """About the square root of the corpus size in cell centres, learned from a sample."""
-    n_rows, width = corpus.agg(F.count("*"), F.max(F.array_size("vector"))).first()
-    n_cells = min(math.isqrt(n_rows), MAX_CELLS)
-    if n_cells < 2:
-        return np.zeros((1, width or 1))
-    sample = corpus.sample(min(TRAINING_ROWS_PER_CELL * n_cells / n_rows, 1.0), seed=SEED)
-    learner = KMeans(k=n_cells, initMode="random", maxIter=CLUSTERING_PASSES, seed=SEED)
-    return unit_rows(np.array(learner.fit(sample.select(array_to_vector("vector").alias("features"))).clusterCenters()))
-
-
 def _assign(
     df: DataFrame, centres: np.ndarray, pick: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 ) -> DataFrame:
     """Repeat each row for the cells that ``pick`` chooses, as (rows, cells), from its closeness to every centre."""
-
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, ROWS_PER_PRODUCT):
-                piece = batch.slice(start, ROWS_PER_PRODUCT)
-                rows, cells = pick(to_matrix(piece["vector"]) @ centres.T)
-                yield piece.take(rows).append_column(CELL, pa.array(cells, pa.int32()))
-
-    return df.mapInArrow(assign, df.withColumn(CELL, F.lit(0)).schema)
+    return in_cells(df, lambda piece: pick(to_matrix(piece["vector"]) @ centres.T))
 
 
 def _closest_cells(

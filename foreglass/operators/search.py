@@ -1,8 +1,8 @@
 """Exact nearest neighbours by cosine.
 
 Both sides are tables of ``id`` and ``vector``, with integer ids in the corpus. A vector is an array, or an MLlib sparse
-vector as ``unwrap_udt`` gives it. Pairs are never rows: a task multiplies two bounded matrices and passes on only
-each query's best few. A zero vector has similarity 0 with everything.
+vector as ``unwrap_udt`` gives it. Pairs are never rows: a task multiplies two bounded matrices, or for sparse vectors
+follows posting lists, and passes on only each query's best few. A zero vector has similarity 0 with everything.
 """
 
 from __future__ import annotations
@@ -12,14 +12,14 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foreglass.functions.columns import constant_array
 from foreglass.operators.arrays import to_matrix, unit_rows
-
-CELL = "cell"
+from foreglass.operators.cells import CELL, CellBounds, in_cells, without_spare_copies
+from foreglass.operators.postings import Matches, PostingLists
+from foreglass.runtime import materialise
 
 # Similarities that agree to nine places are ties, and ties go to the lower id.
 RANKING_SCALE = 1e9
@@ -30,6 +30,9 @@ FEW_ROWS = 1024
 # Otherwise both sides are cut into tiles of about this many rows.
 TILE_ROWS = 32_768
 
+# A dense corpus has so many cells per tile, or the least number. That bounds a query's copies if no cell is ruled out.
+CELLS_PER_TILE, MIN_CELLS = 4, 32
+
 
 def nearest(
     queries: DataFrame, corpus: DataFrame, k: int, few_rows: int = FEW_ROWS, tile_rows: int = TILE_ROWS
@@ -37,13 +40,16 @@ def nearest(
     """The ``k`` most similar corpus rows of each query, apart from the row with the query's own id.
 
     Returns ``query_id``, ``rank_no`` from 1, ``id`` and ``similarity``. If either side has few rows the other is
-    scanned where it lies; otherwise every tile of queries meets every tile of the corpus.
+    scanned where it lies. Otherwise both are cut into tiles, and a dense query skips the tiles that provably hold none
+    of its best.
     """
     schema = _match_schema(queries)
     if (few_queries := _if_few(queries, few_rows)) is not None:
         matches = corpus.mapInArrow(lambda batches: _best_matches(few_queries, batches, k + 1), schema)
     elif (small_corpus := _if_few(corpus, few_rows)) is not None:
         matches = queries.mapInArrow(lambda batches: _match_all(batches, small_corpus, k + 1), schema)
+    elif dict(corpus.dtypes)["vector"].startswith("array"):
+        matches = _match_in_promising_cells(queries, corpus, k + 1, tile_rows)
     else:
         one_cell = [side.withColumn(CELL, F.lit(0)) for side in (queries, corpus)]
         matches = match_within_cells(*one_cell, k + 1, tile_rows)
@@ -91,6 +97,31 @@ def match_within_cells(queries: DataFrame, corpus: DataFrame, k: int, tile_rows:
     return query_side.cogroup(corpus_side).applyInArrow(match_tile, _match_schema(queries))
 
 
+def _match_in_promising_cells(queries: DataFrame, corpus: DataFrame, k: int, tile_rows: int) -> DataFrame:
+    """Candidates that include each query's ``k`` best of the whole corpus.
+
+    A query first searches its nearest cell. The worst of its best there is a floor, and it then visits only the other
+    cells whose bounds reach that floor.
+    """
+    candidates = without_spare_copies(corpus, k)
+    n_cells = max(math.ceil(CELLS_PER_TILE * candidates.count() / tile_rows), MIN_CELLS)
+    placed, bounds = CellBounds.divide(candidates, n_cells)
+
+    def home(piece: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        return np.arange(piece.num_rows), bounds.homes(to_matrix(piece["vector"]), k)
+
+    def elsewhere(piece: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        promising = bounds.promising(to_matrix(piece["vector"]), piece["floor"].to_numpy(), k)
+        promising[np.arange(piece.num_rows), piece["home"].to_numpy()] = False
+        return np.nonzero(promising)
+
+    at_home = materialise(in_cells(queries.select("id", "vector"), home))
+    first = materialise(top_matches(match_within_cells(at_home, placed, k, tile_rows), k))
+    floors = first.where(F.col("rank_no") == k).selectExpr("query_id AS id", "similarity AS floor")
+    bounded = materialise(at_home.withColumnRenamed(CELL, "home").join(floors, "id", "left").fillna({"floor": -1.0}))
+    return first.drop("rank_no").union(match_within_cells(in_cells(bounded, elsewhere), placed, k, tile_rows))
+
+
 def _match_schema(queries: DataFrame) -> str:
     return f"query_id {dict(queries.dtypes)['id']}, id bigint, similarity double"
 
@@ -102,8 +133,13 @@ def _if_few(side: DataFrame, few_rows: int) -> pa.Table | None:
 
 def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     for batch in batches:
-        for start in range(0, batch.num_rows, FEW_ROWS):
-            yield pa.Table.from_batches([batch.slice(start, FEW_ROWS)])
+        n_rows = TILE_ROWS if _is_sparse(batch) else FEW_ROWS
+        for start in range(0, batch.num_rows, n_rows):
+            yield pa.Table.from_batches([batch.slice(start, n_rows)])
+
+
+def _is_sparse(rows: pa.Table | pa.RecordBatch) -> bool:
+    return pa.types.is_struct(rows["vector"].type)
 
 
 def _match_all(query_batches: Iterable[pa.RecordBatch], corpus: pa.Table, k: int) -> Iterator[pa.RecordBatch]:
@@ -115,42 +151,24 @@ def _best_matches(queries: pa.Table, corpus_batches: Iterable[pa.RecordBatch], k
     """Stream the corpus past a few queries, remembering only the ``k`` best of each."""
     if not queries.num_rows:
         return
-    directions = unit_rows(_dense(queries["vector"].combine_chunks()))
-    best_ids, best = np.empty((queries.num_rows, 0), np.int64), np.empty((queries.num_rows, 0))
+    vectors = queries["vector"].combine_chunks()
+    if _is_sparse(queries):
+        rows, ids, similarities = PostingLists(vectors).best_matches(corpus_batches, k, RANKING_SCALE)
+    else:
+        rows, ids, similarities = _best_by_products(unit_rows(to_matrix(vectors)), corpus_batches, k)
+    query_ids = queries["id"].combine_chunks().take(rows)
+    yield pa.record_batch({"query_id": query_ids, "id": ids, "similarity": similarities})
+
+
+def _best_by_products(directions: np.ndarray, corpus_batches: Iterable[pa.RecordBatch], k: int) -> Matches:
+    best_ids, best = np.empty((len(directions), 0), np.int64), np.empty((len(directions), 0))
     for piece in _pieces(corpus_batches):
         piece = piece.sort_by("id")
-        similarities = _cosines(directions, piece["vector"].combine_chunks())
+        similarities = directions @ unit_rows(to_matrix(piece["vector"])).T
         standing = np.arange(piece.num_rows) - np.rint(similarities * RANKING_SCALE) * piece.num_rows
         top = np.argpartition(standing, min(k, piece.num_rows) - 1, axis=1)[:, :k]
         best_ids = np.hstack([best_ids, piece["id"].to_numpy()[top]])
         best = np.hstack([best, np.take_along_axis(similarities, top, axis=1)])
         kept = np.lexsort((best_ids, -np.rint(best * RANKING_SCALE)), axis=1)[:, :k]
         best_ids, best = np.take_along_axis(best_ids, kept, axis=1), np.take_along_axis(best, kept, axis=1)
-    query_ids = queries["id"].combine_chunks().take(np.repeat(np.arange(queries.num_rows), best.shape[1]))
-    yield pa.record_batch({"query_id": query_ids, "id": best_ids.ravel(), "similarity": best.ravel()})
-
-
-def _entries(sparse: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, position and value of every stored entry."""
-    positions, values = pc.struct_field(sparse, "indices"), pc.struct_field(sparse, "values")
-    rows = np.repeat(np.arange(len(sparse)), pc.list_value_length(positions).to_numpy())
-    return rows, positions.flatten().to_numpy(), values.flatten().to_numpy()
-
-
-def _dense(vectors: pa.Array) -> np.ndarray:
-    if not pa.types.is_struct(vectors.type):
-        return to_matrix(vectors)
-    rows, positions, values = _entries(vectors)
-    matrix = np.zeros((len(vectors), vectors[0]["size"].as_py()))
-    matrix[rows, positions] = values
-    return matrix
-
-
-def _cosines(directions: np.ndarray, vectors: pa.Array) -> np.ndarray:
-    """One row per unit-length direction and one column per vector."""
-    if not pa.types.is_struct(vectors.type):
-        return directions @ unit_rows(to_matrix(vectors)).T
-    rows, positions, values = _entries(vectors)
-    lengths = np.sqrt(np.bincount(rows, values**2, len(vectors)))
-    dots = np.array([np.bincount(rows, direction[positions] * values, len(vectors)) for direction in directions])
-    return dots / np.where(lengths == 0, 1.0, lengths)
+    return Matches(np.repeat(np.arange(len(directions)), best.shape[1]), best_ids.ravel(), best.ravel())

@@ -104,6 +104,18 @@ def lexical_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     return retrieval.similar_posts(retrieval.first_hateful(texts), spread(texts), wording, retrieval.LEXICAL_NEIGHBOURS)
 
 
+def closest_in_meaning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every post's three closest in meaning, exactly, so that a moderator sees how like cases were decided."""
+    texts = posts.with_text(_posts(spark, data_dir))
+    return retrieval.related_posts(spread(texts), retrieval.by_meaning(_encoder(spark, data_dir)))
+
+
+def closest_in_wording(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every post's three closest in wording, which shows reposts and campaigns that follow one script."""
+    texts = posts.with_text(_posts(spark, data_dir))
+    return retrieval.related_posts(spread(texts), retrieval.by_wording(_vocabulary(posts.split_posts(texts))))
+
+
 def approx_semantic_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly the 19 closest posts of every hateful post."""
     texts = posts.with_text(_posts(spark, data_dir))

@@ -144,6 +144,16 @@ WITH seeds AS ({FIRST_HATEFUL.format(condition="true")}), corpus AS ({POSTS_WITH
 SELECT * FROM ({RANKED_BY_WORDING}) WHERE rank_no <= 5
 """
 
+CLOSEST_IN_MEANING = f"""
+WITH corpus AS ({POSTS_WITH_TEXT}), seeds AS (SELECT post_id AS query_id FROM corpus)
+SELECT * FROM ({RANKED_BY_MEANING}) WHERE rank_no <= 3
+"""
+
+CLOSEST_IN_WORDING = f"""
+WITH corpus AS ({POSTS_WITH_TEXT}), seeds AS (SELECT post_id AS query_id FROM corpus)
+SELECT * FROM ({RANKED_BY_WORDING}) WHERE rank_no <= 3
+"""
+
 NEIGHBOURS_OF_ALL_HATEFUL_POSTS = f"""
 WITH seeds AS (SELECT post_id AS query_id FROM social_posts WHERE post_text <> '' AND hate_speech_flag = 1),
 corpus AS ({POSTS_WITH_TEXT})

@@ -1,12 +1,16 @@
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from foreglass.operators import postings, search
 from foreglass.operators.approximate_search import approx_nearest
 from foreglass.operators.arrays import unit_rows
-from foreglass.operators.search import nearest
+from foreglass.operators.cells import CELL, CellBounds
+from foreglass.operators.postings import PostingLists
+from foreglass.operators.search import RANKING_SCALE, cell_sizes, nearest
 from foreglass.plans.moderation import queries, sql
 from foreglass.sources.files import small_table
 from tests.support import frame, run_sql
@@ -69,3 +73,51 @@ def test_approximate_search_recalls_the_neighbours_of_hateful_posts(spark, table
     last_neighbour = exact[exact["rank_no"] == 19].set_index("query_id")["similarity"]
     assert len(found) == 19 * len(last_neighbour)
     assert (found["similarity"] >= found["query_id"].map(last_neighbour) - 1e-5).mean() >= 0.85
+
+
+def test_two_large_sides_skip_most_cells_and_stay_exact(spark, monkeypatch):
+    random, compared, match = np.random.default_rng(8), [], search.match_within_cells
+
+    def match_and_count(queries, corpus, *settings):
+        sizes = cell_sizes(corpus)
+        compared.extend(n_queries * sizes[cell] for cell, n_queries in cell_sizes(queries).items())
+        return match(queries, corpus, *settings)
+
+    monkeypatch.setattr(search, "match_within_cells", match_and_count)
+    matrix = random.normal(size=(40, 24))[random.integers(40, size=1500)] + random.normal(0, 0.25, (1500, 24))
+    matrix[::100], matrix[1::100], matrix[2::30] = 0, random.normal(size=(15, 24)), matrix[2]
+    table = as_table(spark, matrix * random.uniform(0.1, 10, (1500, 1)))
+    found = frame(nearest(table.where("id < 400"), table, K, few_rows=20, tile_rows=100), "query_id", "rank_no")
+    pd.testing.assert_frame_equal(found, brute_force(unit_rows(matrix), 400, 1500), check_dtype=False, atol=1e-12)
+    assert sum(compared) < 0.2 * 400 * 1500
+
+
+def test_no_vector_beats_the_ceiling_of_its_cell(spark, vectors):
+    placed, bounds = CellBounds.divide(as_table(spark, 3 * vectors), 12)
+    asked = np.vstack([vectors, -vectors, unit_rows(np.random.default_rng(9).normal(size=(300, 8)))])
+    assert (asked @ vectors.T <= bounds.ceilings(asked)[:, frame(placed, "id")[CELL]]).all()
+
+
+def sparse_column(matrix, spacing=1):
+    return pa.array(
+        [{"indices": np.flatnonzero(row) * spacing, "values": row[row != 0]} for row in matrix],
+        pa.struct({"indices": pa.list_(pa.int64()), "values": pa.list_(pa.float64())}),
+    )
+
+
+def test_posting_lists_score_only_pairs_that_share_a_term():
+    matrix = np.random.default_rng(10).random((200, 900)) < 0.004
+    column = sparse_column(matrix.astype(float), spacing=2_000_000)
+    pairs = [pair for _, shared in PostingLists(column).cosines(column) for pair in zip(shared.queries, shared.ids)]
+    assert sorted(pairs) == list(zip(*np.nonzero(matrix @ matrix.T))) and len(pairs) < 0.03 * 200**2
+
+
+@pytest.mark.parametrize("density", [0.003, 0.03, 0.5])
+def test_zero_scores_fill_lists_whatever_the_order_of_the_corpus(monkeypatch, density):
+    monkeypatch.setattr(postings, "PRODUCTS_AT_ONCE", 200)
+    random = np.random.default_rng(11)
+    matrix = unit_rows(random.choice([-1.0, 1.0, 2.0], (120, 40)) * (random.random((120, 40)) < density))
+    corpus = pa.table({"id": np.arange(120), "vector": sparse_column(matrix)}).take(random.permutation(120))
+    found = PostingLists(sparse_column(matrix)).best_matches(corpus.to_batches(25), 9, RANKING_SCALE)
+    expected = np.argsort(-np.round(matrix @ matrix.T, 9), axis=1, kind="stable")[:, :9]
+    np.testing.assert_array_equal(found.ids.reshape(120, 9), expected)
