@@ -2,19 +2,25 @@
 
 Spark's exact ``percentile`` holds all of a group's distinct values in one task. Here the values are counted, the
 counts are summed in value order block by block, and each value works out by itself which percentiles fall on it.
+
+For whole columns, a sketch first brackets each percentile. Only the values inside a bracket are counted one by one;
+each stretch between two brackets is a single count.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from foreglass.functions.columns import constant_array
 from foreglass.operators.joins import lookup_join
 from foreglass.operators.ordered import OrderedRows
 from foreglass.operators.selection import melt_numbers, name_columns
 from foreglass.runtime import materialise
+from foreglass.sources.files import small_table
 
 PERCENTS = range(1, 100)
 FENCE_REACH = 1.5
@@ -23,6 +29,13 @@ FENCE_REACH = 1.5
 SKETCH_SIZE = 10_000
 SKETCHES_PER_MERGE = 1000
 
+# A bracket reaches this many times the inverse of its sketch's size to each side, over five standard deviations.
+BRACKET_REACH = 6
+
+Bracket = tuple[float, float]
+EVERYTHING = [(-math.inf, math.inf)]
+GRID_SCHEMA = "column_name string, pct_no int, pct_value double, n_values bigint"
+
 
 def value_counts(df: DataFrame, keys: Sequence[str], value: str = "value", **tallies: Column) -> DataFrame:
     """One stored row per key and distinct ``value``, with its count ``n`` and any further aggregates."""
@@ -66,10 +79,61 @@ def percentiles_of_counts(
 
 
 def percentile_grid(df: DataFrame, columns: Sequence[str], percents: Sequence[int] = PERCENTS) -> DataFrame:
-    """Exact percentiles of each column: ``column_name``, ``pct_no``, ``pct_value`` and ``n_values``."""
-    counts = value_counts(melt_numbers(df, [], columns), ["column_no"])
-    grid = name_columns(percentiles_of_counts(counts, ["column_no"], percents), columns, "column_name")
-    return grid.select("column_name", "pct_no", "pct_value", F.col("n_total").alias("n_values"))
+    """Exact percentiles of each column: ``column_name``, ``pct_no``, ``pct_value`` and ``n_values``.
+
+    It takes two passes, and shuffles about an eighth of the distinct values for all 99 percentiles and a hundredth for
+    one. The sketches only save work: a column with a percentile outside its brackets is counted again without any.
+    """
+    brackets = sketched_brackets(df, columns, percents)
+    found = _select(df, columns, percents, brackets)
+    missed = sorted({name for name, _, value, _ in found if not _is_inside(value, brackets[columns.index(name)])})
+    if missed:
+        found = [row for row in found if row[0] not in missed]
+        found += _select(df, missed, percents, [EVERYTHING] * len(missed))
+    return small_table(df.sparkSession, found, GRID_SCHEMA)
+
+
+def sketched_brackets(df: DataFrame, columns: Sequence[str], percents: Sequence[int]) -> list[list[Bracket]]:
+    """For each column, ascending pairs of its values that almost surely enclose these percentiles.
+
+    Larger sketches give tighter brackets but are shuffled themselves. The sum is least if their size grows with the
+    square root of the number of brackets. A column that is shorter than its sketch gets one bracket around everything.
+    """
+    size = round(SKETCH_SIZE * math.sqrt(len(percents) / 100))
+    ranks = [percent / 100 + side * BRACKET_REACH / size for percent in sorted(percents) for side in (-1, 1)]
+    brackets = [EVERYTHING] * len(columns)
+    for column_no, values, n_values in _sketched_values(df, columns, ranks, size).collect():
+        if n_values > size:
+            brackets[column_no] = list(zip(values[::2], values[1::2]))
+    return brackets
+
+
+def bracketed_counts(df: DataFrame, columns: Sequence[str], brackets: Sequence[Sequence[Bracket]]) -> DataFrame:
+    """:func:`value_counts` per ``column_no``, in which all values between two brackets count as the least of them."""
+    n_digits, value = max(map(len, brackets)).bit_length(), F.col("value")
+    # No value passes a bracket that starts at NaN, which Spark ranks above all numbers.
+    padded = [[*own, *[(math.nan, math.nan)] * (2**n_digits - 1 - len(own))] for own in brackets]
+
+    # A bisection: each step appends to the column's number one binary digit of how many brackets the value has reached.
+    placed = melt_numbers(df, [], columns).withColumns({"value": value.cast("double"), "stretch": F.col("column_no")})
+    for power in reversed(range(n_digits)):
+        lows = constant_array([low for own in padded for low, _ in own[2**power - 1 :: 2 ** (power + 1)]], "double")
+        placed = placed.withColumn("stretch", 2 * F.col("stretch") + (lows[F.col("stretch")] <= value).cast("int"))
+    highs = constant_array([high for own in padded for _, high in [(None, None), *own]], "double")
+    grouped = placed.groupBy("column_no", "stretch", F.when(value <= highs[F.col("stretch")], value).alias("own"))
+    counts = grouped.agg(F.min("value").alias("value"), F.count("*").alias("n"))
+    return materialise(counts.select("column_no", "value", "n"))
+
+
+def _select(
+    df: DataFrame, columns: Sequence[str], percents: Sequence[int], brackets: Sequence[Sequence[Bracket]]
+) -> list[tuple[str, int, float, int]]:
+    grid = percentiles_of_counts(bracketed_counts(df, columns, brackets), ["column_no"], percents)
+    return [(columns[no], *rest) for no, *rest in grid.select("column_no", "pct_no", "pct_value", "n_total").collect()]
+
+
+def _is_inside(value: float, brackets: Sequence[Bracket]) -> bool:
+    return any(low <= value <= high for low, high in brackets)
 
 
 def medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
@@ -79,7 +143,15 @@ def medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
 
 
 def approx_percentile_grid(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The columns of :func:`percentile_grid` from one pass of KLL sketches, off by under a thousandth of the rows.
+    """The columns of :func:`percentile_grid` from one pass of KLL sketches, off by under a thousandth of the rows."""
+    sketched = _sketched_values(df, columns, [percent / 100 for percent in PERCENTS], SKETCH_SIZE)
+    read_off = name_columns(sketched, columns, "column_name")
+    grid = read_off.select("*", F.posexplode("values").alias("place", "pct_value"))
+    return grid.select("column_name", (F.col("place") + 1).alias("pct_no"), "pct_value", "n_values")
+
+
+def _sketched_values(df: DataFrame, columns: Sequence[str], ranks: Sequence[float], size: int) -> DataFrame:
+    """Per ``column_no``, its ``values`` at about these ranks from 0 to 1, and its ``n_values``.
 
     The partitions' sketches are merged in two steps, so that no task has to merge all of a column's.
     """
@@ -87,16 +159,12 @@ def approx_percentile_grid(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     sketches = (
         melt_numbers(df.withColumn("_bundle", bundle), ["_bundle"], columns)
         .groupBy("column_no", "_bundle")
-        .agg(F.kll_sketch_agg_double(F.col("value").cast("double"), SKETCH_SIZE).alias("sketch"))
+        .agg(F.kll_sketch_agg_double(F.col("value").cast("double"), size).alias("sketch"))
         .groupBy("column_no")
-        .agg(F.kll_merge_agg_double("sketch", SKETCH_SIZE).alias("sketch"))
-    )
-    values = F.kll_sketch_get_quantile_double("sketch", F.lit([percent / 100 for percent in PERCENTS]))
-    read_off = name_columns(sketches, columns, "column_name").select(
-        "column_name", values.alias("values"), F.kll_sketch_get_n_double("sketch").alias("n_values")
+        .agg(F.kll_merge_agg_double("sketch", size).alias("sketch"))
     )
-    grid = read_off.select("*", F.posexplode("values").alias("place", "pct_value"))
-    return grid.select("column_name", (F.col("place") + 1).alias("pct_no"), "pct_value", "n_values")
+    values = F.kll_sketch_get_quantile_double("sketch", F.expr(f"array({', '.join(f'{rank!r}D' for rank in ranks)})"))
+    return sketches.select("column_no", values.alias("values"), F.kll_sketch_get_n_double("sketch").alias("n_values"))
 
 
 def fences(q1: Column, q3: Column) -> tuple[Column, Column]:
