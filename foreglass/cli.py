@@ -38,6 +38,7 @@ JOBS = (
     pumps.clean_log,
     pumps.split_log,
     pumps.build_features,
+    pumps.label_from_episodes,
     pumps.train_failure_model,
     pumps.evaluate_failure_model,
     pumps.predict_failures,
@@ -61,6 +62,7 @@ JOBS = (
     digits.score_images,
     digits.train_digit_classifier,
     prices.forecast_prices,
+    prices.publish_price_outlook,
     prices.fit_pooled_model,
     prices.forecast_prices_pooled,
     churn.plan_outreach,

@@ -69,3 +69,17 @@ def next_step_forecasts(dataset: DataFrame, keys: Sequence[str], order: str, **l
     kinds = {**dict(trainable.select(*carried).dtypes), **dict.fromkeys(learners, "double")}
     scaled = fit_each_series(trainable, keys, order, forecast, ", ".join(map(" ".join, kinds.items())))
     return scaled.select(*keys, order, "actual", *[minmax_restore(name).alias(name) for name in learners])
+
+
+def coming_forecasts(dataset: DataFrame, keys: Sequence[str], order: str, **learners: Learner) -> DataFrame:
+    """Refit every learner to all targets of each series of a :func:`sequence_dataset`, the test ones included.
+
+    One row per series, with each learner's forecast of the value after the last, in the original units.
+    """
+    whole, step = Window.partitionBy(*keys), F.col("step")
+    counts = {"n_train": F.count("*").over(whole), "step": F.row_number().over(whole.orderBy(order))}
+    with_next = F.explode(F.sequence(step, step + (step == F.col("n_train")).cast("int")))
+    latest = F.array_append(F.slice("history", 2, F.size("history")), F.col("target"))
+    extended = dataset.withColumns(counts).withColumn("step", with_next)
+    extended = extended.withColumn("history", F.when(step > F.col("n_train"), latest).otherwise(F.col("history")))
+    return next_step_forecasts(extended, keys, "step", **learners).drop("step", "actual")

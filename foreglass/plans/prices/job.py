@@ -10,8 +10,16 @@ from pyspark.sql import functions as F
 from foreglass.models.autoregression import COEFFICIENT_SCHEMA, PooledAutoregression, autoregression
 from foreglass.models.lstm import Lstm
 from foreglass.operators.backtest import mape
+from foreglass.operators.joins import side_by_side
 from foreglass.operators.selection import drop_null_rows
-from foreglass.operators.sequences import TRAIN_SHARE, WINDOW, next_step_forecasts, sequence_dataset
+from foreglass.operators.sequences import (
+    TRAIN_SHARE,
+    WINDOW,
+    Learner,
+    coming_forecasts,
+    next_step_forecasts,
+    sequence_dataset,
+)
 from foreglass.operators.splits import is_test
 from foreglass.runtime import partition_for_fitting
 from foreglass.sources import schemas
@@ -23,15 +31,19 @@ DATE, PRICE = "trade_date", "close_price"
 FORECAST_SCHEMA = "ticker string, trade_date date, actual double, forecast double"
 
 
+def daily_prices(prices: DataFrame) -> DataFrame:
+    """At most one row per ticker and day, and none without a price."""
+    return drop_null_rows(prices, [PRICE]).groupBy(*TICKER, DATE).agg(F.max(PRICE).alias(PRICE))
+
+
 def price_windows(prices: DataFrame, window: int = WINDOW, train_share: Fraction = TRAIN_SHARE) -> DataFrame:
     """The sequence dataset of closing prices, with each target's unscaled ``previous`` price.
 
     Repeated rows collapse first, which leaves a ticker at most one row per day. The prices then move to where they
     will be fitted, so that the much wider windows are never shuffled.
     """
-    daily = drop_null_rows(prices, [PRICE]).groupBy(*TICKER, DATE).agg(F.max(PRICE).alias(PRICE))
     previous = F.lag(PRICE).over(Window.partitionBy(*TICKER).orderBy(DATE))
-    placed = partition_for_fitting(daily, TICKER).withColumn("previous", previous)
+    placed = partition_for_fitting(daily_prices(prices), TICKER).withColumn("previous", previous)
     return sequence_dataset(placed, TICKER, DATE, PRICE, window, train_share)
 
 
@@ -39,7 +51,7 @@ def forecast_prices(
     spark: SparkSession, prices: str, output: str, window: int = WINDOW, train_share: Fraction = TRAIN_SHARE
 ) -> DataFrame:
     """Compare a recurrent network, a linear autoregression and yesterday's price as forecasts for each ticker."""
-    out, table = Outputs(spark, output), drop_null_rows(read_input(spark, prices, schemas.STOCK_PRICES), [PRICE])
+    out, table = Outputs(spark, output), drop_null_rows(_read(spark, prices), [PRICE])
     windows = price_windows(table, window, train_share)
     _, forecasts = out.tables(
         scaling_bounds=table.groupBy(*TICKER).agg(F.min(PRICE).alias("min_price"), F.max(PRICE).alias("max_price")),
@@ -57,11 +69,40 @@ def forecast_prices(
     return out.report("comparison", walk.join(models, list(TICKER)).withColumn("winner", winner))
 
 
+def publish_price_outlook(
+    spark: SparkSession, prices: str, output: str, window: int = WINDOW, train_share: Fraction = TRAIN_SHARE
+) -> DataFrame:
+    """Publish each ticker's next close, from the winner of the comparison refitted to its whole history.
+
+    The refitted autoregression's forecast stands beside it. A ticker that is too short to compare the models on is
+    expected to stay at its last close, under the model name ``walk``.
+    """
+    comparison, table = forecast_prices(spark, prices, output, window, train_share), _read(spark, prices)
+    is_lstm = F.col("winner") == "lstm"
+
+    def refitted(rows: DataFrame, **learner: Learner) -> DataFrame:
+        return coming_forecasts(price_windows(rows, window), TICKER, DATE, **learner)
+
+    latest = daily_prices(table).groupBy(*TICKER).agg(
+        F.count("*").alias("n_prices"), F.max(DATE).alias("last_date"), F.max_by(PRICE, DATE).alias("last_close")
+    )
+    recurrent = refitted(table.join(comparison.where(is_lstm), list(TICKER), "semi"), lstm=Lstm())
+    baseline = F.when(F.col("winner").isNull(), F.col("last_close")).otherwise(F.col("ar"))
+    outlook = side_by_side(TICKER, latest, comparison, refitted(table, ar=autoregression), recurrent).select(
+        *latest.columns,
+        F.coalesce("winner", F.lit("walk")).alias("model_name"),
+        F.when(is_lstm, F.col("lstm_mape")).otherwise(F.col("ar_mape")).alias("test_mape"),
+        F.when(is_lstm, F.col("lstm")).otherwise(baseline).alias("forecast"),
+        baseline.alias("ar_baseline"),
+    )
+    return Outputs(spark, output).report("outlook", outlook)
+
+
 def fit_pooled_model(
     spark: SparkSession, prices: str, output: str, window: int = WINDOW, train_share: Fraction = TRAIN_SHARE
 ) -> DataFrame:
     """Write the coefficients of one autoregression for all tickers; none if no ticker has a training window."""
-    windows = price_windows(read_input(spark, prices, schemas.STOCK_PRICES), window, train_share)
+    windows = price_windows(_read(spark, prices), window, train_share)
     return _report(PooledAutoregression.fit(windows), Outputs(spark, output))
 
 
@@ -69,12 +110,16 @@ def forecast_prices_pooled(
     spark: SparkSession, prices: str, output: str, window: int = WINDOW, train_share: Fraction = TRAIN_SHARE
 ) -> DataFrame:
     """Forecast all tickers with one shared autoregression, and report its coefficients."""
-    windows = price_windows(read_input(spark, prices, schemas.STOCK_PRICES), window, train_share)
+    windows = price_windows(_read(spark, prices), window, train_share)
     model, out = PooledAutoregression.fit(windows), Outputs(spark, output)
     _report(model, out)
     forecasts = model.forecast(windows, TICKER, DATE) if model else small_table(spark, [], FORECAST_SCHEMA)
     return out.table("forecasts", forecasts)
 
 
+def _read(spark: SparkSession, prices: str) -> DataFrame:
+    return read_input(spark, prices, schemas.STOCK_PRICES)
+
+
 def _report(model: PooledAutoregression | None, out: Outputs) -> DataFrame:
     return out.report("coefficients", small_table(out.spark, model.coefficients() if model else [], COEFFICIENT_SCHEMA))

@@ -50,3 +50,8 @@ def pooled_ar_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole price job: each ticker's percentage errors and its better model."""
     return job.forecast_prices(spark, table_path(data_dir, TABLE), scratch_folder(spark, "price-forecast"))
+
+
+def price_outlook_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's expected next close, from its better model refitted to its whole history."""
+    return job.publish_price_outlook(spark, table_path(data_dir, TABLE), scratch_folder(spark, "price-outlook"))

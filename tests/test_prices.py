@@ -2,8 +2,10 @@ from fractions import Fraction
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
+from foreglass.models.autoregression import autoregression
 from foreglass.models.lstm import Lstm, squared_error_gradient, unroll
 from foreglass.models.optimisers import flatten, unflatten
 from foreglass.plans.prices import job, queries, sql
@@ -91,3 +93,37 @@ def test_window_and_share_are_settings_and_the_walk_repeats_yesterday(spark, tmp
     doubling = frame(job.fit_pooled_model(spark, str(prices), str(tmp_path), **settings), "lag_no")
     np.testing.assert_allclose(doubling, [[0, 0, 3], [1, 2, 3]], atol=1e-12)
     assert job.fit_pooled_model(spark, str(prices), str(tmp_path)).count() == 0
+
+
+def test_outlook_refits_each_winner_to_its_whole_history(spark, tmp_path):
+    random = np.random.default_rng(12)
+    series = {f"T{n}": 50 + random.normal(size=n).cumsum() for n in (1, 22, 23, 46, 48, 50, 120)}
+    series |= {"FLAT": np.full(40, 7.0), "ZERO": np.zeros(30)}
+    rows = [(name, day(no), close) for name, closes in series.items() for no, close in enumerate(closes)]
+    rows += [*rows[::9], ("T22", day(99), None), ("NONE", day(0), None)]
+    table = pa.table(list(zip(*rows)), ["ticker", "trade_date", "close_price"]).take(random.permutation(len(rows)))
+    outlook = frame(job.publish_price_outlook(spark, export_csv(table, tmp_path / "prices.csv"), str(tmp_path)))
+    comparison = read(tmp_path, "comparison").to_pandas().set_index("ticker")
+    assert sorted(outlook["ticker"]) == sorted(series) and set(outlook["model_name"]) == {"ar", "lstm", "walk"}
+
+    for row in outlook.itertuples():
+        closes = series[row.ticker]
+        assert (row.n_prices, row.last_date, row.last_close) == (len(closes), day(len(closes) - 1), closes[-1])
+        if len(closes) < 23:
+            assert (row.model_name, row.forecast, row.ar_baseline) == ("walk", closes[-1], closes[-1])
+            assert np.isnan(row.test_mape)
+            continue
+        low, span = closes.min(), np.ptp(closes) or 1.0
+        scaled = (closes - low) / span
+        histories = np.lib.stride_tricks.sliding_window_view(scaled, 21)
+        learners = {"ar": autoregression, "lstm": Lstm()}
+        coming = {name: learn(histories[:-1], scaled[21:], histories[-1:])[0] for name, learn in learners.items()}
+        assert row.model_name == comparison.loc[row.ticker, "winner"]
+        np.testing.assert_equal(row.test_mape, comparison.loc[row.ticker, f"{row.model_name}_mape"])
+        expected = [low + span * coming[name] for name in (row.model_name, "ar")]
+        np.testing.assert_allclose([row.forecast, row.ar_baseline], expected, rtol=1e-6)
+
+
+def test_outlook_of_long_histories_stays_near_the_last_close(spark, tables):
+    long = frame(queries.price_outlook_job(spark, tables)).query("n_prices >= 400 and last_close != 0")
+    assert len(long) >= 3 and (long["forecast"] / long["last_close"] - 1).abs().median() < 0.06
