@@ -6,8 +6,8 @@ Neighbouring windows mostly share their anchor, and travel together as one *segm
 
 1. Documents are dealt into buckets, which send only their anchors to the shards.
 2. Shards answer which anchors several documents have. The suffixes of any other anchor cannot match, and stay home.
-3. Buckets send the segments of those anchors, each distinct one with its bytes only once. The segments of a very
-   common anchor are split into single windows and sharded by all their bytes, so no shard grows with it.
+3. Buckets send the segments of those anchors. Those of a very common anchor are split into single windows and sharded
+   by all their bytes. Of equal ones only the first goes to their shard; the others pass through their own bucket's.
 4. Shards sort their suffixes and compute the longest-previous-factor array. Where it reaches ``min_length``, the
    window is a later copy.
 5. Buckets cut those windows out.
@@ -51,7 +51,8 @@ SLICE_SEGMENTS = 1 << 14
 
 ANCHOR_COUNT = np.dtype([("anchor", "<u4"), ("count", "u1")])
 SHARED_ANCHOR = np.dtype([("anchor", "<u4"), ("is_hot", "?")])
-REPEAT = np.dtype([("start", "<u4"), ("n_windows", "<u2")])
+# A window with a twin in its own document goes only if that does. ``twin`` is the twin's start plus one, or else 0.
+REPEAT = np.dtype([("start", "<u4"), ("n_windows", "<u2"), ("twin", "<u4")])
 
 
 def remove_repeated_spans(
@@ -148,7 +149,7 @@ class _Steps:
 
     @property
     def segment(self) -> np.dtype:
-        """A segment in transit. One that ``is_copy`` of an earlier one in its bucket goes without its bytes."""
+        """A segment in transit. If it ``is_copy`` of one in its bucket, it has no bytes and its twin as position."""
         header = [("position", "<i8"), ("start", "<u4"), ("route", "<u2"), ("n_windows", "<u2"), ("is_copy", "?")]
         return np.dtype([*header, ("bytes", "u1", self.min_length + self.max_windows - 1)])
 
@@ -184,14 +185,16 @@ class _Steps:
         width = self.segment["bytes"].itemsize
         content = sliding_window_view(np.pad(bucket.texts.data, (0, width)), width)
 
+        def posted(records: np.ndarray, routes: np.ndarray) -> pa.Table:
+            return pack(records, np.where(records["is_copy"], bucket.number, routes >> 32), bucket.number)
+
         def parcels_of(part: np.ndarray) -> Iterator[pa.Table]:
             segments = self._records(bucket, content, starts[part], n_windows[part], anchors[part])
             split = answers["is_hot"][found[part]] & ~segments["is_copy"]
-            yield pack(select(segments, ~split), anchors[part[~split]] >> 32, bucket.number)
+            yield posted(select(segments, ~split), anchors[part[~split]])
             singles = ranges(starts[part[split]], n_windows[part[split]])
             routes = self._window_routes(bucket.texts, singles)
-            windows = self._records(bucket, content, singles, np.ones_like(singles), routes)
-            yield pack(windows, routes >> 32, bucket.number)
+            yield posted(_with_twins(self._records(bucket, content, singles, np.ones_like(singles), routes)), routes)
 
         parts = np.array_split(shared, len(shared) // SLICE_SEGMENTS + 1)
         return pa.concat_tables(table for part in parts for table in parcels_of(part))
@@ -205,7 +208,8 @@ class _Steps:
         cuts = np.unique(np.searchsorted(routes, routes[::SLICE_SEGMENTS]))
         found = [self._repeats(segments, order[start:end]) for start, end in pairwise([*cuts, len(order)])]
         which, skipped, n_windows = (np.concatenate(column) for column in zip(*found))
-        repeats = records_of(REPEAT, start=segments["start"][which] + skipped, n_windows=n_windows)
+        twins = segments["position"][which] * segments["is_copy"][which]
+        repeats = records_of(REPEAT, start=segments["start"][which] + skipped, n_windows=n_windows, twin=twins)
         return pack(repeats, buckets[which], shard)
 
     def cut_out(self, rows: pa.Table, parcels: pa.Table) -> pa.Table:
@@ -213,6 +217,8 @@ class _Steps:
         bucket = _Bucket(rows)
         bounds = bucket.texts.bounds
         repeats = unpack(parcels, REPEAT)[0]
+        is_sure = repeats["twin"] == 0
+        repeats = select(repeats, is_sure | np.isin(repeats["twin"], repeats["start"][is_sure] + 1))
         repeats = select(repeats, np.argsort(repeats["start"]))
         starts = repeats["start"].astype(np.int64)
         ends = starts + repeats["n_windows"] + (self.min_length - 1)
@@ -302,9 +308,24 @@ class _Steps:
 
 def _equals_earlier(matrix: np.ndarray, n_windows: np.ndarray, positions: np.ndarray) -> np.ndarray:
     """Whether a whole segment equals one of a smaller position. Its suffixes then add nothing to a suffix array."""
-    keys = np.hstack([matrix, n_windows.astype("<u2")[:, None].view(np.uint8)])
-    values = binary_column(keys.ravel(), np.arange(len(keys) + 1) * keys.shape[1])
-    numbers = values.dictionary_encode().indices.to_numpy()
-    earliest = np.full(len(keys), LAST_ID)
+    numbers = _content_numbers(matrix, n_windows)
+    earliest = np.full(len(numbers), LAST_ID)
     np.minimum.at(earliest, numbers, positions)
     return positions > earliest[numbers]
+
+
+def _with_twins(windows: np.ndarray) -> np.ndarray:
+    """Equal windows that are no copies lie in documents of one id. The first now answers for the others."""
+    originals = np.flatnonzero(~windows["is_copy"])
+    numbers = _content_numbers(windows["bytes"][originals], windows["n_windows"][originals])
+    firsts = originals[np.unique(numbers, return_index=True)[1][numbers]]
+    others, firsts = originals[originals != firsts], firsts[originals != firsts]
+    windows["is_copy"][others], windows["bytes"][others] = True, 0
+    windows["position"][others] = windows["start"][firsts] + 1
+    return windows
+
+
+def _content_numbers(matrix: np.ndarray, n_windows: np.ndarray) -> np.ndarray:
+    """Numbers from 0 up that are equal for equal segments."""
+    keys = np.hstack([matrix, n_windows.astype("<u2")[:, None].view(np.uint8)])
+    return binary_column(keys.ravel(), np.arange(len(keys) + 1) * keys.shape[1]).dictionary_encode().indices.to_numpy()

@@ -3,6 +3,8 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from foreglass.llm import queries, sql, suffix_dedup
@@ -80,6 +82,22 @@ def test_a_much_repeated_row_is_spread_over_the_buckets_and_every_repeat_gets_it
     assert_matches_brute_force(spark, rows)
 
 
+def test_no_shard_grows_with_a_line_that_every_document_has():
+    def groups(table, key):
+        return [table.filter(pc.field(key) == value) for value in sorted(table[key].unique().to_pylist())]
+
+    def largest_shard(n_buckets):
+        ids, steps = np.arange(100 * n_buckets), suffix_dedup._Steps(50, n_buckets, hot_count=4096)
+        texts = [f"{prose(doc_id, 60)}\n{'=' * 400}\n" for doc_id in ids.tolist()]
+        buckets = groups(pa.table({"doc_id": ids, "text": texts, "bucket": ids % n_buckets}), "bucket")
+        counts = groups(pa.concat_tables(map(steps.count_anchors, buckets)), "receiver")
+        shared = groups(pa.concat_tables(map(steps.find_shared, counts)), "receiver")
+        segments = pa.concat_tables(map(steps.send_segments, buckets, shared))
+        return np.bincount(segments["receiver"], pc.binary_length(segments["records"])).max()
+
+    assert largest_shard(80) < 1.25 * largest_shard(20)
+
+
 def test_empty_table(spark):
     assert_matches_brute_force(spark, [])
 
