@@ -2,7 +2,8 @@
 
 A pattern is a regular expression over whole words: lower case, one space between them and no punctuation, so that
 "CC BY-SA 4.0" reads ``cc by sa 4 0``. A ``#`` marks its keyword, or a bracketed choice of keywords. The pattern is only
-tried where that word stands, so the keyword should be its rarest word.
+tried where that word stands, so the keyword should be its rarest word. It sees as many words around it as it can
+match, so whatever spans words may only repeat a bounded number of times.
 """
 
 from __future__ import annotations
@@ -12,6 +13,11 @@ from dataclasses import dataclass
 
 KEYWORD = re.compile(r"[^#]*#(?:([^ ()|?*+\[\\]+)|\(([^ ()?*+\[\\]+)\))(?=$| |\( )[^#]*")
 
+# An escape, a class or a wildcard; then a character with a repeat, and an innermost group with or without one.
+CHARACTER_SET = re.compile(r"\\[pP]\{\w+}|\\.|\[(?:\\.|[^]])*]|\.")
+REPEATED_CHARACTER = re.compile(r"[^()*+?}](?=[*+{])")
+INNERMOST_GROUP = re.compile(r"\(([^()]*)\)(?:([*+]|\{\d+,})|\{(?:\d+,)?(\d+)})?[?+]*")
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -33,6 +39,29 @@ class Rule:
             raise ValueError(f"Expected one whole keyword marked with # and no quote: {self.pattern}")
         return (marked[1] or marked[2]).split("|")
 
+    @property
+    def reach(self) -> int:
+        """The most words beside its keyword that the pattern can match."""
+
+        def widest(group: re.Match) -> str:
+            n_spaces = max(choice.count(" ") for choice in group[1].split("|"))
+            if n_spaces and group[2]:
+                raise ValueError(f"Give words that repeat an upper bound, such as {{0,9}}: {self.pattern}")
+            return " " * n_spaces * int(group[3] or 1)
+
+        outline = CHARACTER_SET.sub(lambda characters: " " if _may_be_space(characters[0]) else "x", self.pattern)
+        outline, n_groups = "(" + REPEATED_CHARACTER.sub(r"(\g<0>)", outline) + ")", 1
+        while n_groups:
+            outline, n_groups = INNERMOST_GROUP.subn(widest, outline)
+        return outline.count(" ")
+
+
+def _may_be_space(characters: str) -> bool:
+    try:
+        return bool(re.fullmatch(characters, " "))
+    except re.error:
+        return True
+
 
 LICENSE = "licen[sc]e"
 UNDER = "(licen[sc]ed|released|distributed|published|available|provided) under (the terms of )?(the |an? )?"
@@ -324,7 +353,7 @@ NOTICES = (
     ("proprietary", "#proprietary and confidential"),
     ("proprietary", "confidential and #proprietary"),
     ("proprietary", "end user #(license|licence) agreement"),
-    ("no-redistribution", "may not be (copied |published |broadcast |rewritten |or )*#(redistributed|republished)"),
+    ("no-redistribution", "may not be (copied |published |broadcast |rewritten |or ){0,9}#(redistributed|republished)"),
     ("no-redistribution", "#(reproduction|redistribution) (in whole or in part )?(is )?(strictly )?prohibited"),
     ("no-redistribution", "without (the )?(prior|express) written #permission"),
     ("non-commercial", "for (personal (and )?)?non #commercial (use|purposes) only"),

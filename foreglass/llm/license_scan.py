@@ -18,18 +18,18 @@ from foreglass.llm.license_rules import RULES, Rule
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
-def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES, reach: int = 20) -> DataFrame:
+def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Per input row: ``doc_id``, ``n_words``, ``findings``, their distinct sorted ``labels`` and a ``score``.
 
     Words are runs of digits, ASCII letters in either case and characters beyond ASCII. A finding is a struct of
     ``start`` and ``stop`` (in words from 0, ``stop`` excluded), the ``rule``'s position, ``label``, ``priority`` and
-    ``firm``, sorted in that order. A pattern sees ``reach`` words on each side of its keyword.
+    ``firm``, sorted in that order. A rule that could match any number of words is refused.
 
     A match is suppressed by one of higher priority that overlaps it, and by one of equal priority that contains it.
     Of two with the same words and priority the earlier rule stays. The score is the highest priority left, over 100.
     A null or blank text has no words, no findings and the score 0.
     """
-    scanned = docs.select("doc_id", F.expr(_scan_sql(rules, reach)).alias("scan")).select("doc_id", "scan.*")
+    scanned = docs.select("doc_id", F.expr(_scan_sql(rules)).alias("scan")).select("doc_id", "scan.*")
     score = F.coalesce(F.array_max("findings.priority"), F.lit(0)) / 100
     return scanned.withColumns({"labels": labels_of(F.col("findings")), "score": score})
 
@@ -39,8 +39,8 @@ def labels_of(findings: Column) -> Column:
     return F.array_sort(F.array_distinct(findings["label"]))
 
 
-def _scan_sql(rules: Sequence[Rule], reach: int) -> str:
-    attempts = defaultdict(list)
+def _scan_sql(rules: Sequence[Rule]) -> str:
+    attempts, reach = defaultdict(list), max(rule.reach for rule in rules)
     for number, rule in enumerate(rules):
         for keyword in rule.keywords:
             attempts[keyword].append(

@@ -1,3 +1,4 @@
+import random
 import re
 
 import pytest
@@ -29,10 +30,48 @@ def shortest_example(pattern: str) -> str:
     """A phrase for a pattern: nothing that is optional, and the first of every choice."""
     phrase = re.sub(r"\[(.)[^]]*]", r"\1", pattern.replace(r"\d", "0").replace("#", ""))
     while "(" in phrase:
-        phrase = re.sub(r"\(([^()|]*)[^()]*\)([?*]?)", lambda group: "" if group[2] else group[1], phrase)
+        phrase = re.sub(r"\(([^()|]*)[^()]*\)([?*]|\{0,\d+})?", lambda group: "" if group[2] else group[1], phrase)
     return re.sub(r".\?", "", phrase)
 
 
+def ungated_scan(text: str) -> list[tuple]:
+    """Every rule at every word, and every match against every other."""
+    words, matches = re.findall(r"[a-z0-9\x80-\U0010ffff]+", text.lower()), []
+    for keyword in range(len(words)):
+        marked = " ".join("#" * (place == keyword) + word for place, word in enumerate(words))
+        for number, rule in enumerate(RULES):
+            if found := re.search(rf"(?<![^ ])(?:{rule.pattern})(?![^ ])", marked):
+                matches.append((marked.count(" ", 0, found.start()), marked.count(" ", 0, found.end()) + 1, number))
+
+    def suppresses(rival, own):
+        lead = RULES[rival[2]].priority - RULES[own[2]].priority
+        contains = rival[0] <= own[0] and own[1] <= rival[1] and (rival[:2] != own[:2] or rival[2] < own[2])
+        overlap = rival[0] < own[1] and own[0] < rival[1]
+        return overlap and not RULES[rival[2]].firm and (lead > 0 or lead == 0 and contains)
+
+    return sorted(own for own in matches if RULES[own[2]].firm or not any(suppresses(one, own) for one in matches))
+
+
+def test_gates_and_reach_lose_nothing_of_an_ungated_scan(spark):
+    draw, phrases = random.Random(0), [*STATEMENTS, *STATEMENTS, *(shortest_example(rule.pattern) for rule in RULES)]
+    joints = [" ", " ", " version 2 ", " not licensed under the ", " gnu ", " license "]
+    texts = ["".join(draw.choice(joints) + phrase for phrase in draw.sample(phrases, 5)) for _ in range(40)]
+    scanned = tuples(scan_licenses(documents(spark, enumerate(texts))), "doc_id", "findings")
+    assert [[finding[:3] for finding in findings] for _, findings in scanned] == list(map(ungated_scan, texts))
+
+
+def test_a_rule_of_sixty_words_matches(spark):
+    rules = [Rule("spelled", "word " * 59 + "#end", 50), Rule("counted", "#start( [a-z]+){59}", 50)]
+    docs = documents(spark, enumerate(["word " * 59 + "end", "start" + " word" * 59, "start" + " word" * 58]))
+    assert tuples(scan_licenses(docs, rules), "doc_id", "labels") == [(0, ["spelled"]), (1, ["counted"]), (2, [])]
+
+
+@pytest.mark.parametrize("pattern", ["(very )*#long", "#long .+", "#long( x){2,}", r"#long [^x]*", r"#long \p{Z}+"])
+def test_a_rule_without_a_longest_match_is_refused(spark, pattern):
+    with pytest.raises(ValueError, match="upper bound"):
+        scan_licenses(documents(spark, []), [Rule("label", pattern, 50)])
+
+
 def test_statements_get_their_most_exact_labels(spark):
     scanned = tuples(scan_licenses(documents(spark, enumerate(STATEMENTS))), "doc_id", "labels", "score")
     assert [labels for _, labels, _ in scanned] == list(STATEMENTS.values())
@@ -55,7 +94,7 @@ def test_priority_containment_and_order_resolve_overlaps(spark):
         Rule("strong", "#(d|x) e", 70),
         Rule("firm", "#b", 10, firm=True),
     ]
-    scanned = scan_licenses(documents(spark, enumerate(["b c", "a b c", "z a b c d", "b c d e"])), rules, reach=2)
+    scanned = scan_licenses(documents(spark, enumerate(["b c", "a b c", "z a b c d", "b c d e"])), rules)
     found = [[(one.start, one.stop, one.label) for one in row] for _, row in tuples(scanned, "doc_id", "findings")]
     assert found == [
         [(0, 1, "firm"), (0, 2, "short")],
