@@ -8,9 +8,10 @@ shingles decides. The index goes to the documents, which are never shuffled.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,40 +19,45 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foreglass.llm.batches import chunks
-from foreglass.llm.hashing import KeyTable, bounds_of, distinct, ranges
-from foreglass.llm.simhash import HammingIndex, covered, window_fingerprints
+from foreglass.llm.hashing import KeyTable, bounds_of, changes, distinct, owners, ranges, scatter
+from foreglass.llm.simhash import ExpandedHammingIndex, HammingIndex, covered, sliding_fingerprints, window_fingerprints
 from foreglass.llm.tables import digest, ids_and_texts, match_rows
-from foreglass.llm.texts import ALPHANUMERIC, folded, ngrams
+from foreglass.llm.texts import ALPHANUMERIC, Spans, folded_and_spaced, ngrams
 from foreglass.runtime import stored
 
 LEAKS = "doc_id long, digest binary, item_id long, first_word long, n_words long, distance long, similarity double"
 HEAVIEST_WORD = 12
+LOOKUPS_AT_ONCE = 1 << 18
 
-# A row, an item, and their best window's first word, number of shingles, distance and similarity.
+# A row, an item, and their best window's first word, number of words, distance and similarity.
 Match = tuple[int, int, int, int, int, float]
 
+# The starts and ends of windows, and for each an item within the radius and their distance.
+Candidates = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Decontaminator:
     """Matches documents against a benchmark table of ``item_id`` and ``text``.
 
-    Words are runs of letters and digits in any case, and a shingle is ``n`` words. It weighs as much as its words have
-    bytes, up to 12 each, so that stock phrases of short words count for less. The similarity of a window and an item
-    is the weight that they share, repeats counted, over that of the heavier one. They match if it reaches
-    ``threshold`` and their 64-bit fingerprints differ in at most ``radius`` bits. A verbatim copy always matches.
+    Words are runs of letters and digits in any case, or single characters of a script without spaces. A shingle is
+    ``n`` words, or for a shorter item as many as it has. It weighs as much as its words have bytes, up to 12 each, so
+    that stock phrases of short words count for less. The similarity of a window and an item is the weight that they
+    share, repeats counted, over that of the heavier one. They match if it reaches ``threshold`` and their 64-bit
+    fingerprints differ in at most ``radius`` bits. A verbatim copy always matches, even of an item that is one word.
 
-    A document that is shorter than an item is one window. Items and documents with fewer than ``n`` words, null and
-    blank ones included, match nothing.
+    A document that is shorter than an item is one window. Items and documents without words, null and blank ones
+    included, match nothing.
 
-    With ``screen``, a window is not fingerprinted if too little of its weight is on shingles of items of its size for
-    any of them to verify. That changes no result. A benchmark is indexed in parts of about ``index_bytes`` of text,
-    each with its own pass over the documents.
+    The cost of a window grows with the items. So beyond ``screen_above`` items, a window is not fingerprinted if too
+    little of its weight is on shingles of items of its size for any of them to verify. That changes no result. A
+    benchmark is indexed in parts of about ``index_bytes`` of text, each with its own pass over the documents.
     """
 
     n: int = 5
     threshold: float = 0.8
     radius: int = 19
-    screen: bool = True
+    screen_above: int = 1024
     index_bytes: int = 8 << 20
 
     def leaks(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -102,10 +108,10 @@ class Decontaminator:
     def _holds_an_item(self, items: pa.Table) -> Column:
         @F.arrow_udf("boolean")
         def holds_an_item(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            index = _ItemIndex(Shingles(items["text"], self.n), self)
+            index = BenchmarkIndex(items["text"], self)
 
             def flags(texts: pa.Array) -> np.ndarray:
-                return np.isin(np.arange(len(texts)), [row for row, *_ in index.matches(Shingles(texts, self.n))])
+                return np.isin(np.arange(len(texts)), [row for row, *_ in index.matches(texts)])
 
             for texts in batches:
                 parts = chunks([pa.record_batch({"text": texts})])
@@ -114,17 +120,17 @@ class Decontaminator:
         return holds_an_item(F.make_valid_utf8(F.coalesce("text", F.lit(""))))
 
     def _scan(self, items: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, item_ids = _ItemIndex(Shingles(items["text"], self.n), self), items["item_id"].combine_chunks()
+        index, item_ids = BenchmarkIndex(items["text"], self), items["item_id"].combine_chunks()
         for chunk in chunks(batches):
-            if matches := list(index.matches(Shingles(chunk["text"], self.n))):
-                rows, found, first_word, n_shingles, distance, similarity = map(np.array, zip(*matches))
+            if matches := list(index.matches(chunk["text"])):
+                rows, found, first_word, n_words, distance, similarity = map(np.array, zip(*matches))
                 yield pa.record_batch(
                     {
                         "doc_id": chunk["doc_id"].take(rows),
                         "digest": chunk["digest"].take(rows),
                         "item_id": item_ids.take(found),
                         "first_word": first_word,
-                        "n_words": n_shingles + self.n - 1,
+                        "n_words": n_words,
                         "distance": distance,
                         "similarity": similarity,
                     }
@@ -134,8 +140,7 @@ class Decontaminator:
 class Shingles:
     """The weighted word shingles of several texts. Those of text ``i`` are ``bounds[i]`` to ``bounds[i + 1]``."""
 
-    def __init__(self, texts: pa.Array | pa.ChunkedArray, n: int):
-        words = folded(texts).runs(ALPHANUMERIC)
+    def __init__(self, words: Spans, n: int):
         self.hashes, firsts, self.bounds = ngrams(words.hashes, words.bounds, n)
         bytes_before = bounds_of(np.minimum(words.lengths, HEAVIEST_WORD))
         self.weights = bytes_before[firsts + n] - bytes_before[firsts]
@@ -150,31 +155,86 @@ class Shingles:
         return window_fingerprints(self.hashes, self.weights, starts, ends)
 
 
+class BenchmarkIndex:
+    """What a task holds of the benchmark: an index of the items of each shingle length."""
+
+    def __init__(self, texts: pa.Array | pa.ChunkedArray, settings: Decontaminator):
+        lengths, self._indexes = np.minimum(_words(texts).counts, settings.n), []
+        for n in distinct(lengths[lengths > 0]).tolist():
+            members, screens = np.flatnonzero(lengths == n), len(texts) > settings.screen_above
+            self._indexes.append((n, members, _ItemIndex(Shingles(_words(texts.take(members)), n), settings, screens)))
+
+    def matches(self, texts: pa.Array) -> Iterator[Match]:
+        """The best window for each text and item that match."""
+        words = _words(texts)
+        for n, members, index in self._indexes:
+            for row, item, first_word, n_shingles, *closeness in index.matches(Shingles(words, n)):
+                yield row, members[item], first_word, n_shingles + n - 1, *closeness
+
+
+def _words(texts: pa.Array | pa.ChunkedArray) -> Spans:
+    return folded_and_spaced(texts).runs(ALPHANUMERIC)
+
+
 class _ItemIndex:
-    """The fingerprints of benchmark items, and the shingles that the items of each size have."""
+    """The fingerprints of items with one shingle length, in a multi-index for each number of shingles."""
 
-    def __init__(self, items: Shingles, settings: Decontaminator):
-        self.items, self.threshold, self.screen = items, settings.threshold, settings.screen
+    def __init__(self, items: Shingles, settings: Decontaminator, screens: bool):
+        self.items, self.threshold, self.screens = items, settings.threshold, screens
         self.sizes, self.masses = np.diff(items.bounds), np.diff(items.weight_before[items.bounds])
-        self.nearby = HammingIndex(items.fingerprints(items.bounds[:-1], items.bounds[1:]), settings.radius)
-        self.known = KeyTable(distinct(items.hashes))
-        self.known_by_size = {}
-        for size in distinct(self.sizes[self.sizes > 0]):
-            members = np.flatnonzero(self.sizes == size)
-            self.known_by_size[size] = distinct(items.hashes[ranges(items.bounds[members], self.sizes[members])])
+        self.members = {size: np.flatnonzero(self.sizes == size) for size in distinct(self.sizes).tolist()}
+        fingerprints = items.fingerprints(items.bounds[:-1], items.bounds[1:])
+        kind = HammingIndex if screens else ExpandedHammingIndex
+        self.nearby = {size: kind(fingerprints[own], settings.radius) for size, own in self.members.items()}
+        self.of_item = KeyTable(distinct(items.hashes + scatter(owners(self.sizes))))
+        if screens:
+            self.of_any = KeyTable(distinct(items.hashes))
+            self.of_size = KeyTable(distinct(items.hashes + scatter(np.repeat(self.sizes, self.sizes))))
 
     def matches(self, docs: Shingles) -> Iterator[Match]:
-        """The best window for each row and item that match."""
-        hits = np.flatnonzero(self.known.find(docs.hashes) >= 0)
-        hashes = docs.hashes[hits]
-        for size, known in self.known_by_size.items():
-            is_known = known[np.searchsorted(known, hashes) % len(known)] == hashes
-            own = hits[is_known] if self.screen else np.arange(len(docs.hashes))
-            if len(own):
-                yield from self._matches_of_size(docs, size, *self._windows(docs, size, own))
-
-    def _windows(self, docs: Shingles, size: int, hits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start and end of the windows that have enough weight on the ``hits``, and that weight."""
+        """The best window for each row and item that match, with its length in shingles."""
+        best = {}
+        for candidates in _in_portions(self._among_screened(docs) if self.screens else self._among_all(docs)):
+            starts, ends, items, distances = candidates
+            heavier = np.maximum(docs.weight_before[ends] - docs.weight_before[starts], self.masses[items])
+            ceilings = self._weight_on_item(docs, starts, ends, items) / heavier
+            promising = np.flatnonzero(ceilings >= self.threshold)
+            # With the most promising windows first, the others rarely need to be compared.
+            for k in promising[np.argsort(-ceilings[promising], kind="stable")]:
+                pair = docs.rows_at(starts[k]), items[k]
+                to_beat = best.get(pair, (self.threshold, -math.inf))
+                if (ceilings[k], -starts[k]) > to_beat:
+                    similarity = self._shared_weight(docs.hashes[starts[k] : ends[k]], items[k]) / heavier[k]
+                    if (similarity, -starts[k]) > to_beat:
+                        best[pair] = similarity, -starts[k], ends[k] - starts[k], distances[k]
+        for (row, item), (similarity, rank, length, distance) in best.items():
+            yield row, item, -rank - docs.bounds[row], length, distance, similarity
+
+    def _among_all(self, docs: Shingles) -> Iterator[Candidates]:
+        lengths = np.diff(docs.bounds)
+        text_ends = np.repeat(docs.bounds[1:], lengths)
+        for size, first, fingerprints in sliding_fingerprints(docs.hashes, docs.weights, list(self.members)):
+            windows, items, distances = self.nearby[size].within_radius(fingerprints)
+            starts = first + windows
+            is_whole = starts + size <= text_ends[starts]
+            yield starts[is_whole], starts[is_whole] + size, self.members[size][items[is_whole]], distances[is_whole]
+
+        short = np.flatnonzero((lengths > 0) & (lengths < max(self.members)))
+        starts, ends = docs.bounds[short], docs.bounds[short + 1]
+        fingerprints = docs.fingerprints(starts, ends)
+        for size in self.members:
+            is_shorter = lengths[short] < size
+            yield self._near(size, starts[is_shorter], ends[is_shorter], fingerprints[is_shorter])
+
+    def _among_screened(self, docs: Shingles) -> Iterator[Candidates]:
+        hits = np.flatnonzero(self.of_any.find(docs.hashes) >= 0)
+        for size in self.members:
+            if len(own := hits[self.of_size.find(docs.hashes[hits] + scatter(np.array([size]))) >= 0]):
+                starts, ends = self._windows(docs, size, own)
+                yield self._near(size, starts, ends, docs.fingerprints(starts, ends))
+
+    def _windows(self, docs: Shingles, size: int, hits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Start and end of the windows that have enough weight on the ``hits``."""
         rows = docs.rows_at(hits)
         first, last = docs.bounds[rows], np.maximum(docs.bounds[rows + 1] - size, docs.bounds[rows])
         starts = covered(np.maximum(hits - size + 1, first), np.minimum(hits, last) + 1)
@@ -182,27 +242,17 @@ class _ItemIndex:
         before = bounds_of(docs.weights[hits])
         on_hits = before[np.searchsorted(hits, ends)] - before[np.searchsorted(hits, starts)]
         enough = on_hits / (docs.weight_before[ends] - docs.weight_before[starts]) >= self.threshold
-        return starts[enough], ends[enough], on_hits[enough]
-
-    def _matches_of_size(
-        self, docs: Shingles, size: int, starts: np.ndarray, ends: np.ndarray, on_hits: np.ndarray
-    ) -> Iterator[Match]:
-        windows, items, distances = self.nearby.within_radius(docs.fingerprints(starts, ends))
-        starts, ends = starts[windows], ends[windows]
-        heavier = np.maximum(docs.weight_before[ends] - docs.weight_before[starts], self.masses[items])
-        ceilings = np.where(self.sizes[items] == size, on_hits[windows] / heavier, 0)
-        rows, best = docs.rows_at(starts), {}
-        # With the most promising windows first, the others rarely need to be compared.
-        for k in np.argsort(-ceilings, kind="stable")[: np.count_nonzero(ceilings >= self.threshold)]:
-            pair = rows[k], items[k]
-            to_beat = best.get(pair, (self.threshold, -math.inf))
-            if (ceilings[k], -k) > to_beat:
-                similarity = self._shared_weight(docs.hashes[starts[k] : ends[k]], items[k]) / heavier[k]
-                if (similarity, -k) > to_beat:
-                    best[pair] = similarity, -k
-        for (row, item), (similarity, rank) in best.items():
-            k = -rank
-            yield row, item, starts[k] - docs.bounds[row], ends[k] - starts[k], distances[k], similarity
+        return starts[enough], ends[enough]
+
+    def _near(self, size: int, starts: np.ndarray, ends: np.ndarray, fingerprints: np.ndarray) -> Candidates:
+        windows, items, distances = self.nearby[size].within_radius(fingerprints)
+        return starts[windows], ends[windows], self.members[size][items], distances
+
+    def _weight_on_item(self, docs: Shingles, starts: np.ndarray, ends: np.ndarray, items: np.ndarray) -> np.ndarray:
+        """The weight of each window's shingles that its item has. Only repeats make the shared weight less."""
+        places, windows = ranges(starts, ends - starts), owners(ends - starts)
+        hits = np.flatnonzero(self.of_item.find(docs.hashes[places] + scatter(items)[windows]) >= 0)
+        return np.bincount(windows[hits], docs.weights[places[hits]], len(starts))
 
     def _shared_weight(self, window: np.ndarray, item: int) -> int:
         own = slice(self.items.bounds[item], self.items.bounds[item + 1])
@@ -210,3 +260,12 @@ class _ItemIndex:
         window = np.sort(window)
         in_window = np.searchsorted(window, hashes, "right") - np.searchsorted(window, hashes)
         return np.minimum(counts, in_window) @ self.items.weights[own][places]
+
+
+def _in_portions(batches: Iterable[Candidates]) -> Iterator[Candidates]:
+    """The same candidates in non-empty batches with a bounded number of shingles."""
+    for batch in batches:
+        starts, ends, *_ = batch
+        cuts = np.flatnonzero(changes(bounds_of(ends - starts)[:-1] // LOOKUPS_AT_ONCE))
+        for low, high in pairwise([*cuts, len(starts)]):
+            yield tuple(column[low:high] for column in batch)

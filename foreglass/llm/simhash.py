@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from functools import reduce
+
 import numpy as np
 
 from foreglass.llm.hashing import bounds_of, distinct, ranges
 
 BITS = 64
-ONES_IN_BYTE = np.array([value.bit_count() for value in range(256)], np.uint8)
+LOWEST_BIT = np.array([(value & -value).bit_length() - 1 for value in range(256)])
 SHINGLES_AT_ONCE = 1 << 14
 PROBES_AT_ONCE = 1 << 20
 
+# The votes of so many shingles stay in the processor's cache while windows of all sizes pass over them.
+CACHED_SHINGLES = 1 << 11
+
 
 def window_fingerprints(hashes: np.ndarray, weights: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The SimHash (Charikar, 2002) of each window of weighted shingles. Starts and ends must both ascend.
@@ -22,14 +28,39 @@ def window_fingerprints(hashes: np.ndarray, weights: np.ndarray, starts: np.ndar
     groups = np.flatnonzero(np.diff(starts // SHINGLES_AT_ONCE)) + 1
     for lows, highs in zip(np.split(starts, groups), np.split(ends, groups)):
         used = covered(lows, highs)
-        bits = np.unpackbits(hashes[used, None].view(np.uint8), axis=1)
-        votes = np.zeros((len(used) + 1, BITS), np.int64)
-        np.cumsum((2 * bits.astype(np.int8) - 1) * weights[used, None], axis=0, out=votes[1:])
+        votes = _running_votes(hashes[used], weights[used])
         majority = votes[np.searchsorted(used, highs)] > votes[np.searchsorted(used, lows)]
         fingerprints.append(np.packbits(majority, axis=1).view(np.uint64).ravel())
     return np.concatenate(fingerprints)
 
 
+def sliding_fingerprints(
+    hashes: np.ndarray, weights: np.ndarray, sizes: Sequence[int]
+) -> Iterator[tuple[int, int, np.ndarray]]:
+    """The SimHash of every window of each size, in batches: the size, the first window's start and the fingerprints."""
+    step = max(2 * SHINGLES_AT_ONCE, *sizes)
+    for first in range(0, len(hashes), step):
+        own = slice(first, first + step + max(sizes))
+        votes = _running_votes(hashes[own], weights[own])
+        batches = {size: np.empty(min(max(len(votes) - size, 0), step), np.uint64) for size in sizes}
+        for low in range(0, min(step, len(votes)), CACHED_SHINGLES):
+            for size, fingerprints in batches.items():
+                high = min(low + CACHED_SHINGLES, len(fingerprints))
+                fingerprints[low:high] = np.packbits(votes[low + size : high + size] > votes[low:high]).view(np.uint64)
+        yield from ((size, first, fingerprints) for size, fingerprints in batches.items())
+
+
+def _running_votes(hashes: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Before each shingle and after the last, by how much weight each bit has been set more than not."""
+    votes = np.zeros((len(hashes) + 1, BITS), np.int32 if weights.sum() < 2**31 else np.int64)
+    signs = 2 * np.unpackbits(hashes[:, None].view(np.uint8)).view(np.int8).reshape(-1, BITS) - 1
+    np.multiply(signs, weights[:, None].astype(votes.dtype), out=votes[1:])
+    for low in range(0, len(hashes), CACHED_SHINGLES):
+        part = votes[low : low + CACHED_SHINGLES + 1]
+        np.cumsum(part, axis=0, out=part)
+    return votes.astype(np.int16) if max(votes.max(), -votes.min()) < 2**15 else votes
+
+
 def covered(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Each integer in any of the ranges, once. Starts and ends must both ascend."""
     fresh = np.maximum(starts, np.append(0, ends)[:-1])
@@ -38,7 +69,7 @@ def covered(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 def count_ones(values: np.ndarray) -> np.ndarray:
     """The set bits in each 64-bit integer."""
-    return ONES_IN_BYTE[values[:, None].view(np.uint8)].sum(axis=1, dtype=np.int64)
+    return np.bitwise_count(values).astype(np.int64)
 
 
 class HammingIndex:
@@ -79,3 +110,38 @@ class HammingIndex:
         distances = count_ones(queries[asking] ^ self.fingerprints[indexed])
         near = distances <= self.radius
         return first + asking[near], indexed[near], distances[near]
+
+
+class ExpandedHammingIndex:
+    """:class:`HammingIndex` for a few fingerprints and very many queries.
+
+    The variants of each block are entered beforehand, as one bit per fingerprint, so a query is one lookup per block.
+    """
+
+    def __init__(self, fingerprints: np.ndarray, radius: int):
+        self.fingerprints, self.radius = fingerprints, radius
+        blocks, values = fingerprints[:, None].view(np.uint16), np.arange(1 << 16)
+        flips = values[count_ones(values) <= radius // blocks.shape[1]]
+        self.tables = np.zeros((-(-len(fingerprints) // 8), blocks.shape[1], len(values)), np.uint8)
+        for member, own in enumerate(blocks):
+            for table, block in zip(self.tables[member // 8], own):
+                table[block ^ flips] |= 1 << member % 8
+
+    def within_radius(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All pairs within the radius, in order: the query's position, the indexed one's and their distance."""
+        blocks, found = queries[:, None].view(np.uint16).T.astype(np.intp, "C"), [np.zeros((3, 0), np.int64)]
+        for byte, tables in enumerate(self.tables):
+            members = 8 * byte + LOWEST_BIT
+            marked = self.fingerprints.take(members, mode="clip")
+            marks = reduce(np.bitwise_or, (table.take(block, mode="clip") for table, block in zip(tables, blocks)))
+            asking, asked = np.arange(len(queries)), queries
+            # Each pass takes the first candidate that a query has left.
+            while len(marks):
+                distances = np.bitwise_count(asked ^ marked.take(marks, mode="clip"))
+                near = np.flatnonzero((marks > 0) & (distances <= self.radius))
+                found.append([asking[near], members[marks[near]], distances[near]])
+                marks &= marks - 1
+                more = np.flatnonzero(marks > 0)
+                asking, asked, marks = asking[more], asked[more], marks[more]
+        pairs = np.hstack(found)
+        return tuple(pairs[:, np.lexsort(pairs[1::-1])])

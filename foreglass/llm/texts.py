@@ -31,6 +31,12 @@ CHARACTER_START = byte_class([*range(0x80), *range(0xC0, 0x100)])
 # Spaces and punctuation beyond ASCII: Latin-1, general and CJK.
 WIDE_PUNCTUATION = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
 
+# The scripts that are written without spaces, full-width punctuation, and the bytes that these start with in UTF-8.
+IDEOGRAPHS = r"\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"
+UNSPACED = rf"([{IDEOGRAPHS}\p{{Hiragana}}\p{{Katakana}}\p{{Thai}}\p{{Lao}}\p{{Khmer}}\p{{Myanmar}}])"
+FULL_WIDTH_PUNCTUATION = r"[\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}]"
+UNSPACED_STARTS = byte_class([0xE0, 0xE1, *range(0xE3, 0xF1)])
+
 
 @dataclass(frozen=True)
 class Spans:
@@ -104,6 +110,15 @@ def folded(texts: pa.Array) -> Texts:
     return Texts(pc.replace_substring_regex(pc.utf8_lower(texts), WIDE_PUNCTUATION, " "))
 
 
+def folded_and_spaced(texts: pa.Array | pa.ChunkedArray) -> Texts:
+    """Like :func:`folded`, but each character of a script without spaces is a word of its own."""
+    plain = folded(texts)
+    if not plain.among(UNSPACED_STARTS).any():
+        return plain
+    spaced = pc.replace_substring_regex(texts, UNSPACED, r" \1 ")
+    return folded(pc.replace_substring_regex(spaced, FULL_WIDTH_PUNCTUATION, " "))
+
+
 def ngrams(hashes: np.ndarray, bounds: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Every ``n`` consecutive words within a text: their hash, their first word, and the bounds of each text's."""
     total = max(len(hashes) - n + 1, 0)

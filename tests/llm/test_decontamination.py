@@ -2,11 +2,12 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from foreglass.llm import queries
-from foreglass.llm.decontamination import Decontaminator
-from foreglass.llm.simhash import HammingIndex, window_fingerprints
+from foreglass.llm import queries, simhash
+from foreglass.llm.decontamination import BenchmarkIndex, Decontaminator
+from foreglass.llm.simhash import ExpandedHammingIndex, HammingIndex, sliding_fingerprints, window_fingerprints
 from foreglass.runtime import stored
 from foreglass.sources.files import small_table
 from tests.llm.corpora import ODD_ROWS, documents, edited, ids_of, in_order, prose
@@ -58,17 +59,30 @@ def test_running_sums_give_the_weighted_majority_of_each_bit():
         assert int(fingerprint) == sum(1 << bit for bit in range(64) if votes[bit] > 0)
 
 
+def test_every_window_of_every_size_is_fingerprinted(monkeypatch):
+    monkeypatch.setattr(simhash, "SHINGLES_AT_ONCE", 64)
+    monkeypatch.setattr(simhash, "CACHED_SHINGLES", 48)
+    draw, sizes = np.random.default_rng(1), (1, 20, 300, 1000, 1001)
+    hashes, weights = draw.integers(0, 2**64, 1000, np.uint64), draw.integers(5, 60, 1000)
+    batches = list(sliding_fingerprints(hashes, weights, sizes))
+    for size in sizes:
+        starts = np.arange(1001 - size)
+        found = [pair for own, first, values in batches if own == size for pair in enumerate(values, first)]
+        assert found == list(enumerate(window_fingerprints(hashes, weights, starts, starts + size)))
+
+
+@pytest.mark.parametrize("kind", [HammingIndex, ExpandedHammingIndex])
 @pytest.mark.parametrize(("size", "radius"), [(300, 0), (300, 7), (300, 19), (5000, 3), (5000, 19)])
-def test_the_index_finds_exactly_the_fingerprints_within_the_radius(size, radius):
+def test_the_index_finds_exactly_the_fingerprints_within_the_radius(kind, size, radius):
     draw = np.random.default_rng(radius)
     known = draw.integers(0, 2**64, size, np.uint64).tolist()
     asked = [known[i] ^ sum(1 << bit for bit in draw.permutation(64)[: i % 23].tolist()) for i in range(200)]
     distances = ((i, j, (one ^ other).bit_count()) for i, one in enumerate(asked) for j, other in enumerate(known))
-    found = HammingIndex(np.array(known, np.uint64), radius).within_radius(np.array(asked, np.uint64))
+    found = kind(np.array(known, np.uint64), radius).within_radius(np.array(asked, np.uint64))
     assert list(zip(*found)) == [pair for pair in distances if pair[2] <= radius]
 
 
-@pytest.mark.parametrize("settings", [{}, {"screen": False}, {"index_bytes": 1500}])
+@pytest.mark.parametrize("settings", [{}, {"screen_above": 0}, {"index_bytes": 1500}])
 def test_leaks_are_those_of_comparing_every_window_with_every_item(spark, planted, settings):
     leaks = Decontaminator(**settings).leaks(documents(spark, planted), benchmark(spark, ITEMS))
     expected = in_order(brute_force(planted, ITEMS))
@@ -92,15 +106,34 @@ def test_the_radius_limits_the_candidates(spark, planted):
     assert tuples(leaks, *LEAK) == in_order(row for row in brute_force(planted[:20], ITEMS) if row[3] == 1)
 
 
+@pytest.mark.parametrize("settings", [{}, {"screen_above": 0}])
+def test_short_items_and_items_without_spaces_are_found(spark, settings):
+    items = [*(prose(200 + size, size) for size in (1, 2, 3, 4)), "世界上最高的山，是哪一座"]
+    texts = [f"{prose(1, 30)} {item.upper()}, {prose(2, 9)}" for item in items[:4]] + [f"请问{items[4]}呢"]
+    near_misses = [f"{items[0]}s", edited(items[3], 2), "世界上最长的河，是哪一条"]
+    docs, items = documents(spark, enumerate(texts + near_misses)), benchmark(spark, enumerate(items))
+    leaks = tuples(Decontaminator(**settings).leaks(docs, items), "doc_id", "item_id", "first_word", "n_words")
+    assert leaks == [(0, 0, 30, 1), (1, 1, 30, 2), (2, 2, 30, 3), (3, 3, 30, 4), (4, 4, 2, 11)]
+
+
+def test_fingerprints_recall_the_copies_just_above_the_threshold():
+    items = [prose(1000 + number, 30 + number % 4) for number in range(400)]
+    texts = pa.array([f"{prose(1, 20)} {edited(item, 15)} {prose(2, 20)}" for item in items])
+    true = {no for no, item in enumerate(items) if list(brute_force([(no, texts[no].as_py())], [(no, item)]))}
+    found = {row for row, *_ in BenchmarkIndex(pa.array(items), Decontaminator()).matches(texts)}
+    assert found <= true and len(found) > 0.97 * len(true) > 250
+
+
 def test_odd_rows(spark, either_scale):
     at_the_end = " ".join(dict(ODD_ROWS)[8].split()[-30:])
     items = [(1, at_the_end), (1, at_the_end), (None, prose(7, 20)), (2, prose(6, 9)), (3, None), (4, ""), (5, "one")]
     docs, items = documents(spark, ODD_ROWS), benchmark(spark, items)
     report, kept = Decontaminator().report(docs, items), Decontaminator().keep_clean(docs, items)
     assert tuples(report, "doc_id") == ids_of(ODD_ROWS)
-    assert tuples(report.where("contaminated")) == [(None, True, 1, 1.0), (5, True, 1, 1.0), (8, True, 1, 1.0)]
+    n_items = {None: 1, -(2**63): 1, 5: 1, 8: 1 + ("one" in dict(ODD_ROWS)[8].split())}
+    assert tuples(report.where("contaminated")) == [(doc_id, True, n, 1.0) for doc_id, n in n_items.items()]
     assert kept.columns == docs.columns
-    assert tuples(kept, "doc_id", "text") == in_order(row for i, row in enumerate(ODD_ROWS) if i not in (6, 7, 10))
+    assert tuples(kept, "doc_id", "text") == in_order(row for i, row in enumerate(ODD_ROWS) if i not in (6, 7, 9, 10))
 
 
 def test_empty_tables(spark):
