@@ -35,7 +35,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         command.add_argument("output", help="a new folder")
         command.set_defaults(result=result)
     options = parser.parse_args(arguments)
-    options.result(build_session("foreglass corpus"), options.tables).write.parquet(options.output)
+    spark = build_session("foreglass corpus")
+    if options.result is queries.pseudonymised_texts:
+        queries.require_secret(spark)
+    options.result(spark, options.tables).write.parquet(options.output)
 
 
 if __name__ == "__main__":

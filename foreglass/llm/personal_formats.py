@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import calendar
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import accumulate, groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from foreglass.functions.columns import constant_array
 from foreglass.llm.feistel import bind, place
 
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
-MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
+MONTH_NAMES = "January February March April May June July August September October November December".split()
+MONTH = f"(?:{'|'.join(f'{name[:3]}(?:{name[3:]})?' for name in MONTH_NAMES)})"
 YEAR = r"(?:19|20)\d\d"
 
 # The ASCII letters and digits of an e-mail address that stand before its last dot.
@@ -42,16 +46,15 @@ IBAN_COUNTRIES = {
     33: "RU",
 }
 
-# Each layout that a date may have. A date that fits two is read by the first.
-DATE_LAYOUTS = ("yyyy-MM-dd", "yyyy/MM/dd", "dd.MM.yyyy", "MM/dd/yyyy", "dd/MM/yyyy", "d MMMM yyyy", "MMMM d, yyyy")
-FIRST_DAY = "1900-01-01"
-MONTHS = 2400
-# An early day of a month could be read as a month, and a late one could not. A pseudonym keeps that, so it is read by
-# the layout that it was written in.
-EARLY_DAYS = 12
-# The late days from 1900 to 2099 are a prime number. The even and the odd ones among them each factor into two places.
-LATE_DAYS = 44_249
-LATE_FACTORS = ((125, 177), (4, 5531))
+DATE_FIELD = r"\d+|[A-Za-z]+"
+DATE_PATTERNS = (
+    rf"{YEAR}(?:-\d\d-|/\d\d/)\d\d",
+    rf"\d\d?(?:/\d\d?/|-\d\d?-| {MONTH} ){YEAR}",
+    rf"(?<!\d\.)\d\d?\.\d\d?\.{YEAR}",
+    rf"{MONTH} \d\d?, {YEAR}",
+)
+FIRST_YEAR, END_YEAR = 1900, 2100
+LEAP_DAY = 229
 
 
 @dataclass(frozen=True)
@@ -105,13 +108,16 @@ def _write_card(value: Column, middle: Column) -> Column:
 
 
 def _iban_pattern() -> str:
-    """An IBAN ends at its country's length, so an amount after it is no part of it. Other countries take any length."""
+    """An IBAN ends at its country's length, so an amount after it is no part of it.
+
+    Other countries take any length, but only in capitals, as many a hexadecimal string would pass for one.
+    """
     accounts = [
         rf"(?<=(?:{'|'.join(countries.split())})\d\d)(?: ?[A-Z0-9]){{{length - 4}}}"
         for length, countries in IBAN_COUNTRIES.items()
     ]
-    any_account = r"(?: ?[A-Z0-9]{4}){2,7}(?: ?\d{1,3})?"
-    return rf"[A-Z]{{2}}\d\d(?:{'|'.join(accounts)}|{any_account})"
+    any_account = r"(?<=[A-Z]{2}\d\d)(?: ?[A-Z0-9]{4}){2,7}(?: ?\d{1,3})?"
+    return rf"[A-Za-z]{{2}}\d\d(?:(?i:{'|'.join(accounts)})|{any_account})"
 
 
 def _iban_remainder(value: Column) -> Column:
@@ -139,8 +145,9 @@ def _read_social_security(value: Column) -> Column:
     return F.when(is_issued, F.array(place(area, 1, 666, 667, 900), place(group, 1, 100), place(serial, 1, 10_000)))
 
 
-def _write_social_security(_: Column, numbers: Column) -> Column:
-    return F.format_string("%03d-%02d-%04d", numbers[0], numbers[1], numbers[2])
+def _write_social_security(value: Column, numbers: Column) -> Column:
+    separator = F.substring(value, 4, 1)
+    return F.format_string("%03d%s%02d%s%04d", numbers[0], separator, numbers[1], separator, numbers[2])
 
 
 def _read_american_phone(value: Column) -> Column:
@@ -169,61 +176,70 @@ def _write_address(_: Column, octets: Column) -> Column:
     return F.array_join(octets.cast("array<string>"), ".")
 
 
-def _parse_date(value: Column) -> Column:
-    return F.coalesce(*(F.try_to_date(value, layout) for layout in DATE_LAYOUTS))
+def _looks(month_and_day: int) -> tuple[bool, ...]:
+    """All that a layout shows of a day: its digits, whether it could be a month, and whether its month's name is short.
 
-
-def _month_number(day: Column) -> Column:
-    return 12 * (F.year(day) - F.year(F.lit(FIRST_DAY))) + F.month(day) - 1
+    A pseudonym looks the same, so it is read and written back by the layout that the real date had.
+    """
+    month, day = divmod(month_and_day, 100)
+    return day > 12, day > 9, month > 9, month == 5
 
 
-def _month_start(month: Column) -> Column:
-    return F.add_months(F.lit(FIRST_DAY), month)
+# The days of a common year as 100 * month + day, with those that look alike together, and where each such group starts.
+DAYS = sorted((100 * month + day for month in range(1, 13) for day in range(1, calendar.mdays[month] + 1)), key=_looks)
+DAY_EDGES = (0, *accumulate(len(list(alike)) for _, alike in groupby(DAYS, _looks)))
 
 
-def _late_days_before(month: Column) -> Column:
-    return F.datediff(_month_start(month), F.lit(FIRST_DAY)) - EARLY_DAYS * month
+def _date_fields(value: Column) -> Column:
+    return F.regexp_extract_all(value, F.lit(DATE_FIELD), 0)
 
 
-def _late_number(day: Column) -> Column:
-    return F.datediff(day, F.lit(FIRST_DAY)) - EARLY_DAYS * (_month_number(day) + 1)
+def _date_order(value: Column) -> Column:
+    """What each field is: 0 for the year, 1 for the month and 2 for the day. The month is first if it can be."""
+    is_day_first = value.rlike(r"^(?:\d+[. ]|1[3-9]|[2-9]\d)")
+    later = F.when(is_day_first, F.lit([2, 1, 0])).otherwise(F.lit([1, 2, 0]))
+    return F.when(value.rlike(r"^\d{4}"), F.lit([0, 1, 2])).otherwise(later)
 
 
-def _late_day(number: Column) -> Column:
-    """The opposite of :func:`_late_number`. Rounding by the mean length of a month gives its month or the next."""
-    nearest = F.round(number * MONTHS / LATE_DAYS).cast("int")
-    month = nearest - (_late_days_before(nearest) > number).cast("int")
-    return F.date_add(F.lit(FIRST_DAY), number + EARLY_DAYS * (month + 1))
+def _date_numbers(value: Column) -> Column:
+    """A map from 0, 1 and 2 to the year, month and day."""
 
+    def number(field: Column) -> Column:
+        month = F.find_in_set(F.left(field, F.lit(3)), F.lit(",".join(name[:3] for name in MONTH_NAMES)))
+        return F.coalesce(field.try_cast("int"), month)
 
-def _by_parity(number: Column, result: Callable[[int, int, int], Column]) -> Column:
-    even, odd = (result(parity, *factors) for parity, factors in enumerate(LATE_FACTORS))
-    return F.when(number % 2 == 0, even).when(number % 2 == 1, odd)
+    return F.map_from_arrays(_date_order(value), F.transform(_date_fields(value), number))
 
 
 def _read_date(value: Column) -> Column:
-    def late_places(number: Column) -> Column:
-        half = F.floor(number / 2)
-        return _by_parity(number, lambda _, few, many: F.array(place(half % few, 0, few), place(half / few, 0, many)))
+    """The year and the day among those that look like it. A leap day is one of the 7 times 7 from 1904 to 2096."""
 
-    def places(day: Column) -> Column:
-        early = F.array(place(F.day(day), 1, EARLY_DAYS + 1), place(_month_number(day), 0, MONTHS))
-        return F.when(F.day(day) <= EARLY_DAYS, early).otherwise(bind(_late_number(day), late_places))
+    def places(date: Column) -> Column:
+        year, day = date[0], 100 * date[1] + date[2]
+        position, leap_no = F.array_position(constant_array(DAYS, "int"), day), (year - FIRST_YEAR) / 4 - 1
+        is_leap_day = (day == LEAP_DAY) & (year % 4 == 0) & (year > FIRST_YEAR)
+        common = F.when(position > 0, F.array(place(position - 1, *DAY_EDGES), place(year, FIRST_YEAR, END_YEAR)))
+        return common.when(is_leap_day, F.array(place(leap_no % 7, 0, 7), place(leap_no / 7, 0, 7)))
 
-    return bind(_parse_date(value), places)
+    return bind(_date_numbers(value), places)
 
 
 def _write_date(value: Column, numbers: Column) -> Column:
     def moved(old: Column) -> Column:
-        early = F.date_add(_month_start(numbers[1]), numbers[0] - 1)
-        late = _by_parity(_late_number(old), lambda parity, few, _: 2 * (numbers[0] + few * numbers[1]) + parity)
-        return F.when(F.day(old) <= EARLY_DAYS, early).otherwise(bind(late, _late_day))
+        day = constant_array(DAYS, "int")[numbers[0]]
+        leap_day = F.array(FIRST_YEAR + 4 * (1 + numbers[0] + 7 * numbers[1]), old[1], old[2])
+        common = F.array(numbers[1], (day / 100).cast("int"), day % 100)
+        return F.when(100 * old[1] + old[2] == LEAP_DAY, leap_day).otherwise(common)
 
-    def written(day: Column) -> Column:
-        forms = (F.when(F.try_to_date(value, one).isNotNull(), F.date_format(day, one)) for one in DATE_LAYOUTS)
-        return F.coalesce(*forms)
+    def written(field: Column, number: Column) -> Column:
+        name = F.get(constant_array(MONTH_NAMES, "string"), number - 1)
+        digits = F.when(field.rlike(r"\d"), F.lpad(number.cast("string"), F.length(field), "0"))
+        return digits.when(F.length(field) == 3, F.left(name, F.lit(3))).otherwise(name)
 
-    return bind(bind(_parse_date(value), moved), written)
+    def fields(new: Column) -> Column:
+        return F.zip_with(_date_fields(value), _date_order(value), lambda field, role: written(field, new[role]))
+
+    return _refill(value, DATE_FIELD, bind(bind(_date_numbers(value), moved), fields))
 
 
 def _mailbox_codes(value: Column) -> Column:
@@ -244,6 +260,9 @@ def _write_email(value: Column, codes: Column) -> Column:
     return _refill(value, MAILBOX_CHARACTER, characters)
 
 
+# The kinds whose check digits tell where a value lies among other numbers.
+CHECKED_KINDS = ("iban", "card")
+
 # Where two patterns match at one position, the earlier one wins.
 FORMATS = (
     Format(
@@ -259,14 +278,9 @@ FORMATS = (
         _read_card,
         _write_card,
     ),
-    Format("ssn", r"\d{3}-\d\d-\d{4}", _read_social_security, _write_social_security),
+    Format("ssn", r"\d{3}(?:-\d\d-| \d\d )\d{4}", _read_social_security, _write_social_security),
     Format("ipv4", rf"(?<!\d\.){OCTET}(?:\.{OCTET}){{3}}(?!\.\d)", _read_address, _write_address),
-    Format(
-        "date",
-        rf"{YEAR}(?:-\d\d-|/\d\d/)\d\d|\d\d(?:\.\d\d\.|/\d\d/){YEAR}|[1-9]\d? {MONTH} {YEAR}|{MONTH} [1-9]\d?, {YEAR}",
-        _read_date,
-        _write_date,
-    ),
+    Format("date", "|".join(DATE_PATTERNS), _read_date, _write_date),
     Format(
         "phone",
         r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1 ?\d{10}",

@@ -4,6 +4,9 @@ Each valid value is permuted under a secret key within its own format. Card numb
 dates stay real days, and separators and case stay as they are. Equal values get equal pseudonyms in every document,
 also under another layout, and different values of one shape never collide. Whoever has the key can restore the text.
 
+Cards and IBANs are found first: every position is tried, and only then are overlaps among the valid ones resolved. The
+other kinds are looked for in what lies between them.
+
 The key is part of the query plan, so Spark event logs need the same protection as the key. Small domains such as
 dates stay open to frequency analysis: this is pseudonymisation, not anonymisation.
 """
@@ -17,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foreglass.llm.feistel import bind, permute
-from foreglass.llm.personal_formats import FORMATS, Format, interleave
+from foreglass.llm.personal_formats import CHECKED_KINDS, FORMATS, Format, interleave
 
 KINDS = tuple(dict.fromkeys(one.kind for one in FORMATS))
 
@@ -25,29 +28,45 @@ KINDS = tuple(dict.fromkeys(one.kind for one in FORMATS))
 BEFORE_VALUE = r"(?<![\p{L}\p{N}])"
 AFTER_VALUE = r"(?:(?![\p{L}\p{N}])|(?=T\d\d:))"
 
+# Digits after a plus sign are a phone number, and those before an at sign a mailbox, whatever their checksum is.
+IN_NO_OTHER_VALUE = r"(?<![+@])(?![\p{L}\p{N}._%+-]{1,64}+@[A-Za-z0-9-]+\.)"
+
+# The number after a card is likely to be its year if it looks like one.
+ENDS_IN_YEAR = r"[ -]20\d\d$"
+
 
 def pseudonymised(text: Column, key: str, kinds: Collection[str] = KINDS, inverse: bool = False) -> Column:
     """A struct of the ``text`` with pseudonyms, and the ``kinds`` of the replaced values in text order.
 
     ``kinds`` chooses among e-mail addresses, IBANs, payment cards, US social security numbers, IPv4 addresses, dates
     from 1900 to 2099 and phone numbers. What fails its checksum, range or calendar stays, as do a card's first digit,
-    a phone's country, and an address's top-level domain and letters beyond ASCII. A day after the twelfth of a month
-    becomes another such day, so that day and month are never mistaken. A null text stays null.
+    a phone's country, and an address's top-level domain and letters beyond ASCII. A date keeps the digit counts of its
+    day and month, and whether it is after the twelfth, in May or a leap day. A null text stays null.
+
+    One time in ten, a card in groups and a four-digit number beside it also pass the checksum one group further on.
+    The later four groups are then taken for the card, unless they end in a year. The card is hidden either way, but
+    one that such a number follows may lose its link and not be restored.
     """
     if not key:
         raise ValueError("The key must not be empty")
     if not kinds or not set(kinds) <= set(KINDS):
         raise ValueError(f"Choose one or more kinds among {', '.join(KINDS)}")
-    formats = [one for one in FORMATS if one.kind in kinds]
-    pattern = f"{BEFORE_VALUE}(?:{'|'.join(one.pattern for one in formats)}){AFTER_VALUE}"
+    checked = [one for one in FORMATS if one.kind in kinds and one.kind in CHECKED_KINDS]
+    others = [one for one in FORMATS if one.kind in kinds and one.kind not in CHECKED_KINDS]
 
-    def rebuilt(replaced: Column) -> Column:
-        changed = F.when(F.size(replaced) > 0, interleave(F.split(text, pattern), replaced["value"])).otherwise(text)
-        return F.struct(changed.alias("text"), F.array_compact(replaced["kind"]).alias("kinds"))
+    def hidden(part: Column) -> Column:
+        own = F.when(part["value"] != "", _replace(part["value"], checked, key, inverse))
+        return F.struct(own.alias("own"), _with_pseudonyms(part["rest"], others, key, inverse).alias("rest"))
 
-    # Every format has a digit or an at sign, and much prose has neither.
-    values = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(pattern), 0)).otherwise(F.array())
-    return bind(F.transform(values, lambda value: _replace(value, formats, key, inverse)), rebuilt)
+    def joined(parts: Column) -> Column:
+        texts = F.transform(parts, lambda part: F.concat_ws("", part["own"]["value"], part["rest"]["text"]))
+        found = F.transform(parts, lambda part: F.concat(F.array(part["own"]["kind"]), part["rest"]["kinds"]))
+        whole = F.when(text.isNotNull(), F.array_join(texts, ""))
+        return F.struct(whole.alias("text"), F.array_compact(F.flatten(found)).alias("kinds"))
+
+    if not checked:
+        return _with_pseudonyms(text, others, key, inverse)
+    return bind(F.transform(_cut_at_valid_values(text, checked), hidden), joined)
 
 
 def pseudonymise(docs: DataFrame, key: str, kinds: Collection[str] = KINDS) -> DataFrame:
@@ -60,6 +79,80 @@ def restore(docs: DataFrame, key: str, kinds: Collection[str] = KINDS) -> DataFr
     return docs.withColumn("text", pseudonymised(F.col("text"), key, kinds, inverse=True)["text"])
 
 
+def _pattern(formats: Sequence[Format]) -> str:
+    return f"{BEFORE_VALUE}(?:{'|'.join(one.pattern for one in formats)}){AFTER_VALUE}"
+
+
+def _with_pseudonyms(text: Column, formats: Sequence[Format], key: str, inverse: bool) -> Column:
+    """The ``text`` with every match replaced, from left to right, and the ``kinds`` of the valid ones."""
+    if not formats:
+        return F.struct(text.alias("text"), F.array().cast("array<string>").alias("kinds"))
+    pattern = _pattern(formats)
+
+    def rebuilt(replaced: Column) -> Column:
+        changed = F.when(F.size(replaced) > 0, interleave(F.split(text, pattern), replaced["value"])).otherwise(text)
+        return F.struct(changed.alias("text"), F.array_compact(replaced["kind"]).alias("kinds"))
+
+    # Every format has a digit or an at sign, and much prose has neither.
+    values = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(pattern), 0)).otherwise(F.array())
+    return bind(F.transform(values, lambda value: _replace(value, formats, key, inverse)), rebuilt)
+
+
+def _cut_at_valid_values(text: Column, formats: Sequence[Format]) -> Column:
+    """The text in parts, each a valid ``value`` and the ``rest`` up to the next. The first part's value is empty.
+
+    The text is split wherever a candidate starts, so that candidate ``i`` starts piece ``i + 1``.
+    """
+    ahead = f"(?=({_pattern(formats)})){IN_NO_OTHER_VALUE}"
+
+    def part(value: Column, rest: Column) -> Column:
+        return F.struct(value.alias("value"), rest.alias("rest"))
+
+    def parts(values: Column, pieces: Column) -> Column:
+        def up_to(first: Column, end: Column) -> Column:
+            value = F.coalesce(F.get(values, first), F.lit(""))
+            stretch = F.array_join(F.slice(pieces, first + 2, F.coalesce(end, F.size(values)) - first), "")
+            return part(value, F.substr(stretch, F.greatest(F.length(value), F.lit(1)) + 1))
+
+        return bind(
+            _without_overlaps(values, pieces, formats),
+            lambda chosen: F.zip_with(F.concat(F.array(F.lit(-1)), chosen), chosen, up_to),
+        )
+
+    # Without the leading space, a candidate at the very start would not split off a first piece.
+    found = F.array(F.regexp_extract_all(text, F.lit(ahead), 1), F.split(F.concat(F.lit(" "), text), ahead))
+    cut = bind(found, lambda both: parts(both[0], both[1]))
+    return F.when(text.rlike(r"\d\d"), cut).otherwise(F.array(part(F.lit(""), text)))
+
+
+def _without_overlaps(values: Column, pieces: Column, formats: Sequence[Format]) -> Column:
+    """The numbers of the valid candidates that no earlier chosen one covers, but for a card's last four groups."""
+
+    def is_valid(value: Column) -> Column:
+        return _first_that_holds((_fits(value, one), one.read(value).isNotNull()) for one in formats)
+
+    def state(chosen: Column, covered: Column) -> Column:
+        return F.struct(chosen.alias("chosen"), covered.alias("covered"))
+
+    def step(before: Column, i: Column) -> Column:
+        value, piece, chosen, covered = values[i], pieces[i + 1], before["chosen"], before["covered"]
+        previous = F.try_element_at(chosen, F.lit(-1))
+        onward = F.substr(F.array_join(F.slice(pieces, i + 2, 5), ""), F.length(value) + 1, F.lit(6))
+        is_last_group = ~value.rlike(ENDS_IN_YEAR) & ~onward.rlike(r"^[ -]\d{4}(?!\d)")
+        displaces = F.get(values, previous).rlike(r"^\d") & is_last_group
+        kept = F.when(covered <= 0, chosen).otherwise(F.slice(chosen, 1, F.size(chosen) - 1))
+        taken = state(F.concat(kept, F.array(i)), F.length(value) - F.length(piece))
+        passed_over = state(chosen, covered - F.length(piece))
+        return F.when(((covered <= 0) | displaces) & is_valid(value), taken).otherwise(passed_over)
+
+    numbers = F.transform(values, lambda _, i: i)
+    return F.aggregate(numbers, state(F.array().cast("array<int>"), F.lit(0)), step)["chosen"]
+
+
+def _fits(value: Column, one: Format) -> Column:
+    return value.rlike(f"^(?:{one.pattern})$")
+
+
 def _first_that_holds(cases: Iterable[tuple[Column, Column]]) -> Column:
     first, *others = cases
     return reduce(lambda chain, case: chain.when(*case), others, F.when(*first))
@@ -80,5 +173,5 @@ def _replace(value: Column, formats: Sequence[Format], key: str, inverse: bool)
         places = by_format(lambda one: one.read(value))
         return bind(bind(places, lambda read: permute(read, F.concat_ws("|", F.lit(key), kind), inverse)), written)
 
-    fitting = ((value.rlike(f"^(?:{one.pattern})$"), F.lit(i)) for i, one in enumerate(formats))
+    fitting = ((_fits(value, one), F.lit(i)) for i, one in enumerate(formats))
     return bind(_first_that_holds(fitting), in_format)

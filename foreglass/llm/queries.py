@@ -54,6 +54,13 @@ def pseudonym_key(spark: SparkSession) -> str:
     return key
 
 
+def require_secret(spark: SparkSession) -> SparkSession:
+    """The session, if it has a secret for pseudonyms. Whatever writes them for others to read must check that."""
+    if spark.conf.get(PSEUDONYM_KEY_SETTING, TRIAL_KEY) == TRIAL_KEY:
+        raise RuntimeError(f"Set {PSEUDONYM_KEY_SETTING}, or anyone could undo the pseudonyms")
+    return spark
+
+
 def _fold(n_folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % n_folds
 

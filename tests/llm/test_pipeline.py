@@ -50,3 +50,8 @@ def test_stages_pass_on_all_columns_of_odd_and_empty_tables(spark, folder, rows,
 def test_command_line_writes_one_result(spark, folder, tmp_path):
     main(["benchmark-contamination", folder, str(tmp_path / "report")])
     assert tuples(spark.read.parquet(str(tmp_path / "report")).where("contaminated")) == [(63, True, 1, 1.0)]
+
+
+def test_command_line_writes_no_pseudonyms_without_a_secret(spark, folder, tmp_path):
+    with pytest.raises(RuntimeError, match="pseudonymSecret"):
+        main(["pseudonymised-texts", folder, str(tmp_path / "texts")])

@@ -1,6 +1,8 @@
 """Every name, address and number in these tests is made up."""
 
 import datetime as dt
+import hashlib
+import random
 import re
 
 import pytest
@@ -21,7 +23,10 @@ VALID = {
     "3782-822463-10005": "card",
     "DE89 3704 0044 0532 0130 00": "iban",
     "GB82WEST12345698765432": "iban",
+    "de89 3704 0044 0532 0130 00": "iban",
     "123-45-6789": "ssn",
+    "123 45 6789": "ssn",
+    "+4915112345676": "phone",
     "+1 (536) 555-0362": "phone",
     "536.555.0362": "phone",
     "+49 30 1234567": "phone",
@@ -31,6 +36,13 @@ VALID = {
     "02/29/2000": "date",
     "February 29, 2000": "date",
     "1 January 1900": "date",
+    "3/4/1985": "date",
+    "4.3.1985": "date",
+    "03-04-1985": "date",
+    "04 January 1985": "date",
+    "4 Mar 1985": "date",
+    "17 May 1985": "date",
+    "4111111111111111@example.com": "email",
     "jo.81@mail7.example.com": "email",
     "JO.81@Mail7.example.com": "email",
     "josé@example.org": "email",
@@ -81,6 +93,23 @@ def test_the_network_is_a_keyed_permutation_that_its_inverse_undoes(spark):
     assert sum(one == two for one, two in zip(old + other, new + new)) < 10
 
 
+def test_the_network_equals_its_rounds_in_plain_python(spark):
+    def plain(values, limits):
+        for number in range(10):
+            resting = ",".join(str(value) for i, value in enumerate(values) if (i + number) % 2)
+            for i, (low, high) in list(enumerate(limits))[number % 2 :: 2]:
+                seed = f"{KEY}|{','.join(f'{low}-{high}' for low, high in limits)}|{number}|{resting}|{i}"
+                shift = int(hashlib.sha256(seed.encode()).hexdigest()[:15], 16)
+                values[i] = low + (values[i] - low + shift) % (high - low)
+        return values
+
+    number = F.col("id")
+    places = F.array(place(number % 7, 0, 7), place(number, 0, 10, 100), place(number + 97, 97, 200))
+    found = spark.range(40).select("id", bind(places, lambda bound: permute(bound, F.lit(KEY))))
+    limits = [[(0, 7), (0, 10) if n < 10 else (10, 100), (97, 200)] for n in range(40)]
+    assert tuples(found) == [(n, plain([n % 7, n, n + 97], limits[n])) for n in range(40)]
+
+
 def test_valid_values_change_within_their_format_and_others_stay(results):
     for value, kind in VALID.items():
         pseudonym, kinds = results[value]
@@ -105,6 +134,21 @@ def test_a_number_or_word_beside_a_value_does_not_hide_it(spark):
     assert tuples(restore(hidden, KEY), "doc_id", "text") == list(enumerate(texts))
 
 
+def test_values_after_random_numbers_and_codes_are_replaced_and_restored(spark, results):
+    draw, card = random.Random(0), "4111 1111 1111 1111"
+    cases = [("order 3456 ", card), ("ref AB12 ", card), *((f"{number} ", card) for number in range(3000, 3040))]
+    for value in 6 * list(VALID):
+        number, code = draw.randrange(10**4, 10**5) // 10 ** draw.randint(0, 1), f"{draw.choice(['AB', 'DE'])}01"
+        cases.append((draw.choice([f"order {number} ", f"ref {code} ", f"{code} {number} "]), value))
+    cases += [("123 456 ", card), ("123 45 ", card)]
+    texts = [*(before + value for before, value in cases), f"{card} {card} {card} 2027"]
+
+    hidden = stored(pseudonymise(documents(spark, enumerate(texts)), KEY), "hidden")
+    expected = [*(before + results[value][0] for before, value in cases), texts[-1].replace(card, results[card][0])]
+    assert tuples(hidden, "doc_id", "text") == list(enumerate(expected))
+    assert tuples(restore(hidden, KEY), "doc_id", "text") == list(enumerate(texts))
+
+
 def test_no_card_gets_a_pseudonym_that_starts_like_a_year(spark):
     cards = [number for number in map(str, range(2223 * 10**12, 2223 * 10**12 + 1000)) if passes_luhn(number)]
     hidden = tuples(pseudonymise(documents(spark, enumerate(cards)), KEY), "text")
@@ -130,6 +174,10 @@ def test_equal_values_stay_linked_across_layouts(results):
     assert new["JO.81@Mail7.example.com"].lower() == new["jo.81@mail7.example.com"]
     assert (new["29.02.2000"], new["02/29/2000"]) == (f"{day:%d.%m.%Y}", f"{day:%m/%d/%Y}")
     assert new["February 29, 2000"] == f"{day:%B} {day.day}, {day.year}"
+    assert new["de89 3704 0044 0532 0130 00"].upper() == new["DE89 3704 0044 0532 0130 00"]
+    assert digits(new["123 45 6789"]) == digits(new["123-45-6789"])
+    layouts = {"3/4/1985": "%m/%d/%Y", "4.3.1985": "%d.%m.%Y", "03-04-1985": "%m-%d-%Y", "4 Mar 1985": "%d %b %Y"}
+    assert len({dt.datetime.strptime(new[value], layout) for value, layout in layouts.items()}) == 1
 
 
 def test_odd_rows_and_the_round_trip(spark):
