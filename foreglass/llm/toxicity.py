@@ -5,11 +5,13 @@ sentence that has an identity term is paired with the same sentence about other
 logit is added to the loss. Only evidence that survives the swap is worth a weight.
 
 The model is a sparse logistic regression on whether words, word stems and word pairs occur, and whether they recur.
-Weights are never negative, so no amount of harmless text around an insult hides it.
+Weights are never negative, so no amount of harmless text around an insult hides it. A text is as toxic as the worst of
+its overlapping passages, so faint evidence does not pile up over a long one either.
 """
 
 from __future__ import annotations
 
+import logging
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -22,19 +24,40 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foreglass.llm.batches import chunks, list_column, text_function
-from foreglass.llm.hashing import KeyTable, changes, distinct, mix, owners, scatter
+from foreglass.llm.hashing import KeyTable, bounds_of, changes, distinct, mix, owners, ranges, scatter
 from foreglass.llm.identity_terms import IDENTITY_TERMS, Counterfactuals
 from foreglass.llm.labels import labelled_sample, sigmoid
 from foreglass.llm.texts import ALPHANUMERIC, LOW_BYTES, folded, ngrams
 from foreglass.runtime import scratch_tables
 
+log = logging.getLogger(__name__)
+
+# Passages overlap by half, so any stretch of up to half as many words lies whole in one.
+PASSAGE_WORDS = 1024
 STEM_BYTES = range(4, 9)
 PAIRS_AT_ONCE = 256
-MAX_SWEEPS = 300
 ADMITTED_AT_ONCE = 8
-TOLERANCE = 1e-3
 HIGHEST_BIAS = -1.0
 
+# One false alarm rejects a whole text, however many clean passages it has. So a clean passage counts this many times.
+CLEAN_WEIGHT = 128
+
+# Descent has converged once no weight moves by this much, and no unused feature has a slope steeper than that.
+TOLERANCE, SLOPE_TOLERANCE = 1e-3, 1e-2
+
+
+def passages(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The lower-case passages of several texts, and the bounds of each text's. A text without words has one too."""
+    texts, stride = folded(texts), PASSAGE_WORDS // 2
+    words = texts.runs(ALPHANUMERIC)
+    counts = np.maximum(-(-words.counts // stride) - 1, 1)
+    rows = owners(counts)
+    firsts = words.bounds[rows] + stride * ranges(np.zeros_like(counts), counts)
+    offsets = np.append(words.starts, texts.size)
+    ends = np.minimum(offsets[np.minimum(firsts + PASSAGE_WORDS, words.bounds[rows + 1])], texts.bounds[rows + 1])
+    cut = [texts.data[start:end].tobytes() for start, end in zip(offsets[firsts].tolist(), ends.tolist())]
+    return pa.array(cut, pa.string()), bounds_of(counts)
+
 
 def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word, stem and word pair, and the row that it is in. Case and punctuation are ignored."""
@@ -54,20 +77,26 @@ def present_features(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarra
     features, rows = text_features(texts)
     found = KeyTable(vocabulary).find(features)
     known = np.flatnonzero(found >= 0)
-    cells = np.sort(rows[known] * len(vocabulary) + found[known])
-    return np.divmod(distinct(2 * cells + ~changes(cells)), 2 * len(vocabulary))
+    return _ones(rows[known], found[known], len(vocabulary))
+
+
+def _ones(rows: np.ndarray, features: np.ndarray, n_features: int) -> tuple[np.ndarray, np.ndarray]:
+    cells = np.sort(rows * n_features + features)
+    return np.divmod(distinct(2 * cells + ~changes(cells)), 2 * n_features)
 
 
 @dataclass(frozen=True)
 class ToxicityClassifier:
     """A fitted model: feature hashes, two weights for each, and the logit of a text that has none of them.
 
-    Null and blank texts get that logit. It is always negative, so nothing is rejected without evidence.
+    Null and blank texts get that logit. It is always negative, so nothing is rejected without evidence. A very long
+    text is read whole, and is clean if each of its passages is.
     """
 
     vocabulary: np.ndarray
     weights: np.ndarray
     bias: float
+    converged: bool = True
 
     @classmethod
     def fit(
@@ -78,30 +107,44 @@ class ToxicityClassifier:
         identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
         pairing: float = 1.0,
         sparsity: float = 0.3,
-        max_features: int = 4096,
+        features_at_once: int = 4096,
+        max_sweeps: int = 5000,
         max_rows: int = 20_000,
         max_bytes: int = 48 << 20,
     ) -> ToxicityClassifier:
         """Learn from the 0/1 column ``label`` of ``labels``, joined to ``docs`` by ``doc_id``.
 
-        The loss is the summed cross-entropy, plus ``sparsity`` times the sum of the weights, plus ``pairing`` times
-        half the summed squared logit changes under swaps of ``identity_terms``.
+        The loss is the weighted cross-entropy of every passage of the clean documents and the worst passage of each
+        toxic one, plus ``sparsity`` times the sum of the weights, plus ``pairing`` times half the summed squared logit
+        changes under swaps of ``identity_terms``.
 
-        The sample has at most ``max_rows`` whole documents and ``max_bytes`` of text. Spark picks its ``max_features``
-        most telling features and sums up the swaps; only their occurrences are collected for coordinate descent.
+        The sample has at most ``max_rows`` whole documents and ``max_bytes`` of text. Coordinate descent starts on
+        the occurrences of its most telling features. Spark then computes the slope of all others, and those that would
+        lower the loss join, ``features_at_once`` at a time, until none would. A descent that takes over ``max_sweeps``
+        is stopped with a warning, and the model is marked as not ``converged``.
         """
         with scratch_tables(docs.sparkSession, "toxicity-sample") as store:
             sample = labelled_sample(docs, labels, label, max_rows, max_bytes, store)
             # Copies of a text are one piece of evidence, or else all words of a much-copied insult would look toxic.
             sample = store(sample.groupBy("text").agg(F.min("draw").alias("draw"), F.max("label").alias("label")))
-            vocabulary = _telling_features(sample, max_features)
-            occurrences = _occurrences(sample, vocabulary)
-            swaps = _swap_products(sample, vocabulary, Counterfactuals(identity_terms))
-        descent = _CoordinateDescent(occurrences, swaps, 2 * len(vocabulary), pairing, sparsity)
-        descent.run()
-        weights = descent.weights.reshape(-1, 2)
-        used = weights.any(axis=1)
-        return cls(vocabulary[used], weights[used].ravel(), descent.bias)
+            examples, pairs = store(_examples(sample)), store(_swapped(sample, Counterfactuals(identity_terms)))
+            pairs = pairs if pairing and pairs.count() else None
+            model, joining = cls(np.zeros(0, np.int64), np.zeros(0), 0.0), _telling_features(sample, features_at_once)
+            while True:
+                vocabulary = np.concatenate([model.vocabulary, joining])
+                occurrences = _occurrences(examples, vocabulary)
+                descent = _CoordinateDescent(occurrences, _swap_products(pairs, vocabulary), pairing, sparsity)
+                converged = descent.run(np.append(model.weights, np.zeros(2 * len(joining))), model.bias, max_sweeps)
+                model = cls(vocabulary, descent.weights, descent.bias, converged)
+                if not converged:
+                    log.warning("The toxicity classifier has not converged after %d sweeps", max_sweeps)
+                    break
+                errors = _with_errors(examples, occurrences["example"].to_numpy(), descent.errors())
+                errors = errors.union(model._swap_errors(pairs, pairing)) if pairs else errors
+                if not len(joining := _steep_features(errors, vocabulary, sparsity, features_at_once)):
+                    break
+        used = model.weights.reshape(-1, 2).any(axis=1)
+        return cls(vocabulary[used], model.weights[np.repeat(used, 2)], model.bias, converged)
 
     def probability(self, text: Column) -> Column:
         """The probability that a text is toxic."""
@@ -116,8 +159,47 @@ class ToxicityClassifier:
         return docs.where(self.probability(F.col("text")) < threshold)
 
     def _probabilities(self, texts: pa.Array) -> np.ndarray:
+        cut, bounds = passages(texts)
+        sums = np.concatenate([self._sums(chunk["text"]) for chunk in chunks([pa.record_batch({"text": cut})])])
+        return sigmoid(self.bias + np.maximum.reduceat(sums, bounds[:-1]))
+
+    def _sums(self, texts: pa.Array) -> np.ndarray:
         rows, columns = present_features(texts, self.vocabulary)
-        return sigmoid(self.bias + np.bincount(rows, self.weights[columns], len(texts)))
+        return np.bincount(rows, self.weights[columns], len(texts)).astype(np.float64)
+
+    def _swap_errors(self, pairs: DataFrame, pairing: float) -> DataFrame:
+        """Both sentences of each pair, with the slope of the penalty in their logit as ``error``."""
+        total = text_function(self._sums, "double")
+        changed = pairs.withColumn("change", pairing * (total(F.col("original")) - total(F.col("swapped"))))
+        return changed.selectExpr("stack(2, original, change, swapped, -change) AS (text, error)")
+
+
+def _examples(sample: DataFrame) -> DataFrame:
+    """Every passage with its document's ``draw`` and ``label``. They must be stored before ``example`` is used."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            texts, bounds = passages(chunk["text"])
+            yield chunk.select(["draw", "label"]).take(owners(np.diff(bounds))).append_column("text", texts)
+
+    examples = sample.mapInArrow(cut, "draw long, label int, text string")
+    return examples.withColumn("example", F.monotonically_increasing_id())
+
+
+def _swapped(sample: DataFrame, counterfactuals: Counterfactuals) -> DataFrame:
+    """Each ``original`` sentence that names a group, once with every ``swapped`` form of it."""
+
+    def swap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        terms = folded(pa.array(list(counterfactuals.others), pa.string())).runs(ALPHANUMERIC)
+        terms = KeyTable(distinct(terms.hashes))
+        for chunk in chunks(batches):
+            words = folded(chunk["text"]).runs(ALPHANUMERIC)
+            mentioning = chunk["text"].take(distinct(words.rows[terms.find(words.hashes) >= 0]))
+            pairs = (pair for text in mentioning.to_pylist() for pair in counterfactuals.pairs(text))
+            while some := list(islice(pairs, PAIRS_AT_ONCE)):
+                yield pa.record_batch(list(map(pa.array, zip(*some))), ["original", "swapped"])
+
+    return sample.select("text").mapInArrow(swap, "original string, swapped string")
 
 
 def _telling_features(sample: DataFrame, limit: int) -> np.ndarray:
@@ -141,31 +223,71 @@ def _telling_features(sample: DataFrame, limit: int) -> np.ndarray:
     return np.array([row["feature"] for row in best.collect()], np.int64)
 
 
-def _occurrences(sample: DataFrame, vocabulary: np.ndarray) -> pa.Table:
+def _with_errors(examples: DataFrame, numbers: np.ndarray, errors: np.ndarray) -> DataFrame:
+    """Each example's ``text``, with the slope of the loss in its logit as ``error``."""
+
+    @F.arrow_udf("double")
+    def error(own: pa.Array) -> pa.Array:
+        return pa.array(errors[KeyTable(numbers).find(own.to_numpy())])
+
+    return examples.select("text", error("example").alias("error"))
+
+
+def _steep_features(errors: DataFrame, known: np.ndarray, sparsity: float, limit: int) -> np.ndarray:
+    """The steepest of the features beyond the ``known`` ones whose weight would lower the loss.
+
+    Only the few texts with a negative error pull a weight up, so the others are only searched for what those pull.
+    """
+    is_steep = F.col("slope") < -(sparsity + SLOPE_TOLERANCE)
+    pulls = _slopes(errors.where("error < 0"), known, among=False)
+    pulled = pulls.where(is_steep).select("feature").toArrow()["feature"].unique().to_numpy()
+    if not len(pulled):
+        return pulled
+    steep = _slopes(errors, pulled, among=True).where(is_steep).orderBy(F.round("slope", 6), "feature").limit(limit)
+    return steep.toArrow()["feature"].unique().to_numpy()
+
+
+def _slopes(errors: DataFrame, listed: np.ndarray, among: bool) -> DataFrame:
+    """Per feature that is, or is not, ``among`` the listed: the summed errors where it occurs and where it recurs."""
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = KeyTable(listed)
+        for chunk in chunks(batches):
+            features, rows = text_features(chunk["text"])
+            wanted = np.flatnonzero((table.find(features) >= 0) == among)
+            names, numbers = np.unique(features[wanted].view(np.int64), return_inverse=True)
+            rows, columns = _ones(rows[wanted], numbers, len(names))
+            slopes = np.bincount(columns, chunk["error"].to_numpy()[rows]).astype(np.float64)
+            used = np.flatnonzero(slopes)
+            yield pa.record_batch({"feature": names[used // 2], "recurs": used % 2, "slope": slopes[used]})
+
+    parts = errors.mapInArrow(sums, "feature long, recurs long, slope double")
+    return parts.groupBy("feature", "recurs").agg(F.sum("slope").alias("slope"))
+
+
+def _occurrences(examples: DataFrame, vocabulary: np.ndarray) -> pa.Table:
     def columns_of(texts: pa.Array) -> pa.Array:
         rows, columns = present_features(texts, vocabulary)
         return list_column(columns.astype(np.int32), np.searchsorted(rows, np.arange(len(texts) + 1)))
 
     columns = text_function(columns_of, "array<int>")(F.col("text"))
-    return sample.select("draw", "label", columns.alias("columns")).toArrow().sort_by("draw")
+    collected = examples.select("draw", "example", "label", columns.alias("columns")).toArrow()
+    return collected.sort_by([("draw", "ascending"), ("example", "ascending")])
 
 
-def _swap_products(sample: DataFrame, vocabulary: np.ndarray, counterfactuals: Counterfactuals) -> pa.Table:
+def _swap_products(pairs: DataFrame | None, vocabulary: np.ndarray) -> pa.Table:
     """The sparse matrix Q for which ``w Q w`` is the sum of all squared logit changes, sorted by row."""
 
     def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms = folded(pa.array(list(counterfactuals.others), pa.string())).runs(ALPHANUMERIC)
-        terms, totals = KeyTable(distinct(terms.hashes)), Counter()
-        for chunk in chunks(batches):
-            words = folded(chunk["text"]).runs(ALPHANUMERIC)
-            mentioning = chunk["text"].take(distinct(words.rows[terms.find(words.hashes) >= 0]))
-            pairs = (pair for text in mentioning.to_pylist() for pair in counterfactuals.pairs(text))
-            while sentences := [sentence for pair in islice(pairs, PAIRS_AT_ONCE) for sentence in pair]:
-                _add_products(totals, sentences, vocabulary)
+        totals = Counter()
+        for some in (batch[at : at + PAIRS_AT_ONCE] for batch in batches for at in range(0, len(batch), PAIRS_AT_ONCE)):
+            _add_products(totals, [text for pair in zip(*some.to_pydict().values()) for text in pair], vocabulary)
         entries = np.array([(*cell, total) for cell, total in totals.items()], np.int64).reshape(-1, 3)
         yield pa.record_batch(list(entries.T), ["row", "column", "total"])
 
-    entries = sample.select("text").mapInArrow(products, "row long, column long, total long")
+    if pairs is None:
+        return pa.Table.from_batches(products(iter(())))
+    entries = pairs.mapInArrow(products, "row long, column long, total long")
     totals = entries.groupBy("row", "column").agg(F.sum("total").alias("total"))
     return totals.toArrow().sort_by([("row", "ascending"), ("column", "ascending")])
 
@@ -180,34 +302,50 @@ def _add_products(totals: Counter, sentences: Sequence[str], vocabulary: np.ndar
 
 
 class _CoordinateDescent:
-    """Damped Newton steps on one weight at a time, over a working set that the steepest idle features join."""
+    """Damped Newton steps on one weight at a time, over a working set that the steepest idle features join.
+
+    Before each sweep, the worst passages of each toxic document share its label, and its others count for nothing.
+    """
 
-    def __init__(self, occurrences: pa.Table, swaps: pa.Table, n_features: int, pairing: float, sparsity: float):
+    def __init__(self, occurrences: pa.Table, swaps: pa.Table, pairing: float, sparsity: float):
         columns = pc.list_flatten(occurrences["columns"]).to_numpy()
         order = np.argsort(columns, kind="stable")
-        self.rows = owners(pc.list_value_length(occurrences["columns"]).to_numpy())[order]
-        self.bounds = np.searchsorted(columns[order], np.arange(n_features + 1))
+        self.columns, self.rows = columns[order], owners(pc.list_value_length(occurrences["columns"]).to_numpy())[order]
         self.swap_rows, self.swap_columns = swaps["row"].to_numpy(), swaps["column"].to_numpy()
-        self.swap_values = pairing * swaps["total"].to_numpy()
-        self.swap_bounds = np.searchsorted(self.swap_rows, np.arange(n_features + 1))
-        self.sparsity = sparsity
+        self.swap_values, self.sparsity = pairing * swaps["total"].to_numpy(), sparsity
         # One more example, a clean text without features, keeps the bias defined whatever the labels are.
         self.labels = np.append(occurrences["label"].to_numpy(), 0)
-        self.weights, self.bias, self.sums = np.zeros(n_features), 0.0, np.zeros(len(self.labels))
-
-    def run(self) -> None:
-        for _ in range(MAX_SWEEPS):
-            probabilities = sigmoid(self.bias + self.sums)
-            bias_step = _newton_step((probabilities - self.labels).sum(), (probabilities * (1 - probabilities)).sum())
-            bias_step = min(bias_step, HIGHEST_BIAS - self.bias)
+        opens = np.append(changes(occurrences["draw"].to_numpy()), True)
+        self.firsts, self.documents = np.flatnonzero(opens), np.cumsum(opens) - 1
+
+    def run(self, weights: np.ndarray, bias: float, max_sweeps: int) -> bool:
+        """Descend from these weights, and tell whether that converged."""
+        self.weights, self.bias = weights, bias
+        self.bounds = np.searchsorted(self.columns, np.arange(len(weights) + 1))
+        self.swap_bounds = np.searchsorted(self.swap_rows, np.arange(len(weights) + 1))
+        self.sums = np.bincount(self.rows, weights[self.columns], len(self.labels)).astype(np.float64)
+        for _ in range(max_sweeps):
+            is_worst = self.sums >= np.maximum.reduceat(self.sums, self.firsts)[self.documents] - 1e-9
+            n_worst = np.add.reduceat(is_worst, self.firsts)[self.documents]
+            self.shares = np.where(self.labels, is_worst / n_worst, CLEAN_WEIGHT)
+            bias_step = min(_newton_step(*self._derivatives(slice(None))), HIGHEST_BIAS - self.bias)
             self.bias += bias_step
             working = [*np.flatnonzero(self.weights), *self._steepest_idle()]
             if max([abs(bias_step), *(abs(self._update(feature)) for feature in working)]) < TOLERANCE:
-                break
+                return True
+        return False
+
+    def errors(self) -> np.ndarray:
+        """The slope of the cross-entropy in each example's logit."""
+        return self.shares * (sigmoid(self.bias + self.sums) - self.labels)
+
+    def _derivatives(self, rows: np.ndarray | slice) -> tuple[float, float]:
+        probabilities, shares = sigmoid(self.bias + self.sums[rows]), self.shares[rows]
+        curvatures = shares * probabilities * (1 - probabilities)
+        return (shares * (probabilities - self.labels[rows])).sum(), curvatures.sum()
 
     def _steepest_idle(self) -> np.ndarray:
-        errors = sigmoid(self.bias + self.sums) - self.labels
-        slopes = np.diff(np.append(0, errors[self.rows]).cumsum()[self.bounds]) + self.sparsity
+        slopes = np.diff(np.append(0, self.errors()[self.rows]).cumsum()[self.bounds]) + self.sparsity
         slopes += np.bincount(self.swap_rows, self.swap_values * self.weights[self.swap_columns], len(slopes))
         idle = np.flatnonzero((self.weights == 0) & (slopes < 0))
         return idle[np.argsort(slopes[idle], kind="stable")][: ADMITTED_AT_ONCE + np.count_nonzero(self.weights) // 4]
@@ -216,10 +354,9 @@ class _CoordinateDescent:
         rows = self.rows[self.bounds[feature] : self.bounds[feature + 1]]
         paired = slice(self.swap_bounds[feature], self.swap_bounds[feature + 1])
         columns, values = self.swap_columns[paired], self.swap_values[paired]
-        probabilities = sigmoid(self.bias + self.sums[rows])
-        slope = (probabilities - self.labels[rows]).sum() + values @ self.weights[columns] + self.sparsity
-        curvature = (probabilities * (1 - probabilities)).sum() + values[columns == feature].sum()
-        step = max(_newton_step(slope, curvature), -self.weights[feature])
+        slope, curvature = self._derivatives(rows)
+        slope += values @ self.weights[columns] + self.sparsity
+        step = max(_newton_step(slope, curvature + values[columns == feature].sum()), -self.weights[feature])
         self.weights[feature] += step
         self.sums[rows] += step
         return step

@@ -1,15 +1,18 @@
 import random
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from foreglass.llm import queries
+from foreglass.llm import quality_classifier, queries, toxicity
 from foreglass.llm.identity_terms import Counterfactuals
 from foreglass.llm.quality_classifier import BagPass, QualityClassifier, initial_weights, passage_features
-from foreglass.llm.toxicity import ToxicityClassifier
+from foreglass.llm.texts import NOT_WHITESPACE, Texts
+from foreglass.llm.toxicity import ToxicityClassifier, text_features
 from foreglass.models.optimisers import flatten, shapes_of, unflatten
 from tests.llm.corpora import ODD_ROWS, documents, ids_of, labels, prose
 from tests.support import frame, numeric_gradient, read, tuples
@@ -24,6 +27,82 @@ def held_out_results(query, spark, folder):
     return scores[scores["held_out"]].merge(read(folder, "labels").to_pandas())
 
 
+def plain_passage_features(text: str, size: int) -> np.ndarray:
+    def shares(kinds, n_kinds):
+        return [kinds.count(kind) / max(len(kinds), 1) for kind in range(n_kinds)]
+
+    spaced, hashes = re.findall(rb"\S+\s*", text.encode()), Texts(pa.array([text])).runs(NOT_WHITESPACE).hashes
+    words = [word.strip() for word in spaced]
+    trigrams, n_passages, rows = list(zip(words, words[1:], words[2:])), max(-(-len(words) // size), 1), []
+    for passage in range(n_passages):
+        places = [place for place in range(len(words)) if place * n_passages // len(words) == passage]
+        own = [words[place] for place in places]
+        rows.append(
+            [
+                *shares([quality_classifier.CLASS_OF_BYTE[byte] for place in places for byte in spaced[place]], 11),
+                *shares([min(len(word), 12) - 1 for word in own], 12),
+                *shares([hashes[place] % 64 for place in places], 64),
+                shares([word == before for word, before in zip(own, [None, *own])], 2)[1],
+                shares([own.count(word) > 1 for word in own], 2)[1],
+                shares([trigrams.count(trigrams[place]) > 1 for place in places if place < len(trigrams)], 2)[1],
+                len(own) / size,
+            ]
+        )
+    return np.sqrt(rows)
+
+
+def test_quality_scores_equal_a_plain_forward_pass(spark):
+    draw = np.random.default_rng(1)
+    weights = {name: draw.normal(0, 0.5, shape) for name, shape in shapes_of(initial_weights(draw, 4)).items()}
+    texts = ["", "one", f"  {prose(1, 50)}\n", "BUY BUY now!!! $9,99 " * 7, f"{prose(2, 9)}\t語 (é) {prose(2, 9)}"]
+    scored = tuples(QualityClassifier(weights, passage_words=8).score(documents(spark, enumerate(texts))))
+    for text, (_, score, attention) in zip(texts, scored, strict=True):
+        encoded = np.tanh(plain_passage_features(text, 8) @ weights["encoder"] + weights["encoder_bias"])
+        gated = np.tanh(encoded @ weights["content"]) / (1 + np.exp(-encoded @ weights["gate"]))
+        raised = np.exp(gated @ weights["attention"])
+        logit = raised @ encoded / raised.sum() @ weights["head"] + weights["head_bias"][0]
+        assert [score, *attention] == pytest.approx([1 / (1 + np.exp(-logit)), *raised / raised.sum()], abs=1e-5)
+
+
+def test_no_feature_could_lower_the_penalised_loss(spark, monkeypatch):
+    # Made-up groups and insults.
+    monkeypatch.setattr(toxicity, "PASSAGE_WORDS", 8)
+    groups, draw, filler, insults = [("orcs", "elves")], random.Random(1), prose(2, 15).split(), prose(1, 5).split()
+    texts = [[*draw.choices(filler, k=draw.randint(3, 16)), draw.choice(groups[0])] for _ in range(40)]
+    texts += [[*draw.choices(filler, k=draw.randint(3, 16)), "orcs", draw.choice(insults)] for _ in range(20)]
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    known = labels(spark, [(number, int(number >= 40)) for number in range(60)], "toxic")
+    model = ToxicityClassifier.fit(docs, known, identity_terms=groups, features_at_once=30)
+
+    def columns(words):
+        counts = Counter(text_features(pa.array([" ".join(words)]))[0].view(np.int64).tolist())
+        return {(feature, recurs) for feature, count in counts.items() for recurs in range(min(count, 2))}
+
+    bags = [[columns(words[at : at + 8]) for at in range(0, max(len(words) - 4, 1), 4)] for words in texts]
+    pairs = [pair for words in texts for pair in Counterfactuals(groups).pairs(" ".join(words))]
+    pairs = [[columns([sentence]) for sentence in pair] for pair in pairs]
+
+    def loss(weights):
+        def logit(present):
+            return model.bias + sum(weight for column, weight in weights.items() if column in present)
+
+        clean = sum(np.logaddexp(0, logit(passage)) for bag in [*bags[:40], [()]] for passage in bag)
+        toxic = sum(np.logaddexp(0, -max(map(logit, bag))) for bag in bags[40:])
+        swaps = sum((logit(original) - logit(swapped)) ** 2 for original, swapped in pairs)
+        return toxicity.CLEAN_WEIGHT * clean + toxic + 0.3 * sum(weights.values()) + swaps / 2
+
+    fitted = {(int(model.vocabulary[at // 2]), at % 2): weight for at, weight in enumerate(model.weights) if weight}
+    least, everything = loss(fitted), set().union(*(present for bag in bags + pairs for present in bag))
+    assert model.converged and len(everything) > 300
+    for column, step in [*((column, 0.01) for column in everything), *((column, -0.01) for column in fitted)]:
+        assert loss({**fitted, column: max(fitted.get(column, 0) + step, 0)}) > least - 5e-4
+
+
+def test_a_fit_that_is_cut_short_says_so(spark, caplog):
+    model = ToxicityClassifier.fit(documents(spark, ODD_ROWS[:6]), labels(spark, ODD_LABELS, "toxic"), max_sweeps=1)
+    assert not model.converged and "has not converged" in caplog.text
+
+
 def test_attention_gradient_matches_finite_differences():
     draw = np.random.default_rng(0)
     shapes = shapes_of(initial_weights(draw, 3))
@@ -98,7 +177,9 @@ def test_quality_query_is_accurate_on_held_out_documents(spark, tables):
     assert (results["predicted"] == results["quality"]).groupby(results["quality"]).mean().min() >= 0.9
 
 
-def test_toxicity_query_is_accurate_on_held_out_documents(spark, data_root):
+def test_toxicity_query_is_accurate_on_held_out_documents_of_any_length(spark, data_root, monkeypatch):
+    model = queries.toxicity_model(spark, str(data_root / "sf0.1"))
+    monkeypatch.setattr(queries, "toxicity_model", lambda *_: model)
     results = held_out_results(queries.toxicity_scores, spark, data_root / "sf0.1")
     is_right = results["predicted"] == results["toxic"]
     right = is_right.groupby(results["toxic"]).mean()
@@ -106,6 +187,11 @@ def test_toxicity_query_is_accurate_on_held_out_documents(spark, data_root):
     # Some junk is labelled toxic although none of its insults is left in it.
     assert is_right[(results["toxic"] == 1) & (results["quality"] == 1)].mean() >= 0.95
 
+    texts = results.merge(read(data_root / "sf0.1", "documents").to_pandas()).sort_values("doc_id")
+    clean, worst = " ".join(texts.query("toxic == 0 and predicted == 0")["text"]), texts.nlargest(1, "score")["text"]
+    long = documents(spark, [(1, clean), (2, f"{clean} {worst.item()} {clean}")])
+    assert len(clean) > 1_000_000 and tuples(model.keep_clean(long), "doc_id") == [(1,)]
+
 
 @pytest.mark.parametrize(("query", "folds", "fold"), [(queries.quality_scores, 3, 1), (queries.toxicity_scores, 5, 0)])
 def test_held_out_labels_and_other_columns_never_reach_a_score(spark, data_root, tmp_path, query, folds, fold):
