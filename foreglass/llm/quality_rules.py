@@ -107,7 +107,8 @@ class QualityRules:
         """Per input row: :func:`rule_statistics`, ``base_failed``, a struct of ``anomaly`` scores, and ``kept``.
 
         A row that passes the base rules is kept if each score is under its threshold. The thresholds make the fewest
-        mistakes on all such rows that have a 0/1 ``label``, 1 meaning good. Without such rows they are 0.6.
+        mistakes on all such rows that have a 0/1 ``label``, 1 meaning good. Of equally good thresholds the middle one
+        is taken, and of equally good families the first is settled first. Without such rows the thresholds are 0.6.
         Null and blank texts fail the base rules.
         """
         too_repetitive = 100 * F.col("n_repeat_words") > self.max_repeat_percent * F.col("n_words")

@@ -1,9 +1,13 @@
+import random
+import re
+
 import numpy as np
 import pytest
 
-from foreglass.llm import queries, sql
+from foreglass.llm import quality_rules, queries, sql
 from foreglass.llm.isolation_forest import IsolationForest, average_path
-from foreglass.llm.quality_rules import QualityRules, rule_statistics
+from foreglass.llm.quality_rules import FAMILIES, QualityRules, rule_statistics
+from foreglass.sources.files import read_table, small_table
 from tests.llm.corpora import ODD_ROWS, documents, ids_of, labels, prose
 from tests.support import assert_same_rows, frame, read, run_sql, tuples
 
@@ -19,6 +23,64 @@ def test_statistics_by_hand(spark):
     ]
 
 
+def test_statistics_equal_plain_counting(spark):
+    def counts(text):
+        words = re.findall(r"\S+", text, re.ASCII)
+        lines = [line for line in text.split("\n") if re.search(r"\S", line, re.ASCII)]
+        grams = list(zip(words, words[1:], words[2:]))
+        repeated = {place + step for place, gram in enumerate(grams) if grams.count(gram) > 1 for step in range(3)}
+        n_symbols, n_capitals = (len(re.findall(kind, text)) for kind in ("[#*$%&|<>]", "[A-Z]"))
+        n_duplicates = len(lines) - len(set(lines))
+        return len(words), len("".join(words)), n_symbols, n_duplicates, len(repeated), len(lines), n_capitals
+
+    draw, scraps = random.Random(0), ["a ", "a ", "B ", "é語", "#|", "\n", "\n", "\r", "\t", "\xa0", "a long line\n"]
+    texts = ["".join(draw.choices(scraps, k=draw.randrange(60))) for _ in range(200)]
+    found = tuples(rule_statistics(documents(spark, enumerate(texts))))
+    assert found == [(doc_id, *counts(text)) for doc_id, text in enumerate(texts)]
+
+
+def test_path_lengths_equal_following_the_pool_down_each_tree():
+    pool = np.random.default_rng(1).integers(0, 12, (32, 2)).astype(float)
+    forest = IsolationForest.grow(pool, 10, 32, seed=0)
+
+    def path(tree, row, node, company):
+        feature, cut = forest.features[tree, node], forest.cuts[tree, node]
+        if np.isinf(cut):
+            return average_path(len(company))
+        goes_right = row[feature] > cut
+        return 1 + path(tree, row, 2 * node + 1 + goes_right, company[(company[:, feature] > cut) == goes_right])
+
+    rows = np.vstack([pool, [[-5, 30]]])
+    lengths = np.mean([[path(tree, row, 0, pool) for tree in range(10)] for row in rows], axis=1)
+    np.testing.assert_allclose(forest.anomaly(rows), 2 ** -(lengths / average_path(32)))
+
+
+def test_thresholds_equal_trying_every_one_and_ties_take_the_middle(spark):
+    draw = np.random.default_rng(2)
+    steps = 50 * draw.integers(6, 16, (300, 3))
+    is_good = ((steps[:, 1] < 650) & (steps[:, 2] < 750)) ^ (draw.random(300) < 0.05)
+    rows = [(int(good), dict(zip(FAMILIES, (own + 0.5) / 1000))) for good, own in zip(is_good, steps)]
+    schema = f"label int, anomaly struct<{', '.join(f'{family}: double' for family in FAMILIES)}>"
+
+    expected, is_kept = {}, np.ones(300, bool)
+    while unsettled := [no for no, family in enumerate(FAMILIES) if family not in expected]:
+        tries = [(no, step) for no in unsettled for step in range(1002)]
+        mistakes = {(no, step): ((steps[:, no] < step) != is_good)[is_kept].sum() for no, step in tries}
+        best = min(tries, key=mistakes.get)
+        tied = [step for no, step in tries if no == best[0] and mistakes[no, step] == mistakes[best]]
+        expected[list(FAMILIES)[best[0]]] = tied[len(tied) // 2]
+        is_kept &= steps[:, best[0]] < tied[len(tied) // 2]
+    assert quality_rules._calibrate(small_table(spark, rows, schema)) == expected
+    assert (expected["repetition"], expected["word_shape"]) == (626, 726)
+
+
+def test_verdicts_agree_with_held_out_labels(spark, data_root):
+    docs, known = (read_table(spark, str(data_root / "sf0.1"), name) for name in ("documents", "labels"))
+    judged = QualityRules().judge(docs, known.where("doc_id % 3 != 0")).where("NOT base_failed")
+    held_out = frame(judged.join(known.where("doc_id % 3 = 0"), "doc_id"))
+    assert (held_out["kept"] == held_out["quality"]).groupby(held_out["quality"]).mean().min() >= 0.95
+
+
 def test_outliers_have_short_paths():
     pool = np.random.default_rng(0).normal(size=(2000, 2))
     centre, edge, far = IsolationForest.grow(pool, 50, 256, seed=0).anomaly(np.array([[0, 0], [2, 0], [5, 5]]))
