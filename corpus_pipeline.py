@@ -3,6 +3,9 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder of Parquet tables. Its result
 is written as Parquet and read again, so the next stage starts from files that outlive any executor.
 
+Every stage reads texts of any length whole and turns an empty table into an empty one. All but the last pass further
+columns on unchanged, whatever their names.
+
     spark-submit --conf spark.checkpoint.dir=SHARED --conf spark.foreglass.pseudonymSecret=KEY \\
         corpus_pipeline.py TABLES OUTPUT
 """
@@ -17,7 +20,7 @@ from pyspark.sql import functions as F
 from foreglass.llm.decontamination import Decontaminator
 from foreglass.llm.jaccard_join import JaccardJoin
 from foreglass.llm.pseudonyms import pseudonymise
-from foreglass.llm.queries import PIECE_MODEL, pseudonym_key, tokenizer_file, toxicity_model
+from foreglass.llm.queries import PIECE_MODEL, pseudonym_key, require_secret, tokenizer_file, toxicity_model
 from foreglass.llm.sentence_pieces import encode_documents
 from foreglass.runtime import scratch_tables, stored
 from foreglass.session import build_session
@@ -25,22 +28,34 @@ from foreglass.sources.files import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier that was fitted on the folder's labelled documents finds toxic. Blank texts stay."""
+    """Drop what a classifier that was fitted on the folder's labelled documents finds toxic.
+
+    Null and blank texts stay, and so does a long one whose passages are all clean. Repeated rows share their fate.
+    """
     return toxicity_model(spark, sf_dir).keep_clean(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the least id, of each class of exact and near copies. Null and blank texts are one class."""
+    """Keep one row, with the least id, of each class of exact and near copies.
+
+    Null and blank texts are one class. Of repeated rows one stays, and a tie of ids goes to the text of lower digest.
+    """
     return JaccardJoin().keep_first(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark. Blank texts stay."""
+    """Drop the documents that hold an item of the folder's benchmark, however far into the text.
+
+    Null and blank texts stay, and repeated rows share their fate. An empty benchmark drops nothing.
+    """
     return Decontaminator().keep_clean(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by pseudonyms in every row, and count ``n_chars`` anew. Null texts stay null."""
+    """Replace personal data by pseudonyms in every row, and count ``n_chars`` anew.
+
+    Null texts stay null, and repeated rows stay equal.
+    """
     hidden = pseudonymise(docs, pseudonym_key(spark))
     if "n_chars" not in docs.columns:
         return hidden
@@ -48,7 +63,10 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row's SentencePiece ids under merge-dropout, checked by decoding them. Null and empty texts have none."""
+    """Every row's SentencePiece ids under merge-dropout, checked by decoding them.
+
+    Null and empty texts have none, and repeated rows get the same. Of the input's columns only ``doc_id`` is kept.
+    """
     return encode_documents(docs, tokenizer_file(PIECE_MODEL))
 
 
@@ -76,4 +94,4 @@ if __name__ == "__main__":
     parser.add_argument("tables", help="a folder with documents.parquet, labels.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder for the token ids")
     options = parser.parse_args()
-    run(build_session("foreglass corpus"), options.tables).write.parquet(options.output)
+    run(require_secret(build_session("foreglass corpus")), options.tables).write.parquet(options.output)
