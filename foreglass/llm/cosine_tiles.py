@@ -6,13 +6,15 @@ and what it finds leaves it as a count and a root per row rather than as pairs.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
 from foreglass.llm.batches import binary_column, concatenated
-from foreglass.llm.hashing import distinct
+from foreglass.llm.hashing import changes, distinct
 from foreglass.llm.lattice import LatticeIndex, encode
 from foreglass.operators.arrays import unit_rows
 
@@ -68,6 +70,20 @@ def crowd_centres(sample: np.ndarray, radius: float) -> np.ndarray:
     return encode(np.array(centres))
 
 
+def screen_bundle(bundle: pa.Table, indexes: Mapping[int, LatticeIndex], threshold: float) -> pa.Table:
+    """:func:`screen_tile` for the tiles of several cells. Single precision first dismisses the rows without partner."""
+    bundle, findings = bundle.sort_by("cell").combine_chunks(), [FINDINGS.empty_table()]
+    cells, blocks, radii = (bundle[name].to_numpy() for name in ("cell", "block", "radius"))
+    sides, (content, bounds) = [bundle[side][0].as_py() for side in ("left", "right")], concatenated(bundle["code"])
+    for start, end in pairwise([*np.flatnonzero(changes(cells)), len(cells)]):
+        if end - start > 1:
+            codes = np.frombuffer(content[bounds[start] : bounds[end]], np.int8).reshape(end - start, -1)
+            rows = _rows_with_partners(codes, blocks[start:end], sides, _floor(threshold, radii[start:end]))
+            if len(rows):
+                findings.append(screen_tile(bundle.take(start + rows), indexes, threshold))
+    return pa.concat_tables(findings)
+
+
 def screen_tile(tile: pa.Table, indexes: Mapping[int, LatticeIndex], threshold: float) -> pa.Table:
     """Rows of ``FINDINGS`` for the pairs of balls that this cell owns and that may hold a link.
 
@@ -75,8 +91,7 @@ def screen_tile(tile: pa.Table, indexes: Mapping[int, LatticeIndex], threshold:
     the two radii. Two single vectors are always left to :func:`verify_tile`.
     """
     balls, weights, radii = (tile[name].to_numpy() for name in ("ball", "weight", "radius"))
-    codes, widest = unpacked(tile["code"], np.int8), np.arccos(threshold)
-    floor = np.cos(min(widest + 2 * float(radii.max()) + SLACK, np.pi))
+    codes, widest, floor = unpacked(tile["code"], np.int8), np.arccos(threshold), _floor(threshold, radii)
     sure, revisited, findings = _Links(balls, weights), np.zeros(len(balls), bool), [FINDINGS.empty_table()]
     for ones, others, cosines in _close_pairs(tile, codes, floor, indexes[codes.shape[1]]):
         margins, doubts = widest - angles(cosines), radii[ones] + radii[others] + SLACK
@@ -104,6 +119,26 @@ def verify_tile(tile: pa.Table, kind: type, indexes: Mapping[int, LatticeIndex],
     return links.rows(node=tile["node"].to_numpy(), ball=balls)
 
 
+def _floor(threshold: float, radii: np.ndarray) -> float:
+    """The least cosine between the codes of two of these balls if any of their members are linked."""
+    return math.cos(min(math.acos(threshold) + 2 * float(radii.max()) + SLACK, math.pi))
+
+
+def _rows_with_partners(codes: np.ndarray, blocks: np.ndarray, sides: list[int], floor: float) -> np.ndarray:
+    """The rows of all pairs that reach ``floor``, and of the few more that rounding may let through."""
+    units, has_partner = unit_rows(codes).astype(np.float32), np.zeros(len(codes), bool)
+    left, right = (np.flatnonzero(blocks == side) for side in sides)
+    partners, least = units[right], floor - (codes.shape[1] + 4) * np.finfo(np.float32).eps
+    for start in range(0, len(left), STRIP_ROWS):
+        strip, skipped = left[start : start + STRIP_ROWS], start if sides[0] == sides[1] else 0
+        is_close = units[strip] @ partners[skipped:].T >= least
+        if sides[0] == sides[1]:
+            np.fill_diagonal(is_close, False)
+        has_partner[strip] |= is_close.any(axis=1)
+        has_partner[right[skipped:]] |= is_close.any(axis=0)
+    return np.flatnonzero(has_partner)
+
+
 def _close_pairs(
     tile: pa.Table, vectors: np.ndarray, floor: float, index: LatticeIndex | None
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

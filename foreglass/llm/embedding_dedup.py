@@ -39,6 +39,7 @@ CORE_REACH = 0.4
 
 CENTRE_SAMPLE = 64
 ROWS_AT_ONCE = 2048
+VECTORS_PER_BUNDLE = 64
 
 # A single vector is the ball with the number of its node. Cores have negative numbers.
 MEMBERS = "vec_id long, vector binary, core long, code binary, radius float, cells array<long>"
@@ -89,12 +90,13 @@ class EmbeddingDedup:
         values = F.col("embedding").cast("array<float>" if is_single else "array<double>")
         rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), values.alias("embedding"))
         lengths = rows.groupBy(F.array_size("embedding").alias("length")).count().where("length > 0 AND count > 1")
-        indexes = {length: self.index(length, n_rows) for length, n_rows in lengths.collect()}
+        sizes = dict(lengths.collect())
+        indexes = {length: self.index(length, n_rows) for length, n_rows in sizes.items()}
         search = _Search(self, indexes, np.float32 if is_single else np.float64)
         with scratch_tables(vectors.sparkSession, "embedding-dedup") as store:
             members = search.members(rows, store)
             balls = _balls(members, store)
-            findings = store(search.screened(balls, store))
+            findings = store(search.screened(balls, sum(sizes.values()) // VECTORS_PER_BUNDLE + 1, store))
             verified = store(search.verified(members, findings, store))
             return stored(_components(members, balls, findings, verified, store), "embedding-components")
 
@@ -126,16 +128,18 @@ class _Search:
         members = store(placed.mapInArrow(self._in_balls, MEMBERS).withColumn("node", F.monotonically_increasing_id()))
         return members.withColumn("ball", F.coalesce("core", "node"))
 
-    def screened(self, balls: DataFrame, store: Store) -> DataFrame:
-        """What the tiles of all cells find out from codes alone."""
+    def screened(self, balls: DataFrame, n_bundles: int, store: Store) -> DataFrame:
+        """What the tiles of all cells find out from codes alone. Most cells are tiny, so they travel in bundles."""
         entries = balls.select("ball", "code", "radius", "weight", F.explode("cells").alias("cell"))
         sizes = entries.groupBy("cell").agg(self._blocks(F.count("*")).alias("n_blocks"))
         large = store(sizes.where("n_blocks > 1"))
         n_blocks = F.coalesce("n_blocks", F.lit(1))
         entries = lookup_join(entries, large, ["cell"], "left", n_rows=large.count())
-        dealt = _in_tiles(entries, F.pmod(F.xxhash64("ball"), n_blocks), F.lit(0), n_blocks).drop("n_blocks")
-        return dealt.groupBy("cell", "left", "right").applyInArrow(
-            lambda tile: tiles.screen_tile(tile, self.indexes, self.settings.threshold),
+        bundle = F.when(n_blocks == 1, F.pmod(F.xxhash64("cell"), F.lit(n_bundles))).otherwise(F.col("cell"))
+        dealt = _in_tiles(entries, F.pmod(F.xxhash64("ball"), n_blocks), F.lit(0), n_blocks)
+        bundles = dealt.withColumn("bundle", bundle).drop("n_blocks").groupBy("bundle", "left", "right")
+        return bundles.applyInArrow(
+            lambda rows: tiles.screen_bundle(rows, self.indexes, self.settings.threshold),
             from_arrow_schema(tiles.FINDINGS),
         )
 
