@@ -32,6 +32,9 @@ Store = Callable[[DataFrame], DataFrame]
 
 HALVES = ("high", "low")
 
+# A node with so many members is common. It reaches its shard as one row.
+COMMON_MEMBERS = 16
+
 # Ids that agree in all but so many low bits are listed together.
 ID_RUN_BITS = 12
 CHECKSUMS_AT_ONCE = 4096
@@ -138,10 +141,12 @@ def _visits(numbered: DataFrame, conversations: DataFrame | None) -> DataFrame:
 def _in_pieces(visits: DataFrame, width: int, depth: int, store: Store) -> DataFrame:
     """Visits with their ``piece``. Those of a common node are one row, with their number as ``n_convs``."""
     totals = F.count("*").alias("n_convs"), F.sum("n_ends").alias("all_ends"), F.min("conv_id").alias("least")
-    common = store(visits.groupBy("node").agg(*totals).where(F.col("n_convs") >= width))
+    fewest = min(COMMON_MEMBERS, width)
+    common = store(visits.groupBy("node").agg(*totals).where(F.col("n_convs") >= fewest))
     counted = lookup_join(visits, common, ["node"], "left", n_rows=common.count())
     n_convs = F.coalesce("n_convs", F.lit(1))
-    stretch = Window.partitionBy("conv_id", F.expr(f"depth div {depth}"), F.floor(F.log(float(width), n_convs + 0.5)))
+    magnitude = F.floor(F.log(float(width), (n_convs + 0.5) / fewest))
+    stretch = Window.partitionBy("conv_id", F.expr(f"depth div {depth}"), magnitude)
     placed = counted.withColumn("piece", F.first("node").over(stretch.orderBy("depth")))
     return placed.where("n_convs IS NULL OR conv_id <=> least").select(
         "node",

@@ -39,7 +39,8 @@ def lloyd(points, settings):
 
 
 def assert_agrees_with_lloyd(spark, rows, settings):
-    clustering, (history, members) = settings.fit(embeddings(spark, rows)), lloyd(usable_points(rows, settings), settings)
+    history, members = lloyd(usable_points(rows, settings), settings)
+    clustering = settings.fit(embeddings(spark, rows))
     assert clustering.centroids.tolist() == history[-1]
     assert tuples(clustering.members, "vec_id", "cluster", "distance") == members
     return clustering, history
@@ -80,7 +81,7 @@ def test_odd_rows_ties_and_a_flood_of_copies(spark, monkeypatch):
     assert set(members["inertia"]) == {members["distance"].sum()}
 
 
-@pytest.mark.parametrize("rows", [[], [(1, None)], [(1, [0.3, -0.3]), (None, [2.0, 0.0])]], ids=["empty", "null", "few"])
+@pytest.mark.parametrize("rows", [[], [(1, None)], [(1, [0.3, -0.3]), (None, [2.0, 0.0])]])
 def test_fewer_vectors_than_centroids(spark, rows):
     clustering, _ = assert_agrees_with_lloyd(spark, rows, HeapKMeans(dimensions=2))
     assert set(tuples(clustering.with_inertia(), "cluster_inertia", "inertia")) <= {(0, 0)}

@@ -25,7 +25,7 @@ def turns_table(spark, rows):
 
 def brute_force(rows, turnless=()):
     threads, members = defaultdict(tuple, dict.fromkeys(turnless, ())), defaultdict(list)
-    for conv_id, _, role, text in in_order((conv_id, turn, role or "", text or "") for conv_id, turn, role, text in rows):
+    for conv_id, _, role, text in in_order((*place, role or "", text or "") for *place, role, text in rows):
         threads[conv_id] += ((role, text),)
     for conv_id in sorted(threads, key=lambda conv_id: (conv_id is None, conv_id)):
         for depth in range(len(threads[conv_id]) + 1):
