@@ -1,6 +1,7 @@
-"""Preparing text for language-model training: filtering, deduplication, pseudonyms and tokenisation.
+"""Preparing text for language-model training: filtering, deduplication, clustering, pseudonyms and tokenisation.
 
-Every operator takes a table with an integer ``doc_id`` and a string ``text``. Unless it says otherwise:
+The operators on embeddings and conversations describe their own tables. All others take one with an integer ``doc_id``
+and a string ``text``. Unless an operator says otherwise:
 
 - a null text is the empty text, and a text of any length is processed whole;
 - every input row gets its own result, also if its id is null or the row is repeated;

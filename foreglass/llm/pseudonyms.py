@@ -43,9 +43,9 @@ def pseudonymised(text: Column, key: str, kinds: Collection[str] = KINDS, invers
     a phone's country, and an address's top-level domain and letters beyond ASCII. A date keeps the digit counts of its
     day and month, and whether it is after the twelfth, in May or a leap day. A null text stays null.
 
-    One time in ten, a card in groups and a four-digit number beside it also pass the checksum one group further on.
-    The later four groups are then taken for the card, unless they end in a year. The card is hidden either way, but
-    one that such a number follows may lose its link and not be restored.
+    Up to one time in ten, some groups of a card and four-digit numbers beside it pass the checksum too. The last four
+    groups are then taken for the card, unless they end in a year. So a card that such numbers follow may keep its first
+    groups, lose its link or not be restored.
     """
     if not key:
         raise ValueError("The key must not be empty")
