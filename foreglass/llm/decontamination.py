@@ -195,7 +195,9 @@ class _ItemIndex:
         """The best window for each row and item that match, with its length in shingles."""
         best = {}
         for candidates in _in_portions(self._among_screened(docs) if self.screens else self._among_all(docs)):
-            starts, ends, items, distances = candidates
+            starts, ends, items, distances = self._not_lost_early(docs, candidates)
+            if not len(starts):
+                continue
             heavier = np.maximum(docs.weight_before[ends] - docs.weight_before[starts], self.masses[items])
             ceilings = self._weight_on_item(docs, starts, ends, items) / heavier
             promising = np.flatnonzero(ceilings >= self.threshold)
@@ -248,6 +250,14 @@ class _ItemIndex:
         windows, items, distances = self.nearby[size].within_radius(fingerprints)
         return starts[windows], ends[windows], self.members[size][items], distances
 
+    def _not_lost_early(self, docs: Shingles, candidates: Candidates) -> Candidates:
+        """A chance candidate shares nothing with its item. Its first shingles already weigh more than a match lacks."""
+        starts, ends, items, _ = candidates
+        decisive = self.threshold * docs.weight_before[starts] + (1 - self.threshold) * docs.weight_before[ends]
+        early_ends = np.minimum(np.searchsorted(docs.weight_before, decisive.astype(np.int64) + 2), ends)
+        is_open = self._weight_on_item(docs, starts, early_ends, items) > 0
+        return tuple(column[is_open] for column in candidates)
+
     def _weight_on_item(self, docs: Shingles, starts: np.ndarray, ends: np.ndarray, items: np.ndarray) -> np.ndarray:
         """The weight of each window's shingles that its item has. Only repeats make the shared weight less."""
         places, windows = ranges(starts, ends - starts), owners(ends - starts)

@@ -16,6 +16,7 @@ PROBES_AT_ONCE = 1 << 20
 
 # The votes of so many shingles stay in the processor's cache while windows of all sizes pass over them.
 CACHED_SHINGLES = 1 << 11
+RUN_SHINGLES = 16
 
 
 def window_fingerprints(hashes: np.ndarray, weights: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -52,12 +53,15 @@ def sliding_fingerprints(
 
 def _running_votes(hashes: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Before each shingle and after the last, by how much weight each bit has been set more than not."""
-    votes = np.zeros((len(hashes) + 1, BITS), np.int32 if weights.sum() < 2**31 else np.int64)
+    n_runs = len(hashes) // RUN_SHINGLES + 1
+    runs = np.zeros((n_runs, RUN_SHINGLES, BITS), np.int32 if weights.sum() < 2**31 else np.int64)
+    votes = runs.reshape(-1, BITS)[: len(hashes) + 1]
     signs = 2 * np.unpackbits(hashes[:, None].view(np.uint8)).view(np.int8).reshape(-1, BITS) - 1
     np.multiply(signs, weights[:, None].astype(votes.dtype), out=votes[1:])
-    for low in range(0, len(hashes), CACHED_SHINGLES):
-        part = votes[low : low + CACHED_SHINGLES + 1]
-        np.cumsum(part, axis=0, out=part)
+    # Adding whole rows within short runs is several times faster than one cumulative sum down the columns.
+    for row in range(1, RUN_SHINGLES):
+        runs[:, row] += runs[:, row - 1]
+    runs[1:] += np.cumsum(runs[:-1, -1:], axis=0, dtype=runs.dtype)
     return votes.astype(np.int16) if max(votes.max(), -votes.min()) < 2**15 else votes
 
 
@@ -133,11 +137,11 @@ class ExpandedHammingIndex:
         for byte, tables in enumerate(self.tables):
             members = 8 * byte + LOWEST_BIT
             marked = self.fingerprints.take(members, mode="clip")
-            marks = reduce(np.bitwise_or, (table.take(block, mode="clip") for table, block in zip(tables, blocks)))
+            marks = reduce(np.bitwise_or, (table.take(block, mode="wrap") for table, block in zip(tables, blocks)))
             asking, asked = np.arange(len(queries)), queries
             # Each pass takes the first candidate that a query has left.
             while len(marks):
-                distances = np.bitwise_count(asked ^ marked.take(marks, mode="clip"))
+                distances = np.bitwise_count(asked ^ marked.take(marks, mode="wrap"))
                 near = np.flatnonzero((marks > 0) & (distances <= self.radius))
                 found.append([asking[near], members[marks[near]], distances[near]])
                 marks &= marks - 1
