@@ -1,8 +1,9 @@
 """Finding benchmark items inside training documents by the SimHash of item-sized windows.
 
-For each length that an item has, a window of that length slides over the document word by word. A multi-index returns
-all items whose fingerprint is within a Hamming radius of the window's, and the exact similarity of their weighted
-shingles decides. The index goes to the documents, which are never shuffled.
+An item's length is rounded down by at most a fifth, so that items share a few window sizes, and that much of its middle
+is fingerprinted. Windows of each size slide over the document word by word. A multi-index returns all items whose
+fingerprint is within a Hamming radius of the window's. Around such a place, the exact similarity of weighted shingles
+with the whole item decides. The index goes to the documents, which are never shuffled.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,11 +31,17 @@ LEAKS = "doc_id long, digest binary, item_id long, first_word long, n_words long
 HEAVIEST_WORD = 12
 LOOKUPS_AT_ONCE = 1 << 18
 
+# A window size has so many significant binary digits.
+SIZE_DIGITS = 3
+
 # A row, an item, and their best window's first word, number of words, distance and similarity.
 Match = tuple[int, int, int, int, int, float]
 
-# The starts and ends of windows, and for each an item within the radius and their distance.
-Candidates = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+# Places in the shingles of some texts, and an item for each.
+Places = tuple[np.ndarray, np.ndarray]
+
+# The starts and ends of windows, and an item for each.
+Windows = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -43,8 +51,8 @@ class Decontaminator:
     Words are runs of letters and digits in any case, or single characters of a script without spaces. A shingle is
     ``n`` words, or for a shorter item as many as it has. It weighs as much as its words have bytes, up to 12 each, so
     that stock phrases of short words count for less. The similarity of a window and an item is the weight that they
-    share, repeats counted, over that of the heavier one. They match if it reaches ``threshold`` and their 64-bit
-    fingerprints differ in at most ``radius`` bits. A verbatim copy always matches, even of an item that is one word.
+    share, repeats counted, over that of the heavier one. They match if it reaches ``threshold``, near a place where
+    the 64-bit fingerprints differ in at most ``radius`` bits. A verbatim copy always matches, even of a single word.
 
     A document that is shorter than an item is one window. Items and documents without words, null and blank ones
     included, match nothing.
@@ -145,10 +153,19 @@ class Shingles:
         bytes_before = bounds_of(np.minimum(words.lengths, HEAVIEST_WORD))
         self.weights = bytes_before[firsts + n] - bytes_before[firsts]
         self.weight_before = bounds_of(self.weights)
+        self.rows = owners(np.diff(self.bounds))
 
-    def rows_at(self, places: np.ndarray) -> np.ndarray:
-        """The text that each shingle is in."""
-        return np.searchsorted(self.bounds, places, "right") - 1
+    def starts_near(
+        self, places: np.ndarray, size: ArrayLike, before: ArrayLike, after: ArrayLike
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Around each place, the range of starts for windows of its text. A shorter text has one window."""
+        first = self.bounds[self.rows[places]]
+        last = np.maximum(self.bounds[self.rows[places] + 1] - size, first)
+        return np.clip(places - before, first, last), np.clip(places + after, first, last) + 1
+
+    def ends_of(self, starts: np.ndarray, size: ArrayLike) -> np.ndarray:
+        """Where the windows with these starts end."""
+        return np.minimum(starts + size, self.bounds[self.rows[starts] + 1])
 
     def fingerprints(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The SimHash of each window of shingles."""
@@ -177,15 +194,18 @@ def _words(texts: pa.Array | pa.ChunkedArray) -> Spans:
 
 
 class _ItemIndex:
-    """The fingerprints of items with one shingle length, in a multi-index for each number of shingles."""
+    """The fingerprints of items with one shingle length, in a multi-index for each window size."""
 
     def __init__(self, items: Shingles, settings: Decontaminator, screens: bool):
         self.items, self.threshold, self.screens = items, settings.threshold, screens
         self.sizes, self.masses = np.diff(items.bounds), np.diff(items.weight_before[items.bounds])
-        self.members = {size: np.flatnonzero(self.sizes == size) for size in distinct(self.sizes).tolist()}
-        fingerprints = items.fingerprints(items.bounds[:-1], items.bounds[1:])
+        spare_digits = np.maximum(np.frexp(self.sizes)[1] - SIZE_DIGITS, 0)
+        widths = self.sizes >> spare_digits << spare_digits
+        self.margins, self.whole = (self.sizes - widths) // 2, items.fingerprints(items.bounds[:-1], items.bounds[1:])
+        middles = items.fingerprints(items.bounds[:-1] + self.margins, items.bounds[:-1] + self.margins + widths)
+        self.members = {width: np.flatnonzero(widths == width) for width in distinct(widths).tolist()}
         kind = HammingIndex if screens else ExpandedHammingIndex
-        self.nearby = {size: kind(fingerprints[own], settings.radius) for size, own in self.members.items()}
+        self.nearby = {width: kind(middles[own], settings.radius) for width, own in self.members.items()}
         self.of_item = KeyTable(distinct(items.hashes + scatter(owners(self.sizes))))
         if screens:
             self.of_any = KeyTable(distinct(items.hashes))
@@ -193,70 +213,70 @@ class _ItemIndex:
 
     def matches(self, docs: Shingles) -> Iterator[Match]:
         """The best window for each row and item that match, with its length in shingles."""
-        best = {}
-        for candidates in _in_portions(self._among_screened(docs) if self.screens else self._among_all(docs)):
-            starts, ends, items, distances = self._not_lost_early(docs, candidates)
-            if not len(starts):
-                continue
+        best, hits = {}, self._among_screened(docs) if self.screens else self._among_all(docs)
+        for starts, ends, items in _in_portions(self._around(docs, *self._not_by_chance(docs, hits))):
             heavier = np.maximum(docs.weight_before[ends] - docs.weight_before[starts], self.masses[items])
             ceilings = self._weight_on_item(docs, starts, ends, items) / heavier
             promising = np.flatnonzero(ceilings >= self.threshold)
             # With the most promising windows first, the others rarely need to be compared.
             for k in promising[np.argsort(-ceilings[promising], kind="stable")]:
-                pair = docs.rows_at(starts[k]), items[k]
+                pair = docs.rows[starts[k]], items[k]
                 to_beat = best.get(pair, (self.threshold, -math.inf))
                 if (ceilings[k], -starts[k]) > to_beat:
                     similarity = self._shared_weight(docs.hashes[starts[k] : ends[k]], items[k]) / heavier[k]
                     if (similarity, -starts[k]) > to_beat:
-                        best[pair] = similarity, -starts[k], ends[k] - starts[k], distances[k]
-        for (row, item), (similarity, rank, length, distance) in best.items():
-            yield row, item, -rank - docs.bounds[row], length, distance, similarity
-
-    def _among_all(self, docs: Shingles) -> Iterator[Candidates]:
+                        best[pair] = similarity, -starts[k], starts[k], ends[k]
+        for (row, item), (similarity, _, start, end) in best.items():
+            distance = int(docs.fingerprints(np.array([start]), np.array([end]))[0] ^ self.whole[item]).bit_count()
+            yield row, item, start - docs.bounds[row], end - start, distance, similarity
+
+    def _among_all(self, docs: Shingles) -> Iterator[Places]:
+        """The start of every window that is within the radius of an item."""
+        for width, first, fingerprints in sliding_fingerprints(docs.hashes, docs.weights, list(self.members)):
+            windows, items, _ = self.nearby[width].within_radius(fingerprints)
+            is_whole = first + windows + width <= docs.bounds[docs.rows[first + windows] + 1]
+            yield first + windows[is_whole], self.members[width][items[is_whole]]
         lengths = np.diff(docs.bounds)
-        text_ends = np.repeat(docs.bounds[1:], lengths)
-        for size, first, fingerprints in sliding_fingerprints(docs.hashes, docs.weights, list(self.members)):
-            windows, items, distances = self.nearby[size].within_radius(fingerprints)
-            starts = first + windows
-            is_whole = starts + size <= text_ends[starts]
-            yield starts[is_whole], starts[is_whole] + size, self.members[size][items[is_whole]], distances[is_whole]
-
-        short = np.flatnonzero((lengths > 0) & (lengths < max(self.members)))
-        starts, ends = docs.bounds[short], docs.bounds[short + 1]
-        fingerprints = docs.fingerprints(starts, ends)
-        for size in self.members:
-            is_shorter = lengths[short] < size
-            yield self._near(size, starts[is_shorter], ends[is_shorter], fingerprints[is_shorter])
-
-    def _among_screened(self, docs: Shingles) -> Iterator[Candidates]:
-        hits = np.flatnonzero(self.of_any.find(docs.hashes) >= 0)
-        for size in self.members:
-            if len(own := hits[self.of_size.find(docs.hashes[hits] + scatter(np.array([size]))) >= 0]):
-                starts, ends = self._windows(docs, size, own)
-                yield self._near(size, starts, ends, docs.fingerprints(starts, ends))
-
-    def _windows(self, docs: Shingles, size: int, hits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Start and end of the windows that have enough weight on the ``hits``."""
-        rows = docs.rows_at(hits)
-        first, last = docs.bounds[rows], np.maximum(docs.bounds[rows + 1] - size, docs.bounds[rows])
-        starts = covered(np.maximum(hits - size + 1, first), np.minimum(hits, last) + 1)
-        ends = np.minimum(starts + size, docs.bounds[docs.rows_at(starts) + 1])
-        before = bounds_of(docs.weights[hits])
-        on_hits = before[np.searchsorted(hits, ends)] - before[np.searchsorted(hits, starts)]
-        enough = on_hits / (docs.weight_before[ends] - docs.weight_before[starts]) >= self.threshold
-        return starts[enough], ends[enough]
-
-    def _near(self, size: int, starts: np.ndarray, ends: np.ndarray, fingerprints: np.ndarray) -> Candidates:
-        windows, items, distances = self.nearby[size].within_radius(fingerprints)
-        return starts[windows], ends[windows], self.members[size][items], distances
-
-    def _not_lost_early(self, docs: Shingles, candidates: Candidates) -> Candidates:
-        """A chance candidate shares nothing with its item. Its first shingles already weigh more than a match lacks."""
-        starts, ends, items, _ = candidates
-        decisive = self.threshold * docs.weight_before[starts] + (1 - self.threshold) * docs.weight_before[ends]
-        early_ends = np.minimum(np.searchsorted(docs.weight_before, decisive.astype(np.int64) + 2), ends)
-        is_open = self._weight_on_item(docs, starts, early_ends, items) > 0
-        return tuple(column[is_open] for column in candidates)
+        for width in self.members:
+            yield from self._among(docs, width, docs.bounds[:-1][(lengths > 0) & (lengths < width)])
+
+    def _among_screened(self, docs: Shingles) -> Iterator[Places]:
+        """The same, but only near the windows that have enough weight on the shingles of items of their size."""
+        known = np.flatnonzero(self.of_any.find(docs.hashes) >= 0)
+        for width, members in self.members.items():
+            for size in distinct(self.sizes[members]):
+                own = known[self.of_size.find(docs.hashes[known] + scatter(np.array([size]))) >= 0]
+                starts = covered(*docs.starts_near(own, size, before=size - 1, after=0))
+                ends, before = docs.ends_of(starts, size), bounds_of(docs.weights[own])
+                on_own = before[np.searchsorted(own, ends)] - before[np.searchsorted(own, starts)]
+                heavy = starts[on_own / (docs.weight_before[ends] - docs.weight_before[starts]) >= self.threshold]
+                yield from self._among(docs, width, covered(*docs.starts_near(heavy, width, before=size, after=size)))
+
+    def _among(self, docs: Shingles, width: int, starts: np.ndarray) -> Iterator[Places]:
+        if len(starts):
+            windows, items, _ = self.nearby[width].within_radius(docs.fingerprints(starts, docs.ends_of(starts, width)))
+            yield starts[windows], self.members[width][items]
+
+    def _not_by_chance(self, docs: Shingles, hits: Iterable[Places]) -> Places:
+        """A chance hit shares nothing with its item. That shows once its first shingles outweigh what a match lacks."""
+        kept = [np.zeros((2, 0), np.int64)]
+        for places, items in hits:
+            margins, sizes = self.margins[items], self.sizes[items]
+            starts = docs.starts_near(places, sizes, before=margins, after=0)[0]
+            low, high = docs.weight_before[starts], docs.weight_before[docs.ends_of(starts, sizes)]
+            decisive = low + ((1 - self.threshold) * (high - low)).astype(np.int64) + 2
+            portions = _in_portions((starts, np.searchsorted(docs.weight_before, np.minimum(decisive, high)), items))
+            is_real = np.concatenate([[], *(self._weight_on_item(docs, *portion) for portion in portions)]) > 0
+            kept.append([places[is_real], items[is_real]])
+        return tuple(np.hstack(kept))
+
+    def _around(self, docs: Shingles, places: np.ndarray, items: np.ndarray) -> Windows:
+        """Each item-sized window, once, that starts within the item's length of one of its places."""
+        order = np.lexsort((places, items))
+        sizes, offsets = self.sizes[items[order]], items[order] * (len(docs.hashes) + 1)
+        lows, highs = docs.starts_near(places[order], sizes, before=sizes, after=sizes)
+        items, starts = np.divmod(covered(offsets + lows, offsets + highs), len(docs.hashes) + 1)
+        return starts, docs.ends_of(starts, self.sizes[items]), items
 
     def _weight_on_item(self, docs: Shingles, starts: np.ndarray, ends: np.ndarray, items: np.ndarray) -> np.ndarray:
         """The weight of each window's shingles that its item has. Only repeats make the shared weight less."""
@@ -272,10 +292,8 @@ class _ItemIndex:
         return np.minimum(counts, in_window) @ self.items.weights[own][places]
 
 
-def _in_portions(batches: Iterable[Candidates]) -> Iterator[Candidates]:
-    """The same candidates in non-empty batches with a bounded number of shingles."""
-    for batch in batches:
-        starts, ends, *_ = batch
-        cuts = np.flatnonzero(changes(bounds_of(ends - starts)[:-1] // LOOKUPS_AT_ONCE))
-        for low, high in pairwise([*cuts, len(starts)]):
-            yield tuple(column[low:high] for column in batch)
+def _in_portions(windows: Windows) -> Iterator[Windows]:
+    """The same windows in non-empty batches with a bounded number of shingles."""
+    starts, ends, _ = windows
+    cuts = np.flatnonzero(changes(bounds_of(ends - starts)[:-1] // LOOKUPS_AT_ONCE))
+    return (tuple(column[low:high] for column in windows) for low, high in pairwise([*cuts, len(starts)]))

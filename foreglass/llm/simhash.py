@@ -10,8 +10,9 @@ import numpy as np
 from foreglass.llm.hashing import bounds_of, distinct, ranges
 
 BITS = 64
-LOWEST_BIT = np.array([(value & -value).bit_length() - 1 for value in range(256)])
-SHINGLES_AT_ONCE = 1 << 14
+MARK_BITS = 32
+SIGNS = 2 * np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.int8) - 1
+SHINGLES_AT_ONCE = 1 << 15
 PROBES_AT_ONCE = 1 << 20
 
 # The votes of so many shingles stay in the processor's cache while windows of all sizes pass over them.
@@ -29,8 +30,8 @@ def window_fingerprints(hashes: np.ndarray, weights: np.ndarray, starts: np.ndar
     groups = np.flatnonzero(np.diff(starts // SHINGLES_AT_ONCE)) + 1
     for lows, highs in zip(np.split(starts, groups), np.split(ends, groups)):
         used = covered(lows, highs)
-        votes = _running_votes(hashes[used], weights[used])
-        majority = votes[np.searchsorted(used, highs)] > votes[np.searchsorted(used, lows)]
+        votes = _running_votes(hashes[used], weights[used], (highs - lows).max(initial=0))
+        majority = votes[np.searchsorted(used, highs)] - votes[np.searchsorted(used, lows)] > 0
         fingerprints.append(np.packbits(majority, axis=1).view(np.uint64).ravel())
     return np.concatenate(fingerprints)
 
@@ -39,30 +40,34 @@ def sliding_fingerprints(
     hashes: np.ndarray, weights: np.ndarray, sizes: Sequence[int]
 ) -> Iterator[tuple[int, int, np.ndarray]]:
     """The SimHash of every window of each size, in batches: the size, the first window's start and the fingerprints."""
-    step = max(2 * SHINGLES_AT_ONCE, *sizes)
+    step = max(SHINGLES_AT_ONCE, *sizes)
     for first in range(0, len(hashes), step):
         own = slice(first, first + step + max(sizes))
-        votes = _running_votes(hashes[own], weights[own])
+        votes = _running_votes(hashes[own], weights[own], max(sizes))
         batches = {size: np.empty(min(max(len(votes) - size, 0), step), np.uint64) for size in sizes}
         for low in range(0, min(step, len(votes)), CACHED_SHINGLES):
             for size, fingerprints in batches.items():
                 high = min(low + CACHED_SHINGLES, len(fingerprints))
-                fingerprints[low:high] = np.packbits(votes[low + size : high + size] > votes[low:high]).view(np.uint64)
+                majority = votes[low + size : high + size] - votes[low:high] > 0
+                fingerprints[low:high] = np.packbits(majority).view(np.uint64)
         yield from ((size, first, fingerprints) for size, fingerprints in batches.items())
 
 
-def _running_votes(hashes: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Before each shingle and after the last, by how much weight each bit has been set more than not."""
-    n_runs = len(hashes) // RUN_SHINGLES + 1
-    runs = np.zeros((n_runs, RUN_SHINGLES, BITS), np.int32 if weights.sum() < 2**31 else np.int64)
+def _running_votes(hashes: np.ndarray, weights: np.ndarray, longest: int) -> np.ndarray:
+    """Before each shingle and after the last, by how much weight each bit has been set more than not.
+
+    The sums wrap around in the narrowest type that holds their differences over the ``longest`` window.
+    """
+    kind = np.min_scalar_type(-1 - int(longest) * int(weights.max(initial=0)))
+    runs = np.zeros((len(hashes) // RUN_SHINGLES + 1, RUN_SHINGLES, BITS), kind)
     votes = runs.reshape(-1, BITS)[: len(hashes) + 1]
-    signs = 2 * np.unpackbits(hashes[:, None].view(np.uint8)).view(np.int8).reshape(-1, BITS) - 1
-    np.multiply(signs, weights[:, None].astype(votes.dtype), out=votes[1:])
+    SIGNS.astype(kind).take(hashes[:, None].view(np.uint8), axis=0, out=votes[1:].reshape(-1, 8, 8), mode="wrap")
+    votes[1:] *= weights[:, None].astype(kind)
     # Adding whole rows within short runs is several times faster than one cumulative sum down the columns.
     for row in range(1, RUN_SHINGLES):
         runs[:, row] += runs[:, row - 1]
-    runs[1:] += np.cumsum(runs[:-1, -1:], axis=0, dtype=runs.dtype)
-    return votes.astype(np.int16) if max(votes.max(), -votes.min()) < 2**15 else votes
+    runs[1:] += np.cumsum(runs[:-1, -1:], axis=0, dtype=kind)
+    return votes
 
 
 def covered(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -126,26 +131,29 @@ class ExpandedHammingIndex:
         self.fingerprints, self.radius = fingerprints, radius
         blocks, values = fingerprints[:, None].view(np.uint16), np.arange(1 << 16)
         flips = values[count_ones(values) <= radius // blocks.shape[1]]
-        self.tables = np.zeros((-(-len(fingerprints) // 8), blocks.shape[1], len(values)), np.uint8)
+        self.tables = np.zeros((-(-len(fingerprints) // MARK_BITS), blocks.shape[1], len(values)), np.uint32)
         for member, own in enumerate(blocks):
-            for table, block in zip(self.tables[member // 8], own):
-                table[block ^ flips] |= 1 << member % 8
+            for table, block in zip(self.tables[member // MARK_BITS], own):
+                table[block ^ flips] |= 1 << member % MARK_BITS
 
     def within_radius(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All pairs within the radius, in order: the query's position, the indexed one's and their distance."""
-        blocks, found = queries[:, None].view(np.uint16).T.astype(np.intp, "C"), [np.zeros((3, 0), np.int64)]
-        for byte, tables in enumerate(self.tables):
-            members = 8 * byte + LOWEST_BIT
-            marked = self.fingerprints.take(members, mode="clip")
+        blocks, found = queries[:, None].view(np.uint16).T, [np.zeros((3, 0), np.int64)]
+        for first, tables in zip(range(0, len(self.fingerprints), MARK_BITS), self.tables):
             marks = reduce(np.bitwise_or, (table.take(block, mode="wrap") for table, block in zip(tables, blocks)))
-            asking, asked = np.arange(len(queries)), queries
-            # Each pass takes the first candidate that a query has left.
-            while len(marks):
-                distances = np.bitwise_count(asked ^ marked.take(marks, mode="wrap"))
-                near = np.flatnonzero((marks > 0) & (distances <= self.radius))
-                found.append([asking[near], members[marks[near]], distances[near]])
-                marks &= marks - 1
-                more = np.flatnonzero(marks > 0)
-                asking, asked, marks = asking[more], asked[more], marks[more]
+            asking, asked, members = np.arange(len(queries)), queries, first - 1 + np.arange(MARK_BITS + 1)
+            marked = self.fingerprints.take(members, mode="clip")
+            # Each pass takes the lowest bit that a query has left.
+            while n_left := np.count_nonzero(is_left := marks > 0):
+                if 2 * n_left < len(marks):
+                    left = np.flatnonzero(is_left)
+                    asking, asked, marks = asking[left], asked[left], marks[left]
+                less_one = marks - 1
+                places = np.bitwise_count(marks ^ less_one)
+                distances = np.bitwise_count(asked ^ marked.take(places, mode="wrap"))
+                near = np.flatnonzero(distances <= self.radius)
+                near = near[marks[near] > 0]
+                found.append([asking[near], members[places[near]], distances[near]])
+                marks &= less_one
         pairs = np.hstack(found)
         return tuple(pairs[:, np.lexsort(pairs[1::-1])])
