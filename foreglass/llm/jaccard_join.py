@@ -2,10 +2,10 @@
 
 1. Equal texts become one *node*, so a group of exact copies costs as much as one document.
 2. Nodes are shuffled on their band hashes. The least node of a bucket with several nodes is its *leader*.
-3. Nodes in crowded buckets are compared with their crowd's most typical text. The Jaccard distance is a metric, so
-   those close enough to it, its *core*, are all linked to each other without being compared.
-4. All buckets with one leader form a *cell*. Near copies share most bands, but only a few leaders, so a text travels
-   to a few cells instead of to every band.
+3. Crowded buckets with many nodes in common form a *crowd*. The links inside it are found from how its texts differ
+   from a template (see :mod:`foreglass.llm.crowds`), so its buckets need not be taken apart pair by pair.
+4. For the other pairs, all buckets with one leader form a *cell*. Near copies share most bands, but only a few leaders,
+   so a text travels to a few cells instead of to every band.
 5. Cells are cut into bounded *tiles*. A tile verifies its candidates on their full n-gram sets and returns one row per
    node: a count of links and an edge of a spanning forest. Pairs never become rows.
 6. The connected components of those edges are the classes.
@@ -14,25 +14,20 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foreglass.llm.batches import chunks, text_function
+from foreglass.llm.batches import text_function
 from foreglass.llm.components import connected_components
-from foreglass.llm.ngram_sets import band_hashes, similarities, verify_tile
+from foreglass.llm.crowds import CrowdJoin, Store, tile_load
+from foreglass.llm.ngram_sets import LINKS, band_hashes, verify_tile
 from foreglass.llm.tables import digest, id_order, ids_and_texts, match_rows, per_salt, row_salt, salt, salts_in_use
 from foreglass.runtime import scratch_tables, stored
 
-Store = Callable[[DataFrame], DataFrame]
-
-# A node outside any core has a negative number of its own as its core.
-MEMBERS = "node long, copies long, size int, leaders array<long>, text string, core long"
-LINKS = "node long, root long, n_links long"
+# A crowded bucket joins the crowd of a larger one that is home to this share of its nodes.
+JOINING_SHARE = 1 / 64
 
 
 @dataclass(frozen=True)
@@ -71,12 +66,11 @@ class JaccardJoin:
         ``n_links`` counts the other rows that are similar to this one, copies and repeats of it included.
         ``is_first`` marks the document that names the class; a tie between texts goes to the lower digest.
         """
-        return self._classes(docs, core_similarity=(1 + self.threshold) / 2)
+        return self._classes(docs, counted=True)
 
     def keep_first(self, docs: DataFrame) -> DataFrame:
         """The documents with all their columns, but only one row of each class: that with the least id."""
-        # Links need not be counted here, so a core can take all that is linked to its centre.
-        linked = self._classes(docs, core_similarity=self.threshold).where(F.col("n_links") > 0)
+        linked = self._classes(docs, counted=False).where(F.col("n_links") > 0)
         keys = linked.groupBy("doc_id", "digest", "is_first").count().where("NOT is_first OR count > 1")
         keys = stored(keys, "jaccard-surplus")
         kept = match_rows(docs, keys, "anti")
@@ -86,17 +80,20 @@ class JaccardJoin:
         repeats = match_rows(docs, repeated, "semi").select(digest().alias("digest"), F.struct("*").alias("row"))
         return kept.union(repeats.dropDuplicates(["digest"]).select("row.*"))
 
-    def _classes(self, docs: DataFrame, core_similarity: float) -> DataFrame:
+    def _classes(self, docs: DataFrame, counted: bool) -> DataFrame:
         docs, shape = ids_and_texts(docs), self.banding()
         buckets = text_function(lambda texts: band_hashes(texts, self.n, *shape, self.seed), "array<long>")
         signature = digest().alias("digest"), F.octet_length("text").alias("size"), buckets("text").alias("buckets")
         with scratch_tables(docs.sparkSession, "jaccard-join") as store:
             rows = store(docs.select("doc_id", row_salt(), *signature))
             nodes = store(_nodes(rows))
-            members = self._with_cores(store(_with_texts(store(self._candidates(nodes)), docs)), core_similarity, store)
+            members = store(_with_crowds_and_texts(store(self._candidates(nodes)), docs))
             tiles = self._tiles(members).groupBy("cell", "left", "right")
-            verified = tiles.applyInArrow(lambda tile: verify_tile(tile, self.n, self.threshold), LINKS)
-            per_text = _classes_of_nodes(nodes, store(verified.unionByName(_links_in_cores(members))), store)
+            links = tiles.applyInArrow(lambda tile: verify_tile(tile, self.n, self.threshold), LINKS)
+            if not (crowded := members.where("crowd >= 0")).isEmpty():
+                crowds = CrowdJoin(self.n, self.threshold, self.tile_rows, self.tile_bytes, counted)
+                links = links.unionByName(crowds.links(crowded, store))
+            per_text = _classes_of_nodes(nodes, store(links), store)
             is_first = F.col("doc_id").eqNullSafe(F.col("class_id")) & (F.col("digest") == F.col("class_digest"))
             result = rows.join(per_salt(per_text), ["digest", "salt"]).withColumn("is_first", is_first)
             return stored(result.select("doc_id", "class_id", "n_links", "is_first", "digest"), "jaccard-classes")
@@ -108,55 +105,35 @@ class JaccardJoin:
         shared = entries.join(per_salt(buckets.where(F.col("n") > 1)), ["bucket", "salt"])
         per_node = shared.groupBy("node").agg(
             F.map_from_entries(F.collect_list(F.struct("band", "leader"))).alias("leaders"),
-            (F.max("n") > self.crowd_rows).alias("is_crowded"),
+            F.collect_set(F.when(F.col("n") > self.crowd_rows, F.struct("n", "leader"))).alias("crowded"),
             F.sum("n").alias("typicality"),
         )
         bands = F.sequence(F.lit(0), F.lit(self.banding()[0] - 1))
         leaders = F.transform(bands, lambda band: F.coalesce(F.try_element_at("leaders", band), _own_number()))
         return nodes.drop("buckets", "salts").join(per_node, "node").withColumn("leaders", leaders)
 
-    def _with_cores(self, candidates: DataFrame, core_similarity: float, store: Store) -> DataFrame:
-        """Rows of ``MEMBERS``. A core is named by its centre, and a crowd is the nodes with one least leader."""
-        kept = ["node", "copies", "size", "leaders", "text"]
-
-        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunk in chunks(batches):
-                centres, cores = chunk["centre"].to_numpy(), -1 - chunk["node"].to_numpy()
-                for centre in np.unique(centres):
-                    own = np.flatnonzero(centres == centre)
-                    texts = pa.concat_arrays([chunk["centre_text"].take(own[:1]), chunk["text"].take(own)])
-                    closeness = similarities(texts, self.n, *np.split(np.arange(len(texts)), [1]))[0]
-                    cores[own[closeness >= core_similarity]] = centre
-                yield chunk.select(kept).append_column("core", pa.array(cores))
-
-        others = candidates.where("NOT is_crowded").select(*kept, _own_number().alias("core"))
-        crowded = candidates.where("is_crowded").select("*", F.array_min(_cells()).alias("crowd"), salt("node"))
-        typical = F.struct("typicality", F.col("node").alias("centre"), F.col("text").alias("centre_text"))
-        centres = crowded.groupBy("crowd").agg(F.max(typical).alias("most"), salts_in_use())
-        paired = crowded.join(per_salt(centres), ["crowd", "salt"]).select(*kept, "most.centre", "most.centre_text")
-        return others.unionByName(store(paired.mapInArrow(compare, MEMBERS)))
-
     def _tiles(self, members: DataFrame) -> DataFrame:
-        """Each member once per tile. A cell's largest core has blocks of its own, which never meet each other."""
-        members = members.select("*", salt("node"), F.explode(_cells()).alias("cell"))
-        load = F.least(F.greatest(F.col("size"), F.lit(self.tile_bytes // self.tile_rows)), F.lit(self.tile_bytes))
-        cores = members.groupBy("cell", "core").agg(F.sum(load).alias("load"), salts_in_use())
-        cells = cores.groupBy("cell").agg(
-            F.max(F.struct("load", "core"))["core"].alias("largest"),
+        """Each member once per tile. A cell's largest crowd has blocks of its own, which never meet each other."""
+        entries = members.select("node", "crowd", "size", salt("node"), F.explode(_cells()).alias("cell"))
+        load = tile_load(F.col("size"), self.tile_rows, self.tile_bytes)
+        crowds = entries.groupBy("cell", "crowd").agg(F.sum(load).alias("load"), salts_in_use())
+        cells = crowds.groupBy("cell").agg(
+            F.max(F.struct("load", "crowd"))["crowd"].alias("largest"),
             F.ceil(F.max("load") / self.tile_bytes).alias("n_inner"),
             F.ceil((F.sum("load") - F.max("load")) / self.tile_bytes).alias("n_outer"),
             (F.sum("load") <= self.tile_bytes).alias("is_one_block"),
             F.bit_or("salts").alias("salts"),
         )
         n_inner, n_outer, lot = F.col("n_inner"), F.col("n_outer"), F.xxhash64("node", "cell")
-        is_whole, is_inner = F.col("is_one_block"), F.col("core") == F.col("largest")
+        is_whole, is_inner = F.col("is_one_block"), F.col("crowd") == F.col("largest")
         block = F.when(is_whole, 0).when(is_inner, n_outer + F.pmod(lot, n_inner)).otherwise(F.pmod(lot, n_outer))
         n_partners = F.when(is_whole, 1).when(is_inner, n_outer).otherwise(n_outer + n_inner)
         return (
-            members.join(per_salt(cells.where(n_outer > 0)), ["cell", "salt"])
+            entries.join(per_salt(cells.where(n_outer > 0)), ["cell", "salt"])
             .select("*", block.alias("block"), F.explode(F.sequence(F.lit(0), n_partners - 1)).alias("other"))
             .withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
-            .select("cell", "left", "right", "block", "node", "copies", "core", "leaders", "text")
+            .join(members.select("node", "copies", "leaders", "text"), "node")
+            .select("cell", "left", "right", "block", "node", "copies", "crowd", "leaders", "text")
         )
 
 
@@ -180,15 +157,21 @@ def _nodes(rows: DataFrame) -> DataFrame:
     return texts.withColumn("node", F.monotonically_increasing_id())
 
 
-def _with_texts(candidates: DataFrame, docs: DataFrame) -> DataFrame:
-    found = match_rows(docs, candidates, "semi").select(digest().alias("digest"), "text").dropDuplicates(["digest"])
-    return candidates.join(found, "digest").withColumn("text", F.make_valid_utf8("text"))
+def _with_crowds(candidates: DataFrame) -> DataFrame:
+    """Add ``crowd``: that of the node's *home*, its largest crowded bucket, or else a negative number of its own."""
+    others = candidates.where(F.size("crowded") == 0).withColumn("crowd", _own_number())
+    crowded = candidates.where(F.size("crowded") > 0).select("*", F.array_max("crowded").alias("home"), salt("node"))
+    visits = crowded.select("home", "salt", F.explode("crowded").alias("bucket")).groupBy("bucket", "home")
+    joined = F.max(F.when(F.col("n_nodes") >= JOINING_SHARE * F.col("bucket.n"), F.col("home")))
+    crowds = visits.agg(F.count("*").alias("n_nodes"), salts_in_use()).groupBy("bucket")
+    crowds = crowds.agg(F.coalesce(joined, "bucket")["leader"].alias("crowd"), F.bit_or("salts").alias("salts"))
+    placed = crowded.join(per_salt(crowds.withColumnRenamed("bucket", "home")), ["home", "salt"])
+    return others.unionByName(placed.drop("home", "salt")).drop("crowded")
 
 
-def _links_in_cores(members: DataFrame) -> DataFrame:
-    inside = members.where(F.col("core") >= 0).select("node", "copies", F.col("core").alias("root"), salt("node"))
-    totals = inside.groupBy("root").agg(F.sum("copies").alias("total"), salts_in_use())
-    return inside.join(per_salt(totals), ["root", "salt"]).selectExpr("node", "root", "total - copies AS n_links")
+def _with_crowds_and_texts(candidates: DataFrame, docs: DataFrame) -> DataFrame:
+    found = match_rows(docs, candidates, "semi").select(digest().alias("digest"), "text").dropDuplicates(["digest"])
+    return _with_crowds(candidates).join(found, "digest").withColumn("text", F.make_valid_utf8("text"))
 
 
 def _classes_of_nodes(nodes: DataFrame, links: DataFrame, store: Store) -> DataFrame:

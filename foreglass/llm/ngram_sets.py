@@ -11,6 +11,7 @@ from foreglass.llm.texts import NOT_WHITESPACE, Texts, ngrams
 from foreglass.operators.arrays import from_matrix, to_matrix
 
 MATRIX_CELLS = 1 << 22
+LINKS = "node long, root long, n_links long"
 
 
 def band_hashes(texts: pa.Array, n: int, bands: int, rows: int, seed: int) -> pa.Array:
@@ -26,40 +27,65 @@ def band_hashes(texts: pa.Array, n: int, bands: int, rows: int, seed: int) -> pa
     return from_matrix(buckets.view(np.int64).T)
 
 
-def similarities(texts: pa.Array | pa.ChunkedArray, n: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The Jaccard matrix of two lists of rows, from products of their incidence with the n-grams that recur.
+def ngram_sets(texts: pa.Array | pa.ChunkedArray, n: int) -> list[np.ndarray]:
+    """The distinct n-gram hashes of each text."""
+    hashes, bounds = _padded_ngrams(texts, n)
+    return [distinct(own) for own in np.split(hashes.view(np.int64), bounds[1:-1])]
 
-    The entry of a row with itself has no meaning.
-    """
+
+def similarities(texts: pa.Array | pa.ChunkedArray, n: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The Jaccard matrix of two lists of rows. The entry of a row with itself has no meaning."""
     used, places = np.unique(np.concatenate([left, right]), return_inverse=True)
     left, right = places[: len(left)], places[len(left) :]
     hashes, bounds = _padded_ngrams(texts.take(used), n)
+    common, sizes = overlaps(hashes, owners(np.diff(bounds)), len(used), left, right)
+    return common / (sizes[left, None] + sizes[right] - common)
+
+
+def overlaps(
+    hashes: np.ndarray, rows: np.ndarray, n_rows: int, left: np.ndarray, right: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """How many distinct hashes each left row shares with each other right row, and how many each row has.
+
+    The first is a product of the rows' incidence with the hashes that recur.
+    """
     numbers = np.unique(hashes, return_inverse=True)[1]
-    grams, rows = np.divmod(distinct(numbers * len(used) + owners(np.diff(bounds))), len(used))
-    sizes, recurs = np.bincount(rows), np.bincount(grams) > 1
+    grams, rows = np.divmod(distinct(numbers * n_rows + rows), n_rows)
+    sizes, recurs = np.bincount(rows, minlength=n_rows), np.bincount(grams) > 1
     rows, columns = rows[recurs[grams]], (np.cumsum(recurs) - 1)[grams[recurs[grams]]]
 
-    common, width = np.zeros((len(left), len(right))), MATRIX_CELLS // len(used)
+    common, width = np.zeros((len(left), len(right))), MATRIX_CELLS // n_rows
     for first in range(0, recurs.sum(), width):
         part = slice(*np.searchsorted(columns, [first, first + width]))
-        incidence = np.zeros((len(used), columns[part][-1] - first + 1), np.float32)
+        incidence = np.zeros((n_rows, columns[part][-1] - first + 1), np.float32)
         incidence[rows[part], columns[part] - first] = 1
         common += incidence[left] @ incidence[right].T
-    return common / (sizes[left, None] + sizes[right] - common)
+    return common, sizes
+
+
+def tile_sides(tile: pa.Table) -> list[np.ndarray]:
+    """The rows of a tile's ``left`` and ``right`` block."""
+    return [np.flatnonzero(tile["block"].to_numpy() == tile[side][0].as_py()) for side in ("left", "right")]
 
 
 def verify_tile(tile: pa.Table, n: int, threshold: float) -> pa.Table:
-    """Each linked ``node`` of a tile with its ``n_links`` there, copies counted, and the least node it reaches."""
-    nodes, copies, blocks, cores = (tile[name].to_numpy() for name in ("node", "copies", "block", "core"))
-    left, right = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("left", "right"))
+    """The :func:`link_summary` of the candidate pairs that a tile owns. Those within one crowd are not among them."""
+    (left, right), crowds = tile_sides(tile), tile["crowd"].to_numpy()
     leaders = to_matrix(tile["leaders"])
-    linked = _owned_pairs(leaders[left], leaders[right], tile["cell"][0].as_py()) & (cores[left, None] != cores[right])
+    linked = _owned_pairs(leaders[left], leaders[right], tile["cell"][0].as_py())
+    linked &= crowds[left, None] != crowds[right]
     if tile["left"][0] == tile["right"][0]:
         linked = np.triu(linked, 1)
     in_left, in_right = linked.any(axis=1), linked.any(axis=0)
     left, right, linked = left[in_left], right[in_right], linked[in_left][:, in_right]
     if linked.size:
         linked &= similarities(tile["text"], n, left, right) >= threshold
+    return link_summary(tile, left, right, linked)
+
+
+def link_summary(tile: pa.Table, left: np.ndarray, right: np.ndarray, linked: np.ndarray) -> pa.Table:
+    """Each linked ``node`` of a tile with its ``n_links`` there, copies counted, and the least node it reaches."""
+    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
     ones, others = np.nonzero(linked)
     ends, partners = np.concatenate([left[ones], right[others]]), np.concatenate([right[others], left[ones]])
     n_links = np.bincount(ends, copies[partners], len(nodes)).astype(np.int64)
