@@ -155,7 +155,8 @@ class CrowdJoin:
         inner, middle, outer = (F.ceil(load / self.tile_bytes) for load in loads)
         partners = middle + outer, inner + middle + outer, inner + middle
         shipped = sum(load.cast("double") * n_blocks for load, n_blocks in zip(loads, partners))
-        is_one_block = F.sum("load") <= self.tile_bytes
+        # A tile holds two blocks, so a cell of that size need not be cut.
+        is_one_block = F.sum("load") <= 2 * self.tile_bytes
         cells = entries.groupBy("crowd", "cell").agg(
             *(n_blocks.alias(f"n_{kind}") for kind, n_blocks in zip(KINDS, (inner, middle, outer))),
             is_one_block.alias("is_one_block"),
