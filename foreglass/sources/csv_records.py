@@ -8,14 +8,14 @@ records where they lie. Only the first and last record of a split, which may be
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import chain, groupby, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -52,24 +52,48 @@ def read_in_splits(
     Lines end in a line feed, or in a carriage return and a line feed if a file's first one does. Blank lines between
     records are skipped. A value that does not fit its type, or a header unlike the others, fails the read.
     """
+    row = _parsed(F.col("text").cast("string"), schema, dialect)
+    return _stored_records(spark, path, row, len(schema), dialect, folder).select("row.*").toDF(*schema.names)
+
+
+def infer_in_splits(
+    spark: SparkSession, path: str, names: Sequence[str], dialect: Mapping[str, str], folder: str
+) -> DataFrame:
+    """Like :func:`read_in_splits`, with the types that Spark infers from all records, stored as text."""
+    records = _stored_records(spark, path, F.col("text").cast("string"), len(names), dialect, folder)
+    # The Python reader takes records only as an RDD, which would pass each of them through a Python worker.
+    texts = getattr(records._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    reader = spark.read.options(**dialect).options(header=False, inferSchema=True)
+    kinds = [field.dataType for field in DataFrame(reader._jreader.csv(texts), spark).schema]
+    schema = StructType(list(map(StructField, names, chain(kinds, repeat(StringType())))))
+    return records.select(F.inline(F.array(_parsed(F.col("row"), schema, dialect)))).toDF(*names)
+
+
+def _parsed(record: Column, schema: StructType, dialect: Mapping[str, str]) -> Column:
+    numbered = StructType([StructField(f"_{place}", field.dataType) for place, field in enumerate(schema)])
+    return F.from_csv(record, numbered.toDDL(), {**dialect, "mode": "FAILFAST"})
+
+
+def _stored_records(
+    spark: SparkSession, path: str, row: Column, n_columns: int, dialect: Mapping[str, str], folder: str
+) -> DataFrame:
+    """The column ``row``, computed from the ``text`` of every record but the headers and stored in ``folder``."""
     # Both passes must see the same splits, also if executors come or go in between.
     session = sibling_session(spark, {"spark.sql.files.minPartitionNum": str(core_count(spark))})
     lines = _lines(session, path)
     transitions = lines.drop("text").mapInArrow(_transitions, TRANSITIONS).toArrow()
     pieces = lines.mapInArrow(partial(_pieces, *_starting_states(transitions)), PIECES)
 
-    numbered = StructType([StructField(f"_{place}", field.dataType) for place, field in enumerate(schema)])
-    options = {**dialect, "mode": "FAILFAST"}
-    row, is_edge = F.from_csv(F.col("text").cast("string"), numbered.toDDL(), options), F.col("edge_no").isNotNull()
+    is_edge = F.col("edge_no").isNotNull()
     parsed = pieces.withColumns({"row": F.when(~is_edge, row), "text": F.when(is_edge, F.col("text"))})
     parsed.write.parquet(f"{folder}/splits", compression="zstd")
 
     edges = _joined_edges(spark.read.schema(parsed.schema).parquet(f"{folder}/splits").where(is_edge))
     with cached(edges):
-        _require_one_header(path, edges.where("record_no = 1"), len(schema), dialect)
+        _require_one_header(path, edges.where("record_no = 1"), n_columns, dialect)
         edges.where("record_no > 1").select(row.alias("row")).write.parquet(f"{folder}/edges")
     rows = spark.read.schema(parsed.schema).parquet(f"{folder}/splits", f"{folder}/edges")
-    return rows.where(~is_edge).select("row.*").toDF(*schema.names)
+    return rows.where(~is_edge).select("row")
 
 
 def states_after(from_outside: np.ndarray, from_inside: np.ndarray, first: bool) -> np.ndarray:

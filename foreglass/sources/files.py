@@ -14,7 +14,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from foreglass.functions.columns import checksum, quoted
 from foreglass.functions.numeric import nan_to_null
 from foreglass.runtime import scratch_folder, temporary_folder
-from foreglass.sources.csv_records import is_worth_splitting, read_in_splits
+from foreglass.sources.csv_records import infer_in_splits, is_worth_splitting, read_in_splits
 from foreglass.sources.filesystem import require
 
 log = logging.getLogger(__name__)
@@ -90,18 +90,21 @@ def read_csv(
     Columns are matched by name, and undeclared ones are kept as text. A value that does not fit its type fails
     the read. Under a schema, the rows can be parsed once into the new folder ``copy`` and read from there.
 
-    ``multiline`` lets quoted text span lines. Large files are then still read by many tasks if there is a schema,
-    through a copy that by default lies in the shared folder.
+    ``multiline`` lets quoted text span lines. Large files are then still read, and their types inferred, by many
+    tasks, through a copy that by default lies in the shared folder.
     """
     require(spark, path)
     reader = spark.read.options(**CSV_DIALECT, multiLine=multiline, mode="FAILFAST")
+    in_splits = multiline and is_worth_splitting(spark, path)
+    if schema is None and in_splits:
+        return infer_in_splits(spark, path, reader.csv(path).columns, CSV_DIALECT, copy or scratch_folder(spark, "csv"))
     if schema is None:
         return reader.csv(path, inferSchema=True)
     declared = StructType.fromDDL(schema)
     header = reader.csv(path).columns
     _require_columns(path, header, declared)
     fields = [declared[name] if name in declared.names else StructField(name, StringType()) for name in header]
-    if multiline and is_worth_splitting(spark, path):
+    if in_splits:
         return read_in_splits(spark, path, StructType(fields), CSV_DIALECT, copy or scratch_folder(spark, "csv"))
     table = reader.csv(path, schema=StructType(fields), enforceSchema=UNNAMED_COLUMN in header)
     if copy is None:

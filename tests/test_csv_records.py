@@ -65,6 +65,30 @@ def test_files_differ_in_line_ends_marks_size_and_compression(spark, tmp_path, t
     assert len(copies) == 2 and not any(copy.exists() for copy in copies)
 
 
+def test_types_are_inferred_in_splits_from_all_records(spark, tmp_path, tiny_splits):
+    header = "", "count", "price", "day", "at", "is_paid", "free.text", "code", "nothing"
+    rows = [(no, no, no, "2024-02-29", "2024-03-10 01:30:00", "true", '7,"a"\n8', no, "") for no in range(300)]
+    # Each wider type shows in a single record.
+    rows[100] = 100, 2**40, "", "", "", "false", "1,spans,several splits\n" * 150, 100, ""
+    rows[-1] = 299, 299, 0.5, "2024-03-01", "2024-03-11", "", "", "n/a", ""
+    path = tmp_path / "export.csv"
+    with path.open("w", newline="") as file:
+        csv.writer(file).writerows([header, *rows])
+    expected = spark.read.options(**CSV_DIALECT).csv(str(path), inferSchema=True, multiLine=True)
+    table = read_csv(spark, str(path), multiline=True)
+    assert [kind for _, kind in table.dtypes] == "int bigint double date timestamp boolean string string string".split()
+    assert table.dtypes == expected.dtypes and tuples(table) == tuples(expected) and len(table.inputFiles()) > 10
+
+
+def test_inferred_columns_keep_hard_texts_and_are_text_without_records(spark, tmp_path, tiny_splits):
+    hard, blank = tmp_path / "hard.csv", tmp_path / "blank.csv"
+    hard.write_bytes(export(7, 200).encode())
+    blank.write_text("id,text" + "\n" * 3000)
+    assert tuples(read_csv(spark, str(hard), multiline=True)) == in_one_task(spark, hard)
+    empty = read_csv(spark, str(blank), multiline=True)
+    assert empty.dtypes == [("id", "string"), ("text", "string")] and empty.isEmpty()
+
+
 def test_small_files_are_left_to_one_task_each(spark, tmp_path):
     (tmp_path / "export.csv").write_bytes(export(5, 20).encode())
     assert not is_worth_splitting(spark, str(tmp_path))
