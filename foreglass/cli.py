@@ -19,6 +19,7 @@ from foreglass.plans.pumps import job as pumps
 from foreglass.plans.readmission import job as readmission
 from foreglass.plans.revenue import job as revenue
 from foreglass.plans.scores import job as scores
+from foreglass.runtime import scratch_scope
 from foreglass.session import build_session
 from foreglass.streaming.alerts import raise_alerts
 from foreglass.streaming.customers import track_customers
@@ -116,12 +117,14 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job to its end, logging its reports."""
+    """Run one job to its end, logging its reports, and remove its scratch data."""
     options = vars(build_parser().parse_args(arguments))
     job, pace = options.pop("job"), (options.pop("files_per_batch", None), options.pop("interval", None))
     feeds = {name: Feed(options[name], *pace) for name, kind in get_type_hints(job).items() if kind is Feed}
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("foreglass").setLevel(logging.INFO)
-    outcome = job(build_session(f"foreglass {job.__name__}"), **{**options, **feeds})
-    if isinstance(outcome, StreamingQuery):
-        outcome.awaitTermination()
+    spark = build_session(f"foreglass {job.__name__}")
+    with scratch_scope(spark):
+        outcome = job(spark, **{**options, **feeds})
+        if isinstance(outcome, StreamingQuery):
+            outcome.awaitTermination()

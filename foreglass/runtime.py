@@ -77,6 +77,22 @@ def scratch_tables(spark: SparkSession, name: str) -> Iterator[Callable[[DataFra
         yield lambda df: _write_and_read(df, f"{folder}/{uuid.uuid4().hex}")
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Make a new folder the :func:`shared_folder` for a block, and remove it afterwards, also if the block fails.
+
+    The block's checkpoints and stored tables go with it, so write its results elsewhere before it ends. The scope
+    holds for the whole application: open it around a job, not beside other running work.
+    """
+    context, root = spark.sparkContext, shared_folder(spark).rsplit("/", 1)[0]
+    with temporary_folder(spark, "job") as folder:
+        context.setCheckpointDir(folder)
+        try:
+            yield
+        finally:
+            context.setCheckpointDir(root)
+
+
 def _write_and_read(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
