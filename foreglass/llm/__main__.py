@@ -6,6 +6,7 @@ import argparse
 from collections.abc import Sequence
 
 from foreglass.llm import queries
+from foreglass.runtime import scratch_scope
 from foreglass.session import build_session
 
 RESULTS = (
@@ -26,7 +27,7 @@ RESULTS = (
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Compute and write one result."""
+    """Compute and write one result, and remove its scratch data."""
     parser = argparse.ArgumentParser(prog="foreglass.llm", description="Prepare text for language-model training.")
     commands = parser.add_subparsers(required=True, metavar="RESULT")
     for result in RESULTS:
@@ -38,7 +39,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session("foreglass corpus")
     if options.result is queries.pseudonymised_texts:
         queries.require_secret(spark)
-    options.result(spark, options.tables).write.parquet(options.output)
+    with scratch_scope(spark):
+        options.result(spark, options.tables).write.parquet(options.output)
 
 
 if __name__ == "__main__":
