@@ -22,7 +22,7 @@ from foreglass.llm.jaccard_join import JaccardJoin
 from foreglass.llm.pseudonyms import pseudonymise
 from foreglass.llm.queries import PIECE_MODEL, pseudonym_key, require_secret, tokenizer_file, toxicity_model
 from foreglass.llm.sentence_pieces import encode_documents
-from foreglass.runtime import scratch_tables, stored
+from foreglass.runtime import scratch_scope, scratch_tables, stored
 from foreglass.session import build_session
 from foreglass.sources.files import read_table
 
@@ -94,4 +94,6 @@ if __name__ == "__main__":
     parser.add_argument("tables", help="a folder with documents.parquet, labels.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder for the token ids")
     options = parser.parse_args()
-    run(require_secret(build_session("foreglass corpus")), options.tables).write.parquet(options.output)
+    session = require_secret(build_session("foreglass corpus"))
+    with scratch_scope(session):
+        run(session, options.tables).write.parquet(options.output)
