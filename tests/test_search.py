@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from foreglass.operators import postings, search
 from foreglass.operators.approximate_search import approx_nearest
-from foreglass.operators.arrays import unit_rows
+from foreglass.operators.arrays import from_matrix, unit_rows
 from foreglass.operators.cells import CELL, CellBounds
 from foreglass.operators.postings import PostingLists
 from foreglass.operators.search import RANKING_SCALE, cell_sizes, nearest
@@ -139,3 +139,30 @@ def test_closest_in_wording_searches_all_posts_for_every_twentieth(spark, tables
     assert_same_rows(found, run_sql(tables, sql.CLOSEST_IN_WORDING))
     remainders = frame(found)[["query_id", "post_id"]] % 20
     assert set(remainders["query_id"]) == {0} and remainders["post_id"].nunique() == 20
+
+
+def test_dense_search_ranks_a_piece_only_for_the_queries_that_it_can_improve(monkeypatch):
+    random, partition, ranked = np.random.default_rng(13), np.argpartition, []
+    matrix = random.normal(size=(40_000, 16))
+    # Neighbours of the first row that single precision cannot tell apart.
+    matrix[::500] = matrix[0] + random.normal(0, 2e-4, (80, 16))
+    table, matrix = pa.table({"id": np.arange(40_000), "vector": from_matrix(matrix)}), unit_rows(matrix)
+    similarities = matrix[:50] @ matrix.T
+    expected = np.argsort(-np.round(similarities, 9), axis=1, kind="stable")[:, :K]
+    asked = table[:50].append_column("floor", pa.array(similarities[np.arange(50), expected[:, -1]]))
+
+    def partition_and_count(standing, *place, **axis):
+        ranked.append(standing.size)
+        return partition(standing, *place, **axis)
+
+    monkeypatch.setattr(np, "argpartition", partition_and_count)
+    (found,) = search._best_matches(asked, table.to_batches(), K)
+    np.testing.assert_array_equal(found["id"].to_numpy().reshape(-1, K), expected)
+    assert sum(ranked) < 0.15 * similarities.size
+
+
+def test_closest_in_meaning_searches_all_posts_for_every_twentieth(spark, tables):
+    found = queries.closest_in_meaning(spark, tables)
+    assert_same_rows(found, run_sql(tables, sql.CLOSEST_IN_MEANING))
+    remainders = frame(found)[["query_id", "post_id"]] % 20
+    assert set(remainders["query_id"]) == {0} and remainders["post_id"].nunique() == 20
