@@ -2,7 +2,8 @@
 
 The images are shuffled by a hash and dealt into hands, one per worker and cycle. In each cycle every worker starts from
 the shared state and takes one Adam step per batch of its hand; Spark then averages the workers' weights and moments
-(local SGD; Stich, 2019). A lost task repeats only its own hand.
+(local SGD; Stich, 2019). The state goes from cycle to cycle through the shared folder, so the driver receives only each
+cycle's loss and the last weights. A lost task repeats only its own hand.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from foreglass.models.convnet import cross_entropy_gradient
@@ -32,6 +33,9 @@ STEPS_PER_CYCLE = 8
 SLICES = 64
 SLICE_SCHEMA = "slice_no bigint, amounts array<float>"
 
+# One more slice comes first, with the figures: the images, their loss and the steps taken.
+FIGURES = 3
+
 # A task that writes the shuffled images takes about this many hands.
 HANDS_PER_WRITE = 8
 
@@ -60,16 +64,18 @@ class AveragedAdam:
             return start, []
         cycles = math.ceil(n_images / (self.workers * self.steps_per_cycle * self.batch_size))
         weights = flatten(start).astype(np.float32)
-        state, steps, seen, history = np.stack([weights, 0 * weights, 0 * weights]), 0, 0, []
-        with temporary_folder(images.sparkSession, "dealt-images") as folder:
+        spark, seen, history = images.sparkSession, 0, []
+        totals = spark.createDataFrame(_sliced(np.concatenate([[1, 0, 0], weights, 0 * weights, 0 * weights])))
+        with temporary_folder(spark, "dealt-images") as folder, temporary_folder(spark, "network-state") as states:
             dealt = self._deal(images.select(identifier, label, pixels).toDF("id", "label", "pixels"), cycles, folder)
-            for (cycle,) in sorted(dealt.select("cycle").distinct().collect()):
-                hands = dealt.where(F.col("cycle") == cycle)
-                count, *totals = np.split(self._cycle(hands, shapes, state, steps), [1, 2, 3])
-                loss, taken, averaged = (total / count for total in totals)
-                state, steps, seen = averaged.reshape(state.shape), round(taken.item()), seen + round(count.item())
-                history.append((seen, loss.item()))
-                log.info("Trained on %d of %d images: loss %.4f", seen, n_images, loss.item())
+            for turn, (cycle,) in enumerate(sorted(dealt.select("cycle").distinct().collect())):
+                summed = self._cycle(dealt.where(F.col("cycle") == cycle), shapes, totals)
+                # A cycle reads one of two folders and replaces the other.
+                totals, (count, loss_sum, _) = _store(summed, f"{states}/{turn % 2}")
+                seen, loss = seen + round(count.item()), (loss_sum / count).item()
+                history.append((seen, loss))
+                log.info("Trained on %d of %d images: loss %.4f", seen, n_images, loss)
+            state, _ = _averaged(totals.toArrow())
         return unflatten(state[0].astype(np.float64), shapes), history
 
     def _deal(self, images: DataFrame, cycles: int, folder: str) -> DataFrame:
@@ -80,12 +86,14 @@ class AveragedAdam:
         by_hand.withColumn("cycle", F.expr(f"hand div {self.workers}")).write.partitionBy("cycle").parquet(folder)
         return images.sparkSession.read.parquet(folder)
 
-    def _cycle(self, hands: DataFrame, shapes: dict, state: np.ndarray, steps: int) -> np.ndarray:
+    def _cycle(self, hands: DataFrame, shapes: dict, totals: DataFrame) -> DataFrame:
         """The sum over workers, each weighted by its images, of: 1, its loss, its step count and its new state."""
 
-        def train(images: pa.Table) -> pa.Table:
+        def train(images: pa.Table, shared: pa.Table) -> pa.Table:
+            if not images.num_rows:
+                return shared[:0]
             images = images.sort_by("place")
-            weights, momentum, energy = state.copy()
+            (weights, momentum, energy), steps = _averaged(shared)
             network, optimiser, loss_sum = unflatten(weights, shapes), Adam(self.rate, momentum, energy, steps), 0.0
             for first in range(0, images.num_rows, self.batch_size):
                 batch = images.slice(first, self.batch_size)
@@ -95,15 +103,34 @@ class AveragedAdam:
                 loss_sum += loss * batch.num_rows
             figures = [1, loss_sum / images.num_rows, optimiser.steps]
             outcome = images.num_rows * np.concatenate([figures, weights, optimiser.momentum, optimiser.energy])
-            slices = pa.array(np.array_split(outcome.astype(np.float32), SLICES), pa.list_(pa.float32()))
-            hand = pa.repeat(images["hand"][0], SLICES)
-            return pa.table({"hand": hand, "slice_no": np.arange(SLICES), "amounts": slices})
+            return _sliced(outcome).add_column(0, "worker", shared["worker"])
 
         def add_up(slices: pa.Table) -> pa.Table:
-            total = to_matrix(slices.sort_by("hand")["amounts"]).sum(axis=0, dtype=np.float64, keepdims=True)
+            total = to_matrix(slices.sort_by("worker")["amounts"]).sum(axis=0, dtype=np.float64, keepdims=True)
             return pa.table({"slice_no": slices["slice_no"][:1], "amounts": from_matrix(total.astype(np.float32))})
 
-        by_hand = hands.repartitionById(self.workers, "hand").groupBy("hand")
-        trained = by_hand.applyInArrow(train, f"hand int, {SLICE_SCHEMA}")
-        totals = trained.groupBy("slice_no").applyInArrow(add_up, SLICE_SCHEMA).toArrow().sort_by("slice_no")
-        return totals["amounts"].combine_chunks().flatten().to_numpy()
+        own = hands.withColumn("worker", F.col("hand") % self.workers)
+        copies = totals.select(F.explode(F.sequence(F.lit(0), F.lit(self.workers - 1))).alias("worker"), "*")
+        images, shared = (side.repartitionById(self.workers, "worker").groupBy("worker") for side in (own, copies))
+        trained = images.cogroup(shared).applyInArrow(train, f"worker int, {SLICE_SCHEMA}")
+        return trained.repartition(self.workers, "slice_no").groupBy("slice_no").applyInArrow(add_up, SLICE_SCHEMA)
+
+
+def _sliced(amounts: np.ndarray) -> pa.Table:
+    figures, state = np.split(amounts.astype(np.float32), [FIGURES])
+    slices = pa.array([figures, *np.array_split(state, SLICES)], pa.list_(pa.float32()))
+    return pa.table({"slice_no": np.arange(len(slices)), "amounts": slices})
+
+
+def _averaged(totals: pa.Table) -> tuple[np.ndarray, int]:
+    """The workers' mean weights, momentum and energy, and their mean step count."""
+    amounts = totals.sort_by("slice_no")["amounts"].combine_chunks().flatten().to_numpy()
+    (_, _, steps), state = np.split(amounts / amounts[0], [FIGURES])
+    return state.reshape(3, -1), round(steps.item())
+
+
+def _store(totals: DataFrame, path: str) -> tuple[DataFrame, np.ndarray]:
+    """Write a cycle's totals. Returns them as stored, and their figures."""
+    written, figures = Observation(), F.max(F.when(F.col("slice_no") == 0, F.col("amounts"))).alias("figures")
+    totals.observe(written, figures).write.option("parquet.enable.dictionary", False).parquet(path, mode="overwrite")
+    return totals.sparkSession.read.schema(SLICE_SCHEMA).parquet(path), np.array(written.get["figures"], np.float32)

@@ -111,3 +111,16 @@ def test_training_job_reaches_held_out_accuracy_and_saves_a_usable_network(spark
         job.score_images(spark, images, str(tmp_path / "model_weights.parquet"), str(tmp_path))
     ).set_index("image_id")
     np.testing.assert_allclose(again.loc[predictions.index, "confidence"], predictions["confidence"], atol=1e-9)
+
+
+def test_the_network_is_collected_once_however_many_cycles_there_are(spark, monkeypatch):
+    pixels = np.random.default_rng(7).integers(0, 256, (15, 64)).tolist()
+    images = small_table(spark, zip(range(15), [0, 1, 1] * 5, pixels), "id int, label int, pixels array<int>")
+    to_arrow, collected = type(images).toArrow, []
+    monkeypatch.setattr(type(images), "toArrow", lambda rows: collected.append(to_arrow(rows)) or collected[-1])
+    start = convnet.random_network((4, 4, 16, 2), side=8)
+    # With one image per hand on average, some hands are empty.
+    network, history = AveragedAdam(batch_size=1, workers=3, steps_per_cycle=1).fit(images, "id", "label", start)
+    assert len(history) >= 4 and history[-1][0] == 15 and not np.allclose(flatten(network), flatten(start))
+    state_bytes = 3 * flatten(start).astype(np.float32).nbytes
+    assert sum(table.nbytes for table in collected) < 2 * state_bytes
