@@ -38,3 +38,13 @@ def test_a_command_leaves_its_results_and_no_scratch_data(spark, data_root, tmp_
     before, chats = scratch_files(spark), table_path(data_root / "sf0.001", "chat_logs")
     cli.main(["plan-outreach", "--messages", chats, "--output", str(tmp_path)])
     assert not scratch_files(spark) - before and list(tmp_path.rglob("part-*"))
+
+
+def test_a_sibling_keeps_a_checkpoint_folder_that_was_given_to_a_running_session(spark, tmp_path):
+    original = spark.conf.get(CHECKPOINT_SETTING)
+    conf = spark._jsparkSession.sessionState().conf()
+    conf.setConfString(CHECKPOINT_SETTING, str(tmp_path))
+    try:
+        assert sibling_session(spark, {}).conf.get(CHECKPOINT_SETTING) == str(tmp_path)
+    finally:
+        conf.setConfString(CHECKPOINT_SETTING, original)
