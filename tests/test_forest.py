@@ -161,3 +161,17 @@ def test_a_saved_forest_scores_a_log_without_labels(spark, tables, tmp_path, mon
     np.testing.assert_array_equal(scored.loc[tested["customer_id"], "risk"], tested["risk"])
     assert list(scored["contact_rank"].notna()) == list(scored["risk"] >= 0.4) != list(scored["risk"] >= 0.1)
     assert read(tmp_path, "contact_count").to_pylist() == [{"n_contacts": scored["contact_rank"].max()}]
+
+
+def test_a_forest_is_shipped_compactly_and_scores_leaves_at_any_depth(spark):
+    nodes, depths = [], range(20)
+    for depth in depths:
+        for level in range(depth):
+            inner, leaf = 2 * level, 2 * level + 1
+            nodes.append((depth, inner, 0, float(level), leaf, leaf + 1, 0.5))
+            nodes.append((depth, leaf, 0, 0.0, leaf, leaf, level / 32))
+        nodes.append((depth, 2 * depth, 0, 0.0, 2 * depth, 2 * depth, depth / 32))
+    forest = Forest(StandardScaler(["id"], [0.0], [1.0]), spark.createDataFrame(nodes[::-1], forests.NODE_SCHEMA), {})
+    expected = [(value, np.minimum(value, depths).mean() / 32) for value in range(25)]
+    assert tuples(forest.score(spark.range(25))) == expected
+    assert sum(array.nbytes for array in forest._shipped.value) <= 21 * len(nodes)
