@@ -240,3 +240,18 @@ def test_a_batch_of_payments_reads_about_as_much_of_ten_times_the_orders(spark,
         assert per_shop.to_dict() == Counter(number % 97 for number in range(0, 397_000, 397))
     index_bytes = sum(file.stat().st_size for file in Path(output, "order_index").rglob("*.parquet"))
     assert costs[1] < 2 * costs[0] and costs[1] < index_bytes / 5
+
+
+def test_a_pumps_last_window_is_found_without_ranking_the_batch(spark, output, monkeypatch):
+    readings = [(no, int(no < 3), minute(no), float(no), minute(no)) for no in range(200)]
+    schema = "reading_id bigint, pump_id bigint, ts timestamp_ntz, sensor_00 double, received_at timestamp_ntz"
+    windows, kept = rolling.PumpWindows(spark, output, ["sensor_00"], ["sensor_00"]), {}
+
+    def upsert(name, rows):
+        assert "row_number" not in plan(rows)
+        kept.update((row.pump_id, sorted(reading.sensor_00 for reading in row.recent)) for row in rows.collect())
+
+    monkeypatch.setattr(windows._table, "upsert", upsert)
+    with windows.advance(small_table(spark, readings, schema), "batch-0"):
+        pass
+    assert kept == {0: list(range(141, 200)), 1: [0, 1, 2]}
